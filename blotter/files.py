@@ -25,6 +25,9 @@ class Folder:
         statuses = self._fs.globStatus(self._child(pattern))
         return statuses[len(statuses) - 1].getPath().getName() if statuses else None
 
+    def bytes_under(self, name: str) -> int:
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -34,7 +37,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
-        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        final = self._child(name)
+        draft = self._path_type(final.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

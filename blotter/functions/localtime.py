@@ -26,10 +26,14 @@ MONTHS = (
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 HOURS = tuple(str(hour) for hour in range(24))
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-def to_local(instant: Column | str, zone: str) -> Column:
-    """The wall time in `zone` at a UTC instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant)
+
+def to_local(instant: Column, zone: str) -> Column:
+    """The wall time in `zone` at a UTC instant. `convert_timezone` would look the zone up anew for every row."""
+    shifted = F.from_utc_timestamp(F.timestamp_micros(epoch_micros(instant)), zone)
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(shifted)
 
 
 def local_midnight(day: date, zone: str) -> Column:
@@ -46,16 +50,13 @@ def month_name(local: Column | str) -> Column:
     return month_of_number(F.month(local))
 
 
-def weekday_name(local: Column | str) -> Column:
-    return F.get(_names(WEEKDAYS), F.weekday(local))
-
+def weekday_of_number(number: Column) -> Column:
+    """The English name of weekday 0 (Monday) to 6."""
+    return F.get(_names(WEEKDAYS), number)
 
-def day_of(local: Column) -> Column:
-    return local.cast("date")
 
-
-def month_start(local: Column) -> Column:
-    return F.trunc(day_of(local), "month")
+def weekday_name(local: Column | str) -> Column:
+    return weekday_of_number(F.weekday(local))
 
 
 def month_index(local: Column | str) -> Column:
@@ -70,8 +71,7 @@ def month_of_index(index: Column) -> Column:
 
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds since 1970, exactly."""
-    seconds = (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def micros(span: timedelta) -> int:

@@ -16,10 +16,17 @@ def annual_rate(count: Column, population: Column, years: int) -> Column:
     return F.when(population > 0, count / years / population * RESIDENTS_PER_RATE)
 
 
-def correlation(left: Column | str, right: Column | str) -> Column:
-    """Pearson's r as an aggregate; null where either side is constant, instead of an error."""
-    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    return F.when(both_vary, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
+def repeatable_mean(value: Column) -> Column:
+    """The mean as an aggregate, summed as decimals: unlike doubles, they give the same last digit in any order."""
+    return F.avg(value.cast("decimal(28, 12)")).cast("double")
+
+
+def mean_absolute_error(actual: str, predicted: str) -> Column:
+    return repeatable_mean(F.abs(F.col(actual) - F.col(predicted)))
+
+
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def uniform(*seeds: Column | str) -> Column:

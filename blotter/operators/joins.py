@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.scratch import materialize
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK_SETTING = "spark.blotter.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
@@ -26,16 +28,20 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the heavy keys from a sample. The estimate steers only the layout, never a result."""
-    conf = rows.sparkSession.conf
-    rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    spark = rows.sparkSession
+    task_rows = rows_per_task(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(fraction, seed=0)
         .groupBy("hash")
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
+        .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
         .limit(_SPREAD_KEYS)
@@ -43,7 +49,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not heaviest:
         return None
-    tasks = min(math.ceil(heaviest[0].tasks), 4 * int(conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(math.ceil(heaviest[0].tasks), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     return HotKeys(tuple(key.hash for key in heaviest), tasks)
 
 
@@ -52,13 +58,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """spark.sql.autoBroadcastJoinThreshold in bytes; negative where broadcasts are switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within spark.sql.autoBroadcastJoinThreshold."""
+    return planned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, lookup_bytes: int | None = None
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, costly_facts: bool = False
 ) -> DataFrame:
     """Inner, left, semi or anti join of `facts`, whose keys may be skewed, with `lookup`.
 
@@ -67,13 +73,14 @@ def lookup_join(
     and its lookup rows are copied to each. Adaptive execution alone is not enough, as it splits a
     partition only when neither side is aggregated just below the join.
 
-    `lookup_bytes` is for callers that know the lookup's size better than Spark does.
+    Finding the hot keys takes a pass over the facts; `costly_facts` stores them before it.
     """
     on = list(on)
-    size = planned_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
 
+    if costly_facts:
+        facts = materialize(facts)
     hot = find_hot_keys(facts, on)
     if hot is None:
         return facts.join(lookup, on, how)

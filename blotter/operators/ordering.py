@@ -1,27 +1,28 @@
 """Row order without a window that one task must hold."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.localtime import epoch_micros, floor_div
 from blotter.operators.joins import find_hot_keys, lookup_join
 from blotter.scratch import materialize
 
 # monotonically_increasing_id() is the partition's number followed by this many bits of row number.
 _ROW_BITS = 33
-_HOUR_MICROS = 3_600_000_000
+
+# How two partial results of an aggregate become one; null stands for no rows.
+_COMBINE = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.min: F.least, F.max: F.greatest}
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: str | None = None) -> DataFrame:
     """Add `position`, counted from 0 in `order`, and `group_size`, the number of rows counted along.
 
     `within` names a non-null column with a handful of values, each of which is numbered on its own.
-    The rows are range-partitioned and numbered inside each partition; only the partitions' sizes
-    are collected, to turn those numbers into positions.
+    The rows are range-partitioned, numbered inside each partition and stored; only the partitions'
+    sizes are collected, to turn those numbers into positions.
     """
     groups = [within] if within else []
     numbered = materialize(rows.orderBy(*groups, *order).withColumn("_id", F.monotonically_increasing_id()))
@@ -50,34 +51,43 @@ def _value_for(key: Column, values: dict) -> Column:
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[key].cast("long")
 
 
-def with_next_time(rows: DataFrame, key: str, time: str, name: str, eligible: Column | None = None) -> DataFrame:
-    """Add `name`: the earliest strictly later `time` among the `eligible` rows of the same non-null key.
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add aggregates over the rows of the same key that come earlier in `order`; null for the first row.
 
-    An ordinary key is one window. A hot key is cut into hours; a row without a successor in its own
-    hour takes the first eligible time of the hours that follow.
+    Each aggregate is given as `name=(function, column)`, the function being `F.sum`, `F.min` or `F.max`.
+    An ordinary key is one window. Hot keys are cut into ranges that run side by side, and each range
+    then takes in the totals of those before it. `rows` is read more than once.
     """
-    candidate = F.col(time) if eligible is None else F.when(eligible, F.col(time))
-    instant = epoch_micros(F.col(time))
 
-    def earliest_later(*partition: str) -> Column:
-        latest_first = Window.partitionBy(*partition).orderBy(instant.desc())
-        return F.min(candidate).over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    def running(rows: DataFrame, *partition: str) -> DataFrame:
+        earlier = _earlier(partition, order)
+        return rows.withColumns({name: total(value).over(earlier) for name, (total, value) in aggregates.items()})
 
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn(name, earliest_later(key))
-
-    cut = rows.withColumn("_hour", F.when(hot.contain(key), floor_div(instant, _HOUR_MICROS)).otherwise(0))
-    later_hours = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = (
-        cut.where(hot.contain(key))
-        .groupBy(key, "_hour")
-        .agg(F.min(candidate).alias("_first"))
-        .select(key, "_hour", F.min("_first").over(later_hours).alias("_beyond"))
+        return running(rows, *keys)
+
+    ranges = materialize(
+        rows.where(hot.contain(*keys))
+        .withColumn("_tie_breaker", F.spark_partition_id())
+        .repartitionByRange(hot.tasks + len(hot.hashes), *keys, *order, "_tie_breaker")
+        .withColumns({"_key": F.struct(*keys), "_range": F.spark_partition_id()})
+    )
+    earlier_ranges = _earlier(["_key"], ["_range"])
+    carried = (
+        ranges.groupBy("_key", "_range")
+        .agg(*(total(value).alias(f"_{name}") for name, (total, value) in aggregates.items()))
+        .withColumns({f"_{name}": total(f"_{name}").over(earlier_ranges) for name, (total, _) in aggregates.items()})
     )
-    within = cut.withColumn(name, earliest_later(key, "_hour"))
-    return (
-        lookup_join(within, materialize(beyond), [key, "_hour"], "left")
-        .withColumn(name, F.coalesce(name, "_beyond"))
-        .select(*rows.columns, name)
+    spread = (
+        running(lookup_join(ranges, materialize(carried), ["_key", "_range"]), "_key", "_range")
+        .withColumns({name: _COMBINE[total](F.col(name), F.col(f"_{name}")) for name, (total, _) in aggregates.items()})
+        .select(*rows.columns, *aggregates)
     )
+    return running(rows.where(~hot.contain(*keys)), *keys).unionByName(spread)
+
+
+def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

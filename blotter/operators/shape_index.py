@@ -1,8 +1,8 @@
 """Point-in-polygon as an equi-join on grid cells.
 
 Each shape is cut into tiles, one per grid cell that it reaches. A tile holds only the edges that
-pass its cell, so a test costs the same in a lake of 10,000 points as in a city block, and nothing
-in the interior of either. A point has one cell per grid, so the join yields no duplicates.
+pass its cell, so a test costs about the same in a lake of 10,000 points as in a city block, and
+nothing in the interior of either. A point has one cell per grid, so the join yields no duplicates.
 
 The test counts the edges crossed on a path that leaves the point northwards and turns west along
 the top of its tile. Edges that lie wholly west of the tile are crossed alike from all of its points;
@@ -15,20 +15,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.wkt import parse_readable
 from blotter.operators.joins import lookup_join
-from blotter.operators.shapes import shape_edges, stored_shapes
-from blotter.scratch import materialize
+from blotter.operators.shapes import parse_shapes, shape_edges
+from blotter.scratch import materialize_observed
 
 INSIDE, BORDER, OUTSIDE = "inside", "border", "outside"
 
-_CELL = ["_grid", "_column", "_row"]
+# A grid is named by the base-2 logarithm of its cell size, so dividing by that size is exact.
+CELL = ["_grid", "_column", "_row"]
 
-# A shape spans at most 2^6 cells each way. Much larger or smaller ones use a grid 2^9 times as coarse or fine.
-_SPAN_BITS = 6
-_GRID_STEP_BITS = 9
-# The floor keeps cell numbers small enough to be exact as doubles.
-_SIZE_BITS = """CAST(least(1023, ceil(log2(greatest(
-    xmax - xmin, ymax - ymin, (1 + abs(xmin) + abs(ymin)) * 1e-12)))) AS INT)"""
+# A shape that the usual grid does not suit takes one that is a power of 2^3 coarser or finer.
+_GRID_STEP = 3
+_FINEST_GRID, _COARSEST_GRID = -40, 1023
+_SHAPES_TO_SIZE_GRID = 200
+
+_RING_EXTENT = """array_max(transform(flatten(polygons), ring ->
+    greatest(array_max(ring.x) - array_min(ring.x), array_max(ring.y) - array_min(ring.y),
+             (1 + abs(ring[0].x) + abs(ring[0].y)) * 1e-9)))"""
 
 
 @dataclass(frozen=True)
@@ -54,56 +58,74 @@ STRAIGHT = EdgeModel(
 )
 
 
+def usual_grid(block_groups: DataFrame) -> int:
+    """The grid with cells a little smaller than the median shape. It affects only speed, so a sample decides."""
+    extent = (
+        block_groups.orderBy(F.xxhash64("geo_id"))
+        .limit(_SHAPES_TO_SIZE_GRID)
+        .select(F.explode(parse_readable("blockgroup_geom")).alias("polygons"))
+        .agg(F.expr(f"percentile_approx(least({_RING_EXTENT}, 360), 0.5)"))
+        .first()[0]
+    )
+    return math.floor(math.log2(extent or 1))
+
+
 @dataclass(frozen=True)
 class ShapeIndex:
-    """Stored tiles of a set of shapes. A grid is named by the base-2 logarithm of its cell size."""
+    """Stored tiles of a set of shapes, and the grids that they lie on. Most maps need only one."""
 
     tiles: DataFrame
     grids: tuple[int, ...]
-    key: str
-    edge_model: EdgeModel
+    key: str = "geo_id"
+    edge_model: EdgeModel = STRAIGHT
 
     @classmethod
     def of_block_groups(cls, block_groups: DataFrame) -> "ShapeIndex":
-        return cls.build(stored_shapes(block_groups))
+        return cls.build(parse_shapes(block_groups), usual_grid(block_groups))
 
     @classmethod
     def build(
-        cls, shapes: DataFrame, *, key: str = "geo_id", edge_model: EdgeModel = STRAIGHT, min_cell: float = 0.0
+        cls,
+        shapes: DataFrame,
+        grid: int,
+        *,
+        key: str = "geo_id",
+        edge_model: EdgeModel = STRAIGHT,
+        finest_grid: int = _FINEST_GRID,
     ) -> "ShapeIndex":
-        """Index parsed shapes, which are read twice. Cells are about as large as the median shape."""
-        shapes_by_size = dict(shapes.groupBy(F.expr(_SIZE_BITS)).count().collect())
-        finest = math.ceil(math.log2(min_cell)) if min_cell else -1023
-        usual = _median(shapes_by_size) - 1
-        grid_by_size = {size: max(finest, _grid_for(size, usual)) for size in shapes_by_size or [usual]}
-        grid = f"map({', '.join(f'{size}, {grid}' for size, grid in grid_by_size.items())})[{_SIZE_BITS}]"
-        tiles = _cut_into_tiles(shapes.withColumn("_grid", F.expr(grid)), key, edge_model)
-        return cls(materialize(tiles), tuple(sorted(set(grid_by_size.values()))), key, edge_model)
-
-    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """One row per point and shape that strictly contains it. Other points drop."""
-        candidates = lookup_join(self._with_cells(points, x, y), self.tiles, _CELL)
+        """Index parsed shapes, on `grid` where it suits them. Shapes partitioned by `key` are not shuffled."""
+        gridded = shapes.withColumn("_grid", _grid_near(grid, finest_grid))
+        tiles, seen = materialize_observed(_cut_into_tiles(gridded, key, edge_model), grids=F.collect_set("_grid"))
+        return cls(tiles, tuple(sorted(seen["grids"])) or (max(grid, finest_grid),), key, edge_model)
+
+    def keys(self) -> DataFrame:
+        """One row per indexed shape."""
+        return self.tiles.select(self.key).distinct()
+
+    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", costly: bool = False) -> DataFrame:
+        """One row per point and shape that strictly contains it. Other points drop.
+
+        `costly` says that the points take more than a scan to compute, so must not be computed twice.
+        """
+        known = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+        candidates = lookup_join(self._with_cells(known, x, y), self.tiles, CELL, costly_facts=costly)
         return candidates.where(self._crossings() % 2 == 1).select(*points.columns, self.key)
 
-    def relate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    def relate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", costly: bool = False) -> DataFrame:
         """Every point, once or more, with a shape near it and a `placement`: inside, border or outside."""
-        candidates = lookup_join(self._with_cells(points, x, y), self.tiles, _CELL, "left")
+        candidates = lookup_join(self._with_cells(points, x, y), self.tiles, CELL, "left", costly_facts=costly)
         by_parity = F.get(F.array(F.lit(OUTSIDE), F.lit(INSIDE)), self._crossings() % 2)
         placement = F.when(F.isnull("edges"), OUTSIDE).otherwise(F.coalesce(by_parity, F.lit(BORDER)))
         return candidates.select(*points.columns, self.key, placement.alias("placement"))
 
-    def edges_near(self, boxes: DataFrame, max_cells_across: int | None = None) -> DataFrame:
-        """Pair rows that have `west`, `south`, `east` and `north` with the edges `e` of the tiles they reach.
-
-        An edge can come more than once. With `max_cells_across`, a box skips the grids on which it
-        is wider than that; this suits symmetric searches, which find such a pair from its smaller side.
-        """
-        probes = boxes.withColumn("_grid", self._each_grid())
-        if max_cells_across:
-            probes = probes.where(f"greatest(east - west, north - south) <= {max_cells_across} * pow(2, _grid)")
-        probes = probes.withColumn("_column", _cells_between("west", "east"))
-        probes = probes.withColumn("_row", _cells_between("south", "north"))
-        return lookup_join(probes, self.tiles, _CELL).select(*boxes.columns, self.key, F.explode("edges").alias("e"))
+    def edges_near(self, points: DataFrame, reach: float, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Pair points with edges `e`, among them all within `reach`. An edge can come more than once."""
+        probes = (
+            points.withColumn("_grid", self._each_grid())
+            .withColumn("_column", _cells_between(f"(`{x}` - {reach}D)", f"(`{x}` + {reach}D)"))
+            .withColumn("_row", _cells_between(f"(`{y}` - {reach}D)", f"(`{y}` + {reach}D)"))
+        )
+        return lookup_join(probes, self.tiles, CELL).select(*points.columns, self.key, F.explode("edges").alias("e"))
 
     def _each_grid(self) -> Column:
         return F.lit(self.grids[0]) if len(self.grids) == 1 else F.explode(F.lit(list(self.grids)))
@@ -119,30 +141,26 @@ class ShapeIndex:
 
     def _crossings(self) -> Column:
         """The number of edges crossed from the point, or null if it lies on one."""
-        top = "((_row + 1D) * pow(2, _grid))"
         return F.expr(
             f"""aggregate(edges, crossed_west, (crossed, e) -> CASE
                 WHEN _x < e.x1 THEN crossed
-                WHEN _x > e.x2 THEN crossed + int((e.y1 >= {top}) != (e.y2 >= {top}))
+                WHEN _x > e.x2 THEN crossed + e.crosses_top
                 WHEN {self.edge_model.holds} THEN NULL
-                WHEN _x = e.x2 THEN crossed + int((e.y1 >= {top}) != (e.y2 >= {top}))
-                ELSE crossed + int((e.y1 >= {top}) != ({self.edge_model.passes_north}))
+                WHEN _x = e.x2 THEN crossed + e.crosses_top
+                ELSE crossed + int(e.starts_above != ({self.edge_model.passes_north}))
             END)"""
         )
 
 
-def _median(counts: dict[int, int]) -> int:
-    remaining = sum(counts.values()) / 2
-    for value in sorted(counts):
-        remaining -= counts[value]
-        if remaining <= 0:
-            return value
-    return 0
-
-
-def _grid_for(size_bits: int, usual_grid: int) -> int:
-    steps = math.ceil((size_bits - usual_grid - _SPAN_BITS) / _GRID_STEP_BITS)
-    return min(1023, usual_grid + steps * _GRID_STEP_BITS)
+def _grid_near(usual: int, finest: int) -> Column:
+    """The grid closest to `usual` that keeps both a shape's tiles and the edges in each tile few."""
+    points = F.size(F.flatten(F.flatten("polygons")))
+    extent_bits = F.least(F.log2(F.expr(_RING_EXTENT)), F.lit(_COARSEST_GRID)) - usual
+    most_cells_across, fewest_cells_across = F.sqrt(points * 16.0 + 4096), F.greatest(points / 1024, F.lit(1 / 8))
+    at_least = F.ceil((extent_bits - F.log2(most_cells_across)) / _GRID_STEP)
+    at_most = F.floor((extent_bits - F.log2(fewest_cells_across)) / _GRID_STEP)
+    grid = usual + _GRID_STEP * F.greatest(at_least, F.least(at_most, F.lit(0)))
+    return F.greatest(F.least(grid, F.lit(_COARSEST_GRID)), F.lit(finest)).cast("int")
 
 
 def _cell(coordinate: str) -> str:
@@ -154,16 +172,17 @@ def _cells_between(low: str, high: str) -> Column:
 
 
 def _cut_into_tiles(shapes: DataFrame, key: str, edge_model: EdgeModel) -> DataFrame:
-    """The one shuffle moves whole shapes; the grouping and the window below both stay within a shape."""
-    leaves_row_northwards = f"({_cell('y1')} > _row) != ({_cell('y2')} > _row)"
+    """Collect the edges of each cell, then fill the stretches between border cells that lie inside."""
+    starts_above, ends_above = f"({_cell('y1')} > _row)", f"({_cell('y2')} > _row)"
     border_tiles = (
-        shape_edges(shapes.repartition(key), key, "_grid")
+        shape_edges(shapes, key, "_grid")
         .withColumn("_row", _cells_between(edge_model.south, edge_model.north))
         .withColumn("_column", _cells_between("x1", "x2"))
+        .selectExpr("*", f"{starts_above} AS starts_above", f"int({starts_above} != {ends_above}) AS crosses_top")
         .groupBy(key, "_grid", "_row", "_column")
         .agg(
-            F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
-            F.expr(f"count_if({_cell('x2')} = _column AND {leaves_row_northwards}) AS ending_here"),
+            F.expr("collect_list(struct(x1, y1, x2, y2, starts_above, crosses_top)) AS edges"),
+            F.expr(f"sum(IF({_cell('x2')} = _column, crosses_top, 0)) AS ending_here"),
         )
     )
     eastwards = Window.partitionBy(key, "_grid", "_row").orderBy("_column")

@@ -4,37 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.wkt import parse_readable
-from blotter.scratch import materialize
+from blotter.operators.joins import planned_bytes
+
+# Boundaries take far more work per stored byte than Spark's own sizing of tasks assumes.
+_STORED_BYTES_PER_TASK = 64 * 1024
 
 
 def parse_shapes(block_groups: DataFrame, *, keep_unreadable: bool = False) -> DataFrame:
-    """One row per readable shape: `geo_id`, `polygons` and the box `xmin`, `ymin`, `xmax`, `ymax`.
+    """One row per readable shape: `geo_id` and `polygons`. With `keep_unreadable`, the others stay as null.
 
-    With `keep_unreadable`, the other block groups stay too, with nulls. The text is rebalanced
-    first: it compresses so well that a file split is far more work than one task should do.
+    The result is partitioned by `geo_id`, so steps that stay within a shape need no further shuffle.
     """
+    most_tasks = int(block_groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, 1 + planned_bytes(block_groups) // _STORED_BYTES_PER_TASK)
     explode = F.explode_outer if keep_unreadable else F.explode
+    polygons = explode(parse_readable("blockgroup_geom")).alias("polygons")
+    return block_groups.repartition(tasks, "geo_id").select("geo_id", polygons)
+
+
+def describe_shapes(shapes: DataFrame) -> DataFrame:
+    """Add the numbers of `rings` and `edges` and the box `xmin`, `ymin`, `xmax`, `ymax`."""
     return (
-        block_groups.select("geo_id", "blockgroup_geom")
-        .repartition("geo_id")
-        .select("geo_id", explode(parse_readable("blockgroup_geom")).alias("polygons"))
-        .withColumn("points", F.flatten(F.flatten("polygons")))
+        shapes.withColumn("_points", F.flatten(F.flatten("polygons")))
         .selectExpr(
-            "geo_id",
-            "polygons",
-            "array_min(points.x) AS xmin",
-            "array_min(points.y) AS ymin",
-            "array_max(points.x) AS xmax",
-            "array_max(points.y) AS ymax",
+            "*",
+            "array_size(flatten(polygons)) AS rings",
+            "array_size(_points) - array_size(flatten(polygons)) AS edges",
+            "array_min(_points.x) AS xmin",
+            "array_min(_points.y) AS ymin",
+            "array_max(_points.x) AS xmax",
+            "array_max(_points.y) AS ymax",
         )
+        .drop("_points")
     )
 
 
-def stored_shapes(block_groups: DataFrame) -> DataFrame:
-    """The readable shapes, parsed once for a job that reads them more than once."""
-    return materialize(parse_shapes(block_groups))
-
-
 def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
     """One row per edge, with the `keep` columns and the ends `x1`, `y1`, `x2`, `y2`.
 
@@ -47,3 +51,36 @@ def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
         .selectExpr(*keep, "least(a, b) AS a", "greatest(a, b) AS b")
         .selectExpr(*keep, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
     )
+
+
+def adjoining_areas(shapes: DataFrame) -> DataFrame:
+    """Ordered pairs `geo_id`, `neighbour_id` of shapes that list a common point.
+
+    `shared_points` counts those points, and `shares_edge` tells a common border from a mere corner.
+    Each point carries the far ends of its edges, so one equi-join on the point answers both.
+    """
+    points = (
+        shape_edges(shapes, "geo_id")
+        .selectExpr("*", "IF(x1 < x2 OR y1 < y2, struct(x2, y2), NULL) AS far_end")
+        .selectExpr("geo_id", "stack(2, x1, y1, far_end, x2, y2, NULL) AS (x, y, far_end)")
+        .groupBy("geo_id", "x", "y")
+        .agg(F.collect_list("far_end").alias("far_ends"))
+    )
+    others = points.withColumnsRenamed({"geo_id": "neighbour_id", "far_ends": "their_far_ends"})
+    return (
+        points.join(others.hint("merge"), ["x", "y"])
+        .where("geo_id != neighbour_id")
+        .groupBy("geo_id", "neighbour_id")
+        .agg(
+            F.count("*").cast("int").alias("shared_points"),
+            F.bool_or(F.arrays_overlap("far_ends", "their_far_ends")).alias("shares_edge"),
+        )
+    )
+
+
+def neighbour_links(shapes: DataFrame) -> DataFrame:
+    """The pairs of `adjoining_areas` alone, for less work."""
+    points = shapes.select("geo_id", F.inline(F.flatten(F.flatten("polygons")))).distinct()
+    others = points.withColumnRenamed("geo_id", "neighbour_id")
+    pairs = points.join(others.hint("merge"), ["x", "y"]).where("geo_id != neighbour_id")
+    return pairs.select("geo_id", "neighbour_id").distinct()

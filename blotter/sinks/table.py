@@ -1,52 +1,52 @@
-"""A Parquet table whose every change is all-or-nothing.
+"""Parquet tables whose every change is all-or-nothing.
 
-Spark writes new files into a folder of their own. They become part of the table only when a small
-numbered manifest that lists them appears, so a reader sees one whole version and a broken write is
-never seen at all. Nothing is overwritten or deleted. The table expects one writer at a time; of
-two, the later fails.
+Spark writes new rows into a folder of their own. They become part of the table only when a small
+numbered manifest that names the folder appears, so a reader sees one whole version and a broken
+write is never seen at all. Nothing is overwritten or deleted. A table expects one writer at a time.
 """
 
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.files import Folder
-from blotter.operators.joins import lookup_join
-from blotter.scratch import materialize, new_folder
+from blotter.scratch import new_folder
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. `tags` let a job note how far it got, in the same step as the data."""
+    """One version of a table. `tags` let a job note how far it got, in the same step as the data.
+
+    `folders` are relative to the table and stand in the order of writing.
+    """
 
     version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    files: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     tags: dict = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table at `path`; with `partition_by`, new rows go into one folder per value of that column."""
+    """The table at `path`; with `partition_by`, rows go into one folder per value of that column."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._partition_by = partition_by
-        self._manifests = Folder(spark, f"{self.path}/manifests")
+        self._files = Folder(spark, self.path)
 
     def manifest(self, version: int | None = None) -> Manifest:
-        """The manifest of a version, by default the latest. Version 0 is the table before its first write."""
-        name = self._manifests.last_name("*.json") if version is None else version and _manifest_name(version)
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
+        """The manifest of a version, by default the latest; an empty one before the first write."""
+        name = self._files.last_name("manifests/*.json") if version is None else _manifest_name(version)
+        return Manifest(**json.loads(self._files.read_text(f"manifests/{name}"))) if name else Manifest()
 
     def exists(self) -> bool:
         return self.manifest().version > 0
@@ -57,106 +57,56 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
         manifest = self.manifest(version)
-        return self._scan(manifest, manifest.files)
+        return self.read_folders(manifest, manifest.folders)
+
+    def read_folders(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        schema = StructType.fromJson(manifest.schema)
+
+        # Spark finds partition values only below one root, so a partitioned table is read write by write.
+        paths_by_root = defaultdict(list)
+        for folder in folders:
+            path = f"{self.path}/{folder}"
+            paths_by_root[path.rpartition("/")[0] if manifest.partition_by else None].append(path)
+        scans = [
+            self.spark.read.schema(schema).parquet(*paths, basePath=root)
+            for root, paths in (paths_by_root or {None: []}).items()
+        ]
+        return reduce(DataFrame.unionByName, scans).select(schema.fieldNames())
 
-    def read_added(self, since_version: int) -> DataFrame:
-        """The rows appended after a version."""
-        manifest, known = self.manifest(), set(self.manifest(since_version).files)
-        return self._scan(manifest, [file for file in manifest.files if file not in known])
+    def folder_bytes(self, folder: str) -> int:
+        return self._files.bytes_under(folder)
 
     def replace(self, rows: DataFrame, **tags) -> None:
         """Make `rows` the table's whole content."""
-        self._commit(self.manifest(), [], rows, tags)
+        self.write(self.manifest(), [], rows, **tags)
 
     def append(self, rows: DataFrame, **tags) -> None:
         base = self.manifest()
-        self._commit(base, base.files, rows, tags)
+        self.write(base, base.folders, rows, **tags)
 
-    def replace_partition(self, rows: DataFrame, value: int | str, **tags) -> None:
+    def replace_partition(self, rows: DataFrame, value: int, **tags) -> None:
         """Replace the folder of one partition value with those of `rows` that have it, even if none has."""
         base = self.manifest()
         column = self._partition_by or base.partition_by
-        others = [file for file in base.files if file.split("/")[1] != f"{column}={value}"]
-        self._commit(base, others, rows.where(F.col(column) == value), tags)
-
-    def merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame],
-        *,
-        interacts: Column | None = None,
-        **tags,
-    ) -> None:
-        """Insert, update and delete rows by key, rewriting only the files that hold an updated key.
-
-        `fold` gets the updates together with the stored rows of their keys, and returns the rows
-        that take their place. It must leave a stored row without updates as it is. `interacts`, a
-        condition on the aliases `stored` and `updates`, narrows which stored rows make a file count.
-        """
-        base = self.manifest()
-        if not base.files:
-            self._commit(base, [], fold(updates), tags)
-            return
-
-        updates = materialize(updates, self.spark)
-        # Matching by hash treats null as a value and keeps the broadcast small; a false match is harmless.
-        key_hash = F.xxhash64(*keys).alias("_key")
-        updated_keys = updates.select(key_hash).distinct()
-        stored = self._scan(base, base.files, F.col("_metadata.file_name").alias("_file"), key_hash)
-        if interacts is None:
-            hits = lookup_join(stored, updated_keys, ["_key"], "left_semi")
-        else:
-            same_key = F.col("stored._key") == F.col("updates._key")
-            probes = updates.select("*", key_hash).alias("updates")
-            hits = stored.alias("stored").join(probes, same_key & interacts, "left_semi")
-        hit_names = {hit._file for hit in hits.select("_file").distinct().collect()}
-
-        touched, untouched = [], []
-        for file in base.files:
-            (touched if file.rpartition("/")[2] in hit_names else untouched).append(file)
-        old = self._scan(base, touched, key_hash)
-        bystanders = lookup_join(old, updated_keys, ["_key"], "left_anti").drop("_key")
-        affected = lookup_join(old, updated_keys, ["_key"], "left_semi").drop("_key")
-        self._commit(base, untouched, bystanders.unionByName(fold(affected.unionByName(updates))), tags)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the latest version does not need, for a retention job to remove once readers are done."""
-        used = {file.partition("/")[0] for file in self.manifest().files}
-        written = Folder(self.spark, f"{self.path}/data").names("*")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        others = [folder for folder in base.folders if not folder.endswith(f"/{column}={value}")]
+        self.write(base, others, rows.where(F.col(column) == value), **tags)
 
-    def _commit(self, base: Manifest, kept_files: list[str], rows: DataFrame, tags: dict) -> None:
+    def write(self, base: Manifest, kept: Sequence[str], rows: DataFrame, **tags) -> None:
+        """Make the version after `base` from its `kept` folders and `rows`. Fails if that version exists by now."""
         partition_by = self._partition_by or base.partition_by
-        if kept_files:
-            stored = StructType.fromJson(base.schema)
-            if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
-                raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
-            rows = rows.select(stored.fieldNames())
-
-        name = uuid.uuid4().hex
-        folder = f"{self.path}/data/{name}"
-        rows.write.parquet(folder, partitionBy=partition_by)
-        written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        files = kept_files + sorted(unquote(uri[uri.rindex(f"/{name}/") + 1 :]) for uri in written)
-        manifest = Manifest(base.version + 1, rows.schema.jsonValue(), partition_by, files, base.tags | tags)
-        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-
-    def _scan(self, manifest: Manifest, files: list[str], *extra: Column) -> DataFrame:
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-
-        # Spark finds partition folders only below one root, so a partitioned table is read write by write.
-        paths_by_root = defaultdict(list)
-        for file in files:
-            root = f"{self.path}/data/{file.partition('/')[0]}" if manifest.partition_by else None
-            paths_by_root[root].append(f"{self.path}/data/{file}")
-        scans = [
-            self.spark.read.schema(schema).parquet(*paths, basePath=root).select(*schema.fieldNames(), *extra)
-            for root, paths in (paths_by_root or {None: []}).items()
-        ]
-        return reduce(DataFrame.unionByName, scans)
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        written = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition_by else [folder]
+        self._commit(base, kept, written, rows.schema, tags)
+
+    def _commit(self, base: Manifest, kept: Sequence[str], new: Sequence[str], schema: StructType, tags: dict) -> None:
+        if kept and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
+            raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
+        partition_by = self._partition_by or base.partition_by
+        manifest = Manifest(base.version + 1, schema.jsonValue(), partition_by, [*kept, *new], base.tags | tags)
+        self._files.create_text(f"manifests/{_manifest_name(manifest.version)}", json.dumps(asdict(manifest)))
 
 
 class TableFolder:
@@ -169,6 +119,34 @@ class TableFolder:
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{name}", partition_by)
 
+    def route(
+        self, rows: DataFrame, to: Column, columns: Mapping[str, Sequence[str]], *, append: bool = False, **tags
+    ) -> None:
+        """Write every row to the table that `to` names, all in one pass over the rows.
+
+        `columns` lists the tables to change, each with its columns. Each changes all-or-nothing.
+        """
+        folder = f"routed/{uuid.uuid4().hex}"
+        rows.withColumn("table", to).write.parquet(f"{self.path}/{folder}", partitionBy="table")
+        written = Folder(self.spark, self.path).names(f"{folder}/table=*")
+        for name, its_columns in columns.items():
+            table, part = self.table(name), f"table={name}"
+            base = table.manifest()
+            new = [f"../{folder}/{part}"] if part in written else []
+            table._commit(base, base.folders if append else [], new, rows.select(*its_columns).schema, tags)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that no table's latest version needs, for a retention job to remove once readers are done."""
+        files = Folder(self.spark, self.path)
+        tables = files.names("*")
+        used = {part for name in tables for folder in self.table(name).manifest().folders for part in folder.split("/")}
+        return [
+            f"{self.path}/{parent}/{name}"
+            for parent in ("routed", *(f"{table}/data" for table in tables))
+            for name in files.names(f"{parent}/*")
+            if name not in used
+        ]
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"

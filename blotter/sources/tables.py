@@ -1,5 +1,7 @@
 """The source tables: `<source_dir>/<name>.parquet`, each one file or a folder of files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
@@ -10,6 +12,18 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it in another type."""
 
 
+class Sources(NamedTuple):
+    """The three tables that the dashboard is built from."""
+
+    incidents: DataFrame
+    block_groups: DataFrame
+    area_profiles: DataFrame
+
+
+def read_sources(spark: SparkSession, source_dir: str) -> Sources:
+    return Sources(*(read_table(spark, source_dir, name) for name in Sources._fields))
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{name}.parquet"
 
