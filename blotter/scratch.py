@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and take aggregates over the rows in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))

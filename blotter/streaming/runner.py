@@ -70,9 +70,13 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     `dropDuplicates` would shuffle every copy of a row to one task; an aggregation combines them first.
     In a stream, the current time is that of the batch.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.groupBy(*stream.columns).agg(F.min(batch_time).alias("_first"), F.max(batch_time).alias("_last"))
-    return seen.where("_first = _last").select(stream.columns)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )
 
 
 def consume(
