@@ -43,7 +43,7 @@ def local_midnight(day: date, zone: str) -> Column:
 
 def month_of_number(number: Column) -> Column:
     """The English name of month 1 to 12."""
-    return F.element_at(_names(MONTHS), number)
+    return F.get(_names(MONTHS), number - 1)
 
 
 def month_name(local: Column | str) -> Column:

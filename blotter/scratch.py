@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
@@ -53,9 +53,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and take aggregates over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    stored = materialize(rows)
+    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -6,11 +6,12 @@ write is never seen at all. Nothing is overwritten or deleted. A table expects o
 """
 
 import json
+import posixpath
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +64,15 @@ class VersionedTable:
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(manifest.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not (paths and manifest.partition_by):
+            return self.spark.read.schema(schema).parquet(*paths)
 
         # Spark finds partition values only below one root, so a partitioned table is read write by write.
-        paths_by_root = defaultdict(list)
-        for folder in folders:
-            path = f"{self.path}/{folder}"
-            paths_by_root[path.rpartition("/")[0] if manifest.partition_by else None].append(path)
-        scans = [
-            self.spark.read.schema(schema).parquet(*paths, basePath=root)
-            for root, paths in (paths_by_root or {None: []}).items()
-        ]
+        scans = (
+            self.spark.read.schema(schema).option("basePath", root).parquet(*partitions)
+            for root, partitions in groupby(paths, posixpath.dirname)
+        )
         return reduce(DataFrame.unionByName, scans).select(schema.fieldNames())
 
     def folder_bytes(self, folder: str) -> int:
