@@ -17,13 +17,15 @@ _NUMBER = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:e[-+]?+\d++)?+"
 _POLYGON = _bracketed_list(_bracketed_list(rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"))
 _WELL_FORMED = rf"(?i)\A\s*+(?:POLYGON{_POLYGON}|MULTIPOLYGON{_bracketed_list(_POLYGON)})\z"
 
-_PARSE = r"""
+# Splitting at a single character is several times faster than matching a pattern.
+_NUMBERS_OF_RING = "array_remove(split(replace(substring_index(ring, '(', -1), ',', ' '), ' '), '')"
+_PARSE = rf"""
     transform(
-        split({text}, r'\)\s*+\)\s*+,'),
+        split(regexp_replace({{text}}, r'[\t-\r]', ' '), r'\) *+\) *+,'),
         polygon -> transform(
             transform(
-                regexp_extract_all(polygon, r'\(\s*+([^()]++)'),
-                ring -> CAST(regexp_extract_all(ring, r'[^\s,]++', 0) AS ARRAY<DOUBLE>)),
+                filter(split(polygon, r'\)'), ring -> contains(ring, '(')),
+                ring -> CAST({_NUMBERS_OF_RING} AS ARRAY<DOUBLE>)),
             numbers -> transform(
                 sequence(0, size(numbers) - 2, 2),
                 i -> named_struct('x', numbers[i], 'y', numbers[i + 1]))))

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join, rows_per_task
+from blotter.operators.joins import lookup_join
+from blotter.operators.sizing import rows_per_task
 from blotter.scratch import materialize, materialize_counted
 
 # Edges are so narrow that a task takes several times the usual number of rows.

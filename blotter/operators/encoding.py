@@ -8,8 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import fits_broadcast, lookup_join
+from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import with_position
+from blotter.operators.sizing import fits_broadcast
 from blotter.scratch import materialize
 
 MAX_INDICATOR_COLUMNS = 1_000

@@ -1,7 +1,7 @@
 """Shapes on the globe, whose edges follow great circles and whose rings enclose the smaller side.
 
 Each ring is redrawn on the flat map of longitude and latitude, where its edges are curves. The
-ordinary tile index then applies; it only needs to be told how such a curve runs.
+ordinary index then applies; it only needs to be told how such a curve runs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,51 +9,64 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import array_sum
 from blotter.functions.sphere import on_globe
-from blotter.operators.shape_index import EdgeModel, ShapeIndex, usual_grid
+from blotter.operators.shape_index import EdgeModel, ShapeIndex
 from blotter.operators.shapes import parse_shapes
 
 # Corners stay a millimetre inside the map's frame and points a tenth of that, so nothing lies on it.
 _CORNER_MARGIN, _POINT_MARGIN = 1e-8, 1e-9
 
 
-def _bulged(extreme: str) -> str:
+def _bulged(latitude: str) -> str:
     """A bound on an arc's latitude: its tangent exceeds that of the ends by at most 1 / cos(half the width)."""
-    return f"{extreme}(y1, y2, degrees(atan2(tan(radians({extreme}(y1, y2))), abs(cos(radians(x2 - x1) / 2)))))"
+    half_width = "radians(least(array_max(xs) - array_min(xs), 180)) / 2"
+    return f"degrees(atan2(tan(radians({latitude})), cos({half_width})))"
 
 
 GREAT_CIRCLE = EdgeModel(
-    south=_bulged("least"),
-    north=_bulged("greatest"),
-    passes_north="""IF(e.x2 - e.x1 = 360, e.y1 > _y,
-        tan(radians(_y)) * sin(radians(e.x2 - e.x1))
-        < tan(radians(e.y1)) * sin(radians(e.x2 - _x)) + tan(radians(e.y2)) * sin(radians(_x - e.x1)))""",
+    south=f"least(array_min(ys), {_bulged('array_min(ys)')})",
+    north=f"greatest(array_max(ys), {_bulged('array_max(ys)')})",
+    passes_north="""IF(x2 - x1 = 360, y1 > _y,
+        tan(radians(_y)) * sin(radians(x2 - x1))
+        < tan(radians(y1)) * sin(radians(x2 - _x)) + tan(radians(y2)) * sin(radians(_x - x1)))""",
     holds="false",
 )
 
 
 def locate_on_globe(points: DataFrame, block_groups: DataFrame) -> DataFrame:
-    """One row per point and block group that contains it. A point right on a ring may fall to either side.
+    """Distinct rows, once per block group that contains their point. One right on a ring may fall to either side.
 
     Points and shapes with a coordinate out of range are left out.
     """
-    rings = F.transform(F.flatten("polygons"), lambda ring: F.transform(ring, _inside_frame))
-    in_range = F.forall(F.flatten(F.flatten("polygons")), lambda p: (F.abs(p.x) <= 180) & (F.abs(p.y) <= 90))
-    flat = parse_shapes(block_groups).where(in_range).withColumn("polygons", F.transform(rings, _flatten_ring))
-    index = ShapeIndex.build(flat, usual_grid(block_groups), edge_model=GREAT_CIRCLE)
+    shapes = parse_shapes(block_groups).where(F.forall(F.flatten("polygons"), lambda ring: _within(ring, 180, 90)))
+    flat = shapes.withColumn("polygons", F.transform(F.flatten("polygons"), _redrawn))
+    index = ShapeIndex.build(flat, edge_model=GREAT_CIRCLE)
     nudged = points.where(on_globe()).withColumns(
         {
             "_longitude": _clamp(F.col("longitude"), 180 - _POINT_MARGIN),
             "_latitude": _clamp(F.col("latitude"), 90 - _POINT_MARGIN),
         }
     )
-    return index.locate(nudged, "_longitude", "_latitude").drop("_longitude", "_latitude")
+    return index.containing(nudged, "_longitude", "_latitude").drop("_longitude", "_latitude")
+
+
+def _redrawn(ring: Column) -> Column:
+    """Flat rings with the same inside. Nearly every ring is far from the poles and the date line, and stays."""
+    is_plain = (F.array_max(ring.x) - F.array_min(ring.x) < 180) & _within(ring, 179, 89)
+    return F.when(is_plain, F.array(ring)).otherwise(_flatten_ring(F.transform(ring, _inside_frame)))
+
+
+def _within(ring: Column, longitude: float, latitude: float) -> Column:
+    def farthest(values: Column) -> Column:
+        return F.greatest(F.array_max(values), -F.array_min(values))
+
+    return (farthest(ring.x) <= longitude) & (farthest(ring.y) <= latitude)
 
 
 def _flatten_ring(ring: Column) -> Column:
-    """Flat rings with the same inside.
+    """Where the ring crosses the date line, lead it along the top of the map.
 
-    Where the ring crosses the date line, it goes round along the top of the map. That leaves the north
-    pole inside after an odd number of crossings; if this is wrong, the map's frame turns it inside out.
+    That leaves the north pole inside after an odd number of crossings; if this is wrong, the map's
+    frame is added, which turns the ring inside out.
     """
     starts, ends = F.slice(ring, 1, F.size(ring) - 1), F.slice(ring, 2, F.size(ring))
     flat = F.concat(F.slice(ring, 1, 1), F.flatten(F.zip_with(starts, ends, _steps_to)))

@@ -4,14 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.sizing import fits_broadcast, rows_per_task
 from blotter.scratch import materialize
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK_SETTING = "spark.blotter.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 250_000
 _SAMPLED_ROWS_PER_TASK = 1_000
 # Every key beyond the heaviest thousand holds under a thousandth of the rows.
 _SPREAD_KEYS = 1_000
@@ -28,10 +26,6 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the heavy keys from a sample. The estimate steers only the layout, never a result."""
     spark = rows.sparkSession
@@ -41,11 +35,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(fraction, seed=0)
         .groupBy("hash")
-        .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
+        .agg(F.expr(f"count(*) / {fraction * task_rows}D AS tasks"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
-        .limit(_SPREAD_KEYS)
-        .collect()
+        .take(_SPREAD_KEYS)
     )
     if not heaviest:
         return None
@@ -53,37 +46,28 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(tuple(key.hash for key in heaviest), tasks)
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The size Spark plans with: that of the files for a stored table, and generous after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within spark.sql.autoBroadcastJoinThreshold."""
-    return planned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, costly_facts: bool = False
 ) -> DataFrame:
     """Inner, left, semi or anti join of `facts`, whose keys may be skewed, with `lookup`.
 
-    A lookup within the session's broadcast limit is broadcast, so the facts do not move. Otherwise
-    both sides are shuffled: the facts of each hot key, null included, are salted over several tasks
-    and its lookup rows are copied to each. Adaptive execution alone is not enough, as it splits a
-    partition only when neither side is aggregated just below the join.
-
-    Finding the hot keys takes a pass over the facts; `costly_facts` stores them before it.
+    A lookup within the session's broadcast limit is broadcast, so the facts do not move. A larger one
+    takes a `salted_join`, which reads the facts twice; `costly_facts` stores them before that.
     """
-    on = list(on)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, how)
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(materialize(facts) if costly_facts else facts, lookup, on, how)
+
 
-    if costly_facts:
-        facts = materialize(facts)
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Spread the facts of each hot key, null included, over several tasks, and copy its lookup rows to each.
+
+    Adaptive execution alone is not enough, as it splits a partition only when neither side is
+    aggregated just below the join.
+    """
     hot = find_hot_keys(facts, on)
     if hot is None:
-        return facts.join(lookup, on, how)
+        return facts.join(lookup, list(on), how)
 
     # The input partition is the salt: it tells exact copies apart and is the same when a task is retried.
     salt = F.when(hot.contain(*on), F.spark_partition_id() % hot.tasks).otherwise(0)

@@ -14,9 +14,17 @@ def nearest_shape(points: DataFrame, index: ShapeIndex, reach: float) -> DataFra
 
     Distances that differ by no more than rounding tie, and then the smallest key wins.
     """
+    margin = reach + 2 * _TIE_DEGREES
+    boxes = points.selectExpr(
+        *POINT,
+        f"longitude - {margin}D AS west",
+        f"latitude - {margin}D AS south",
+        f"longitude + {margin}D AS east",
+        f"latitude + {margin}D AS north",
+    )
     distances = (
-        index.edges_near(points.select(*POINT), reach + 2 * _TIE_DEGREES)
-        .selectExpr("*", "e.x2 - e.x1 AS dx", "e.y2 - e.y1 AS dy", "longitude - e.x1 AS px", "latitude - e.y1 AS py")
+        index.edges_in(boxes)
+        .selectExpr("*", "x2 - x1 AS dx", "y2 - y1 AS dy", "longitude - x1 AS px", "latitude - y1 AS py")
         .selectExpr("*", "least(1, greatest(0, try_divide(px * dx + py * dy, dx * dx + dy * dy))) AS along")
         .selectExpr("*", "px - along * dx AS gap_x", "py - along * dy AS gap_y")
         .groupBy(*POINT, index.key)

@@ -1,14 +1,15 @@
 """Shapes whose insides intersect.
 
 All boundaries together cut the plane into faces, each of which lies wholly inside or outside any
-shape. Every face has a piece of some edge as its floor. So it is enough to cut the edges where
-they meet, put a point just north of every piece and see which points fall into several shapes.
+shape. Every face has a stretch of some edge as its floor. So it is enough to cut the edges where
+they meet, put a point just north of every stretch and see which points fall into several shapes.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.shape_index import CELL, ShapeIndex
+from blotter.operators.shape_index import ShapeIndex
+from blotter.operators.shapes import line_edges
 from blotter.scratch import materialize
 
 _EDGE = ["x1", "y1", "x2", "y2"]
@@ -18,13 +19,17 @@ _HAIR = "((abs(x1) + abs(x2) + abs(y1) + abs(y2)) * 1e-14)"
 
 
 def overlapping_pairs(index: ShapeIndex) -> DataFrame:
-    """One row per pair `first` < `second` of indexed shapes with a point strictly inside both."""
-    witnesses = materialize(_points_above_pieces(_cut_edges(index)))
+    """One row per pair `first` < `second` of indexed shapes with a point strictly inside both.
+
+    Pairs are listed once per distinct set of shapes that lie on top of each other, and all are results.
+    """
+    witnesses = _points_above_stretches(_cut_edges(index)).distinct()
     stacks = (
-        index.locate(witnesses, "x", "y")
+        index.containing(witnesses, "x", "y")
+        .withColumn("depth", F.count("*").over(Window.partitionBy("x", "y")))
+        .where("depth > 1")
         .groupBy("x", "y")
-        .agg(F.sort_array(F.collect_set(index.key)).alias("shapes"))
-        .where(F.size("shapes") > 1)
+        .agg(F.sort_array(F.collect_list(index.key)).alias("shapes"))
         .select("shapes")
         .distinct()
     )
@@ -36,29 +41,17 @@ def overlapping_pairs(index: ShapeIndex) -> DataFrame:
 
 
 def _cut_edges(index: ShapeIndex) -> DataFrame:
-    """Distinct non-vertical edges, each with every `cut` at which one of its pieces ends in the east.
+    """The edges, each with every `cut` at which one of its stretches ends in the east.
 
-    Edges that meet share a cell on the coarser of their grids, and a cell holds few edges.
+    An edge looks for the others on its own grid and on coarser ones, and both are cut where they meet.
     """
-    edges = index.tiles.select(*CELL, F.inline("edges")).select(*CELL, *_EDGE).distinct()
-    probes = (
-        edges.withColumn("coarser", F.explode(F.lit(list(index.grids))))
-        .where("coarser >= _grid")
-        .selectExpr(
-            "coarser AS _grid",
-            "shiftright(_column, least(63, coarser - _grid)) AS _column",
-            "shiftright(_row, least(63, coarser - _grid)) AS _row",
-            "coarser > _grid AS finer",
-            "x1 AS u1",
-            "y1 AS v1",
-            "x2 AS u2",
-            "y2 AS v2",
-        )
+    edges = materialize(line_edges(index.gridded_pieces(), "_grid").groupBy(*_EDGE).agg(F.min("_grid").alias("own")))
+    boxes = edges.toDF("u1", "v1", "u2", "v2", "own").selectExpr(
+        "*", "u1 AS west", "least(v1, v2) AS south", "u2 AS east", "greatest(v1, v2) AS north"
     )
-    meeting = (
-        probes.join(edges.hint("merge"), CELL)
-        .where("u1 < x2 AND x1 < u2 AND least(v1, v2) <= greatest(y1, y2) AND least(y1, y2) <= greatest(v1, v2)")
-        .where("finer OR (u1, v1, u2, v2) < (x1 AS u1, y1 AS v1, x2 AS u2, y2 AS v2)")
+    inner_cuts = (
+        index.edges_in(boxes, where_grid="_grid >= own")
+        .where("u1 < x2 AND x1 < u2")
         .selectExpr(
             "stack(2, x1, y1, x2, y2, u1, v1, u2, v2, u1, v1, u2, v2, x1, y1, x2, y2)"
             " AS (x1, y1, x2, y2, u1, v1, u2, v2)"
@@ -68,16 +61,14 @@ def _cut_edges(index: ShapeIndex) -> DataFrame:
             "(x2 - x1) * (v1 - y1) - (y2 - y1) * (u1 - x1) AS side1",
             "(x2 - x1) * (v2 - y1) - (y2 - y1) * (u2 - x1) AS side2",
         )
-    )
-    inner_cuts = (
-        meeting.where("sign(side1) != sign(side2)")
+        .where("sign(side1) != sign(side2)")
         .selectExpr(*_EDGE, "u1 + (u2 - u1) * try_divide(side1, side1 - side2) AS cut")
         .where("x1 < cut AND cut < x2")
     )
     return inner_cuts.unionByName(edges.selectExpr(*_EDGE, "x2 AS cut"))
 
 
-def _points_above_pieces(cuts: DataFrame) -> DataFrame:
+def _points_above_stretches(cuts: DataFrame) -> DataFrame:
     start = F.coalesce(F.lag("cut").over(Window.partitionBy(*_EDGE).orderBy("cut")), "x1")
     return (
         cuts.withColumn("start", start)

@@ -1,46 +1,38 @@
 """Point-in-polygon as an equi-join on grid cells.
 
-Each shape is cut into tiles, one per grid cell that it reaches. A tile holds only the edges that
-pass its cell, so a test costs about the same in a lake of 10,000 points as in a city block, and
-nothing in the interior of either. A point has one cell per grid, so the join yields no duplicates.
+A point is inside a shape if a ray to the north crosses an odd number of its edges. Rings are cut into
+short pieces, and a piece matters only to the points in its shadow: the box that reaches from it down to
+the southern end of its ring. So a point meets a few pieces even in a lake of 10,000 edges.
 
-The test counts the edges crossed on a path that leaves the point northwards and turns west along
-the top of its tile. Edges that lie wholly west of the tile are crossed alike from all of its points;
-their number is stored with the tile as `crossed_west`.
+Each piece is listed under the cells of its shadow, on a grid that suits its size. A point has one cell
+per grid, so the join yields no pair twice. The edges are tested in Spark's generated code.
 """
 
-import math
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.wkt import parse_readable
-from blotter.operators.joins import lookup_join
-from blotter.operators.shapes import parse_shapes, shape_edges
-from blotter.scratch import materialize_observed
+from blotter.functions.sphere import POINT
+from blotter.operators.joins import lookup_join, salted_join
+from blotter.operators.shapes import line_edges, parse_shapes, shape_rings
+from blotter.operators.sizing import fits_broadcast
+from blotter.scratch import materialize
 
-INSIDE, BORDER, OUTSIDE = "inside", "border", "outside"
+_EDGES_PER_PIECE = 64
 
-# A grid is named by the base-2 logarithm of its cell size, so dividing by that size is exact.
-CELL = ["_grid", "_column", "_row"]
-
-# A shape that the usual grid does not suit takes one that is a power of 2^3 coarser or finer.
-_GRID_STEP = 3
-_FINEST_GRID, _COARSEST_GRID = -40, 1023
-_SHAPES_TO_SIZE_GRID = 200
-
-_RING_EXTENT = """array_max(transform(flatten(polygons), ring ->
-    greatest(array_max(ring.x) - array_min(ring.x), array_max(ring.y) - array_min(ring.y),
-             (1 + abs(ring[0].x) + abs(ring[0].y)) * 1e-9)))"""
+# Grids and pieces have a level: the base-2 logarithm of their size, by which a division is exact.
+_LOWEST_LEVEL, _HIGHEST_LEVEL = -40, 1023
+_LEVELS_PER_GRID = 3
 
 
 @dataclass(frozen=True)
 class EdgeModel:
     """How an edge runs between its ends, as SQL text.
 
-    `south` and `north` bound its y, in terms of `x1`, `y1`, `x2`, `y2`. `passes_north` and `holds`
-    relate an edge `e` to a point `_x`, `_y` within its range of x.
+    `south` and `north` bound a line through the points `xs`, `ys`. `passes_north` and `holds` relate an
+    edge `x1`, `y1`, `x2`, `y2` to a point `_x`, `_y` within its range of x.
     """
 
     south: str
@@ -50,153 +42,154 @@ class EdgeModel:
 
 
 STRAIGHT = EdgeModel(
-    south="least(y1, y2)",
-    north="greatest(y1, y2)",
-    passes_north="(e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1)",
-    holds="""_y >= least(e.y1, e.y2) AND _y <= greatest(e.y1, e.y2)
-             AND (e.x2 - e.x1) * (_y - e.y1) = (e.y2 - e.y1) * (_x - e.x1)""",
+    south="array_min(ys)",
+    north="array_max(ys)",
+    passes_north="(x2 - x1) * (_y - y1) < (y2 - y1) * (_x - x1)",
+    holds="_y >= least(y1, y2) AND _y <= greatest(y1, y2) AND (x2 - x1) * (_y - y1) = (y2 - y1) * (_x - x1)",
 )
 
 
-def usual_grid(block_groups: DataFrame) -> int:
-    """The grid with cells a little smaller than the median shape. It affects only speed, so a sample decides."""
-    extent = (
-        block_groups.orderBy(F.xxhash64("geo_id"))
-        .limit(_SHAPES_TO_SIZE_GRID)
-        .select(F.explode(parse_readable("blockgroup_geom")).alias("polygons"))
-        .agg(F.expr(f"percentile_approx(least({_RING_EXTENT}, 360), 0.5)"))
-        .first()[0]
-    )
-    return math.floor(math.log2(extent or 1))
-
-
 @dataclass(frozen=True)
 class ShapeIndex:
-    """Stored tiles of a set of shapes, and the grids that they lie on. Most maps need only one."""
+    """The stored pieces of a set of shapes.
+
+    Attributes:
+        pieces: `key`, the line `xs`, `ys`, its shadow `xmin`, `ymin`, `xmax`, `ymax`, and its `level`.
+        grids: the level of the grid for each level of pieces. Most maps need only one grid.
+        cells_per_piece: a bound on the mean number of cells that a piece is listed under.
+    """
 
-    tiles: DataFrame
-    grids: tuple[int, ...]
-    key: str = "geo_id"
-    edge_model: EdgeModel = STRAIGHT
+    pieces: DataFrame
+    grids: dict[int, int]
+    cells_per_piece: float
+    key: str
+    edge_model: EdgeModel
 
     @classmethod
     def of_block_groups(cls, block_groups: DataFrame) -> "ShapeIndex":
-        return cls.build(parse_shapes(block_groups), usual_grid(block_groups))
+        return cls.build(parse_shapes(block_groups))
 
     @classmethod
     def build(
-        cls,
-        shapes: DataFrame,
-        grid: int,
-        *,
-        key: str = "geo_id",
-        edge_model: EdgeModel = STRAIGHT,
-        finest_grid: int = _FINEST_GRID,
+        cls, shapes: DataFrame, key: str = "geo_id", edge_model: EdgeModel = STRAIGHT, lowest_level: int = _LOWEST_LEVEL
     ) -> "ShapeIndex":
-        """Index parsed shapes, on `grid` where it suits them. Shapes partitioned by `key` are not shuffled."""
-        gridded = shapes.withColumn("_grid", _grid_near(grid, finest_grid))
-        tiles, seen = materialize_observed(_cut_into_tiles(gridded, key, edge_model), grids=F.collect_set("_grid"))
-        return cls(tiles, tuple(sorted(seen["grids"])) or (max(grid, finest_grid),), key, edge_model)
+        """Index parsed shapes, on grids no finer than `lowest_level`."""
+        pieces = materialize(_cut_into_pieces(shapes, key, edge_model, lowest_level))
+        counts = dict(pieces.groupBy("level").count().collect()) or {max(lowest_level, 0): 1}
+        grids = choose_grids(counts)
+        cells = sum(count * _most_cells(level, grids[level]) for level, count in counts.items())
+        return cls(pieces, grids, cells / sum(counts.values()), key, edge_model)
 
     def keys(self) -> DataFrame:
         """One row per indexed shape."""
-        return self.tiles.select(self.key).distinct()
+        return self.pieces.select(self.key).distinct()
 
-    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", costly: bool = False) -> DataFrame:
-        """One row per point and shape that strictly contains it. Other points drop.
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Each row once per shape that strictly contains its point; other rows drop. `rows` is read several times.
 
-        `costly` says that the points take more than a scan to compute, so must not be computed twice.
+        Incidents are placed on a few points per street block, so the geometry is done per distinct point.
         """
-        known = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        candidates = lookup_join(self._with_cells(known, x, y), self.tiles, CELL, costly_facts=costly)
-        return candidates.where(self._crossings() % 2 == 1).select(*points.columns, self.key)
-
-    def relate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", costly: bool = False) -> DataFrame:
-        """Every point, once or more, with a shape near it and a `placement`: inside, border or outside."""
-        candidates = lookup_join(self._with_cells(points, x, y), self.tiles, CELL, "left", costly_facts=costly)
-        by_parity = F.get(F.array(F.lit(OUTSIDE), F.lit(INSIDE)), self._crossings() % 2)
-        placement = F.when(F.isnull("edges"), OUTSIDE).otherwise(F.coalesce(by_parity, F.lit(BORDER)))
-        return candidates.select(*points.columns, self.key, placement.alias("placement"))
-
-    def edges_near(self, points: DataFrame, reach: float, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """Pair points with edges `e`, among them all within `reach`. An edge can come more than once."""
-        probes = (
-            points.withColumn("_grid", self._each_grid())
-            .withColumn("_column", _cells_between(f"(`{x}` - {reach}D)", f"(`{x}` + {reach}D)"))
-            .withColumn("_row", _cells_between(f"(`{y}` - {reach}D)", f"(`{y}` + {reach}D)"))
-        )
-        return lookup_join(probes, self.tiles, CELL).select(*points.columns, self.key, F.explode("edges").alias("e"))
-
-    def _each_grid(self) -> Column:
-        return F.lit(self.grids[0]) if len(self.grids) == 1 else F.explode(F.lit(list(self.grids)))
-
-    def _with_cells(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        return points.withColumn("_grid", self._each_grid()).selectExpr(
-            "*",
-            f"`{x}` AS _x",
-            f"`{y}` AS _y",
-            f"IF(isnan(`{x}`), NULL, {_cell(f'`{x}`')}) AS _column",
-            f"IF(isnan(`{y}`), NULL, {_cell(f'`{y}`')}) AS _row",
+        found = materialize(self.containing(rows.select(*POINT).distinct()))
+        return lookup_join(rows, found, POINT).select(*rows.columns, self.key)
+
+    def containing(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Like `locate`, in a single pass, for rows that are all different."""
+        return self.touching(points, x, y).where("NOT on_ring").drop("on_ring")
+
+    def touching(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Distinct rows, once per shape that has their point inside or `on_ring`. `x` and `y` are SQL expressions."""
+        probes = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y", self._each_grid())
+        placed = probes.where("_x IS NOT NULL AND _y IS NOT NULL").selectExpr("*", _cell_id(_cell("_x"), _cell("_y")))
+        shaded = self._with_pieces(placed).where("_x >= xmin AND _x <= xmax AND _y >= ymin AND _y <= ymax")
+        crosses = f"_x < x2 AND {self.edge_model.passes_north}"
+        return (
+            line_edges(shaded, *points.columns, self.key, "_x", "_y")
+            .where("_x >= x1 AND _x <= x2")
+            .groupBy(*points.columns, self.key)
+            .agg(F.expr(f"bool_or({self.edge_model.holds}) AS on_ring"), F.expr(f"count_if({crosses}) AS _crossed"))
+            .where("on_ring OR _crossed % 2 = 1")
+            .drop("_crossed")
         )
 
-    def _crossings(self) -> Column:
-        """The number of edges crossed from the point, or null if it lies on one."""
-        return F.expr(
-            f"""aggregate(edges, crossed_west, (crossed, e) -> CASE
-                WHEN _x < e.x1 THEN crossed
-                WHEN _x > e.x2 THEN crossed + e.crosses_top
-                WHEN {self.edge_model.holds} THEN NULL
-                WHEN _x = e.x2 THEN crossed + e.crosses_top
-                ELSE crossed + int(e.starts_above != ({self.edge_model.passes_north}))
-            END)"""
+    def edges_in(self, boxes: DataFrame, where_grid: str = "true") -> DataFrame:
+        """Pair rows that have a box `west`, `south`, `east`, `north` with the straight edges whose own box meets it.
+
+        A pair can come more than once. A box is listed under all its cells, so it should not be far larger
+        than they are; the condition `where_grid` on their level `_grid` leaves out grids.
+        """
+        probes = boxes.selectExpr("*", self._each_grid()).where(where_grid)
+        near = self._with_pieces(_in_cells(probes, "west", "south", "east", "north")).where(
+            "east >= xmin AND west <= xmax AND north >= ymin AND south <= ymax"
+        )
+        return line_edges(near, *boxes.columns, self.key).where(
+            "east >= x1 AND west <= x2 AND north >= least(y1, y2) AND south <= greatest(y1, y2)"
         )
 
+    def gridded_pieces(self) -> DataFrame:
+        """The pieces with the level `_grid` of the grid that lists them."""
+        cases = " ".join(f"WHEN {level} THEN {grid}" for level, grid in self.grids.items())
+        return self.pieces.selectExpr("* EXCEPT (level)", f"CASE level {cases} END AS _grid")
 
-def _grid_near(usual: int, finest: int) -> Column:
-    """The grid closest to `usual` that keeps both a shape's tiles and the edges in each tile few."""
-    points = F.size(F.flatten(F.flatten("polygons")))
-    extent_bits = F.least(F.log2(F.expr(_RING_EXTENT)), F.lit(_COARSEST_GRID)) - usual
-    most_cells_across, fewest_cells_across = F.sqrt(points * 16.0 + 4096), F.greatest(points / 1024, F.lit(1 / 8))
-    at_least = F.ceil((extent_bits - F.log2(most_cells_across)) / _GRID_STEP)
-    at_most = F.floor((extent_bits - F.log2(fewest_cells_across)) / _GRID_STEP)
-    grid = usual + _GRID_STEP * F.greatest(at_least, F.least(at_most, F.lit(0)))
-    return F.greatest(F.least(grid, F.lit(_COARSEST_GRID)), F.lit(finest)).cast("int")
+    def _each_grid(self) -> str:
+        return f"explode(array({', '.join(map(str, sorted(set(self.grids.values()))))})) AS _grid"
 
+    def _with_pieces(self, probes: DataFrame) -> DataFrame:
+        listed = _in_cells(self.gridded_pieces(), "xmin", "ymin", "xmax", "ymax").drop("_grid")
+        if fits_broadcast(self.pieces, self.cells_per_piece):
+            return probes.join(F.broadcast(listed), "_cell")
+        # Spark's estimate ignores that a piece is listed several times, so it must not choose a broadcast either.
+        return salted_join(materialize(probes), listed.hint("merge"), ["_cell"])
 
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} / pow(2, _grid))"
 
+def choose_grids(counts: dict[int, int]) -> dict[int, int]:
+    """A grid for each level, given how many pieces have it.
+
+    Every point probes every grid, so pieces stay on that of the median piece unless they would fill
+    many more of its cells than all the others, or crowd into single cells.
+    """
+    levels, total = sorted(counts), sum(counts.values())
+    usual = next(level for level, seen in zip(levels, accumulate(map(counts.get, levels))) if 2 * seen >= total)
 
-def _cells_between(low: str, high: str) -> Column:
-    return F.explode(F.expr(f"sequence({_cell(low)}, {_cell(high)})"))
+    def suits(level: int) -> bool:
+        if level >= usual:
+            return counts[level] * _most_cells(level, usual) <= 4 * total
+        return min(counts[level], _most_cells(usual, level)) <= 1_100
 
+    def own_grid(level: int) -> int:
+        return min(usual + _LEVELS_PER_GRID * round((level - usual) / _LEVELS_PER_GRID), _HIGHEST_LEVEL)
 
-def _cut_into_tiles(shapes: DataFrame, key: str, edge_model: EdgeModel) -> DataFrame:
-    """Collect the edges of each cell, then fill the stretches between border cells that lie inside."""
-    starts_above, ends_above = f"({_cell('y1')} > _row)", f"({_cell('y2')} > _row)"
-    border_tiles = (
-        shape_edges(shapes, key, "_grid")
-        .withColumn("_row", _cells_between(edge_model.south, edge_model.north))
-        .withColumn("_column", _cells_between("x1", "x2"))
-        .selectExpr("*", f"{starts_above} AS starts_above", f"int({starts_above} != {ends_above}) AS crosses_top")
-        .groupBy(key, "_grid", "_row", "_column")
-        .agg(
-            F.expr("collect_list(struct(x1, y1, x2, y2, starts_above, crosses_top)) AS edges"),
-            F.expr(f"sum(IF({_cell('x2')} = _column, crosses_top, 0)) AS ending_here"),
-        )
+    return {level: usual if suits(level) else own_grid(level) for level in levels}
+
+
+def _most_cells(level: int, grid: int) -> int:
+    return (2 ** max(level - grid, 0) + 1) ** 2
+
+
+def _cut_into_pieces(shapes: DataFrame, key: str, edge_model: EdgeModel, lowest_level: int) -> DataFrame:
+    # The last term keeps the numbers of the cells small, however far out a tiny shape lies.
+    size = "greatest(xmax - xmin, ymax - ymin, (1 + abs(xmin) + abs(ymin)) * 1e-9)"
+    return (
+        shape_rings(shapes, key)
+        .selectExpr("*", f"{edge_model.south} AS ymin")
+        .selectExpr("*", f"explode(sequence(1, size(xs) - 1, {_EDGES_PER_PIECE})) AS start")
+        .selectExpr(key, "ymin", *(f"slice({axis}, start, {_EDGES_PER_PIECE + 1}) AS {axis}" for axis in ("xs", "ys")))
+        .selectExpr("*", "array_min(xs) AS xmin", "array_max(xs) AS xmax", f"{edge_model.north} AS ymax")
+        .selectExpr("*", f"int(ceil(greatest(least(log2({size}), {_HIGHEST_LEVEL}), {lowest_level}))) AS level")
     )
-    eastwards = Window.partitionBy(key, "_grid", "_row").orderBy("_column")
+
+
+def _in_cells(boxes: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
     return (
-        border_tiles.withColumns(
-            {"ended": F.sum("ending_here").over(eastwards), "next_border": F.lead("_column").over(eastwards)}
-        )
-        .withColumn("filled", F.explode(F.expr("sequence(_column, IF(ended % 2 = 1, next_border - 1, _column))")))
-        .selectExpr(
-            key,
-            "_grid",
-            "filled AS _column",
-            "_row",
-            "int(IF(filled = _column, ended - ending_here, ended) % 2) AS crossed_west",
-            "IF(filled = _column, edges, array()) AS edges",
-        )
+        boxes.selectExpr("*", f"explode(sequence({_cell(west)}, {_cell(east)})) AS _column")
+        .selectExpr("*", f"explode(sequence({_cell(south)}, {_cell(north)})) AS _row")
+        .selectExpr("* EXCEPT (_column, _row)", _cell_id("_column", "_row"))
     )
+
+
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} / pow(2, _grid))"
+
+
+def _cell_id(column: str, row: str) -> str:
+    """One number sorts and hashes faster than three. Should two cells share it, the boxes tell them apart."""
+    return f"xxhash64(_grid, {column}, {row}) AS _cell"

@@ -1,86 +1,103 @@
-"""Block group boundaries as rows of shapes and of edges."""
+"""Block group boundaries as rows of shapes, of lines and of edges.
+
+A line is a ring, or a piece of one, given by the arrays `xs` and `ys`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.wkt import parse_readable
-from blotter.operators.joins import planned_bytes
-
-# Boundaries take far more work per stored byte than Spark's own sizing of tasks assumes.
-_STORED_BYTES_PER_TASK = 64 * 1024
+from blotter.operators.sizing import on_all_cores
 
 
 def parse_shapes(block_groups: DataFrame, *, keep_unreadable: bool = False) -> DataFrame:
-    """One row per readable shape: `geo_id` and `polygons`. With `keep_unreadable`, the others stay as null.
-
-    The result is partitioned by `geo_id`, so steps that stay within a shape need no further shuffle.
-    """
-    most_tasks = int(block_groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, 1 + planned_bytes(block_groups) // _STORED_BYTES_PER_TASK)
+    """One row per readable shape: `geo_id` and `polygons`. With `keep_unreadable`, the others stay as null."""
     explode = F.explode_outer if keep_unreadable else F.explode
     polygons = explode(parse_readable("blockgroup_geom")).alias("polygons")
-    return block_groups.repartition(tasks, "geo_id").select("geo_id", polygons)
+    return on_all_cores(block_groups, "geo_id").select("geo_id", polygons)
 
 
 def describe_shapes(shapes: DataFrame) -> DataFrame:
     """Add the numbers of `rings` and `edges` and the box `xmin`, `ymin`, `xmax`, `ymax`."""
-    return (
-        shapes.withColumn("_points", F.flatten(F.flatten("polygons")))
-        .selectExpr(
-            "*",
-            "array_size(flatten(polygons)) AS rings",
-            "array_size(_points) - array_size(flatten(polygons)) AS edges",
-            "array_min(_points.x) AS xmin",
-            "array_min(_points.y) AS ymin",
-            "array_max(_points.x) AS xmax",
-            "array_max(_points.y) AS ymax",
-        )
-        .drop("_points")
+    return shapes.selectExpr("*", "flatten(flatten(polygons)) AS _points").selectExpr(
+        "* EXCEPT (_points)",
+        "array_size(flatten(polygons)) AS rings",
+        "array_size(_points) - array_size(flatten(polygons)) AS edges",
+        "array_min(_points.x) AS xmin",
+        "array_min(_points.y) AS ymin",
+        "array_max(_points.x) AS xmax",
+        "array_max(_points.y) AS ymax",
     )
 
 
-def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
+def shape_rings(shapes: DataFrame, key: str = "geo_id") -> DataFrame:
+    """One line per ring, with the key of its shape."""
+    return shapes.selectExpr(key, "explode(flatten(polygons)) AS ring").selectExpr(key, "ring.x AS xs", "ring.y AS ys")
+
+
+def line_edges(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per edge, with the `keep` columns and the ends `x1`, `y1`, `x2`, `y2`.
 
     Every edge runs west to east, or south to north if vertical. So two shapes describe a common
     border by the same numbers, and no result depends on the direction of a ring.
     """
+    forwards = "_from_x < _to_x OR _from_x = _to_x AND ys[_from] < ys[_from + 1]"
     return (
-        shapes.select(*keep, F.explode(F.flatten("polygons")).alias("ring"))
-        .selectExpr(*keep, "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))) AS (a, b)")
-        .selectExpr(*keep, "least(a, b) AS a", "greatest(a, b) AS b")
-        .selectExpr(*keep, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+        lines.selectExpr(*keep, "xs", "ys", "posexplode(slice(xs, 2, size(xs))) AS (_from, _to_x)")
+        .selectExpr("*", "xs[_from] AS _from_x")
+        .selectExpr(
+            *keep,
+            "least(_from_x, _to_x) AS x1",
+            f"ys[IF({forwards}, _from, _from + 1)] AS y1",
+            "greatest(_from_x, _to_x) AS x2",
+            f"ys[IF({forwards}, _from + 1, _from)] AS y2",
+        )
     )
 
 
-def adjoining_areas(shapes: DataFrame) -> DataFrame:
-    """Ordered pairs `geo_id`, `neighbour_id` of shapes that list a common point.
+def adjoining_areas(rings: DataFrame) -> DataFrame:
+    """Ordered pairs `geo_id`, `neighbour_id` of shapes whose stored rings list a common point.
 
     `shared_points` counts those points, and `shares_edge` tells a common border from a mere corner.
-    Each point carries the far ends of its edges, so one equi-join on the point answers both.
+    Each point carries the points before and after it, so one equi-join on the point answers both.
     """
-    points = (
-        shape_edges(shapes, "geo_id")
-        .selectExpr("*", "IF(x1 < x2 OR y1 < y2, struct(x2, y2), NULL) AS far_end")
-        .selectExpr("geo_id", "stack(2, x1, y1, far_end, x2, y2, NULL) AS (x, y, far_end)")
-        .groupBy("geo_id", "x", "y")
-        .agg(F.collect_list("far_end").alias("far_ends"))
+    previous = "pmod(i - 1, size(xs) - 1)"
+    points = rings.selectExpr("*", "posexplode(slice(xs, 1, size(xs) - 1)) AS (i, x)").selectExpr(
+        "geo_id",
+        "x",
+        "ys[i] AS y",
+        "xs[i + 1] AS next_x",
+        "ys[i + 1] AS next_y",
+        f"xs[{previous}] AS previous_x",
+        f"ys[{previous}] AS previous_y",
     )
-    others = points.withColumnsRenamed({"geo_id": "neighbour_id", "far_ends": "their_far_ends"})
+
+    def leads_to(x: str, y: str) -> str:
+        return f"(own.next_x = {x} AND own.next_y = {y})"
+
+    together = f"{leads_to('other.next_x', 'other.next_y')} OR {leads_to('other.previous_x', 'other.previous_y')}"
     return (
-        points.join(others.hint("merge"), ["x", "y"])
-        .where("geo_id != neighbour_id")
+        _sharing_points(points)
+        .groupBy("place", "own.x", "own.y", "geo_id", "neighbour_id")
+        .agg(F.expr(f"bool_or(NOT {leads_to('own.x', 'own.y')} AND ({together})) AS shares_edge"))
         .groupBy("geo_id", "neighbour_id")
-        .agg(
-            F.count("*").cast("int").alias("shared_points"),
-            F.bool_or(F.arrays_overlap("far_ends", "their_far_ends")).alias("shares_edge"),
-        )
+        .agg(F.expr("int(count(*)) AS shared_points"), F.expr("bool_or(shares_edge) AS shares_edge"))
     )
 
 
-def neighbour_links(shapes: DataFrame) -> DataFrame:
-    """The pairs of `adjoining_areas` alone, for less work."""
-    points = shapes.select("geo_id", F.inline(F.flatten(F.flatten("polygons")))).distinct()
-    others = points.withColumnRenamed("geo_id", "neighbour_id")
-    pairs = points.join(others.hint("merge"), ["x", "y"]).where("geo_id != neighbour_id")
-    return pairs.select("geo_id", "neighbour_id").distinct()
+def neighbour_links(lines: DataFrame) -> DataFrame:
+    """The pairs of `adjoining_areas` alone, for less work. The stored lines may be pieces of rings."""
+    points = lines.selectExpr("*", "posexplode(xs) AS (i, x)").selectExpr("geo_id", "x", "ys[i] AS y")
+    return _sharing_points(points).select("geo_id", "neighbour_id").distinct()
+
+
+def _sharing_points(points: DataFrame) -> DataFrame:
+    """Each point's `own` row beside the `other` rows there.
+
+    Spark shuffles anew for every step that is keyed by doubles. Keyed by their hash `place`, and with
+    the coordinates compared afterwards, all steps and both sides share one shuffle.
+    """
+    listed = points.withColumn("place", F.xxhash64("x", "y")).repartition("place").distinct()
+    others = listed.withColumnRenamed("geo_id", "neighbour_id").alias("other")
+    pairs = listed.alias("own").join(others.hint("merge"), "place")
+    return pairs.where("own.x - other.x = 0 AND own.y - other.y = 0 AND geo_id != neighbour_id")

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.operators.shape_index import OUTSIDE, ShapeIndex
+from blotter.operators.shape_index import ShapeIndex
 from blotter.scratch import materialize
 
 _RING = ["geo_id", "polygon_number", "ring_number"]
 
 
-def simplify_shapes(shapes: DataFrame, tolerance: float, grid: int) -> DataFrame:
+def simplify_shapes(shapes: DataFrame, tolerance: float) -> DataFrame:
     """Parsed shapes with fewer points; every dropped point lies within `tolerance` of the new boundary.
 
-    `shapes` is read several times. `grid` is a grid of the shape index that suits them.
+    `shapes` is read several times.
     """
     rings = (
         shapes.select("geo_id", F.posexplode("polygons").alias("polygon_number", "polygon"))
@@ -30,7 +30,7 @@ def simplify_shapes(shapes: DataFrame, tolerance: float, grid: int) -> DataFrame
     )
     corners = materialize(_corners(rings))
     stretches = materialize(_stretches(_with_pins(rings, corners), tolerance))
-    checked = lookup_join(stretches, materialize(_unsafe_shortcuts(stretches, corners, grid)), ["shortcut"], "left")
+    checked = lookup_join(stretches, materialize(_unsafe_shortcuts(stretches, corners)), ["shortcut"], "left")
     kept = F.expr("slice(points, 1, IF(unsafe, size(points) - 1, 1))")
     return (
         checked.repartition("geo_id")
@@ -113,16 +113,11 @@ def douglas_peucker(points: np.ndarray, pinned: np.ndarray, tolerance: float) ->
         undecided = undecided[split & ~keep[undecided]]
 
 
-def _unsafe_shortcuts(stretches: DataFrame, corners: DataFrame, grid: int) -> DataFrame:
+def _unsafe_shortcuts(stretches: DataFrame, corners: DataFrame) -> DataFrame:
     """Shortcuts whose sliver, the ground between the old line and the new, touches more points than their own."""
     shortcuts = stretches.where("size(points) > 2").select("shortcut", "points").dropDuplicates(["shortcut"])
     slivers = shortcuts.selectExpr("shortcut", "array(array(concat(points, slice(points, 1, 1)))) AS polygons")
-    touched = (
-        ShapeIndex.build(slivers, grid, key="shortcut", finest_grid=grid)
-        .relate(corners, "x", "y")
-        .where(F.col("placement") != OUTSIDE)
-        .selectExpr("shortcut", "1 AS points")
-    )
+    touched = ShapeIndex.build(slivers, "shortcut").touching(corners, "x", "y").selectExpr("shortcut", "1 AS points")
     own = shortcuts.selectExpr("shortcut", "-size(array_distinct(points)) AS points")
     return touched.unionByName(own).groupBy("shortcut").agg((F.sum("points") > 0).alias("unsafe")).where("unsafe")
 

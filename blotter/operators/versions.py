@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import fits_broadcast
+from blotter.operators.sizing import fits_broadcast
 from blotter.sources.schemas import INCIDENT_COLUMNS
 
 # Structs order null first, which is just the rule above.

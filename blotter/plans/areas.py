@@ -86,11 +86,10 @@ def area_month_panel(spark: SparkSession, source_dir: str, study: Study = HOMICI
     offences = read_incidents(spark, source_dir).where(study.offences_before(date(study.rate_years.stop, 1, 1)))
     counts = (
         ShapeIndex.of_block_groups(block_groups)
-        .locate(offences)
-        .select("geo_id", month_index(study.local_time()).alias("month"))
+        .containing(offences.groupBy(*POINT, month_index(study.local_time()).alias("month")).count())
         .unionByName(block_groups.select("geo_id"), allowMissingColumns=True)
         .groupBy("geo_id", F.greatest("month", F.lit(long_ago)).alias("slot"))
-        .agg(F.count("month").alias("crimes"), F.max("month").alias("latest"))
+        .agg(F.sum("count").alias("crimes"), F.max("month").alias("latest"))
     )
     in_order = Window.partitionBy("geo_id").orderBy("slot")
     latest_before = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -112,7 +111,7 @@ def area_month_panel(spark: SparkSession, source_dir: str, study: Study = HOMICI
 def count_by_area(incidents: DataFrame, index: ShapeIndex, study: Study) -> DataFrame:
     """`crimes` in the rate years per block group that has any. Points repeat, so each is located only once."""
     points = incidents.where(study.offences_in(study.rate_years)).groupBy(*POINT).count()
-    return index.locate(points, costly=True).groupBy("geo_id").agg(F.sum("count").alias("crimes"))
+    return index.containing(points).groupBy("geo_id").agg(F.sum("count").alias("crimes"))
 
 
 def mapped_area_counts(incidents: DataFrame, index: ShapeIndex, study: Study) -> DataFrame:
@@ -121,8 +120,8 @@ def mapped_area_counts(incidents: DataFrame, index: ShapeIndex, study: Study) ->
 
 
 def count_by_area_year(offences: DataFrame, index: ShapeIndex, study: Study) -> DataFrame:
-    year = F.year(study.local_time()).alias("local_year")
-    return index.locate(offences).groupBy("geo_id", year).agg(F.count("*").alias("crimes"))
+    points = offences.groupBy(*POINT, F.year(study.local_time()).alias("local_year")).count()
+    return index.containing(points).groupBy("geo_id", "local_year").agg(F.sum("count").alias("crimes"))
 
 
 def _area_figures(sources: Sources, study: Study) -> DataFrame:

@@ -83,13 +83,13 @@ def incremental_area_counts(
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     table = count_table(TableFolder(spark, target_dir).table("corrected_area_hour_counts"), AREA_HOUR)
     if not table.exists():
-        located = index.locate(incidents.where(counted)).select("unique_key", "date", "geo_id").distinct()
-        table.append(count_by_area_hour(located, study))
+        offences = incidents.where(counted).select("unique_key", "date", *POINT).distinct()
+        table.append(count_by_area_hour(offences, index, study))
 
     changes, batches = _waiting(read_incident_changes(spark, source_dir), table, F.lit(0))
     for _, published_through in batches:
-        moved = index.locate(movements(incidents, changes, counted, ["date", *POINT]), costly=True)
-        table.append(count_by_area_hour(moved, study, F.sum("step")), published_through=published_through)
+        moved = movements(incidents, changes, counted, ["date", *POINT])
+        table.append(count_by_area_hour(moved, index, study, "sum(step)"), published_through=published_through)
     return with_calendar_labels(table.read()).select("geo_id", "dates", "hours", "crimes")
 
 

@@ -1,9 +1,10 @@
 """Counts by local time, which the dashboard and the models start from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import month_name, month_of_number, weekday_name
+from blotter.functions.sphere import POINT
 from blotter.operators.shape_index import ShapeIndex
 from blotter.sources.tables import read_block_groups, read_incidents
 from blotter.study import HOMICIDES, Study
@@ -36,7 +37,7 @@ def area_hour_counts(spark: SparkSession, source_dir: str, study: Study = HOMICI
     """Offences per block group, local date and local hour. One in two overlapping shapes counts in both."""
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     offences = read_incidents(spark, source_dir).where(study.offences_since(study.counts_since))
-    return with_calendar_labels(count_by_area_hour(index.locate(offences), study))
+    return with_calendar_labels(count_by_area_hour(offences, index, study))
 
 
 def count_by_month(incidents: DataFrame, study: Study) -> DataFrame:
@@ -49,13 +50,14 @@ def count_by_month(incidents: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def count_by_area_hour(located: DataFrame, study: Study, count: Column | None = None) -> DataFrame:
-    """`crimes` per `AREA_HOUR`, by default the number of records. The hour that comes twice in autumn is one group."""
-    return (
-        located.withColumn("local_ts", study.local_time())
-        .groupBy("geo_id", F.col("local_ts").cast("date").alias("day"), F.hour("local_ts").alias("hour"))
-        .agg((F.count("unique_key") if count is None else count).alias("crimes"))
+def count_by_area_hour(offences: DataFrame, index: ShapeIndex, study: Study, count: str = "count(*)") -> DataFrame:
+    """`crimes` per `AREA_HOUR`. The hour that comes twice in autumn is one group."""
+    by_point = (
+        offences.withColumn("local_ts", study.local_time())
+        .groupBy(*POINT, F.expr("date(local_ts) AS day"), F.expr("hour(local_ts) AS hour"))
+        .agg(F.expr(f"{count} AS crimes"))
     )
+    return index.containing(by_point).groupBy(*AREA_HOUR).agg(F.expr("sum(crimes) AS crimes"))
 
 
 def with_calendar_labels(counts: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def district_population_rates(spark: SparkSession, source_dir: str, study: Study
     incidents = sources.incidents.where(F.col("district").isNotNull())
     served = (
         ShapeIndex.of_block_groups(sources.block_groups)
-        .locate(incidents.groupBy("district", *POINT).count(), costly=True)
+        .containing(incidents.groupBy("district", *POINT).count())
         .groupBy("geo_id", "district")
         .agg(F.sum("count").alias("mentions"))
         .groupBy("geo_id")

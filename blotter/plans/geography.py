@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import local_midnight
@@ -13,8 +13,8 @@ from blotter.operators.geodesic import locate_on_globe
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_shape
 from blotter.operators.overlaps import overlapping_pairs
-from blotter.operators.shape_index import INSIDE, ShapeIndex, usual_grid
-from blotter.operators.shapes import adjoining_areas, describe_shapes, parse_shapes
+from blotter.operators.shape_index import ShapeIndex
+from blotter.operators.shapes import adjoining_areas, describe_shapes, parse_shapes, shape_rings
 from blotter.operators.simplify import simplify_shapes
 from blotter.scratch import materialize
 from blotter.sinks.table import TableFolder, VersionedTable
@@ -43,7 +43,7 @@ def prepare_shapes(spark: SparkSession, source_dir: str, target_dir: str | None
 
 def area_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which block groups adjoin each other, in both directions, and whether along a border or only at points."""
-    return adjoining_areas(parse_shapes(read_block_groups(spark, source_dir)))
+    return adjoining_areas(materialize(shape_rings(parse_shapes(read_block_groups(spark, source_dir)))))
 
 
 def overlapping_areas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,11 +54,10 @@ def overlapping_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def simplify_shapes_for_map(spark: SparkSession, source_dir: str, tolerance_degrees: float = 2e-4) -> DataFrame:
     """The readable boundaries with fewer points, for drawing. Adjoining areas keep a common border."""
-    block_groups = read_block_groups(spark, source_dir)
-    shapes = materialize(parse_shapes(block_groups))
+    shapes = materialize(parse_shapes(read_block_groups(spark, source_dir)))
     points = F.size(F.flatten(F.flatten("polygons")))
     return (
-        simplify_shapes(shapes, tolerance_degrees, usual_grid(block_groups))
+        simplify_shapes(shapes, tolerance_degrees)
         .join(shapes.select("geo_id", points.alias("points_before")), "geo_id")
         .select("geo_id", to_wkt("polygons").alias("blockgroup_geom"), "points_before", points.alias("points_after"))
     )
@@ -67,32 +66,26 @@ def simplify_shapes_for_map(spark: SparkSession, source_dir: str, tolerance_degr
 def locate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every incident with each block group that contains it, or with null, and the number of such `matches`."""
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    return (
-        index.relate(read_incidents(spark, source_dir).select("unique_key", *POINT))
-        .groupBy("unique_key")
-        .agg(F.collect_set(F.when(F.col("placement") == INSIDE, F.col("geo_id"))).alias("areas"))
-        .select("unique_key", F.explode_outer("areas").alias("geo_id"), F.size("areas").alias("matches"))
-    )
+    incidents = read_incidents(spark, source_dir).select("unique_key", *POINT)
+    matches = F.count("*").over(Window.partitionBy(*POINT))
+    areas = materialize(index.containing(incidents.select(*POINT).distinct()).withColumn("matches", matches))
+    located = lookup_join(incidents, areas, POINT, "left")
+    return located.selectExpr("unique_key", "geo_id", "int(coalesce(matches, 0)) AS matches").distinct()
 
 
 def locate_incidents_geodesic(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
     """Offences with the block groups that contain them on the globe, where edges follow great circles."""
-    offences = read_incidents(spark, source_dir).where(study.is_offence()).select("unique_key", *POINT)
-    return locate_on_globe(offences, read_block_groups(spark, source_dir)).select("unique_key", "geo_id").distinct()
+    offences = read_incidents(spark, source_dir).where(study.is_offence()).select("unique_key", *POINT).distinct()
+    return locate_on_globe(offences, read_block_groups(spark, source_dir)).select("unique_key", "geo_id")
 
 
 def snap_unlocated_incidents(spark: SparkSession, source_dir: str, reach_degrees: float = 0.002) -> DataFrame:
     """Incidents on a border, in a gap or off the map, with the nearest block group in reach, or null."""
-    block_groups = read_block_groups(spark, source_dir)
-    finest_grid = math.floor(math.log2(reach_degrees))
-    index = ShapeIndex.build(parse_shapes(block_groups), usual_grid(block_groups), finest_grid=finest_grid)
+    shapes = parse_shapes(read_block_groups(spark, source_dir))
+    index = ShapeIndex.build(shapes, lowest_level=math.ceil(math.log2(reach_degrees)))
     incidents = read_incidents(spark, source_dir).where(on_globe()).select("unique_key", *POINT)
-    unlocated = materialize(
-        index.relate(incidents.select(*POINT).distinct(), costly=True)
-        .groupBy(*POINT)
-        .agg(F.bool_or(F.col("placement") == INSIDE).alias("located"))
-        .where("NOT located")
-    )
+    points = incidents.select(*POINT).distinct()
+    unlocated = materialize(points.join(index.containing(points), list(POINT), "left_anti"))
     snapped = materialize(unlocated.join(nearest_shape(unlocated, index, reach_degrees), list(POINT), "left"))
     return lookup_join(incidents, snapped, POINT).select("unique_key", "geo_id").distinct()
 

@@ -7,7 +7,7 @@ from blotter.operators.census import settled_measures
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
-from blotter.operators.shapes import neighbour_links, parse_shapes
+from blotter.operators.shapes import neighbour_links, parse_shapes, shape_rings
 from blotter.operators.spreading import diffuse, fill_ring_by_ring
 from blotter.plans.areas import count_by_area, mapped_area_counts
 from blotter.scratch import materialize, materialize_observed
@@ -17,15 +17,15 @@ from blotter.study import HOMICIDES, Study
 
 def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
     """The Getis-Ord z-score of every readable block group: how far it and its neighbours stand from the mean."""
-    block_groups = read_block_groups(spark, source_dir)
+    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     counts, overall = materialize_observed(
-        mapped_area_counts(read_incidents(spark, source_dir), ShapeIndex.of_block_groups(block_groups), study),
+        mapped_area_counts(read_incidents(spark, source_dir), index, study),
         areas=F.count(F.lit(1)),
         mean=F.avg("crimes"),
         spread=F.stddev_pop("crimes"),
     )
     areas, mean, spread = (F.lit(overall[name]).cast("double") for name in ("areas", "mean", "spread"))
-    with_itself = neighbour_links(parse_shapes(block_groups)).union(counts.selectExpr("geo_id", "geo_id AS itself"))
+    with_itself = neighbour_links(index.pieces).union(counts.selectExpr("geo_id", "geo_id AS itself"))
     members = F.col("neighbours") + 1
     standard_error = spread * F.sqrt(F.try_divide(members * (areas - members), areas - 1))
     return (
@@ -42,10 +42,10 @@ def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDE
 
 def hotspot_regions(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, min_crimes: int = 5) -> DataFrame:
     """Block groups with many offences, joined into contiguous regions that are named by their smallest id."""
-    block_groups = read_block_groups(spark, source_dir)
-    counts = count_by_area(read_incidents(spark, source_dir), ShapeIndex.of_block_groups(block_groups), study)
+    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
+    counts = count_by_area(read_incidents(spark, source_dir), index, study)
     hot = materialize(counts.where(F.col("crimes") >= min_crimes))
-    links = neighbour_links(parse_shapes(block_groups.join(hot, "geo_id", "left_semi")))
+    links = neighbour_links(index.pieces.join(hot, "geo_id", "left_semi"))
     return with_component_totals(
         hot,
         "geo_id",
@@ -60,9 +60,9 @@ def smooth_area_counts(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, steps: int = 10, own_share: float = 0.5
 ) -> DataFrame:
     """Each readable block group's count, repeatedly blended with its neighbours' for a steadier risk map."""
-    block_groups = read_block_groups(spark, source_dir)
-    counts = mapped_area_counts(read_incidents(spark, source_dir), ShapeIndex.of_block_groups(block_groups), study)
-    links = neighbour_links(parse_shapes(block_groups))
+    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
+    counts = mapped_area_counts(read_incidents(spark, source_dir), index, study)
+    links = neighbour_links(index.pieces)
     scores = diffuse(materialize(counts.withColumnRenamed("crimes", "value")), links, steps, own_share)
     return scores.selectExpr("geo_id", "value AS crimes", "score AS smoothed")
 
@@ -72,5 +72,5 @@ def fill_income_from_neighbours(spark: SparkSession, source_dir: str) -> DataFra
     block_groups = read_block_groups(spark, source_dir)
     known = settled_measures(read_area_profiles(spark, source_dir), ["income_per_capita"]).toDF("geo_id", "value")
     incomes = materialize(block_groups.select("geo_id").join(known, "geo_id", "left"))
-    filled = fill_ring_by_ring(incomes, neighbour_links(parse_shapes(block_groups)))
+    filled = fill_ring_by_ring(incomes, neighbour_links(materialize(shape_rings(parse_shapes(block_groups)))))
     return filled.selectExpr("geo_id", "value AS income", "ring AS filled_round")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sphere import POINT, on_globe
 from blotter.operators.joins import lookup_join
-from blotter.operators.shape_index import BORDER, INSIDE, ShapeIndex
+from blotter.operators.shape_index import ShapeIndex
 from blotter.sinks.table import TableFolder
 from blotter.sources.export_lines import ACCEPTED, REJECTED, SKIPPED, parse_export_lines
 from blotter.sources.schemas import INCIDENT_COLUMNS
@@ -81,25 +81,25 @@ def location_coverage(spark: SparkSession, source_dir: str, study: Study = HOMIC
     """Per year, how many offences the map loses or doubles and why, so that it can be squared with the totals."""
     sources = read_sources(spark, source_dir)
     points = sources.incidents.where(study.is_offence()).groupBy("year", *POINT).count()
-    related = ShapeIndex.of_block_groups(sources.block_groups).relate(points, costly=True)
-    containing = related.withColumn("geo_id", F.when(F.col("placement") == INSIDE, F.col("geo_id")))
+    touching = ShapeIndex.of_block_groups(sources.block_groups).touching(points)
     profiled = sources.area_profiles.select("geo_id", F.lit(True).alias("profiled")).distinct()
     cases = {
         "homicides": "true",
         "no_point": "NOT has_point",
         "one_area": "areas = 1",
         "several_areas": "areas > 1",
-        "on_border": "areas = 0 AND on_ring",
-        "outside": "areas = 0 AND NOT on_ring AND has_point",
+        "on_border": "areas = 0 AND rings > 0",
+        "outside": "areas = 0 AND rings = 0 AND has_point",
         "no_profile": "profiled_areas < areas",
     }
     return (
-        lookup_join(containing, profiled, ["geo_id"], "left", costly_facts=True)
+        lookup_join(touching, profiled, ["geo_id"], "left", costly_facts=True)
+        .unionByName(points, allowMissingColumns=True)
         .groupBy(*points.columns)
         .agg(
-            F.count("geo_id").alias("areas"),
-            F.count("profiled").alias("profiled_areas"),
-            F.bool_or(F.col("placement") == BORDER).alias("on_ring"),
+            F.expr("count_if(NOT on_ring) AS areas"),
+            F.expr("count_if(NOT on_ring AND profiled) AS profiled_areas"),
+            F.expr("count_if(on_ring) AS rings"),
             F.expr("latitude IS NOT NULL AND longitude IS NOT NULL AS has_point"),
         )
         .groupBy("year")

@@ -47,7 +47,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = new_folder(spark, "stage")
     if (made := _temporary_folders.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
+    # Dictionaries slow the write down, and would hide the true size of repeated values.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

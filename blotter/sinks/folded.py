@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import fits_broadcast
+from blotter.operators.sizing import fits_broadcast
 from blotter.sinks.table import Manifest, VersionedTable
 
 Fold = Callable[[DataFrame], DataFrame]

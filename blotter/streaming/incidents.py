@@ -43,10 +43,10 @@ def stream_area_hour_counts(
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
 
     def apply(batch: Batch) -> None:
-        batch.append_to(table, count_by_area_hour(index.locate(batch.rows), study))
+        batch.append_to(table, count_by_area_hour(batch.rows, index, study))
 
     offences = arriving(spark, source_dir, "incidents", pace).where(study.offences_since(study.counts_since))
-    consume(offences.select("unique_key", "date", *POINT), apply, tables, "area_hour_counts", pace)
+    consume(offences.select("date", *POINT), apply, tables, "area_hour_counts", pace)
     return with_calendar_labels(table.read())
 
 
@@ -60,7 +60,7 @@ def stream_enriched_incidents(
     census = materialize(settled_measures(read_area_profiles(spark, source_dir), FEED_MEASURES))
 
     def apply(batch: Batch) -> None:
-        enriched = lookup_join(index.locate(batch.rows), census, ["geo_id"], "left", costly_facts=True)
+        enriched = lookup_join(index.containing(batch.rows), census, ["geo_id"], "left", costly_facts=True)
         local_ts = study.local_time().alias("local_ts")
         batch.append_to(table, enriched.select("unique_key", "geo_id", local_ts, *FEED_MEASURES))
 
@@ -98,7 +98,7 @@ def stream_area_alerts(
     alerts = FoldedTable(tables.table("area_alerts"), ["geo_id", "window_start"], fullest)
 
     def apply(batch: Batch) -> None:
-        located = index.locate(batch.rows)
+        located = index.containing(batch.rows)
         new = materialize(located.selectExpr("geo_id", "date(date) AS day", "1L AS crimes", "date AS last_date"))
         batch.append_to(daily, new)
         windows = (
