@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.models.layout import repeatable_layout
-from blotter.scratch import materialize_observed
+from blotter.scratch import materialize
 
 # Hashing needs no vocabulary, so the model keeps its size however many values the traits take.
 _HASHED_FEATURES = 2**14
@@ -23,11 +23,8 @@ def predict_arrests(past: DataFrame, incidents: DataFrame, traits: Sequence[str]
     Incidents with equal traits and outcome become one weighted row, so that the optimiser's passes
     run over far fewer rows. A null or unseen value drops no row.
     """
-    cases, seen = materialize_observed(
-        past.groupBy(*traits, F.col("arrest").cast("double").alias("label")).agg(F.count("*").alias("weight")),
-        rows=F.count(F.lit(1)),
-        incidents=F.sum("weight"),
-    )
+    cases = materialize(past.groupBy(*traits, F.expr("double(arrest) AS label")).agg(F.count("*").alias("weight")))
+    seen = cases.selectExpr("count(*) AS rows", "sum(weight) AS incidents").first()
     if seen["rows"] == 0:
         return incidents.withColumn("probability", F.lit(None).cast("double"))
 

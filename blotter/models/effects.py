@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import repeatable_mean
 from blotter.models.factors import CATEGORIES, FactorModel
 from blotter.operators.ordering import with_running
-from blotter.scratch import materialize_observed
+from blotter.scratch import materialize
 from blotter.sources.schemas import MEASURES
 
 
@@ -47,10 +47,8 @@ def _with_indicator_set(column: str) -> Column:
 
 def _quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> list[tuple[str, float]]:
     """The distinct exact quantiles of each measure. A sketch would give other ones from run to run."""
-    counts, seen = materialize_observed(
-        rows.unpivot([], list(measures), "feature", "value").groupBy("feature", "value").count(), cells=F.sum("count")
-    )
-    row_count = (seen["cells"] or 0) // len(measures)
+    counts = materialize(rows.unpivot([], list(measures), "feature", "value").groupBy("feature", "value").count())
+    row_count = rows.count()
     positions = [max(1, math.ceil(row_count * percent / 100)) for percent in percents]
     holds_one = " OR ".join(f"{position} - coalesce(below, 0) BETWEEN 1 AND count" for position in positions)
     found = with_running(counts, ["feature"], ["value"], below=(F.sum, "count")).where(holds_one)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.models.layout import repeatable_layout
-from blotter.scratch import materialize_counted
+from blotter.scratch import materialize
 
 # The search stops when no centre moves by more than this many standard deviations.
 _TOLERANCE = 5e-3
@@ -18,7 +18,8 @@ _MAX_ITERATIONS = 100
 
 def assign_segments(areas: DataFrame, measures: Sequence[str], segments: int, seed: int) -> DataFrame:
     """`geo_id` and its `segment`, numbered from 0. The measures must be finite."""
-    areas, count = materialize_counted(areas)
+    areas = materialize(areas)
+    count = areas.count()
     if count == 0:
         return areas.select("geo_id", F.lit(0).alias("segment"))
     pipeline = Pipeline(

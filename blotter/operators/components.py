@@ -6,17 +6,22 @@ in each pass, so the graph shrinks by a steady share however long its chains are
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
 from blotter.operators.sizing import rows_per_task
-from blotter.scratch import materialize, materialize_counted
+from blotter.scratch import materialize
+
+# Tasks carry this module's helper with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Edges are so narrow that a task takes several times the usual number of rows.
 _EDGES_PER_ROW = 4
@@ -36,10 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     An edge from a node to itself is ignored. Edges should not repeat much: copies go to the same task.
     """
     edges_per_task = _EDGES_PER_ROW * rows_per_task(edges.sparkSession)
-    edges, size = materialize_counted(edges.toDF("one", "other").where("one != other"))
+    edges = materialize(edges.toDF("one", "other").where("one != other"))
     passes = []
     for seed in count():
-        tasks = max(1, math.ceil(size / edges_per_task))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
         merged = _merge_within_tasks(edges.repartitionByRange(tasks, "one", "other"), seed)
         if tasks == 1:
             break
@@ -48,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(merged.withColumn("leader", leader))
         passes.append(merged.select("node", "leader").distinct())
         remaining = merged.where("leader != component").selectExpr("leader AS one", "component AS other")
-        edges, size = materialize_counted(remaining.distinct())
+        edges = materialize(remaining.distinct())
 
     labels = materialize(merged)
     for leaders in reversed(passes):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sphere import POINT, cartesian, chord
 from blotter.operators.joins import lookup_join
-from blotter.scratch import materialize, materialize_counted
+from blotter.scratch import materialize
 
 _AXES = ("_x", "_y", "_z")
 _CELL = ("_x_cell", "_y_cell", "_z_cell")
@@ -41,7 +41,8 @@ def groups_in_reach(
     reached, crowded_sites = [], []
     for level in count(1):
         sites = _with_cell(sites, side)
-        crowded, any_crowded = materialize_counted(_boxes(sites, cell_key).where(F.col("_sites") > crowd))
+        crowded = materialize(_boxes(sites, cell_key).where(F.col("_sites") > crowd))
+        any_crowded = not crowded.isEmpty()
         sparse = lookup_join(sites, crowded, cell_key, "left_anti") if any_crowded else sites
         single = sparse.select(*cell_key, _group(0, _AXES))
         gaps = (F.col(axis) - F.col("group")[axis] for axis in _AXES)

@@ -5,10 +5,12 @@ whichever way a border runs, so both of its shapes get the same line. A shortcut
 over any other point of the map is then undone, so no border comes to cross another.
 """
 
+import sys
 from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
 from blotter.scratch import materialize
 
+# Tasks carry this module's helper with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RING = ["geo_id", "polygon_number", "ring_number"]
 
 

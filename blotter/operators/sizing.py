@@ -21,8 +21,12 @@ def planned_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     """Whether so many copies of the rows are within spark.sql.autoBroadcastJoinThreshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) * copies <= limit
+    return planned_bytes(rows) * copies <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast_as_numbers(stored: DataFrame) -> bool:
+    """Whether one 64-bit number for each row of a stored table is within that limit."""
+    return 8 * stored.count() <= _broadcast_limit(stored.sparkSession)
 
 
 def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
@@ -30,3 +34,7 @@ def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
     tasks = min(cores, 1 + size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * _BYTES_PER_ROW_GROUP else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.scratch import materialize, materialize_counted
+from blotter.scratch import materialize
 
 _STEPS_PER_PLAN = 5
 
@@ -29,8 +29,8 @@ def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
         offers = lookup_join(into_gaps, rings[-1].withColumnRenamed("geo_id", "neighbour_id"), ["neighbour_id"])
         claims = [offers.select("geo_id", "value", F.lit(number).alias("ring")), *rings[1:][-2:]]
         earliest = reduce(DataFrame.union, claims).groupBy("geo_id").agg(F.avg("value"), F.min("ring"))
-        ring, size = materialize_counted(earliest.toDF("geo_id", "value", "ring").where(F.col("ring") == number))
-        if size == 0:
+        ring = materialize(earliest.toDF("geo_id", "value", "ring").where(F.col("ring") == number))
+        if ring.isEmpty():
             return values.select("geo_id").join(reduce(DataFrame.union, rings), "geo_id", "left")
         rings.append(ring)
 

@@ -10,7 +10,7 @@ from blotter.operators.shape_index import ShapeIndex
 from blotter.operators.shapes import neighbour_links, parse_shapes, shape_rings
 from blotter.operators.spreading import diffuse, fill_ring_by_ring
 from blotter.plans.areas import count_by_area, mapped_area_counts
-from blotter.scratch import materialize, materialize_observed
+from blotter.scratch import materialize
 from blotter.sources.tables import read_area_profiles, read_block_groups, read_incidents
 from blotter.study import HOMICIDES, Study
 
@@ -18,13 +18,9 @@ from blotter.study import HOMICIDES, Study
 def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
     """The Getis-Ord z-score of every readable block group: how far it and its neighbours stand from the mean."""
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    counts, overall = materialize_observed(
-        mapped_area_counts(read_incidents(spark, source_dir), index, study),
-        areas=F.count(F.lit(1)),
-        mean=F.avg("crimes"),
-        spread=F.stddev_pop("crimes"),
-    )
-    areas, mean, spread = (F.lit(overall[name]).cast("double") for name in ("areas", "mean", "spread"))
+    counts = materialize(mapped_area_counts(read_incidents(spark, source_dir), index, study))
+    overall = counts.selectExpr("count(*)", "avg(crimes)", "stddev_pop(crimes)").first()
+    areas, mean, spread = (F.lit(figure).cast("double") for figure in overall)
     with_itself = neighbour_links(index.pieces).union(counts.selectExpr("geo_id", "geo_id AS itself"))
     members = F.col("neighbours") + 1
     standard_error = spread * F.sqrt(F.try_divide(members * (areas - members), areas - 1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.sphere import POINT, on_globe
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
+from blotter.operators.sizing import on_all_cores
 from blotter.sinks.table import TableFolder
 from blotter.sources.export_lines import ACCEPTED, REJECTED, SKIPPED, parse_export_lines
 from blotter.sources.schemas import INCIDENT_COLUMNS
@@ -23,7 +24,8 @@ LINE_TABLES = {
 def load_incident_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load CSV export lines into the typed table `accepted_lines`; malformed ones go to `rejected_lines`."""
     tables = TableFolder(spark, target_dir)
-    tables.route(parse_export_lines(read_incident_lines(spark, source_dir)), line_table(), LINE_TABLES)
+    lines = on_all_cores(read_incident_lines(spark, source_dir), "line_id")
+    tables.route(parse_export_lines(lines), line_table(), LINE_TABLES)
     return tables.table(f"{ACCEPTED}_lines").read().drop("file_name")
 
 

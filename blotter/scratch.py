@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
@@ -37,13 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, write them to the shared folder and read them back, in `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, write them to the shared folder and read them back.
 
     Unlike a checkpoint, the written table has a true size, which decides later broadcasts, and
     its readers can prune columns.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, "stage")
     if (made := _temporary_folders.get()) is not None:
         made.append(path)
@@ -52,18 +51,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and take aggregates over the rows in the same pass."""
-    stored = materialize(rows)
-    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows in the same pass."""
-    stored, observed = materialize_observed(rows, count=F.count(F.lit(1)))
-    return stored, observed["count"]
-
-
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Remove on exit what `materialize` wrote inside the block, so that endless jobs leave nothing behind."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast
+from blotter.operators.sizing import fits_broadcast, fits_broadcast_as_numbers
 from blotter.sinks.table import Manifest, VersionedTable
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -55,7 +55,7 @@ class FoldedTable:
         if len(manifest.folders) == 1:
             return oldest
         added = self.table.read_folders(manifest, manifest.folders[1:])
-        if fits_broadcast(oldest) or not fits_broadcast(added):
+        if not self.keys or fits_broadcast(oldest) or not fits_broadcast_as_numbers(added):
             return self.fold(oldest.unionByName(added))
 
         # Matching by hash treats null as a value and keeps the broadcast small; a false match is harmless.
@@ -80,6 +80,11 @@ def count_table(table: VersionedTable, keys: Sequence[str]) -> FoldedTable:
     return FoldedTable(table, keys, net_counts)
 
 
+def log_table(table: VersionedTable) -> FoldedTable:
+    """A table that keeps every row, and only gathers its many small folders into larger ones."""
+    return FoldedTable(table, [], lambda rows: rows)
+
+
 def _first_outweighed(sizes: list[int]) -> int:
     """The oldest folder that is no larger than all newer ones together.
 

@@ -99,9 +99,10 @@ class VersionedTable:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         written = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition_by else [folder]
-        self._commit(base, kept, written, rows.schema, tags)
+        self.commit(base, kept, written, rows.schema, tags)
 
-    def _commit(self, base: Manifest, kept: Sequence[str], new: Sequence[str], schema: StructType, tags: dict) -> None:
+    def commit(self, base: Manifest, kept: Sequence[str], new: Sequence[str], schema: StructType, tags: dict) -> None:
+        """The step of `write` that makes the `new` folders visible."""
         if kept and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
             raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
         partition_by = self._partition_by or base.partition_by
@@ -133,7 +134,7 @@ class TableFolder:
             table, part = self.table(name), f"table={name}"
             base = table.manifest()
             new = [f"../{folder}/{part}"] if part in written else []
-            table._commit(base, base.folders if append else [], new, rows.select(*its_columns).schema, tags)
+            table.commit(base, base.folders if append else [], new, rows.select(*its_columns).schema, tags)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table's latest version needs, for a retention job to remove once readers are done."""

@@ -12,8 +12,8 @@ from blotter.sinks.folded import FoldedTable
 from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_incident_changes, read_incidents
-from blotter.streaming.lookback import near_in_time
-from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume, first_deliveries
+from blotter.streaming.lookback import first_deliveries, near_in_time
+from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume
 from blotter.study import HOMICIDES, Study
 
 
@@ -53,15 +53,19 @@ def stream_feed_delays(
         F.col("published_at").cast("date").alias("published_day"),
         (epoch_micros(F.col("published_at")) - epoch_micros(F.col("updated_on"))).alias("delay"),
     )
-    changes = first_deliveries(deliveries).select(
-        "published_day",
-        F.lit(1).alias("changes"),
-        F.col("is_deleted").cast("int").alias("withdrawals"),
-        (F.col("delay") > micros(timedelta(hours=late_hours))).cast("int").alias("late"),
-        floor_div(F.col("delay"), micros(timedelta(seconds=1))).alias("max_delay_seconds"),
-    )
-    both = changes.unionByName(deliveries.selectExpr("published_day", "1 AS deliveries"), allowMissingColumns=True)
-    consume(both, lambda batch: batch.append_to(days, batch.rows), tables, "feed_delays", pace, "update")
+
+    def apply(batch: Batch) -> None:
+        changes = first_deliveries(batch, tables.table("feed_delays_seen"), "change_id").select(
+            "published_day",
+            F.lit(1).alias("changes"),
+            F.col("is_deleted").cast("int").alias("withdrawals"),
+            (F.col("delay") > micros(timedelta(hours=late_hours))).cast("int").alias("late"),
+            floor_div(F.col("delay"), micros(timedelta(seconds=1))).alias("max_delay_seconds"),
+        )
+        every_delivery = batch.rows.selectExpr("published_day", "1 AS deliveries")
+        batch.append_to(days, changes.unionByName(every_delivery, allowMissingColumns=True))
+
+    consume(deliveries, apply, tables, "feed_delays", pace)
     return days.read()
 
 

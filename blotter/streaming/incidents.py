@@ -16,8 +16,8 @@ from blotter.scratch import materialize
 from blotter.sinks.folded import FoldedTable, count_table
 from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_area_profiles, read_block_groups
-from blotter.streaming.lookback import near_in_time
-from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume, first_deliveries
+from blotter.streaming.lookback import first_deliveries, near_in_time
+from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume
 from blotter.study import HOMICIDES, Study
 
 FEED_MEASURES = ("total_pop", "median_age", "income_per_capita")
@@ -60,13 +60,13 @@ def stream_enriched_incidents(
     census = materialize(settled_measures(read_area_profiles(spark, source_dir), FEED_MEASURES))
 
     def apply(batch: Batch) -> None:
-        enriched = lookup_join(index.containing(batch.rows), census, ["geo_id"], "left", costly_facts=True)
+        new = first_deliveries(batch, tables.table("incident_feed_seen"), "unique_key")
+        enriched = lookup_join(index.containing(new), census, ["geo_id"], "left", costly_facts=True)
         local_ts = study.local_time().alias("local_ts")
         batch.append_to(table, enriched.select("unique_key", "geo_id", local_ts, *FEED_MEASURES))
 
     offences = arriving(spark, source_dir, "incidents", pace).where(study.offences_since(study.profile_since))
-    new = first_deliveries(offences.select("unique_key", "date", *POINT))
-    consume(new, apply, tables, "incident_feed", pace, "update")
+    consume(offences.select("unique_key", "date", *POINT), apply, tables, "incident_feed", pace)
     return table.read()
 
 
@@ -98,7 +98,7 @@ def stream_area_alerts(
     alerts = FoldedTable(tables.table("area_alerts"), ["geo_id", "window_start"], fullest)
 
     def apply(batch: Batch) -> None:
-        located = index.containing(batch.rows)
+        located = index.containing(first_deliveries(batch, tables.table("area_alerts_seen"), "unique_key"))
         new = materialize(located.selectExpr("geo_id", "date(date) AS day", "1L AS crimes", "date AS last_date"))
         batch.append_to(daily, new)
         windows = (
@@ -110,8 +110,7 @@ def stream_area_alerts(
         batch.append_to(alerts, windows.where(F.col("crimes") >= min_crimes))
 
     offences = arriving(spark, source_dir, "incidents", pace).where(study.is_offence() & F.col("date").isNotNull())
-    new = first_deliveries(offences.select("unique_key", "date", *POINT))
-    consume(new, apply, tables, "area_alerts", pace, "update")
+    consume(offences.select("unique_key", "date", *POINT), apply, tables, "area_alerts", pace)
     return alerts.read()
 
 
@@ -130,10 +129,13 @@ def stream_block_bursts(
     tables = TableFolder(spark, target_dir)
     merge = partial(merge_bursts, key="block", gap=timedelta(hours=gap_hours), counts=["incidents", "homicides"])
     bursts = FoldedTable(tables.table("block_bursts"), ["block"], merge)
+
+    def apply(batch: Batch) -> None:
+        new = first_deliveries(batch, tables.table("block_bursts_seen"), "unique_key")
+        spans = new.selectExpr("block", "date AS burst_start", "date AS burst_end", "1L AS incidents", "homicides")
+        batch.append_to(bursts, spans)
+
     incidents = arriving(spark, source_dir, "incidents", pace).where("block IS NOT NULL AND date IS NOT NULL")
     homicides = study.is_offence().eqNullSafe(True).cast("long").alias("homicides")
-    spans = first_deliveries(incidents.select("unique_key", "block", "date", homicides)).selectExpr(
-        "block", "date AS burst_start", "date AS burst_end", "1L AS incidents", "homicides"
-    )
-    consume(spans, lambda batch: batch.append_to(bursts, batch.rows), tables, "block_bursts", pace, "update")
+    consume(incidents.select("unique_key", "block", "date", homicides), apply, tables, "block_bursts", pace)
     return bursts.read().where("incidents >= 2")

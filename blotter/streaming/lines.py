@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.sizing import on_all_cores
 from blotter.plans.quality import LINE_TABLES, line_table
 from blotter.sinks.table import TableFolder
 from blotter.sources.export_lines import ACCEPTED, REJECTED, SKIPPED, parse_export_lines
@@ -21,7 +22,8 @@ def stream_load_lines(
     def apply(batch: Batch) -> None:
         waiting = {name: columns for name, columns in LINE_TABLES.items() if batch.is_new_to(tables.table(name))}
         if waiting:
-            tables.route(parse_export_lines(batch.rows), line_table(), waiting, append=True, batch=batch.number)
+            parsed = parse_export_lines(on_all_cores(batch.rows, "line_id"))
+            tables.route(parsed, line_table(), waiting, append=True, batch=batch.number)
 
     consume(arriving(spark, source_dir, "incident_lines", pace), apply, tables, "lines", pace)
 

@@ -1,4 +1,8 @@
-"""Finding the stored rows that a batch can affect."""
+"""What a batch needs to know of those before it.
+
+Without a watermark, Spark's own state would only ever grow, so the past is kept in tables. It is
+searched with the keys of the batch: for an ordinary batch they are broadcast, and no stored row moves.
+"""
 
 from datetime import timedelta
 
@@ -8,12 +12,30 @@ from pyspark.sql import functions as F
 from blotter.functions.localtime import epoch_micros, floor_div, micros
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialize
+from blotter.sinks.folded import log_table
+from blotter.sinks.table import VersionedTable
+from blotter.streaming.runner import Batch
+
+
+def first_deliveries(batch: Batch, memory: VersionedTable, key: str) -> DataFrame:
+    """The rows of the batch that no earlier one has brought, each once. Rows with the same `key` must be copies."""
+    seen = log_table(memory)
+    if batch.is_new_to(seen):
+        new = batch.rows.distinct()
+        if seen.exists():
+            new = materialize(new)
+            # Keys rise with time, so their range lets the scan skip most of the stored files.
+            lowest, highest = new.agg(F.min(key), F.max(key)).first()
+            earlier = seen.unfolded().where(F.col(key).between(lowest, highest))
+            new = new.join(lookup_join(earlier, new.select(key), [key], "left_semi"), key, "left_anti")
+        batch.append_to(seen, new.select(*batch.rows.columns, F.lit(batch.number).alias("batch")))
+    return seen.unfolded().where(F.col("batch") == batch.number).drop("batch")
 
 
 def near_in_time(stored: DataFrame, new: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:
     """The stored rows within `span` of a new row with their key, and some up to twice as far.
 
-    Time is cut into slots, which makes this an equi-join; for an ordinary batch the stored rows do not move.
+    Time is cut into slots, which makes this an equi-join.
     """
     slot = floor_div(epoch_micros(F.col(time)), micros(span))
     touched = materialize(new.select(key, F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot")).distinct())

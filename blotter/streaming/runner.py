@@ -1,27 +1,20 @@
 """Reading a source table as a stream, and applying each batch to tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.scratch import materialize, temporary_results
-from blotter.sinks.folded import FoldedTable
-from blotter.sinks.incident_store import IncidentStore
-from blotter.sinks.table import TableFolder, VersionedTable
+from blotter.scratch import temporary_results
+from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_table, table_path
 
-Target = VersionedTable | FoldedTable | IncidentStore
 
-# Without a watermark, state only grows, so it belongs on disk. A session's own choices take precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+class Appendable(Protocol):
+    def tags(self) -> dict: ...
+
+    def append(self, rows: DataFrame, **tags) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -48,10 +41,10 @@ class Batch:
     rows: DataFrame
     number: int
 
-    def is_new_to(self, table: Target) -> bool:
+    def is_new_to(self, table: Appendable) -> bool:
         return table.tags().get("batch", -1) < self.number
 
-    def append_to(self, table: Target, rows: DataFrame) -> None:
+    def append_to(self, table: Appendable, rows: DataFrame) -> None:
         if self.is_new_to(table):
             table.append(rows, batch=self.number)
 
@@ -64,53 +57,19 @@ def arriving(spark: SparkSession, source_dir: str, name: str, pace: Pace) -> Dat
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The stream becomes stateful.
-
-    `dropDuplicates` would shuffle every copy of a row to one task; an aggregation combines them first.
-    In a stream, the current time is that of the batch.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .select(stream.columns)
-    )
-
-
 def consume(
     stream: DataFrame, apply: Callable[[Batch], None], tables: TableFolder, name: str, pace: Pace, mode: str = "append"
 ) -> None:
-    """Pass every batch to `apply`. Progress is kept with the tables, under `checkpoints/<name>`.
-
-    A stateful stream needs the output mode `update` or `complete`. Its batches are stored first, so
-    that its state advances exactly once, however often `apply` reads them.
-    """
-    spark = tables.spark
+    """Pass every batch to `apply`, in the output mode `mode`. Progress is kept under `checkpoints/<name>`."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with temporary_results(spark):
-            apply(Batch(rows if mode == "append" else materialize(rows, spark), number))
+        with temporary_results(tables.spark):
+            apply(Batch(rows, number))
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{tables.path}/checkpoints/{name}")
+    query = writer.start(checkpointLocation=f"{tables.path}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings for the length of the block. A stream copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
