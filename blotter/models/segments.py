@@ -26,7 +26,9 @@ def assign_segments(areas: DataFrame, measures: Sequence[str], segments: int, se
         stages=[
             VectorAssembler(inputCols=list(measures), outputCol="measures"),
             StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"),
+            # The default solver fails where there are fewer distinct rows than segments.
+            KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row"),
         ]
     )
-    return pipeline.fit(repeatable_layout(areas, count, ["geo_id"])).transform(areas).select("geo_id", "segment")
+    model = pipeline.fit(repeatable_layout(areas, count, ["geo_id"]))
+    return model.transform(areas).selectExpr("geo_id", "prediction AS segment")

@@ -1,26 +1,31 @@
 """Keeping stored tables current from the source's feed of inserts, corrections and withdrawals.
 
-The counting jobs note with each table the last `published_at` that it reflects, in the same step as
-the counts. A later run takes up the feed from there, so no change counts twice.
+The counting jobs first enter new changes in a ledger, in numbered batches, and note with the counts
+the last batch that these reflect. So each change counts once, however late or often it is delivered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.localtime import epoch_micros, month_index, month_name
+from blotter.functions.localtime import month_index, month_name
 from blotter.functions.sphere import POINT
 from blotter.operators.ordering import with_running
 from blotter.operators.shape_index import ShapeIndex
 from blotter.operators.versions import movements, snapshot_versions
 from blotter.plans.counts import AREA_HOUR, count_by_area_hour, count_by_month, with_calendar_labels
 from blotter.scratch import materialize
-from blotter.sinks.folded import FoldedTable, count_table
+from blotter.sinks.folded import FoldedTable, count_table, log_table
 from blotter.sinks.incident_store import IncidentStore
-from blotter.sinks.table import TableFolder
+from blotter.sinks.table import TableFolder, VersionedTable
 from blotter.sources.tables import read_block_groups, read_incident_changes, read_incidents
 from blotter.study import HOMICIDES, Study
 
 _HISTORY_COLUMNS = ("change_id", "date", "primary_type", "arrest", "latitude", "longitude")
+_LEDGER_COLUMNS = ("change_id", "unique_key", "updated_on", "is_deleted", "primary_type")
+# More than a timestamp has months.
+_BATCHES_PER_RUN = 10**7
 
 
 def merge_incident_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -58,20 +63,23 @@ def incremental_monthly_counts(
     The effects of all waiting months are worked out in one pass, then committed month by month.
     """
     incidents, keys = read_incidents(spark, source_dir), ["available_months", "year"]
-    table = count_table(TableFolder(spark, target_dir).table("corrected_monthly_counts"), keys)
+    tables, columns = TableFolder(spark, target_dir), ["date", "year"]
+    table = count_table(tables.table("corrected_monthly_counts"), keys)
     if not table.exists():
         counts = count_by_month(incidents.select("unique_key", "primary_type", "date", "year").distinct(), study)
         table.append(counts.selectExpr(*keys, "crimes AS crimes_before", "crimes AS crimes_after"))
 
-    changes, batches = _waiting(read_incident_changes(spark, source_dir), table, month_index("published_at"))
+    feed, ledger = read_incident_changes(spark, source_dir), tables.table("monthly_count_changes")
+    changes, batches = _enter_changes(feed, columns, month_index("published_at"), ledger, table)
     if batches:
         deltas = materialize(
-            movements(incidents, changes, study.is_offence(), ["date", "year"])
+            movements(incidents, changes, study.is_offence(), columns)
             .groupBy("batch", month_name(study.local_time()).alias("available_months"), "year")
             .agg(F.expr("0L AS crimes_before"), F.sum("step").alias("crimes_after"))
+            .where("crimes_after != 0")
         )
-        for batch, published_through in batches:
-            table.append(deltas.where(F.col("batch") == batch).drop("batch"), published_through=published_through)
+        for batch in batches:
+            table.append_folded(deltas.where(f"batch = {batch}").drop("batch"), batch=batch)
     return table.read().withColumn("delta", F.col("crimes_after") - F.col("crimes_before"))
 
 
@@ -81,22 +89,34 @@ def incremental_area_counts(
     """Update the stored hourly counts per block group from the change feed, locating only what has changed."""
     incidents, counted = read_incidents(spark, source_dir), study.offences_since(study.counts_since)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    table = count_table(TableFolder(spark, target_dir).table("corrected_area_hour_counts"), AREA_HOUR)
+    tables, columns = TableFolder(spark, target_dir), ["date", *POINT]
+    table = count_table(tables.table("corrected_area_hour_counts"), AREA_HOUR)
     if not table.exists():
-        offences = incidents.where(counted).select("unique_key", "date", *POINT).distinct()
+        offences = incidents.where(counted).select("unique_key", *columns).distinct()
         table.append(count_by_area_hour(offences, index, study))
 
-    changes, batches = _waiting(read_incident_changes(spark, source_dir), table, F.lit(0))
-    for _, published_through in batches:
-        moved = movements(incidents, changes, counted, ["date", *POINT])
-        table.append(count_by_area_hour(moved, index, study, "sum(step)"), published_through=published_through)
+    feed, ledger = read_incident_changes(spark, source_dir), tables.table("area_count_changes")
+    changes, batches = _enter_changes(feed, columns, F.lit(0), ledger, table)
+    if batches:
+        moved = movements(incidents, changes, counted, columns)
+        table.append(count_by_area_hour(moved, index, study, "sum(step)"), batch=batches[-1])
     return with_calendar_labels(table.read()).select("geo_id", "dates", "hours", "crimes")
 
 
-def _waiting(changes: DataFrame, table: FoldedTable, batch: Column) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """The changes, with a `batch` where the table lacks them, and those batches in order with their last instants."""
-    published = epoch_micros(F.col("published_at"))
-    if (applied_through := table.tags().get("published_through")) is not None:
-        batch = F.when(published > applied_through, batch)
-    batched = changes.withColumn("batch", batch)
-    return batched, sorted(batched.where("batch IS NOT NULL").groupBy("batch").agg(F.max(published)).collect())
+def _enter_changes(
+    changes: DataFrame, columns: Sequence[str], part: Column, ledger: VersionedTable, counts: FoldedTable
+) -> tuple[DataFrame, list[int]]:
+    """Enter the new changes in the ledger, as one batch per value of `part`, numbered after all earlier ones.
+
+    Returns all entered changes, whose `batch` is null once `counts` has taken it, and the batches still waiting.
+    """
+    entries, version = log_table(ledger), ledger.manifest().version
+    batch = (part.cast("long") + version * _BATCHES_PER_RUN).alias("batch")
+    new = changes.select(*_LEDGER_COLUMNS, *columns, batch).distinct()
+    entries.append(new.join(entries.unfolded(), "change_id", "left_anti") if version else new)
+
+    entered = entries.unfolded()
+    if (taken := counts.tags().get("batch")) is not None:
+        entered = entered.withColumn("batch", F.when(F.col("batch") > taken, F.col("batch")))
+    waiting = entered.select("batch").where("batch IS NOT NULL").distinct()
+    return entered, sorted(row.batch for row in waiting.collect())

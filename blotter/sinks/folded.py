@@ -35,7 +35,11 @@ class FoldedTable:
 
     def append(self, rows: DataFrame, **tags) -> None:
         """Apply `rows` all-or-nothing."""
-        self.table.append(self.fold(rows), **tags)
+        self.append_folded(self.fold(rows), **tags)
+
+    def append_folded(self, rows: DataFrame, **tags) -> None:
+        """Like `append`, for rows that are their own net effect already."""
+        self.table.append(rows, **tags)
         manifest = self.table.manifest()
         if len(manifest.folders) > _FOLDERS_BEFORE_COMPACTION:
             self._compact_from(manifest, _first_outweighed(list(map(self.table.folder_bytes, manifest.folders))))

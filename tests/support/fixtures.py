@@ -1,7 +1,6 @@
 """Sessions and source folders."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,14 +44,21 @@ def any_spark(request) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def town() -> str:
+    """Some 14,000 incidents on a map of 240 block groups."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def town(data_dir) -> str:
-    """Some 14,000 incidents on a map of 240 block groups."""
-    return str(data_dir / "sf0.01")
+def city() -> str:
+    """Ten times the town."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def source_dir(request) -> str:
+    """The source folder that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
