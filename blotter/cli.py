@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-import logging
+import logging.config
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
@@ -25,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    if options.log_settings:
+        logging.config.dictConfig({"disable_existing_loggers": False} | json.loads(options.log_settings.read_text()))
     spark = build_session()
     try:
         with temporary_results(spark):
@@ -45,10 +47,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("source_dir", help="the folder of the source tables")
         command.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
         command.add_argument("--log-file", help="a file to add progress and errors to")
+        command.add_argument("--log-settings", type=Path, help="a JSON file for logging.config, say to mail failures")
         for setting in _optional_parameters(job):
             if setting.name == "database":
                 command.add_argument("--database", type=Path, help="a JSON file with a JDBC url and its properties")

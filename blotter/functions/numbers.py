@@ -8,7 +8,12 @@ RESIDENTS_PER_RATE = 100_000
 
 def finite(column: str) -> Column:
     """The column's value, or null where it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.expr(f"CASE WHEN abs(`{column}`) < double('Infinity') THEN `{column}` END")
+    return F.expr(finite_sql(column))
+
+
+def finite_sql(column: str) -> str:
+    """`finite` as SQL text, which reaches the JVM in far fewer calls when there are dozens of columns."""
+    return f"CASE WHEN abs(`{column}`) < double('Infinity') THEN `{column}` END"
 
 
 def annual_rate(count: Column, population: Column, years: int) -> Column:

@@ -34,6 +34,6 @@ def predict_arrests(past: DataFrame, incidents: DataFrame, traits: Sequence[str]
     regression = LogisticRegression(
         family="binomial", weightCol="weight", regParam=1 / seen["incidents"], standardization=False, tol=1e-4
     )
-    model = regression.fit(hasher.transform(repeatable_layout(cases, seen["rows"], cases.columns)))
+    model = regression.fit(hasher.transform(repeatable_layout(cases, seen["rows"])))
     probability = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
     return model.transform(hasher.transform(incidents)).select(*incidents.columns, probability.alias("probability"))

@@ -15,6 +15,9 @@ from blotter.sources.schemas import MEASURES
 CALENDAR_LEVELS = {"dow": WEEKDAYS, "month": MONTHS, "hours": HOURS}
 CATEGORIES = ("geo_id", *CALENDAR_LEVELS)
 
+# A forest does much work per row, so even a small table is spread over a few tasks.
+_ROWS_WORTH_A_TASK = 2_000
+
 
 @dataclass(frozen=True)
 class FactorForest:
@@ -35,6 +38,9 @@ class FactorForest:
     separable_areas: int = 256
 
 
+SHALLOW_FOREST = FactorForest()
+
+
 class FactorModel:
     """The fitted encoding and forest. Rows need the `CATEGORIES` as text and all measures, finite."""
 
@@ -42,7 +48,7 @@ class FactorModel:
         self._pipeline = pipeline
 
     @classmethod
-    def fit(cls, rows: DataFrame, seed: int, forest: FactorForest = FactorForest()) -> "FactorModel":
+    def fit(cls, rows: DataFrame, seed: int, forest: FactorForest = SHALLOW_FOREST) -> "FactorModel":
         """Learn `crimes` from stored rows, with every feature eligible at each split.
 
         MLlib holds a number per row and feature, so an indicator for each block group would grow with
@@ -70,7 +76,7 @@ class FactorModel:
             subsamplingRate=forest.sample_share,
             seed=seed,
         )
-        training = PipelineModel(encoding).transform(repeatable_layout(rows, row_count, rows.columns))
+        training = PipelineModel(encoding).transform(repeatable_layout(rows, row_count, _ROWS_WORTH_A_TASK))
         return cls(PipelineModel([*encoding, regressor.fit(training)]))
 
     @classmethod
@@ -83,7 +89,7 @@ class FactorModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, which is null if there were no training rows. An unseen category sets no indicator."""
-        return self._pipeline.transform(rows).select(*rows.columns, "predicted")
+        return self._pipeline.transform(rows).drop("categories", "indicators", "features")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, for the features that have one."""

@@ -1,22 +1,21 @@
 """Training rows in an order that does not depend on how they were stored or shuffled."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_PARTITION = 250_000
-# Training does much work per row, so even a small table is worth a few tasks.
-_FEW_PARTITIONS, _FEW_ROWS = 8, 2_000
+_FEW_PARTITIONS = 8
 
 
-def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
-    """Partition and sort the rows by a hash of the `identity` columns.
+def repeatable_layout(rows: DataFrame, row_count: int, rows_worth_a_task: int = 25_000) -> DataFrame:
+    """Partition and sort the rows by a hash of their values.
 
     MLlib seeds its random draws per partition and uses them in row order, so a seed alone does not
-    make two runs agree.
+    make two runs agree. Nor may the number of partitions depend on the cluster.
     """
-    few = min(_FEW_PARTITIONS, 1 + row_count // _FEW_ROWS)
-    lot = F.xxhash64(*identity)
-    return rows.repartition(max(few, math.ceil(row_count / _ROWS_PER_PARTITION)), lot).sortWithinPartitions(lot)
+    few = min(_FEW_PARTITIONS, 1 + row_count // rows_worth_a_task)
+    partitions = max(few, math.ceil(row_count / _ROWS_PER_PARTITION))
+    drawn = rows.withColumn("_lot", F.xxhash64("*"))
+    return drawn.repartition(partitions, "_lot").sortWithinPartitions("_lot").drop("_lot")

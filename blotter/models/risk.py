@@ -16,20 +16,22 @@ _DECIMALS = 6
 
 
 def predict_risk(examples: DataFrame, areas: DataFrame) -> DataFrame:
-    """Fit on `examples`, which have `crimes`, and add a never negative `predicted` to `areas`.
+    """Fit on `examples`, which have `crimes`, and replace the measures of `areas` by a never negative `predicted`.
 
     Both need the `LAGS` and finite measures. The model is linear: that takes one pass over the examples,
     and unlike a tree it can follow a block group far busier than all the others.
     """
     if examples.where("crimes > 0").isEmpty():
-        return areas.withColumn("predicted", F.lit(0.0))
+        return areas.drop(*MEASURES).withColumn("predicted", F.lit(0.0))
     regression = LinearRegression(labelCol="crimes", solver="normal", regParam=_RIDGE)
     scored = regression.fit(_with_features(examples)).transform(_with_features(areas))
-    return scored.select(*areas.columns, F.greatest(F.round("prediction", _DECIMALS), F.lit(0.0)).alias("predicted"))
+    predicted = F.greatest(F.round("prediction", _DECIMALS), F.lit(0.0))
+    return scored.withColumn("predicted", predicted).drop("features", "prediction")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Measures enter by their logarithm, so that one wild figure cannot take over the fit."""
-    logged = rows.selectExpr("*", *(f"sign({name}) * log1p(abs({name})) AS log_{name}" for name in MEASURES))
-    inputs = [*LAGS, *(f"log_{name}" for name in MEASURES)]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(logged)
+    others = [name for name in rows.columns if name not in MEASURES]
+    logged = rows.selectExpr(*others, *(f"sign({name}) * log1p(abs({name})) AS {name}" for name in MEASURES))
+    assembler = VectorAssembler(inputCols=[*LAGS, *MEASURES], outputCol="features")
+    return assembler.transform(logged).select(*others, "features")

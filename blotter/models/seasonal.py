@@ -8,13 +8,13 @@ leave nodes below a given size unsplit.
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import astuple, dataclass, fields
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import array_sum, repeatable_mean, uniform
+from blotter.functions.numbers import repeatable_mean, uniform
 
 # How often a row is drawn into a bootstrap sample follows a Poisson distribution with mean 1.
 _DRAWS_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
@@ -46,17 +46,22 @@ def predict_months(
     Returns the series columns, the forest's settings, all twelve values of `month` and `predicted`.
     A month that a tree has not set apart, or not seen, gets the mean of the tree's trunk.
     """
-    settings = F.array(*(F.struct(*(F.lit(v).alias(name) for name, v in asdict(one).items())) for one in forests))
-    own = F.get(F.filter(F.array_except("sample", "trunk"), lambda part: part.month == F.col("month")), 0)
-    estimate = F.coalesce(own.total / own.weight, array_sum(F.col("trunk.total")) / array_sum(F.col("trunk.weight")))
+    settings = ", ".join(f"struct{astuple(one)}" for one in forests)
     return (
         _bootstrap_samples(history, series, max(one.trees for one in forests), seed)
-        .select("*", F.inline(settings))
+        .selectExpr("*", f"inline(array({settings})) AS ({', '.join(SETTINGS)})")
         .where("tree < trees")
         .withColumn("trunk", _trunk(seed))
+        .selectExpr(
+            "*",
+            f"{_sum('trunk.total')} / {_sum('trunk.weight')} AS trunk_mean",
+            "trunk.month AS trunk_months",
+            "map_from_arrays(sample.month, transform(sample, part -> part.total / part.weight)) AS means",
+        )
         .withColumn("month", every_month())
+        .withColumn("estimate", F.expr("IF(array_contains(trunk_months, month), NULL, try_element_at(means, month))"))
         .groupBy(*series, *SETTINGS, "month")
-        .agg(repeatable_mean(estimate).alias("predicted"))
+        .agg(repeatable_mean(F.coalesce("estimate", "trunk_mean")).alias("predicted"))
     )
 
 
@@ -76,20 +81,23 @@ def _bootstrap_samples(history: DataFrame, series: Sequence[str], trees: int, se
 
 
 def _trunk(seed: int) -> Column:
-    """The months of `sample` that are still together when the tree stops growing."""
+    """The months of `sample` that are still together when the tree stops growing.
 
-    def shed_best_month(node: Column, depth: Column) -> Column:
-        def lot(month: Column) -> Column:
-            return F.xxhash64(F.lit(seed), F.lit("split"), "tree", depth, month)
-
-        def merit(part: Column) -> Column:
-            # The first `max_features` indicators drawn compete; if none of them can split, the next one does.
-            drawn_as = F.size(F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: lot(month) <= lot(part.month)))
-            weight, total = array_sum(node.weight), array_sum(node.total)
-            gain = F.pow(part.total * weight - part.weight * total, 2) / (part.weight * (weight - part.weight))
-            return F.struct(-F.greatest(drawn_as, "max_features"), gain, part.alias("part"))
+    Each level draws the indicators in a random order. The first `max_features` compete by how far they
+    reduce the squared error; if none of them can split, the next one that can does.
+    """
+    drawn_orders = f"""transform(sequence(1, max_depth), depth -> sort_array(transform(sequence(1, 12),
+        month -> struct(xxhash64({seed}, 'split', tree, depth, month), month AS month))).month)"""
+    whole_node = f"struct({_sum('node.weight')} AS weight, {_sum('node.total')} AS total)"
+    best_part = f"""array_max(zip_with(node, array_repeat({whole_node}, size(node)), (part, whole) -> struct(
+        -greatest(array_position(drawn, part.month), max_features),
+        pow(part.total * whole.weight - part.weight * whole.total, 2) / (part.weight * (whole.weight - part.weight)),
+        part AS part))).part"""
+    splittable = f"size(node) > 1 AND {_sum('node.rows')} >= min_rows_to_split"
+    return F.expr(
+        f"aggregate({drawn_orders}, sample, (node, drawn) -> IF({splittable}, array_remove(node, {best_part}), node))"
+    )
 
-        splittable = (F.size(node) > 1) & (array_sum(node.rows) >= F.col("min_rows_to_split"))
-        return F.when(splittable, F.array_remove(node, F.array_max(F.transform(node, merit)).part)).otherwise(node)
 
-    return F.aggregate(F.sequence(F.lit(1), "max_depth"), "sample", shed_best_month)
+def _sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (so_far, number) -> so_far + number)"

@@ -30,5 +30,5 @@ def assign_segments(areas: DataFrame, measures: Sequence[str], segments: int, se
             KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row"),
         ]
     )
-    model = pipeline.fit(repeatable_layout(areas, count, ["geo_id"]))
+    model = pipeline.fit(repeatable_layout(areas, count))
     return model.transform(areas).selectExpr("geo_id", "prediction AS segment")

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import finite
+from blotter.functions.numbers import finite, finite_sql
 from blotter.sources.schemas import MEASURES
 
 
 def settled_measures(profiles: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per `geo_id`, with the largest finite value of each measure. Joining it multiplies nothing."""
-    return profiles.groupBy("geo_id").agg(*(F.max(finite(name)).alias(name) for name in measures))
+    return profiles.groupBy("geo_id").agg(*(F.expr(f"max({finite_sql(name)}) AS {name}") for name in measures))
 
 
 def measures_as_rows(profiles: DataFrame, *keep: str) -> DataFrame:
@@ -19,7 +19,11 @@ def measures_as_rows(profiles: DataFrame, *keep: str) -> DataFrame:
     return profiles.unpivot(list(keep), list(MEASURES), "measure", "value").withColumn("value", finite("value"))
 
 
+def measure_names(spark: SparkSession) -> DataFrame:
+    """One row per `measure`."""
+    return spark.range(1, numPartitions=1).selectExpr(f"explode(array{MEASURES}) AS measure")
+
+
 def for_every_measure(figures: DataFrame) -> DataFrame:
     """Give a table with at most one row per `measure` a row of nulls for each measure that it lacks."""
-    names = figures.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
-    return names.join(figures, "measure", "left")
+    return measure_names(figures.sparkSession).join(figures, "measure", "left")

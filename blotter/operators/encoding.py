@@ -5,7 +5,7 @@ Values stand in code-point order, no level is dropped, and a null sets no indica
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
@@ -21,15 +21,20 @@ def categorical_columns(rows: DataFrame) -> list[str]:
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per `column_name` and non-null `value`, with its `feature` name and `row_count`."""
+    """One row per `column_name` and non-null `value`, with its `row_count`."""
     return (
         rows.unpivot([], list(columns), "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(F.concat_ws("_", "column_name", "value").alias("feature"), F.count("*").alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
+def feature_name() -> Column:
+    """The name of the indicator for a row of `category_counts`."""
+    return F.concat_ws("_", "column_name", "value").alias("feature")
+
+
 def find_levels(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, list[str]]:
     """The values of the given columns, by default of all text columns, if they are few enough for a column each."""
     levels = {name: [] for name in (categorical_columns(rows) if columns is None else columns)}
@@ -63,7 +68,7 @@ def slot_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     order = [F.array_position(F.lit(list(columns)), F.col("column_name")), "value"]
     numbered = with_position(category_counts(rows, columns), order)
-    return numbered.selectExpr("int(position) AS slot", "feature", "column_name", "value")
+    return numbered.select(F.col("position").cast("int").alias("slot"), feature_name(), "column_name", "value")
 
 
 def with_slots(rows: DataFrame, layout: DataFrame, columns: Sequence[str]) -> DataFrame:

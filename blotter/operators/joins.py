@@ -7,27 +7,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast, rows_per_task
+from blotter.operators.sizing import fits_broadcast, fits_one_task, rows_per_task, shuffle_partitions
 from blotter.scratch import materialize
 
+SALT = "_salt"
+
 _SAMPLED_ROWS_PER_TASK = 1_000
 # Every key beyond the heaviest thousand holds under a thousandth of the rows.
 _SPREAD_KEYS = 1_000
+_WAVES = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too heavy for one task, and how many tasks the heaviest needs."""
+    """Hashes of the keys that are too heavy for one task, heaviest first, and how many `tasks` each needs."""
 
     hashes: tuple[int, ...]
-    tasks: int
+    tasks: tuple[int, ...]
 
     def contain(self, *key: Column | str) -> Column:
         return F.xxhash64(*key).isin(*self.hashes)
 
+    def tasks_for(self, *key: Column | str) -> Column:
+        listed = ", ".join(f"{hashed}L, {tasks}" for hashed, tasks in zip(self.hashes, self.tasks))
+        return F.when(self.contain(*key), F.expr(f"map({listed})")[F.xxhash64(*key)]).otherwise(1)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the heavy keys from a sample. The estimate steers only the layout, never a result."""
+    if fits_one_task(rows):
+        return None
     spark = rows.sparkSession
     task_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
@@ -42,8 +51,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not heaviest:
         return None
-    tasks = min(math.ceil(heaviest[0].tasks), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return HotKeys(tuple(key.hash for key in heaviest), tasks)
+    # The heaviest keys share a few waves of tasks at most, which also bounds the copies of the other side.
+    scale = min(1.0, _WAVES * shuffle_partitions(spark) / sum(key.tasks for key in heaviest))
+    return HotKeys(tuple(key.hash for key in heaviest), tuple(math.ceil(key.tasks * scale) for key in heaviest))
 
 
 def lookup_join(
@@ -56,25 +66,27 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(materialize(facts) if costly_facts else facts, lookup, on, how)
+    facts = materialize(facts) if costly_facts else facts
+    return salted_join(facts, lookup, on, find_hot_keys(facts, on), how).drop(SALT)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Spread the facts of each hot key, null included, over several tasks, and copy its lookup rows to each.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """Spread the facts of each `hot` key, null included, over several tasks, and copy its lookup rows to each.
 
+    If there are hot keys, the result has a column `SALT`; grouping by it and the keys takes no further shuffle.
     Adaptive execution alone is not enough, as it splits a partition only when neither side is
     aggregated just below the join.
     """
-    hot = find_hot_keys(facts, on)
     if hot is None:
         return facts.join(lookup, list(on), how)
 
     # The input partition is the salt: it tells exact copies apart and is the same when a task is retried.
-    salt = F.when(hot.contain(*on), F.spark_partition_id() % hot.tasks).otherwise(0)
+    salt = F.spark_partition_id() % hot.tasks_for(*on)
     lookup_key = [F.col(name).cast(facts.schema[name].dataType) for name in on]
-    last_salt = F.when(hot.contain(*lookup_key), hot.tasks - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return facts.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.tasks_for(*lookup_key) - 1)))
+    return facts.withColumn(SALT, salt).join(copied, [*on, SALT], how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -72,7 +72,7 @@ def with_running(
     ranges = materialize(
         rows.where(hot.contain(*keys))
         .withColumn("_tie_breaker", F.spark_partition_id())
-        .repartitionByRange(hot.tasks + len(hot.hashes), *keys, *order, "_tie_breaker")
+        .repartitionByRange(sum(hot.tasks), *keys, *order, "_tie_breaker")
         .withColumns({"_key": F.struct(*keys), "_range": F.spark_partition_id()})
     )
     earlier_ranges = _earlier(["_key"], ["_range"])

@@ -3,21 +3,53 @@
 Lots are hashes of the rows' own values, so neither their order nor a retried task changes the choice.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import null_safe_join
-from blotter.operators.ordering import with_position
+from blotter.scratch import materialize
+
+_BUCKETS = 4_096
 
 
 def mark_held_out(rows: DataFrame, seed: int, share: Fraction = Fraction(1, 5)) -> DataFrame:
-    """The rows as a stored table, with `held_out` true for exactly `share` of them, rounded up."""
-    drawn = with_position(rows, [F.xxhash64(F.lit(seed), *rows.columns)])
-    held_out = F.col("position") * share.denominator < F.col("group_size") * share.numerator
-    return drawn.select(*rows.columns, held_out.alias("held_out"))
+    """The rows as a stored table, with `held_out` true for exactly `share` of them, rounded up. No row is shuffled."""
+    drawn = materialize(rows.selectExpr("*", f"xxhash64({seed}, *) AS _lot", "monotonically_increasing_id() AS _id"))
+    return drawn.withColumn("held_out", _first_share(drawn, share)).drop("_lot", "_id")
+
+
+def _first_share(drawn: DataFrame, share: Fraction) -> Column:
+    """A condition that holds for exactly `share` of the stored rows.
+
+    The rows are dealt into buckets by their lots, and buckets are taken whole until the next would be too
+    much. That one is dealt out again, so four passes over two columns are enough for a trillion rows.
+    Only the buckets' sizes are collected. Exact copies share a lot, and are told apart by their `_id`.
+    """
+    taken, undecided, dealt_by, wanted = F.lit(False), F.lit(True), "_lot", None
+    for deal in count():
+        bucket = F.expr(f"pmod(xxhash64({deal}, {dealt_by}), {_BUCKETS})")
+        sizes = drawn.where(undecided).groupBy(bucket).agg(F.count("*"), F.min("_lot") == F.max("_lot"))
+        buckets = sorted(sizes.collect())
+        if not buckets:
+            return taken
+        totals = list(accumulate(size for _, size, _ in buckets))
+        wanted = math.ceil(totals[-1] * share) if wanted is None else wanted
+        if wanted == 0:
+            return taken
+
+        last = bisect_left(totals, wanted)
+        number, size, all_copies = buckets[last]
+        if totals[last] == wanted:
+            return taken | (undecided & (bucket <= number))
+        taken, undecided = taken | (undecided & (bucket < number)), undecided & (bucket == number)
+        wanted -= totals[last] - size
+        dealt_by = "_id" if all_copies else "_lot"
 
 
 def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.sizing import shuffle_partitions
+
 
 def fill_gaps(figures: DataFrame, keys: Sequence[str], index: str, span: range) -> DataFrame:
     """Give every key a row for each `index` in `span`; the other columns are null where it had none.
@@ -14,8 +16,10 @@ def fill_gaps(figures: DataFrame, keys: Sequence[str], index: str, span: range)
     """
     others = [name for name in figures.columns if name not in (*keys, index)]
     series = F.map_from_entries(F.collect_list(F.struct(index, F.struct(*others))))
+    # Adaptive execution would size the tasks by the few rows that go in, not by the many that come out.
     return (
-        figures.groupBy(*keys)
+        figures.repartition(shuffle_partitions(figures.sparkSession), *keys)
+        .groupBy(*keys)
         .agg(series.alias("_series"))
         .withColumn(index, F.explode(F.sequence(F.lit(span[0]), F.lit(span[-1]))))
         .withColumn("_found", F.try_element_at("_series", F.col(index)))

@@ -9,13 +9,14 @@ per grid, so the join yields no pair twice. The edges are tested in Spark's gene
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import POINT
-from blotter.operators.joins import lookup_join, salted_join
+from blotter.operators.joins import SALT, find_hot_keys, lookup_join, salted_join
 from blotter.operators.shapes import line_edges, parse_shapes, shape_rings
 from blotter.operators.sizing import fits_broadcast
 from blotter.scratch import materialize
@@ -75,9 +76,12 @@ class ShapeIndex:
     ) -> "ShapeIndex":
         """Index parsed shapes, on grids no finer than `lowest_level`."""
         pieces = materialize(_cut_into_pieces(shapes, key, edge_model, lowest_level))
-        counts = dict(pieces.groupBy("level").count().collect()) or {max(lowest_level, 0): 1}
-        grids = choose_grids(counts)
-        cells = sum(count * _most_cells(level, grids[level]) for level, count in counts.items())
+        breadth = F.expr("avg(least(xmax - xmin, ymax - ymin) / pow(2, level))")
+        levels = pieces.groupBy("level").agg(F.count("*"), breadth).collect() or [(max(lowest_level, 0), 1, 1.0)]
+        counts = {level: count for level, count, _ in levels}
+        breadths = {level: mean for level, _, mean in levels}
+        grids = choose_grids(counts, breadths)
+        cells = sum(count * _most_cells(level, grids[level], breadths[level]) for level, count in counts.items())
         return cls(pieces, grids, cells / sum(counts.values()), key, edge_model)
 
     def keys(self) -> DataFrame:
@@ -98,17 +102,19 @@ class ShapeIndex:
 
     def touching(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Distinct rows, once per shape that has their point inside or `on_ring`. `x` and `y` are SQL expressions."""
-        probes = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y", self._each_grid())
+        probes = self._rereadable(points).selectExpr("*", f"{x} AS _x", f"{y} AS _y", self._each_grid())
         placed = probes.where("_x IS NOT NULL AND _y IS NOT NULL").selectExpr("*", _cell_id(_cell("_x"), _cell("_y")))
         shaded = self._with_pieces(placed).where("_x >= xmin AND _x <= xmax AND _y >= ymin AND _y <= ymax")
+        # On a single grid a point meets all its pieces in one task, which can count the crossings without a shuffle.
+        task = [name for name in ("_cell", SALT) if name in shaded.columns] if len(self._levels) == 1 else []
         crosses = f"_x < x2 AND {self.edge_model.passes_north}"
         return (
-            line_edges(shaded, *points.columns, self.key, "_x", "_y")
+            line_edges(shaded, *task, *points.columns, self.key, "_x", "_y")
             .where("_x >= x1 AND _x <= x2")
-            .groupBy(*points.columns, self.key)
+            .groupBy(*task, *points.columns, self.key)
             .agg(F.expr(f"bool_or({self.edge_model.holds}) AS on_ring"), F.expr(f"count_if({crosses}) AS _crossed"))
             .where("on_ring OR _crossed % 2 = 1")
-            .drop("_crossed")
+            .drop(*task, "_crossed")
         )
 
     def edges_in(self, boxes: DataFrame, where_grid: str = "true") -> DataFrame:
@@ -117,7 +123,7 @@ class ShapeIndex:
         A pair can come more than once. A box is listed under all its cells, so it should not be far larger
         than they are; the condition `where_grid` on their level `_grid` leaves out grids.
         """
-        probes = boxes.selectExpr("*", self._each_grid()).where(where_grid)
+        probes = self._rereadable(boxes).selectExpr("*", self._each_grid()).where(where_grid)
         near = self._with_pieces(_in_cells(probes, "west", "south", "east", "north")).where(
             "east >= xmin AND west <= xmax AND north >= ymin AND south <= ymax"
         )
@@ -130,29 +136,42 @@ class ShapeIndex:
         cases = " ".join(f"WHEN {level} THEN {grid}" for level, grid in self.grids.items())
         return self.pieces.selectExpr("* EXCEPT (level)", f"CASE level {cases} END AS _grid")
 
+    @property
+    def _levels(self) -> list[int]:
+        return sorted(set(self.grids.values()))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.pieces, self.cells_per_piece)
+
     def _each_grid(self) -> str:
-        return f"explode(array({', '.join(map(str, sorted(set(self.grids.values()))))})) AS _grid"
+        return f"explode(array({', '.join(map(str, self._levels))})) AS _grid"
+
+    def _rereadable(self, rows: DataFrame) -> DataFrame:
+        """Before rows are shuffled to the cells of a large map, they are searched for crowded ones."""
+        return rows if self._is_small else materialize(rows)
 
     def _with_pieces(self, probes: DataFrame) -> DataFrame:
         listed = _in_cells(self.gridded_pieces(), "xmin", "ymin", "xmax", "ymax").drop("_grid")
-        if fits_broadcast(self.pieces, self.cells_per_piece):
+        if self._is_small:
             return probes.join(F.broadcast(listed), "_cell")
         # Spark's estimate ignores that a piece is listed several times, so it must not choose a broadcast either.
-        return salted_join(materialize(probes), listed.hint("merge"), ["_cell"])
+        return salted_join(probes, listed.hint("merge"), ["_cell"], find_hot_keys(probes, ["_cell"]))
 
 
-def choose_grids(counts: dict[int, int]) -> dict[int, int]:
-    """A grid for each level, given how many pieces have it.
+def choose_grids(counts: dict[int, int], breadths: dict[int, float] | None = None) -> dict[int, int]:
+    """A grid for each level, given how many pieces have it and how broad they are; by default they are square.
 
     Every point probes every grid, so pieces stay on that of the median piece unless they would fill
     many more of its cells than all the others, or crowd into single cells.
     """
+    breadths = breadths or dict.fromkeys(counts, 1.0)
     levels, total = sorted(counts), sum(counts.values())
     usual = next(level for level, seen in zip(levels, accumulate(map(counts.get, levels))) if 2 * seen >= total)
 
     def suits(level: int) -> bool:
         if level >= usual:
-            return counts[level] * _most_cells(level, usual) <= 4 * total
+            return counts[level] * _most_cells(level, usual, breadths[level]) <= 4 * total
         return min(counts[level], _most_cells(usual, level)) <= 1_100
 
     def own_grid(level: int) -> int:
@@ -161,8 +180,10 @@ def choose_grids(counts: dict[int, int]) -> dict[int, int]:
     return {level: usual if suits(level) else own_grid(level) for level in levels}
 
 
-def _most_cells(level: int, grid: int) -> int:
-    return (2 ** max(level - grid, 0) + 1) ** 2
+def _most_cells(level: int, grid: int, breadth: float = 1.0) -> float:
+    """A bound on the cells under a piece whose shorter side is the share `breadth` of its level's size."""
+    length = 2.0 ** min(max(level - grid, 0), _HIGHEST_LEVEL)
+    return (length + 1) * min(length + 1, breadth * length + 2)
 
 
 def _cut_into_pieces(shapes: DataFrame, key: str, edge_model: EdgeModel, lowest_level: int) -> DataFrame:

@@ -59,45 +59,45 @@ def adjoining_areas(rings: DataFrame) -> DataFrame:
     """Ordered pairs `geo_id`, `neighbour_id` of shapes whose stored rings list a common point.
 
     `shared_points` counts those points, and `shares_edge` tells a common border from a mere corner.
-    Each point carries the points before and after it, so one equi-join on the point answers both.
+    A point is taken as an edge without length, so that one grouping answers both.
     """
-    previous = "pmod(i - 1, size(xs) - 1)"
-    points = rings.selectExpr("*", "posexplode(slice(xs, 1, size(xs) - 1)) AS (i, x)").selectExpr(
-        "geo_id",
-        "x",
-        "ys[i] AS y",
-        "xs[i + 1] AS next_x",
-        "ys[i + 1] AS next_y",
-        f"xs[{previous}] AS previous_x",
-        f"ys[{previous}] AS previous_y",
+    points = _listed_points(rings).selectExpr("geo_id", "x AS x1", "y AS y1", "x AS x2", "y AS y2")
+    is_point = F.expr("x1 = x2 AND y1 = y2")
+    borders = (
+        _shared(points.unionByName(line_edges(rings, "geo_id")), "x1", "y1", "x2", "y2")
+        .groupBy("owners")
+        .agg(F.count_if(is_point).alias("points"), F.count_if(~is_point).alias("edges"))
     )
-
-    def leads_to(x: str, y: str) -> str:
-        return f"(own.next_x = {x} AND own.next_y = {y})"
-
-    together = f"{leads_to('other.next_x', 'other.next_y')} OR {leads_to('other.previous_x', 'other.previous_y')}"
     return (
-        _sharing_points(points)
-        .groupBy("place", "own.x", "own.y", "geo_id", "neighbour_id")
-        .agg(F.expr(f"bool_or(NOT {leads_to('own.x', 'own.y')} AND ({together})) AS shares_edge"))
+        _pairs_of_owners(borders)
         .groupBy("geo_id", "neighbour_id")
-        .agg(F.expr("int(count(*)) AS shared_points"), F.expr("bool_or(shares_edge) AS shares_edge"))
+        .agg(F.expr("int(sum(points)) AS shared_points"), F.expr("sum(edges) > 0 AS shares_edge"))
     )
 
 
 def neighbour_links(lines: DataFrame) -> DataFrame:
-    """The pairs of `adjoining_areas` alone, for less work. The stored lines may be pieces of rings."""
-    points = lines.selectExpr("*", "posexplode(xs) AS (i, x)").selectExpr("geo_id", "x", "ys[i] AS y")
-    return _sharing_points(points).select("geo_id", "neighbour_id").distinct()
+    """The pairs of `adjoining_areas` alone, in one pass over lines that may be pieces of rings."""
+    borders = _shared(_listed_points(lines), "x", "y").select("owners").distinct()
+    return _pairs_of_owners(borders).distinct()
+
+
+def _listed_points(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "posexplode(xs) AS (i, x)").selectExpr("geo_id", "x", "ys[i] AS y")
 
 
-def _sharing_points(points: DataFrame) -> DataFrame:
-    """Each point's `own` row beside the `other` rows there.
+def _shared(parts: DataFrame, *place: str) -> DataFrame:
+    """The places that several shapes list, with these `owners`.
 
-    Spark shuffles anew for every step that is keyed by doubles. Keyed by their hash `place`, and with
-    the coordinates compared afterwards, all steps and both sides share one shuffle.
+    All owners of a place adjoin each other, so such a list is at most the square root of the result.
     """
-    listed = points.withColumn("place", F.xxhash64("x", "y")).repartition("place").distinct()
-    others = listed.withColumnRenamed("geo_id", "neighbour_id").alias("other")
-    pairs = listed.alias("own").join(others.hint("merge"), "place")
-    return pairs.where("own.x - other.x = 0 AND own.y - other.y = 0 AND geo_id != neighbour_id")
+    owners = F.sort_array(F.collect_set("geo_id")).alias("owners")
+    return parts.groupBy(*place).agg(owners).where("size(owners) > 1")
+
+
+def _pairs_of_owners(borders: DataFrame) -> DataFrame:
+    """Pairs are formed once per border, not at each of its points."""
+    return (
+        borders.selectExpr("*", "explode(owners) AS geo_id")
+        .selectExpr("* EXCEPT (owners)", "explode(owners) AS neighbour_id")
+        .where("geo_id != neighbour_id")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK_SETTING = "spark.blotter.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
+_BYTES_PER_NARROW_ROW = 16
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _BYTES_PER_ROW_GROUP = 128 * 1024 * 1024
 
@@ -14,11 +15,20 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The size Spark plans with: that of the files for a stored table, and generous after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a table is so small that none of its keys can be too heavy for a task."""
+    return planned_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_NARROW_ROW
+
+
 def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     """Whether so many copies of the rows are within spark.sql.autoBroadcastJoinThreshold."""
     return planned_bytes(rows) * copies <= _broadcast_limit(rows.sparkSession)

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import find_hot_keys, lookup_join, salted_join
 from blotter.scratch import materialize
 
 _STEPS_PER_PLAN = 5
@@ -36,16 +36,21 @@ def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def diffuse(values: DataFrame, links: DataFrame, steps: int, own_share: float) -> DataFrame:
-    """Add `score`, which starts as `value` and in every step blends `value` with the neighbours' mean score."""
+    """Add `score`, which starts as `value` and in every step blends `value` with the neighbours' mean score.
+
+    A step leaves the scores partitioned as the next one joins them, so it takes a single shuffle.
+    """
     # A block group without neighbours becomes its own, which keeps its score where it is.
     inflows = materialize(
         values.join(links, "geo_id", "left").withColumn("neighbour_id", F.coalesce("neighbour_id", "geo_id"))
     )
-    blended = (own_share * F.col("value") + (1 - own_share) * F.avg("score")).alias("score")
+    hubs = find_hot_keys(inflows, ["neighbour_id"])
+    value = F.first("value")
+    blended = own_share * value + (1 - own_share) * F.avg("score")
     scores = values.withColumn("score", F.col("value").cast("double"))
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-        offered = scores.select(F.col("geo_id").alias("neighbour_id"), "score")
-        scores = lookup_join(inflows, offered, ["neighbour_id"]).groupBy("geo_id", "value").agg(blended)
+        offers = salted_join(inflows, scores.selectExpr("geo_id AS neighbour_id", "score"), ["neighbour_id"], hubs)
+        scores = offers.groupBy("geo_id").agg(value.alias("value"), blended.alias("score"))
     return scores

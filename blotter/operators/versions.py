@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast_as_numbers
+from blotter.operators.joins import lookup_join
 from blotter.sources.schemas import INCIDENT_COLUMNS
 
 # Structs order null first, which is just the rule above.
@@ -40,9 +40,8 @@ def movements(incidents: DataFrame, changes: DataFrame, counted: Column, columns
     place = F.when(~F.col("is_deleted") & counted, F.struct(*columns)).alias("place")
     versions = snapshot_versions(incidents).unionByName(changes, allowMissingColumns=True)
     versions = versions.select("unique_key", "batch", *_PRECEDENCE, place)
-    changed_keys = changes.where(F.col("batch").isNotNull()).select("unique_key")
-    if fits_broadcast_as_numbers(changed_keys):
-        versions = versions.join(F.broadcast(changed_keys.distinct()), "unique_key", "left_semi")
+    changed_keys = changes.where(F.col("batch").isNotNull()).select("unique_key").distinct()
+    versions = lookup_join(versions, changed_keys, ["unique_key"], "left_semi")
 
     # Only a key's best version per batch enters the window, however often the key has changed.
     by_batch = Window.partitionBy("unique_key").orderBy("batch")

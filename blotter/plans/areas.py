@@ -10,6 +10,7 @@ from blotter.functions.numbers import annual_rate
 from blotter.functions.sphere import POINT
 from blotter.operators.census import for_every_measure, measures_as_rows, settled_measures
 from blotter.operators.correlation import correlations
+from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import with_position
 from blotter.operators.series import fill_gaps
 from blotter.operators.shape_index import ShapeIndex
@@ -22,13 +23,46 @@ CENSUS_LEVELS = {"state": 2, "county": 5, "tract": 11}
 
 
 def area_rates(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Offences per 100,000 residents and year for every block group."""
+    """Offences per 100,000 residents and year for every block group.
+
+    Counts alone mostly show where many people live, so the dashboard's map is coloured by this rate.
+
+    Returns `geo_id`, its `crimes` in the rate years, `population` and `annual_rate`. A block group without offences
+    or without a readable shape has 0 crimes; one without known residents has no rate.
+    """
     areas = _area_figures(read_sources(spark, source_dir), study)
     return areas.select("geo_id", "crimes", "population", _rate(study))
 
 
+def steadied_area_rates(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, prior_residents: float = 1_000.0
+) -> DataFrame:
+    """Each inhabited block group's rate, drawn towards its county's the fewer residents it has.
+
+    One offence among thirty residents gives a rate that dwarfs the rest of the map. So every block group is treated
+    as if it had `prior_residents` more people, who run the county's risk.
+
+    Returns the columns of `area_rates`, then `county_rate` and `steadied_rate`.
+    """
+    inhabited = _area_figures(read_sources(spark, source_dir), study).where("population > 0").drop("income")
+    areas = materialize(inhabited.withColumn("county", F.left("geo_id", F.lit(CENSUS_LEVELS["county"]))))
+    counties = areas.groupBy("county").agg(*_totals()).select("county", _rate(study).alias("county_rate"))
+    trust = F.col("population") / (F.col("population") + prior_residents)
+    return (
+        lookup_join(areas, counties, ["county"])
+        .select("geo_id", "crimes", "population", _rate(study), "county_rate")
+        .withColumn("steadied_rate", trust * F.col("annual_rate") + (1 - trust) * F.col("county_rate"))
+    )
+
+
 def census_level_rollup(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Offences, population and population-weighted income of every tract, county and state."""
+    """Offences, population and population-weighted income of every tract, county and state.
+
+    This is what the map shows when zoomed out. A block group's id begins with the codes of the units it belongs to.
+
+    Returns one row per `level` and `code`, with its number of `areas`, their `crimes` in the rate years,
+    `population`, `annual_rate` and `income_per_capita`.
+    """
     codes = ", ".join(f"'{level}', left(geo_id, {length})" for level, length in CENSUS_LEVELS.items())
     earners = F.when(F.col("income").isNotNull() & (F.col("population") > 0), F.col("population"))
     return (
@@ -41,7 +75,13 @@ def census_level_rollup(spark: SparkSession, source_dir: str, study: Study = HOM
 
 
 def income_decile_rates(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The rate in each of ten equally large sets of inhabited block groups, from the poorest to the richest."""
+    """The rate in each of ten equally large sets of inhabited block groups, from the poorest to the richest.
+
+    It shows how unevenly the risk is shared. Block groups without a known income are left out, and those with equal
+    incomes are ordered by id.
+
+    Returns `decile` 1 to 10, with `areas`, `min_income`, `max_income`, `population`, `crimes` and `annual_rate`.
+    """
     areas = _area_figures(read_sources(spark, source_dir), study).where("income IS NOT NULL AND population > 0")
     return (
         with_position(areas, ["income", "geo_id"])
@@ -52,7 +92,14 @@ def income_decile_rates(spark: SparkSession, source_dir: str, study: Study = HOM
 
 
 def measure_correlations(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """How each census measure goes with the counts of the block groups that have a readable shape."""
+    """How each census measure goes with the counts of the block groups that have a readable shape.
+
+    A forest's importances have no sign and favour measures with many values; these figures are the plain
+    cross-check.
+
+    Returns one row per `measure`: the number of `areas` where it is known, and the `pearson` and `spearman`
+    correlations with their counts in the rate years, null where either side does not vary.
+    """
     sources = read_sources(spark, source_dir)
     counts = mapped_area_counts(sources.incidents, ShapeIndex.of_block_groups(sources.block_groups), study)
     areas = materialize(counts.join(settled_measures(sources.area_profiles), "geo_id"))
@@ -63,7 +110,13 @@ def measure_correlations(spark: SparkSession, source_dir: str, study: Study = HO
 
 
 def top_areas_by_year(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, top: int = 10) -> DataFrame:
-    """The block groups with the most offences in each local year, and their share of that year's mapped total."""
+    """The block groups with the most offences in each local year, and their share of that year's mapped total.
+
+    It shows how concentrated the offences are, and whether the same places lead year after year.
+
+    Returns up to `top` rows per `local_year`, with `position`, `geo_id`, `crimes` and `share`. Of equal counts, the
+    smaller id comes first.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     offences = read_incidents(spark, source_dir).where(study.is_offence() & F.col("date").isNotNull())
     counts = count_by_area_year(offences, index, study)
@@ -78,7 +131,13 @@ def top_areas_by_year(spark: SparkSession, source_dir: str, study: Study = HOMIC
 
 
 def area_month_panel(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Every block group in every month of the rate years, with zeros and with what went before."""
+    """Every block group in every month of the rate years, with zeros and with what went before.
+
+    The hourly counts list only where something happened. A model of risk must also see where nothing did.
+
+    Returns `geo_id`, `month_start`, `crimes`, the counts of the `previous_month` and the `previous_12`, and
+    `months_since_last`, which looks back over all history and is null before the first offence.
+    """
     block_groups = read_block_groups(spark, source_dir)
     first, stop = study.rate_years.start * 12, study.rate_years.stop * 12
     # Beyond the twelve months that the sums look back, only the latest month counts, so one slot holds them all.

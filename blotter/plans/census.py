@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.numbers import finite_sql
 from blotter.operators.census import for_every_measure, measures_as_rows
 from blotter.operators.joins import lookup_join
 from blotter.sources.schemas import MEASURES
@@ -12,15 +13,27 @@ from blotter.sources.tables import read_area_profiles, read_block_groups
 
 LEGEND_PERCENTS = (10, 25, 50, 75, 90, 99)
 
+INCOME_BANDS = tuple(name for name in MEASURES if name.startswith("income_") and name != "income_per_capita")
+
+# Census totals and the measures that should add up to them.
+SUBTOTALS = {
+    "total_pop": ("male_pop", "female_pop"),
+    "civilian_labor_force": ("employed_pop", "unemployed_pop"),
+    "households": INCOME_BANDS,
+}
+
 # A quantile is off by at most one in this many positions.
 _QUANTILE_ACCURACY = 1_000
 
 
 def area_shape_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every block group's boundary with each of its profile rows; `geo_id` is the profile's, so null without one.
+    """Every block group's boundary with each of its profile rows, for drawing the census on a map.
+
+    Returns `geo_id`, `blockgroup_geom` and the 41 measures, all unchanged. The id is the profile's, so a block
+    group without a profile has nothing but its boundary.
 
-    The outer join is written as its two halves, because only an inner join can spread a block group
-    with very many profile rows.
+    The outer join is written as its two halves, because only an inner join can spread a block group with very many
+    profile rows.
     """
     block_groups, profiles = read_block_groups(spark, source_dir), read_area_profiles(spark, source_dir)
     profiled = lookup_join(profiles, block_groups, ["geo_id"]).select("geo_id", "blockgroup_geom", *MEASURES)
@@ -29,7 +42,14 @@ def area_shape_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per block group: is it on the map, how many profile rows it has, and in which measures they disagree."""
+    """Per block group: is it on the map, how many profile rows it has, and in which measures they disagree.
+
+    A missing profile blanks an incident's measures and a second one doubles the incident, so this is worth a look
+    after every census delivery.
+
+    Returns each `geo_id` of either table with `in_map`, `profile_rows`, `distinct_profiles` and the sorted names of
+    the `differing` measures.
+    """
     variants = read_area_profiles(spark, source_dir).groupBy("geo_id", *MEASURES).agg(F.count("*").alias("copies"))
     disagreements = ", ".join(
         f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
@@ -48,8 +68,30 @@ def profile_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def profile_total_mismatches(spark: SparkSession, source_dir: str, tolerance: float = 0.5) -> DataFrame:
+    """Census totals that differ from the sum of their parts by more than `tolerance`.
+
+    Rates and models take these figures on trust, and a total that does not add up points to a damaged row. A total
+    is checked only where it and all its parts are finite numbers.
+
+    Returns `geo_id`, the total's name as `measure`, and its `stated` and `summed` values, without repeats.
+    """
+    sums = {name: " + ".join(map(finite_sql, parts)) for name, parts in SUBTOTALS.items()}
+    checks = (f"'{name}', {finite_sql(name)}, {summed}" for name, summed in sums.items())
+    return (
+        read_area_profiles(spark, source_dir)
+        .selectExpr("geo_id", f"stack({len(SUBTOTALS)}, {', '.join(checks)}) AS (measure, stated, summed)")
+        .where(F.abs(F.col("stated") - F.col("summed")) > tolerance)
+        .distinct()
+    )
+
+
 def profile_measure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each measure's gaps and spread over the distinct profile rows, to decide which need filling."""
+    """Each measure's gaps and spread over the distinct profile rows, to decide which need filling.
+
+    Returns one row per `measure`: how many values are `present`, `missing` or `zeros`, and their `minimum`,
+    `maximum`, `mean` and sample `stddev`. NaN and infinities count as missing.
+    """
     summary = (
         measures_as_rows(read_area_profiles(spark, source_dir).distinct())
         .groupBy("measure")
@@ -69,7 +111,11 @@ def profile_measure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_measure_quantiles(
     spark: SparkSession, source_dir: str, percents: Sequence[int] = LEGEND_PERCENTS
 ) -> DataFrame:
-    """Quantiles of each measure from a mergeable sketch, as class breaks for map legends."""
+    """Quantiles of each measure from a mergeable sketch, as class breaks for map legends.
+
+    Returns one row per `measure` and `percent`, with the number `n` of finite values among the distinct profile
+    rows. `value` is one of them, at most a thousandth of `n` positions from the exact quantile.
+    """
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     sketched = (
         measures_as_rows(read_area_profiles(spark, source_dir).distinct())

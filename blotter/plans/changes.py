@@ -29,7 +29,13 @@ _BATCHES_PER_RUN = 10**7
 
 
 def merge_incident_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Bring the stored table `incidents` up to date with the change feed; the first run loads the snapshot."""
+    """Bring the stored table `incidents` up to date with the change feed; the first run loads the snapshot.
+
+    A day's changes are a sliver of the table, so only they are written, all-or-nothing. The newest version of an
+    incident wins as a whole, in whatever order and however often the changes are applied.
+
+    Returns the incidents that stand, each once, read from the stored table.
+    """
     store = IncidentStore(TableFolder(spark, target_dir))
     store.load_once(read_incidents(spark, source_dir))
     store.append(read_incident_changes(spark, source_dir))
@@ -37,7 +43,13 @@ def merge_incident_changes(spark: SparkSession, source_dir: str, target_dir: str
 
 
 def incident_versions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write the table `incident_versions`: what the source said about each incident, from when and until when."""
+    """Write the table `incident_versions`: what the source said about each incident, from when and until when.
+
+    Records are corrected for years. With their history, a figure that the dashboard once showed can be explained.
+
+    Returns one row per dated version, with `unique_key`, `valid_from`, `valid_to`, `is_current`, `change_id` (null
+    for the snapshot) and the fields that counts depend on. A withdrawal ends the version before it and has no row.
+    """
     snapshot = snapshot_versions(read_incidents(spark, source_dir))
     versions = snapshot.unionByName(read_incident_changes(spark, source_dir).drop("published_at"))
     dated = versions.where("updated_on IS NOT NULL").select("unique_key", "updated_on", "is_deleted", *_HISTORY_COLUMNS)
@@ -60,7 +72,12 @@ def incremental_monthly_counts(
 ) -> DataFrame:
     """Update the stored monthly counts with each calendar month of changes, and show how far every count has moved.
 
-    The effects of all waiting months are worked out in one pass, then committed month by month.
+    A correction can take an offence out of one month and put it into another. The effects of all waiting months are
+    worked out in one pass, then committed month by month; after a stop, the job resumes with the first that is
+    missing.
+
+    Returns `available_months`, `year`, `crimes_before` as of the snapshot, `crimes_after` and their `delta`. Each
+    incident counts once.
     """
     incidents, keys = read_incidents(spark, source_dir), ["available_months", "year"]
     tables, columns = TableFolder(spark, target_dir), ["date", "year"]
@@ -86,7 +103,14 @@ def incremental_monthly_counts(
 def incremental_area_counts(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES
 ) -> DataFrame:
-    """Update the stored hourly counts per block group from the change feed, locating only what has changed."""
+    """Update the stored hourly counts per block group from the change feed, locating only what has changed.
+
+    Locating is the costly step, so the first run counts the snapshot and later ones store only signed differences.
+    The result is that of a full recount in which each incident counts once.
+
+    Returns the stored table: `geo_id`, `dates`, `hours` and `crimes`. An hour that has lost its last offence is
+    gone.
+    """
     incidents, counted = read_incidents(spark, source_dir), study.offences_since(study.counts_since)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     tables, columns = TableFolder(spark, target_dir), ["date", *POINT]

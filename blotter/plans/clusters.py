@@ -30,7 +30,13 @@ def near_repeat_counts(
     metres: float = NEAR_REPEAT_METRES,
     hours: int = NEAR_REPEAT_HOURS,
 ) -> DataFrame:
-    """For each offence: how many came shortly before it close by, and the minutes since the latest of them."""
+    """For each offence: how many came shortly before it close by, and the minutes since the latest of them.
+
+    Violence tends to be answered nearby and soon. A forerunner lies within `metres` and is strictly earlier by at
+    most `hours`, so the victims of one attack are not each other's forerunners.
+
+    Returns `unique_key`, `forerunners` and `minutes_since` for every offence with a date and a point on the globe.
+    """
     return count_forerunners(_dated_offences(spark, source_dir, study), metres, timedelta(hours=hours))
 
 
@@ -41,14 +47,28 @@ def near_repeat_chains(
     metres: float = NEAR_REPEAT_METRES,
     hours: int = NEAR_REPEAT_HOURS,
 ) -> DataFrame:
-    """Each offence with its chain: all that it is linked to by steps that are short in both space and time."""
+    """Each offence with its chain: all that it is linked to by steps that are short in both space and time.
+
+    A long chain suggests a running feud. A step spans at most `metres` and `hours`; a chain may take any number.
+
+    Returns `unique_key`, the chain's smallest key as `chain_id`, `chain_size`, `chain_start` and `chain_end` for
+    every offence with a date and a point on the globe.
+    """
     return link_chains(_dated_offences(spark, source_dir, study), metres, timedelta(hours=hours))
 
 
 def density_clusters(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, metres: float = 150.0, min_offences: int = 10
 ) -> DataFrame:
-    """Recent offences as the core, border and noise of dense clusters (DBSCAN)."""
+    """Recent offences as the core, border and noise of dense clusters (DBSCAN).
+
+    A hot spot at a street corner is split between block groups, and looks mild in each. Here an offence is a core
+    if at least `min_offences` lie within `metres` of it, itself included, and cores that close to each other form a
+    cluster.
+
+    Returns `unique_key`, `role` and `cluster_id`, which is the smallest key among the cluster's cores. An offence
+    on the border of several clusters takes the smallest id, and noise has none.
+    """
     offences = read_incidents(spark, source_dir).where(study.offences_since(study.profile_since) & on_globe())
     return cluster_by_density(materialize(offences.select("unique_key", *POINT).distinct()), metres, min_offences)
 

@@ -13,7 +13,13 @@ AREA_HOUR = ("geo_id", "day", "hour")
 
 
 def local_calendar(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The local time and calendar fields of every incident, and whether the source's year disagrees."""
+    """The local time and calendar fields of every incident, and whether the source's year disagrees.
+
+    The source keeps UTC, in which a Saturday evening is a Sunday morning.
+
+    Returns each `unique_key` once, with `local_ts`, `dates`, `hour`, the names of `day` and `month`, `local_year`
+    and `year_differs`. All are null without a date.
+    """
     local = F.col("local_ts")
     incidents = read_incidents(spark, source_dir).select("unique_key", "date", "year").distinct()
     return incidents.withColumn("local_ts", study.local_time()).select(
@@ -29,12 +35,23 @@ def local_calendar(spark: SparkSession, source_dir: str, study: Study = HOMICIDE
 
 
 def monthly_counts(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Offences per local month name and the source's year, over all history."""
+    """Offences per local month name and the source's year, over all history.
+
+    The dashboard's monthly table and all forecasts start from these counts. They need no coordinates.
+
+    Returns `crimes`, `available_months` and `year`. Offences without a date or year count under null.
+    """
     return count_by_month(read_incidents(spark, source_dir), study)
 
 
 def area_hour_counts(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Offences per block group, local date and local hour. One in two overlapping shapes counts in both."""
+    """Offences per block group, local date and local hour. One in two overlapping shapes counts in both.
+
+    These counts, from `counts_since` on, are what the factor model explains. Offences in no block group are left
+    out, and so are hours without any.
+
+    Returns `crimes`, `geo_id` and, as text, `dow`, `month`, `dates` and `hours`.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     offences = read_incidents(spark, source_dir).where(study.offences_since(study.counts_since))
     return with_calendar_labels(count_by_area_hour(offences, index, study))

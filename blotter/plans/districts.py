@@ -16,7 +16,12 @@ from blotter.study import HOMICIDES, Study
 
 
 def weekday_hour_grid(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Recent offences and arrests in all 168 local hours of the week for each district, null being one."""
+    """Recent offences and arrests in all 168 local hours of the week for each district, null being one.
+
+    A heat map needs every cell, so hours without offences are there as zeros.
+
+    Returns `district`, `day`, `hour`, `crimes`, `arrests` and the cell's `share` of the district's offences.
+    """
     counts = (
         read_incidents(spark, source_dir)
         .where(study.offences_since(study.profile_since))
@@ -39,7 +44,13 @@ def weekday_hour_grid(spark: SparkSession, source_dir: str, study: Study = HOMIC
 
 
 def district_monthly_trend(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Each district's monthly series up to the report's month, with its twelve-month total and yearly change."""
+    """Each district's monthly series up to the report's month, with its twelve-month total and yearly change.
+
+    Both figures cancel the seasons, which would hide a trend. Months are local, and those without offences are 0.
+
+    Returns `district`, `month_start`, `crimes`, `trailing_12`, the count of the `year_before` and the relative
+    `change` from it. They are null where history is too short, and the change also where that count is 0.
+    """
     in_order = Window.partitionBy("district").orderBy("month_index")
     last_twelve = in_order.rowsBetween(-11, 0)
     return (
@@ -55,8 +66,65 @@ def district_monthly_trend(spark: SparkSession, source_dir: str, study: Study =
     )
 
 
+def year_to_date_comparison(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, earlier_years: int = 5
+) -> DataFrame:
+    """Each district's offences so far in the report's year, beside those of the same days in earlier years.
+
+    A running year always looks low beside complete ones, so every year is cut off after the day and month of
+    `as_of`.
+
+    Returns `district` (null being one), `this_year`, `last_year`, the mean of the `earlier_years` as `usual`, and
+    the relative `change` on last year.
+    """
+    local, report = F.col("local_ts"), study.as_of
+    years_back = report.year - F.year(local)
+    return (
+        read_incidents(spark, source_dir)
+        .where(study.offences_in(range(report.year - earlier_years, report.year + 1)))
+        .withColumn("local_ts", study.local_time())
+        .where(F.month(local) * 100 + F.dayofmonth(local) <= report.month * 100 + report.day)
+        .groupBy("district")
+        .agg(
+            F.count_if(years_back == 0).alias("this_year"),
+            F.count_if(years_back == 1).alias("last_year"),
+            (F.count_if(years_back > 0) / earlier_years).alias("usual"),
+        )
+        .withColumn("change", F.try_divide(F.col("this_year") - F.col("last_year"), "last_year"))
+    )
+
+
+def unusual_months(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, earlier_years: int = 5, min_score: float = 2.0
+) -> DataFrame:
+    """The months in which a district had more offences than its season and chance would explain.
+
+    A month is compared with the same month in each of the `earlier_years`; history's first years are not judged.
+
+    Returns `district`, `month_start`, `crimes`, the earlier mean as `usual`, and a `score` of at least `min_score`,
+    which is roughly the excess in standard deviations.
+    """
+    same_month = Window.partitionBy("district", F.col("month_index") % 12).orderBy("month_index")
+    years_before = same_month.rowsBetween(-earlier_years, -1)
+    usual = F.when(F.count("*").over(years_before) == earlier_years, F.avg("crimes").over(years_before))
+    return (
+        district_series(read_incidents(spark, source_dir), study.as_of, study)
+        .select("district", month_of_index(F.col("month_index")).alias("month_start"), "crimes", usual.alias("usual"))
+        # Anscombe's transform gives a Poisson count a standard deviation of about 1, whatever its mean.
+        .withColumn("score", 2 * (F.sqrt(F.col("crimes") + 3 / 8) - F.sqrt(F.col("usual") + 3 / 8)))
+        .where(F.col("score") >= min_score)
+    )
+
+
 def district_population_rates(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Each district's rate, its population being that of the block groups whose incidents name it most often."""
+    """Each district's rate, its population being that of the block groups whose incidents name it most often.
+
+    The census knows no police districts and the source has no map of them, so the incidents tell which district
+    serves a block group. On a tie, the smaller number does.
+
+    Returns `district`, its `areas` and their `population`, its `crimes` in the rate years, located or not, and
+    `annual_rate`.
+    """
     sources = read_sources(spark, source_dir)
     incidents = sources.incidents.where(F.col("district").isNotNull())
     served = (

@@ -1,5 +1,6 @@
 """What explains the hourly counts: a random forest, its error, and the weight and effect of each feature."""
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -8,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import finite, mean_absolute_error
+from blotter.functions.numbers import finite_sql, mean_absolute_error
 from blotter.models.effects import partial_dependence
-from blotter.models.factors import CATEGORIES, FactorModel
-from blotter.operators.encoding import category_counts
+from blotter.models.factors import CATEGORIES, SHALLOW_FOREST, FactorForest, FactorModel
+from blotter.operators.census import measure_names
+from blotter.operators.encoding import category_counts, feature_name
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import with_position
 from blotter.operators.sampling import mark_held_out
@@ -37,31 +39,48 @@ class FactorAnalysis:
     mae: float | None
 
     @classmethod
-    def of(cls, hourly_counts: DataFrame, profiles: DataFrame, seed: int) -> "FactorAnalysis":
+    def of(cls, hourly_counts: DataFrame, profiles: DataFrame, seed: int, forest: FactorForest) -> "FactorAnalysis":
         rows = mark_held_out(with_measures(hourly_counts, profiles), seed)
-        model = FactorModel.fit(rows.where("NOT held_out"), seed)
+        model = FactorModel.fit(rows.where("NOT held_out"), seed, forest)
         mae = model.predict(rows.where("held_out")).agg(mean_absolute_error("crimes", "predicted")).first()[0]
         logger.info("mean absolute error on the held-out rows: %s", mae)
         return cls(rows, model, mae)
 
     def importances(self) -> DataFrame:
         """Every measure and category value as a `feature`, with its `importance` and its `position` by that."""
-        measures = self.rows.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("feature"))
-        features = category_counts(self.rows, CATEGORIES).select("feature").union(measures)
-        shares = F.create_map(*(F.lit(item) for pair in self.model.importances().items() for item in pair))
-        importance = F.coalesce(shares.cast("map<string, double>")[F.col("feature")], F.lit(0.0))
+        indicators = category_counts(self.rows, CATEGORIES).select(feature_name())
+        features = indicators.union(measure_names(self.rows.sparkSession))
+        shares = F.from_json(F.lit(json.dumps(self.model.importances())), "map<string, double>")
+        importance = F.coalesce(F.try_element_at(shares, F.col("feature")), F.lit(0.0))
         ranked = with_position(features.withColumn("importance", importance), [F.desc("importance"), "feature"])
         return ranked.selectExpr("feature", "importance", "int(position + 1) AS position")
 
 
-def factor_importance(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The block group, calendar and census features, ranked by how much of the hourly counts they explain."""
-    return _analyse(spark, source_dir, study).importances()
+def factor_importance(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = SHALLOW_FOREST
+) -> DataFrame:
+    """The block group, calendar and census features, ranked by how much of the hourly counts they explain.
+
+    The ranking tells which figures deserve a place on the dashboard. The forest learns from four fifths of the
+    rows, and its mean absolute error on the rest is logged.
+
+    Returns every measure and category value as a `feature`, with its `importance` and its `position` from 1.
+    Importances are shares of the reduction in squared error, so they sum to 1 unless no tree has split.
+    """
+    return _analyse(spark, source_dir, study, forest).importances()
 
 
-def factor_holdout_error(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """All model rows, with predictions for the fifth that was held out and their mean absolute error."""
-    analysis = _analyse(spark, source_dir, study)
+def factor_holdout_error(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = SHALLOW_FOREST
+) -> DataFrame:
+    """All model rows, with predictions for the fifth that was held out and their mean absolute error.
+
+    Importances mean little unless the model also holds on rows that it has not seen.
+
+    Returns `geo_id`, `dates`, `hours`, `crimes`, `held_out`, `predicted` (null for training rows) and `mae`, which
+    is the same in every row.
+    """
+    analysis = _analyse(spark, source_dir, study, forest)
     predicted = F.when(F.col("held_out"), F.col("predicted")).alias("predicted")
     mae = F.lit(analysis.mae).cast("double").alias("mae")
     return analysis.model.predict(analysis.rows).select(*_COUNT_COLUMNS, "held_out", predicted, mae)
@@ -71,14 +90,19 @@ def factor_effects(
     spark: SparkSession,
     source_dir: str,
     study: Study = HOMICIDES,
+    forest: FactorForest = SHALLOW_FOREST,
     top: int = 5,
     percents: Sequence[int] = EFFECT_PERCENTS,
 ) -> DataFrame:
     """Partial dependence: the mean prediction over all rows when one of the `top` features is set to a `value`.
 
-    A measure takes its quantiles; an indicator takes 0 and 1. `effect` is the change from the lowest value.
+    An importance says that a feature matters, and this says in which direction. A measure takes its quantiles at
+    `percents`; an indicator takes 0 and 1.
+
+    Returns `feature`, its `position` and `importance`, `value`, `predicted` and `effect`, the change from the
+    lowest value.
     """
-    analysis = _analyse(spark, source_dir, study)
+    analysis = _analyse(spark, source_dir, study, forest)
     importances = dict.fromkeys(MEASURES, 0.0) | analysis.model.importances()
     features = sorted(importances, key=lambda feature: (-importances[feature], feature))[:top]
     curves = partial_dependence(analysis.model, analysis.rows, features, percents)
@@ -90,14 +114,24 @@ def factor_effects(
 
 
 def saved_model_scoring(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    study: Study = HOMICIDES,
+    forest: FactorForest = SHALLOW_FOREST,
 ) -> DataFrame:
-    """Train on the years before the last rate year, store the model under `models`, load it and score the rest."""
+    """Train on the years before the last rate year, store the model under `models`, load it and score the rest.
+
+    The model is stored with its encoding, so that new rows get the same features by name. A category that it has
+    not seen sets no indicator, and the row is still scored.
+
+    Returns `geo_id`, `dates`, `hours`, `crimes` and `predicted` for the newer rows.
+    """
     counts = area_hour_counts(spark, source_dir, study)
     rows = materialize(with_measures(counts, read_area_profiles(spark, source_dir)))
     is_past = F.year(F.col("dates").cast("date")) < study.rate_years[-1]
     path = f"{TableFolder(spark, target_dir).path}/models/{uuid.uuid4().hex}"
-    FactorModel.fit(rows.where(is_past), study.seed).save(path)
+    FactorModel.fit(rows.where(is_past), study.seed, forest).save(path)
     logger.info("stored the model at %s", path)
     return FactorModel.load(path).predict(rows.where(~is_past)).select(*_COUNT_COLUMNS, "predicted")
 
@@ -105,9 +139,10 @@ def saved_model_scoring(
 def with_measures(hourly_counts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The counts, once per profile row of their block group; a measure that is not a finite number is 0."""
     merged = lookup_join(hourly_counts, profiles, ["geo_id"], "left", costly_facts=True)
-    return merged.withColumns({name: finite(name) for name in MEASURES}).fillna(0.0, list(MEASURES))
+    measures = (f"coalesce({finite_sql(name)}, 0) AS {name}" for name in MEASURES)
+    return merged.selectExpr(*hourly_counts.columns, *measures)
 
 
-def _analyse(spark: SparkSession, source_dir: str, study: Study) -> FactorAnalysis:
+def _analyse(spark: SparkSession, source_dir: str, study: Study, forest: FactorForest) -> FactorAnalysis:
     counts = area_hour_counts(spark, source_dir, study)
-    return FactorAnalysis.of(counts, read_area_profiles(spark, source_dir), study.seed)
+    return FactorAnalysis.of(counts, read_area_profiles(spark, source_dir), study.seed, forest)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.localtime import month_name, weekday_name
 from blotter.models.factors import CALENDAR_LEVELS, CATEGORIES
-from blotter.operators.encoding import category_counts, one_hot_columns, slot_layout, with_slots
+from blotter.operators.encoding import category_counts, feature_name, one_hot_columns, slot_layout, with_slots
 from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import with_position
 from blotter.operators.sampling import mark_held_out
@@ -26,7 +26,12 @@ INCIDENT_CATEGORIES = ("block", "iucr", "primary_type", "description", "location
 def model_input(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, zero_filled: Sequence[str] = ZERO_FILLED
 ) -> DataFrame:
-    """The hourly counts, once per profile row of their block group, with nulls in `zero_filled` set to 0."""
+    """The hourly counts, once per profile row of their block group, with nulls in `zero_filled` set to 0.
+
+    This is the table to export for modelling elsewhere. Other nulls stay, and so do equal rows.
+
+    Returns `crimes`, the categories `geo_id`, `dow`, `month` and `hours`, and the 41 measures.
+    """
     counts, profiles = area_hour_counts(spark, source_dir, study), read_area_profiles(spark, source_dir)
     merged = lookup_join(counts, profiles, ["geo_id"], "left", costly_facts=True)
     filled = merged.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in zero_filled})
@@ -34,7 +39,12 @@ def model_input(
 
 
 def encode_calendar_wide(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Each offence's local weekday, month and hour as 43 indicator columns."""
+    """Each offence's local weekday, month and hour as 43 indicator columns.
+
+    All columns are there whatever the data holds, so tables encoded at different times fit together.
+
+    Returns each `unique_key` once, then `dow_friday` to `hours_9` in text order. Without a date, all are 0.
+    """
     calendar = (
         read_incidents(spark, source_dir)
         .where(study.is_offence())
@@ -52,14 +62,23 @@ def encode_calendar_wide(spark: SparkSession, source_dir: str, study: Study = HO
 
 
 def encode_monthly_history(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The monthly counts with an indicator column for each month that occurs, for fitting other seasonal models."""
+    """The monthly counts with an indicator column for each month that occurs, for fitting other seasonal models.
+
+    Returns `crimes`, `year` and `available_months_April` to `available_months_September`, in text order.
+    """
     return one_hot_columns(materialize(monthly_counts(spark, source_dir, study)))
 
 
 def encode_model_input(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES
 ) -> DataFrame:
-    """The hourly counts with the slots of their four categories; the table `slot_layout` names every slot."""
+    """The hourly counts with the slots of their four categories; the table `slot_layout` names every slot.
+
+    There are too many block groups for a column each, so a row lists only the numbers of the indicators that are
+    set.
+
+    Returns `geo_id`, `dates`, `hours`, `crimes`, the ascending `slots` and the layout's `width`.
+    """
     counts = materialize(area_hour_counts(spark, source_dir, study))
     layout = TableFolder(spark, target_dir).table("slot_layout")
     layout.replace(slot_layout(counts, CATEGORIES))
@@ -69,13 +88,25 @@ def encode_model_input(
 def category_dictionary(
     spark: SparkSession, source_dir: str, columns: Sequence[str] = INCIDENT_CATEGORIES
 ) -> DataFrame:
-    """The indicators that encoding the incidents' text columns would make, with their order and frequency."""
+    """The indicators that encoding the incidents' text columns would make, with their order and frequency.
+
+    It shows beforehand how wide an encoding would be, and which values are too rare to learn from.
+
+    Returns `column_name`, `value`, the indicator's name as `feature`, its `position` from 0 within the column, and
+    `row_count`. Values are compared exactly, and null is none.
+    """
     counts = category_counts(read_incidents(spark, source_dir), columns)
     numbered = with_position(counts, ["value"], within="column_name")
-    return numbered.select("column_name", "value", "feature", "position", "row_count")
+    return numbered.select("column_name", "value", feature_name(), "position", "row_count")
 
 
 def train_test_split(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The hourly counts, exactly a random fifth of them marked `test` and the others `train`."""
+    """The hourly counts, exactly a random fifth of them marked `test` and the others `train`.
+
+    The choice depends only on the rows and the seed, so models fitted at different times are tested on the same
+    rows.
+
+    Returns `geo_id`, `dates`, `hours`, `crimes` and `split`.
+    """
     counts = area_hour_counts(spark, source_dir, study).select("geo_id", "dates", "hours", "crimes")
     return mark_held_out(counts, study.seed).selectExpr(*counts.columns, "IF(held_out, 'test', 'train') AS split")

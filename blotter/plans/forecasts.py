@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.localtime import MONTHS, month_of_number
 from blotter.functions.numbers import mean_absolute_error
-from blotter.models.seasonal import SeasonalForest, every_month, predict_months
+from blotter.models.seasonal import DASHBOARD_FOREST, SeasonalForest, every_month, predict_months
 from blotter.plans.counts import monthly_counts
 from blotter.plans.districts import district_series
 from blotter.scratch import materialize
@@ -21,24 +21,33 @@ _TUNED = ["trees", "max_depth", "max_features"]
 
 def year_scaffold(spark: SparkSession, year: int) -> DataFrame:
     """The twelve months of a year: `month`, `available_months` and `year` as text."""
-    months = spark.range(1).select(every_month().alias("month"))
+    months = spark.range(1, numPartitions=1).select(every_month().alias("month"))
     return months.withColumns({"available_months": month_of_number(F.col("month")), "year": F.lit(str(year))})
 
 
-def forecast_year(counts: DataFrame, year: int, seed: int) -> DataFrame:
+def forecast_year(counts: DataFrame, year: int, seed: int, forest: SeasonalForest = DASHBOARD_FOREST) -> DataFrame:
     """Predicted `crimes` for the twelve months of `year`, from monthly counts; null without any history."""
-    predictions = predict_months(_history(counts), [], seed)
+    predictions = predict_months(_history(counts), [], seed, [forest])
     scaffold = year_scaffold(counts.sparkSession, year).join(predictions, "month", "left")
     return scaffold.selectExpr("predicted AS crimes", "available_months", "year")
 
 
-def district_forecasts(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Twelve monthly predictions for every district, each from a forest fitted to its own complete years."""
+def district_forecasts(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: SeasonalForest = DASHBOARD_FOREST
+) -> DataFrame:
+    """Twelve monthly predictions for every district, each from a forest fitted to its own complete years.
+
+    Staff is planned per district, and their seasons differ. Months without offences are learnt as zeros.
+
+    Returns `district`, `available_months`, the report's `year` as text, that month's `history_mean` and the
+    predicted `crimes`.
+    """
     history = district_series(read_incidents(spark, source_dir), date(study.as_of.year - 1, 12, 1), study).selectExpr(
         "district", "int(month_index div 12) AS year", "month_index % 12 + 1 AS month", "crimes"
     )
     means = history.groupBy("district", "month").agg(F.avg("crimes").alias("history_mean"))
-    return means.join(predict_months(history, ["district"], study.seed), ["district", "month"]).select(
+    predictions = predict_months(history, ["district"], study.seed, [forest])
+    return means.join(predictions, ["district", "month"]).select(
         "district",
         month_of_number(F.col("month")).alias("available_months"),
         F.lit(str(study.as_of.year)).alias("year"),
@@ -47,8 +56,16 @@ def district_forecasts(spark: SparkSession, source_dir: str, study: Study = HOMI
     )
 
 
-def forecast_backtest(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Each month of the rate years: its count, the earlier years' mean for it, and the forecast made from those."""
+def forecast_backtest(
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: SeasonalForest = DASHBOARD_FOREST
+) -> DataFrame:
+    """Each month of the rate years: its count, the earlier years' mean for it, and the forecast made from those.
+
+    This is how the forecast would have fared, since it never sees the year that it predicts.
+
+    Returns `year`, `available_months`, `actual`, `baseline` and `predicted`. The last two are null without earlier
+    years.
+    """
     history = materialize(_history(monthly_counts(spark, source_dir, study)))
     tested_year = F.explode(F.lit(list(study.rate_years))).alias("tested")
     trials = history.select("*", tested_year)
@@ -58,14 +75,15 @@ def forecast_backtest(spark: SparkSession, source_dir: str, study: Study = HOMIC
         F.count(earlier_count).alias("rows"),
         F.sum(F.when(F.col("year") == F.col("tested"), F.col("crimes"))).alias("actual"),
     )
+    predictions = predict_months(trials.where("year < tested"), ["tested"], study.seed, [forest])
     all_months = Window.partitionBy("tested")
     overall_mean = F.try_divide(F.sum("total").over(all_months), F.sum("rows").over(all_months))
     return (
-        spark.range(1)
+        spark.range(1, numPartitions=1)
         .select(tested_year)
         .withColumn("month", every_month())
         .join(figures, ["tested", "month"], "left")
-        .join(predict_months(trials.where("year < tested"), ["tested"], study.seed), ["tested", "month"], "left")
+        .join(predictions, ["tested", "month"], "left")
         .select(
             F.col("tested").alias("year"),
             month_of_number(F.col("month")).alias("available_months"),
@@ -87,7 +105,11 @@ def forecast_tuning(
 ) -> DataFrame:
     """The cross-validated error of every combination of settings, beside that of predicting the mean.
 
-    Folds are whole years. All forests of all folds are grown in one job.
+    It tells whether the forecast's settings still suit the data. Folds are whole years, and all forests of all
+    folds are grown in one job.
+
+    Returns `trees`, `max_depth`, `max_features`, `mae`, `baseline_mae` and `is_best`, which marks the least error
+    and, on a tie, the smallest forest.
     """
     forests = [SeasonalForest(*settings) for settings in product(trees, max_depth, max_features)]
     history = materialize(_history(monthly_counts(spark, source_dir, study)))
@@ -103,7 +125,7 @@ def forecast_tuning(
             mean_absolute_error("crimes", "baseline").alias("baseline_mae"),
         )
     )
-    grid = spark.range(1)
+    grid = spark.range(1, numPartitions=1)
     for name, values in zip(_TUNED, (trees, max_depth, max_features)):
         grid = grid.withColumn(name, F.explode(F.lit(list(values))))
     results = F.sort_array(F.collect_list(F.struct("mae", *_TUNED, "baseline_mae")))

@@ -27,7 +27,11 @@ _SHAPE_FIGURES = ("rings", "edges", "xmin", "ymin", "xmax", "ymax")
 def prepare_shapes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Parse the boundaries once and describe each block group's shape.
 
-    The table `shapes` gets the readable ones, ready for `ShapeIndex.build`; `unreadable_shapes` the others' ids.
+    An unreadable shape silently loses its incidents, so it is flagged here. The table `shapes` gets the readable
+    ones, ready for `ShapeIndex.build`; `unreadable_shapes` gets the others' ids.
+
+    Returns `geo_id`, `readable` and, for those that are, the numbers of `polygons`, `rings` and `edges` and the box
+    `xmin`, `ymin`, `xmax`, `ymax`.
     """
     tables = TableFolder(spark, target_dir)
     tables.route(
@@ -42,18 +46,35 @@ def prepare_shapes(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def area_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which block groups adjoin each other, in both directions, and whether along a border or only at points."""
+    """Which block groups adjoin each other, in both directions, and whether along a border or only at points.
+
+    Smoothing and hot spots build on this. Census shapes list the same points along a common border, so two block
+    groups adjoin if they have a point in common.
+
+    Returns `geo_id`, `neighbour_id`, `shared_points` and `shares_edge`.
+    """
     return adjoining_areas(materialize(shape_rings(parse_shapes(read_block_groups(spark, source_dir)))))
 
 
 def overlapping_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of block groups whose insides intersect, and which would so count an incident twice."""
+    """Pairs of block groups whose insides intersect, and which would so count an incident twice.
+
+    Sharing a border or a corner is no overlap, nor is filling another shape's hole.
+
+    Returns each pair once, as `geo_id_a` and the greater `geo_id_b`.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     return overlapping_pairs(index).toDF("geo_id_a", "geo_id_b")
 
 
 def simplify_shapes_for_map(spark: SparkSession, source_dir: str, tolerance_degrees: float = 2e-4) -> DataFrame:
-    """The readable boundaries with fewer points, for drawing. Adjoining areas keep a common border."""
+    """The readable boundaries with fewer points, for drawing. Adjoining areas keep a common border.
+
+    A browser cannot draw lakes of 10,000 points. No boundary moves by more than `tolerance_degrees`, and none comes
+    to cross another.
+
+    Returns `geo_id`, the new `blockgroup_geom`, `points_before` and `points_after`.
+    """
     shapes = materialize(parse_shapes(read_block_groups(spark, source_dir)))
     points = F.size(F.flatten(F.flatten("polygons")))
     return (
@@ -64,7 +85,13 @@ def simplify_shapes_for_map(spark: SparkSession, source_dir: str, tolerance_degr
 
 
 def locate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every incident with each block group that contains it, or with null, and the number of such `matches`."""
+    """Every incident with each block group that contains it, or with null, and the number of such `matches`.
+
+    Nothing is dropped here, so it is the place to look when an incident is missing from the map. A point on a
+    border or in a hole is not contained.
+
+    Returns `unique_key`, `geo_id` and `matches`, without repeats.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     incidents = read_incidents(spark, source_dir).select("unique_key", *POINT)
     matches = F.count("*").over(Window.partitionBy(*POINT))
@@ -74,13 +101,25 @@ def locate_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def locate_incidents_geodesic(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Offences with the block groups that contain them on the globe, where edges follow great circles."""
+    """Offences with the block groups that contain them on the globe, where edges follow great circles.
+
+    Warehouses read shapes this way, so use it to square results with theirs. It differs from the flat map only
+    close to long edges, and across the poles and the date line.
+
+    Returns each pair of `unique_key` and `geo_id` once; an offence in no block group has no row.
+    """
     offences = read_incidents(spark, source_dir).where(study.is_offence()).select("unique_key", *POINT).distinct()
     return locate_on_globe(offences, read_block_groups(spark, source_dir)).select("unique_key", "geo_id")
 
 
 def snap_unlocated_incidents(spark: SparkSession, source_dir: str, reach_degrees: float = 0.002) -> DataFrame:
-    """Incidents on a border, in a gap or off the map, with the nearest block group in reach, or null."""
+    """Incidents on a border, in a gap or off the map, with the nearest block group in reach, or null.
+
+    Borders follow streets, and so do incidents, which makes such near misses common. Distances are measured in
+    degrees on the flat map; of equally near block groups, the smallest id wins.
+
+    Returns `unique_key` and `geo_id` for each incident whose point is on the globe but in no shape.
+    """
     shapes = parse_shapes(read_block_groups(spark, source_dir))
     index = ShapeIndex.build(shapes, lowest_level=math.ceil(math.log2(reach_degrees)))
     incidents = read_incidents(spark, source_dir).where(on_globe()).select("unique_key", *POINT)
@@ -90,8 +129,35 @@ def snap_unlocated_incidents(spark: SparkSession, source_dir: str, reach_degrees
     return lookup_join(incidents, snapped, POINT).select("unique_key", "geo_id").distinct()
 
 
+def repair_swapped_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents that are off the map, but on it once their latitude and longitude change places.
+
+    Mixing up the two is a common slip of data entry, and one that can be undone exactly.
+
+    Returns `unique_key`, the `geo_id` of each block group that then contains it, and the corrected `longitude` and
+    `latitude`.
+    """
+    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
+    incidents = read_incidents(spark, source_dir).select("unique_key", *POINT)
+    # Hardly any point is on the map when turned around, so that is tested first.
+    suspects = materialize(index.containing(incidents.select(*POINT).distinct(), x="latitude", y="longitude"))
+    sound = index.containing(suspects.select(*POINT).distinct())
+    return (
+        lookup_join(incidents, suspects.join(sound, list(POINT), "left_anti"), POINT)
+        .selectExpr("unique_key", "geo_id", "latitude AS longitude", "longitude AS latitude")
+        .distinct()
+    )
+
+
 def fill_missing_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Incidents that lack a coordinate, with the commonest point of their street block and its `support`."""
+    """Incidents that lack a coordinate, with the commonest point of their street block and its `support`.
+
+    The source places incidents on a few points per block, so that point is a good guess. Points out of range or at
+    (0, 0) do not count, and a tie goes to the one furthest west, then south.
+
+    Returns `unique_key`, `longitude`, `latitude` and the number of incidents seen there as `support`; null and 0 if
+    the block has no point.
+    """
     incidents = read_incidents(spark, source_dir)
     usual_points = (
         incidents.where(on_globe() & F.expr("block IS NOT NULL AND (latitude != 0 OR longitude != 0)"))
@@ -115,7 +181,10 @@ def stage_located_by_year(
 ) -> DataFrame:
     """Store all located incidents in yearly folders unless that is done, redo one year, and sum up the table.
 
-    `redo_year` is by default the last complete year, which late reports change most.
+    Readers of the table `located_incidents` need no geometry of their own. `redo_year` is by default the last
+    complete year, which late reports change most; the other years' folders are not touched.
+
+    Returns, per stored `local_year`, its `row_count` and its distinct `incidents` and `areas`.
     """
     incidents = read_incidents(spark, source_dir).where(F.col("date").isNotNull())
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))

@@ -16,7 +16,13 @@ from blotter.study import HOMICIDES, Study
 
 
 def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """The Getis-Ord z-score of every readable block group: how far it and its neighbours stand from the mean."""
+    """The Getis-Ord z-score of every readable block group: how far it and its neighbours stand from the mean.
+
+    One high count may be chance, but a high neighbourhood seldom is. Scores above 2 mark hot spots.
+
+    Returns `geo_id`, its `crimes` in the rate years, its number of `neighbours`, the `local_crimes` of all of them
+    together, and `z_score`, which is null where nothing differs to compare with.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     counts = materialize(mapped_area_counts(read_incidents(spark, source_dir), index, study))
     overall = counts.selectExpr("count(*)", "avg(crimes)", "stddev_pop(crimes)").first()
@@ -37,7 +43,13 @@ def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDE
 
 
 def hotspot_regions(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, min_crimes: int = 5) -> DataFrame:
-    """Block groups with many offences, joined into contiguous regions that are named by their smallest id."""
+    """Block groups with many offences, joined into contiguous regions that are named by their smallest id.
+
+    Patrols are planned for stretches of town, not for census areas. Many means at least `min_crimes` in the rate
+    years.
+
+    Returns `geo_id`, `crimes`, `region_id`, `region_areas` and `region_crimes` for each such block group.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     counts = count_by_area(read_incidents(spark, source_dir), index, study)
     hot = materialize(counts.where(F.col("crimes") >= min_crimes))
@@ -55,7 +67,13 @@ def hotspot_regions(spark: SparkSession, source_dir: str, study: Study = HOMICID
 def smooth_area_counts(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, steps: int = 10, own_share: float = 0.5
 ) -> DataFrame:
-    """Each readable block group's count, repeatedly blended with its neighbours' for a steadier risk map."""
+    """Each readable block group's count, repeatedly blended with its neighbours' for a steadier risk map.
+
+    In each of the `steps`, a score becomes `own_share` of the block group's own count, and for the rest the mean of
+    its neighbours' scores.
+
+    Returns `geo_id`, its `crimes` in the rate years and `smoothed`.
+    """
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     counts = mapped_area_counts(read_incidents(spark, source_dir), index, study)
     links = neighbour_links(index.pieces)
@@ -64,9 +82,16 @@ def smooth_area_counts(
 
 
 def fill_income_from_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every block group's per-capita income, taken from its neighbours where the census has none."""
+    """Every block group's per-capita income, taken from its neighbours where the census has none.
+
+    A zero in place of a missing income would make a block group the poorest in town. Gaps are instead closed from
+    their rim inwards, each block group taking the mean of the neighbours that already have a value.
+
+    Returns `geo_id`, `income` and `filled_round`, the number of steps to the nearest known income. Both are null
+    where none can be reached.
+    """
     block_groups = read_block_groups(spark, source_dir)
     known = settled_measures(read_area_profiles(spark, source_dir), ["income_per_capita"]).toDF("geo_id", "value")
     incomes = materialize(block_groups.select("geo_id").join(known, "geo_id", "left"))
-    filled = fill_ring_by_ring(incomes, neighbour_links(materialize(shape_rings(parse_shapes(block_groups)))))
+    filled = fill_ring_by_ring(incomes, neighbour_links(shape_rings(parse_shapes(block_groups))))
     return filled.selectExpr("geo_id", "value AS income", "ring AS filled_round")

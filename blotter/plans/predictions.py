@@ -23,7 +23,13 @@ ARREST_TRAITS = ("primary_type", "location_description", "domestic", "district",
 def area_risk_scores(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, training_years: int = 5
 ) -> DataFrame:
-    """Each block group's count in the last rate year, beside what a model of the years before predicts for it."""
+    """Each block group's count in the last rate year, beside what a model of the years before predicts for it.
+
+    The model learns, over the `training_years`, how a year's count follows from the three before it and from the
+    census. It never sees the year that it scores.
+
+    Returns `geo_id`, the `previous` year's count, the `actual` one and `predicted`, which is never negative.
+    """
     sources = read_sources(spark, source_dir)
     target = study.rate_years[-1]
     years = range(target - training_years - len(LAGS), target + 1)
@@ -46,14 +52,25 @@ def area_risk_scores(
 
 
 def area_segments(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, segments: int = 6) -> DataFrame:
-    """Block groups sorted into types by age, income, rent and size; those that lack one of these are left out."""
+    """Block groups sorted into types by age, income, rent and size; those that lack one of these are left out.
+
+    The dashboard can then compare a block group with its like instead of with the whole town.
+
+    Returns `geo_id` and `segment`. The numbers start at 0 and have no order.
+    """
     measured = settled_measures(read_area_profiles(spark, source_dir), SEGMENT_MEASURES).dropna()
     areas = measured.join(read_block_groups(spark, source_dir), "geo_id", "left_semi")
     return assign_segments(areas, SEGMENT_MEASURES, segments, study.seed)
 
 
 def arrest_model(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, first_year: int = 2018) -> DataFrame:
-    """The chance of an arrest for each incident from `first_year` on, learnt from the incidents before it."""
+    """The chance of an arrest for each incident from `first_year` on, learnt from the incidents before it.
+
+    It is judged by the kind of offence and place, the district and the time of day, and gives a fair yardstick for
+    arrest rates where the mix of offences differs.
+
+    Returns `unique_key`, the actual `arrest` and its `probability`, for incidents whose date and outcome are known.
+    """
     incidents = (
         read_incidents(spark, source_dir)
         .where("date IS NOT NULL AND arrest IS NOT NULL")

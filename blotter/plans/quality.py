@@ -1,9 +1,12 @@
 """Loading and checking incidents before anything is counted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import POINT, on_globe
+from blotter.operators.encoding import category_counts
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
 from blotter.operators.sizing import on_all_cores
@@ -13,6 +16,8 @@ from blotter.sources.schemas import INCIDENT_COLUMNS
 from blotter.sources.tables import read_incident_lines, read_incidents, read_sources
 from blotter.study import HOMICIDES, Study
 
+CODED_COLUMNS = ("primary_type", "location_description")
+
 # Every export line ends up in one of these tables.
 LINE_TABLES = {
     f"{ACCEPTED}_lines": ("line_id", "file_name", *INCIDENT_COLUMNS),
@@ -22,7 +27,13 @@ LINE_TABLES = {
 
 
 def load_incident_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load CSV export lines into the typed table `accepted_lines`; malformed ones go to `rejected_lines`."""
+    """Load CSV export lines into the typed table `accepted_lines`; malformed ones go to `rejected_lines`.
+
+    A damaged line never stops the load and is never half read: it is kept with its file and the reason. Headers and
+    empty lines are noted in `skipped_lines`, so the three tables add up to the input.
+
+    Returns the accepted lines: `line_id` and the 22 incident columns.
+    """
     tables = TableFolder(spark, target_dir)
     lines = on_all_cores(read_incident_lines(spark, source_dir), "line_id")
     tables.route(parse_export_lines(lines), line_table(), LINE_TABLES)
@@ -39,10 +50,14 @@ def validate_incidents(
 ) -> DataFrame:
     """Split incidents into `valid_incidents` and `quarantined_incidents`, and count the rows that fail each rule.
 
-    The repeats of an incident are quarantined as one row with their number in `copies`.
+    The rules, listed in `incident_rules`, are what the counts and the map rely on. A quarantined row names all that
+    it fails. The repeats of an incident are quarantined as one row with their number in `copies`.
+
+    Returns one row per `rule`, with `failed_rows` and `total_rows`.
     """
     rules = incident_rules(study)
-    failed_rules = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
+    # Unlike array_compact, array_remove keeps the rules in generated code.
+    failed_rules = F.array_remove(F.array(*(F.when(fails, name).otherwise("") for name, fails in rules.items())), "")
     checked = (
         read_incidents(spark, source_dir)
         .groupBy(*INCIDENT_COLUMNS)
@@ -79,8 +94,30 @@ def incident_rules(study: Study) -> dict[str, Column]:
     }
 
 
+def category_misspellings(spark: SparkSession, source_dir: str, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+    """Values of coded columns that differ from a commoner one only in case, spaces, accents or Unicode form.
+
+    All jobs compare text exactly, so an offence filed as " Homicide" is missing from every count. This shows how
+    many are, and can serve as the lookup table that corrects them.
+
+    Returns `column_name`, `value`, its `row_count` and the `usual_value`.
+    """
+    letters = F.collate(F.regexp_replace("value", r"(?U)\s+", ""), "UNICODE_CI_AI")
+    # The window holds one row per spelling, however many incidents use it.
+    commonest_first = Window.partitionBy("column_name", letters).orderBy(F.desc("row_count"), "value")
+    return (
+        category_counts(read_incidents(spark, source_dir), columns)
+        .withColumn("usual_value", F.first("value").over(commonest_first))
+        .where("value != usual_value")
+    )
+
+
 def location_coverage(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
-    """Per year, how many offences the map loses or doubles and why, so that it can be squared with the totals."""
+    """Per year, how many offences the map loses or doubles and why, so that it can be squared with the totals.
+
+    Returns the source's `year` and its `homicides`, which are split into `no_point`, `one_area`, `several_areas`,
+    `on_border` and `outside`. Apart from these, `no_profile` counts those in a block group that the census lacks.
+    """
     sources = read_sources(spark, source_dir)
     points = sources.incidents.where(study.is_offence()).groupBy("year", *POINT).count()
     touching = ShapeIndex.of_block_groups(sources.block_groups).touching(points)
@@ -112,7 +149,11 @@ def location_coverage(spark: SparkSession, source_dir: str, study: Study = HOMIC
 def multi_victim_cases(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
     """Cases with several victims, which the counts show as several offences.
 
-    Only the keys of a case are gathered in one place, because its row lists them.
+    One attack can so make a peak of its own. Only the keys of a case are gathered in one place, because its row
+    lists them.
+
+    Returns `case_number`, `victims`, `first_date`, `last_date`, the number of street `blocks`, `any_arrest` and the
+    ascending `unique_keys`.
     """
     records = read_incidents(spark, source_dir).where(study.is_offence() & F.col("case_number").isNotNull())
     return (

@@ -10,7 +10,8 @@ WITH counted AS (
     LEFT JOIN counted USING (district, month_start)
 )
 SELECT *,
-       CASE WHEN month_start >= '2001-12-01' THEN sum(crimes) OVER (in_order ROWS 11 PRECEDING) END::BIGINT AS trailing_12,
+       CASE WHEN month_start >= '2001-12-01' THEN sum(crimes) OVER (in_order ROWS 11 PRECEDING)
+       END::BIGINT AS trailing_12,
        lag(crimes, 12) OVER in_order AS year_before,
        (crimes - year_before) / nullif(year_before, 0) AS change
 FROM series

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT measure, CASE WHEN isfinite(stored) THEN stored END AS value
-    FROM (SELECT DISTINCT * FROM area_profiles) UNPIVOT INCLUDE NULLS (stored FOR measure IN (COLUMNS(* EXCLUDE geo_id)))
+    FROM (SELECT DISTINCT * FROM area_profiles)
+    UNPIVOT INCLUDE NULLS (stored FOR measure IN (COLUMNS(* EXCLUDE geo_id)))
 )
 SELECT column_name AS measure, count(value) AS present, count(cells.measure) - count(value) AS missing,
        count(*) FILTER (value = 0) AS zeros, min(value) AS minimum, max(value) AS maximum,

@@ -1,7 +1,8 @@
 -- One row per ring of a readable shape; `points` is a list of [x, y].
 WITH tidied AS (
     SELECT geo_id,
-           trim(regexp_replace(regexp_replace(upper(blockgroup_geom), '\s+', ' ', 'g'), ' ?([(),]) ?', '\1', 'g')) AS wkt,
+           trim(regexp_replace(regexp_replace(upper(blockgroup_geom), '\s+', ' ', 'g'),
+                               ' ?([(),]) ?', '\1', 'g')) AS wkt,
            '[-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)?' AS number
     FROM block_groups
 ), outlined AS (

@@ -33,15 +33,25 @@ OVERVIEW_QUERY = """
 def run_sql(
     spark: SparkSession, source_dir: str, text: str = OVERVIEW_QUERY, wait_seconds: float = DEFAULT_WAIT_SECONDS
 ) -> DataFrame:
-    """An analyst's query over `incidents`, `block_groups` and `area_profiles`; by default an overview of them."""
+    """An analyst's query over `incidents`, `block_groups` and `area_profiles`; by default an overview of them.
+
+    The `text` is Spark SQL and can only read. A query that takes longer than `wait_seconds` is cancelled with a
+    TimeoutError.
+
+    Returns the query's result, which keeps its columns even if it has no rows.
+    """
     return run_query(spark, text, read_sources(spark, source_dir)._asdict(), wait_seconds)
 
 
 def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals for every combination of the dashboard's filters; `level` has a bit set for each one left out.
 
-    Nearly every case lies in a single cell of the cube and can simply be summed. Only the few that
-    span cells are carried into all eight groupings to be counted distinctly.
+    Distinct cases cannot be added up in the dashboard, so every combination is worked out here. Nearly every case
+    lies in a single cell of the cube and can simply be summed. Only the few that span cells are carried into all
+    eight groupings to be counted distinctly.
+
+    Returns `level`, the filters `year` (4), `primary_type` (2) and `district` (1), and `incidents`, `cases`,
+    `arrests`, `domestic` and `arrest_share`, which is taken over the incidents whose outcome is known.
     """
     counts = {
         "incidents": F.count("*"),
@@ -72,7 +82,13 @@ def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def density_grid(
     spark: SparkSession, source_dir: str, study: Study = HOMICIDES, zooms: Sequence[int] = (6, 8, 10)
 ) -> DataFrame:
-    """Incidents per square map cell of 2^-zoom degrees. Coarser zooms are summed from the finest."""
+    """Incidents per square map cell of 2^-zoom degrees. Coarser zooms are summed from the finest.
+
+    A density map loads cells instead of single incidents, and needs no block groups.
+
+    Returns `zoom`, `cell_x`, `cell_y`, all `incidents`, the study's offences as `homicides`, and the commonest
+    class as `top_type`, for every cell that is not empty.
+    """
     finest = max(zooms)
     sums = [F.sum("incidents").alias("incidents"), F.sum("homicides").alias("homicides")]
     commonest_first = F.when(F.col("primary_type").isNotNull(), F.struct(-F.col("incidents"), "primary_type"))
@@ -97,7 +113,10 @@ def density_grid(
 def approx_distinct_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cases and street blocks per year and district, and per year with a null district.
 
-    The yearly figures merge the districts' HyperLogLog sketches, so the incidents are read once.
+    The yearly figures merge the districts' HyperLogLog sketches, so the incidents are read once and only sketches
+    are shuffled. The standard error is under one percent.
+
+    Returns `year`, `district`, the exact number of `incidents`, and the estimates `cases` and `blocks`.
     """
 
     def sketch(column: str) -> Column:
@@ -119,8 +138,11 @@ def approx_distinct_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_frequent_blocks(spark: SparkSession, source_dir: str, percent: float = 1.0) -> DataFrame:
     """The street blocks that hold at least `percent` of their district's incidents.
 
-    Only so many blocks can reach that share, and each task passes on no more than that many per
-    district. This costs little more than a sketch, and the estimate is exact.
+    Such a block is either a real hot spot or a default address, such as a police station's. Only so many blocks can
+    reach that share, and each task passes on no more than that many per district. This costs little more than a
+    sketch, and the estimate is exact.
+
+    Returns `district`, `block`, its incidents as `estimate`, and `district_rows`.
     """
     counts = (
         read_incidents(spark, source_dir)
@@ -138,7 +160,12 @@ def approx_frequent_blocks(spark: SparkSession, source_dir: str, percent: float
 
 
 def stratified_sample(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, size: int = 50) -> DataFrame:
-    """Up to `size` random incidents of every year and offence class, weighted to stand for all of them."""
+    """Up to `size` random incidents of every year and offence class, weighted to stand for all of them.
+
+    A plain sample would miss the rare classes. The same incidents and seed always give the same sample.
+
+    Returns `unique_key`, `year`, `primary_type`, `stratum_size` and `weight`.
+    """
     strata = ["year", "primary_type"]
     incidents = read_incidents(spark, source_dir).select("unique_key", *strata).distinct()
     return sample_per_stratum(incidents, strata, size, study.seed)

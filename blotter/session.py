@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # The JVM does not compile longer methods, which the wide census rows would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterations and stream batches repeat their plans, but generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -23,7 +23,7 @@ class IncidentStore:
     def load_once(self, incidents: DataFrame) -> None:
         """Start from a snapshot, unless the table exists already."""
         if not self._versions.exists():
-            self.append(snapshot_versions(incidents))
+            self._versions.append_folded(snapshot_versions(incidents.distinct()))
 
     def append(self, changes: DataFrame, **tags) -> None:
         """Insert, correct and withdraw incidents all-or-nothing. Applying a change again has no effect."""

@@ -20,7 +20,14 @@ from blotter.study import HOMICIDES, Study
 def stream_apply_changes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Apply arriving changes to the stored table `incidents`, and return where each changed incident stands."""
+    """Apply arriving changes to the stored table `incidents`, and return where each changed incident stands.
+
+    This is `merge_incident_changes` for a feed that never ends. Readers of the table do not see withdrawn
+    incidents, and an old version that arrives late does not bring one back.
+
+    Returns `unique_key` and the winning version's `change_id`, `is_deleted`, `updated_on`, `date`, `primary_type`
+    and `arrest`.
+    """
     tables = TableFolder(spark, target_dir)
     store = IncidentStore(tables)
     store.load_once(read_incidents(spark, source_dir))
@@ -38,7 +45,13 @@ def stream_apply_changes(
 def stream_feed_delays(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP, late_hours: int = 24
 ) -> DataFrame:
-    """Keep `feed_delays`: per UTC day, how often the source delivered, and how late its distinct changes went out."""
+    """Keep `feed_delays`: per UTC day, how often the source delivered, and how late its distinct changes went out.
+
+    The dashboard is only as fresh as this feed. A delay runs from a record's update to its publication.
+
+    Returns `published_day`, all `deliveries`, the distinct `changes`, the `withdrawals` among them, those more than
+    `late_hours` `late`, and `max_delay_seconds`.
+    """
 
     def by_day(rows: DataFrame) -> DataFrame:
         counts = ("deliveries", "changes", "withdrawals", "late")
@@ -79,8 +92,12 @@ def stream_arrest_followups(
 ) -> DataFrame:
     """Keep `arrest_followups`: each notice of an offence without an arrest, and the first arrest notice soon after.
 
-    Either notice may arrive first, so both kinds are kept, and a batch matches again those near its own.
-    A stream-to-stream join would pair every open notice of an incident with every arrest notice.
+    It shows how quickly cases are cleared. Either notice may arrive first, so both kinds are kept, and a batch
+    matches again those near its own. A stream-to-stream join would pair every open notice of an incident with every
+    arrest notice.
+
+    Returns the open notice's `change_id`, `unique_key` and `published_at`, and `arrest_published_at`, which is null
+    unless an arrest follows `within_hours`.
     """
     span, notice = timedelta(hours=within_hours), ["change_id", "unique_key", "published_at"]
 

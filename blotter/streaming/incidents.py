@@ -26,7 +26,11 @@ FEED_MEASURES = ("total_pop", "median_age", "income_per_capita")
 def stream_monthly_counts(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep `live_monthly_counts` current. It has a row per month, so every batch replaces it whole."""
+    """Keep `live_monthly_counts` current. It has a row per month, so every batch replaces it whole.
+
+    Returns the table, with the columns of `monthly_counts`. An offence reported years late still raises its own
+    month.
+    """
     tables = TableFolder(spark, target_dir)
     table = tables.table("live_monthly_counts")
     counts = count_by_month(arriving(spark, source_dir, "incidents", pace), study)
@@ -37,7 +41,12 @@ def stream_monthly_counts(
 def stream_area_hour_counts(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Locate arriving offences and add them to `live_area_hour_counts`. The table is the only state."""
+    """Locate arriving offences and add them to `live_area_hour_counts`. The table is the only state.
+
+    The map is indexed once, when the job starts.
+
+    Returns the table, with the columns of `area_hour_counts`.
+    """
     tables = TableFolder(spark, target_dir)
     table = count_table(tables.table("live_area_hour_counts"), AREA_HOUR)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
@@ -53,7 +62,12 @@ def stream_area_hour_counts(
 def stream_enriched_incidents(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each recent offence to `incident_feed` exactly once, with its block group and key census figures."""
+    """Append each recent offence to `incident_feed` exactly once, with its block group and key census figures.
+
+    The feed only ever grows, so its readers can follow it. An offence that is delivered again adds nothing.
+
+    Returns the table: `unique_key`, `geo_id`, `local_ts`, `total_pop`, `median_age` and `income_per_capita`.
+    """
     tables = TableFolder(spark, target_dir)
     table = tables.table("incident_feed")
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
@@ -81,8 +95,10 @@ def stream_area_alerts(
 ) -> DataFrame:
     """Keep `area_alerts`: the block groups and runs of `days` UTC days that have at least `min_crimes` offences.
 
-    Counts are stored per day, and a batch recounts the windows around its days. Counts never fall,
-    so the greatest one seen for a window is the true one.
+    A flare-up is flagged with the batch that completes it. Counts are stored per day, and a batch recounts the
+    windows around its days. Counts never fall, so the greatest one seen for a window is the true one.
+
+    Returns the table: `geo_id`, `window_start`, `crimes` and the time of the latest as `last_date`.
     """
     tables = TableFolder(spark, target_dir)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
@@ -124,7 +140,11 @@ def stream_block_bursts(
 ) -> DataFrame:
     """Keep `block_bursts`: runs of incidents on a street block that are at most `gap_hours` apart.
 
-    Lone incidents are stored too, as a late one may join them up, but only true bursts are returned.
+    A burst marks trouble that keeps coming back to one place. Lone incidents are stored too, as a late one may join
+    them up.
+
+    Returns the bursts of two or more: `block`, `burst_start`, `burst_end`, `incidents` of any kind, and the study's
+    offences as `homicides`.
     """
     tables = TableFolder(spark, target_dir)
     merge = partial(merge_bursts, key="block", gap=timedelta(hours=gap_hours), counts=["incidents", "homicides"])

@@ -16,7 +16,12 @@ from blotter.study import HOMICIDES, Study
 def stream_load_lines(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append arriving lines to `accepted_lines`, `rejected_lines` or `skipped_lines`, and tally them per file."""
+    """Append arriving lines to `accepted_lines`, `rejected_lines` or `skipped_lines`, and tally them per file.
+
+    This is `load_incident_lines` for exports that keep coming. After a stop, no line is lost or stored twice.
+
+    Returns `file_name`, its `accepted`, `rejected` and `skipped` lines, and the accepted offences as `homicides`.
+    """
     tables = TableFolder(spark, target_dir)
 
     def apply(batch: Batch) -> None:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import logging
 import uuid
 
 import pytest
@@ -51,6 +52,23 @@ def test_a_database_is_named_in_a_file(spark, source_dir, tmp_path):
     assert rows_of(Database(spark, url).read("monthly_counts")) == [(1, "June", "2016")]
 
 
+def test_a_single_table_reaches_the_database_under_its_name_there(spark, source_dir, tmp_path):
+    url, settings = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": url, "names": {"forecast": "REPORTING.PREDICTION"}}))
+    assert main(["publish_forecast", source_dir, "--trees", "30", "--database", str(settings)]) == 0
+    assert rows_of(Database(spark, url).read("REPORTING.PREDICTION").select("crimes", "year")) == [(1.0, "2020")] * 12
+
+
+def test_failures_reach_the_handlers_of_the_log_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logging.getLogger("blotter"), "handlers", [])
+    alerts, settings = tmp_path / "alerts.log", tmp_path / "logging.json"
+    handlers = {"alerts": {"class": "logging.FileHandler", "filename": str(alerts), "level": "ERROR"}}
+    loggers = {"blotter": {"handlers": ["alerts"]}}
+    settings.write_text(json.dumps({"version": 1, "handlers": handlers, "loggers": loggers}))
+    assert main(["dashboard_refresh", str(tmp_path), "--log-settings", str(settings)]) == 1
+    assert "stage read_sources" in alerts.read_text()
+
+
 def test_a_failure_is_logged_and_sets_the_exit_status(spark, tmp_path, caplog):
     assert main(["monthly_counts", str(tmp_path)]) == 1
     assert "monthly_counts failed" in caplog.text

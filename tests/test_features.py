@@ -1,6 +1,7 @@
 """Indicators, splits and samples."""
 
 import math
+from fractions import Fraction
 
 import pytest
 
@@ -50,7 +51,8 @@ def test_encoded_history_decodes_to_the_monthly_counts(spark, odd_sources):
     encoded = features.encode_monthly_history(spark, odd_sources).toPandas()
     months = encoded.filter(like="available_months_")
     decoded = months.dot(months.columns.str.removeprefix("available_months_"))
-    wanted = expected("SELECT crimes, coalesce(available_months, ''), coalesce(year, 0) FROM monthly_homicides", odd_sources)
+    query = "SELECT crimes, coalesce(available_months, ''), coalesce(year, 0) FROM monthly_homicides"
+    wanted = expected(query, odd_sources)
     assert sorted(zip(encoded.crimes, decoded, encoded.year.fillna(0))) == sorted(map(tuple, wanted.values))
 
 
@@ -60,6 +62,13 @@ def test_exactly_a_fifth_is_held_out_even_of_equal_rows(spark, size):
     assert (marked.count(), marked.where("held_out").count()) == (size, math.ceil(size / 5))
 
 
+@pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 5), Fraction(3, 4), Fraction(1)], ids=str)
+def test_any_share_is_exact_and_repeatable_when_a_third_of_the_rows_are_copies(spark, share):
+    rows = spark.range(60_001).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
+    held_out = [rows_of(mark_held_out(stored, 3, share).where("held_out")) for stored in (rows, rows.repartition(3))]
+    assert len(held_out[0]) == math.ceil(60_001 * share) and held_out[0] == held_out[1]
+
+
 @pytest.fixture(scope="module")
 def reshuffled_city(spark, city, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("reshuffled"))

@@ -80,7 +80,8 @@ def test_published_forecast_follows_the_monthly_means_and_only_its_year_moves(sp
 
 def test_the_running_month_can_be_left_out(spark, tmp_path):
     incidents = [homicide(1, "2020-02-10"), homicide(2, "2020-02-11"), homicide(3, "2020-03-10")]
-    forecast = dashboard.publish_forecast(spark, write_sources(tmp_path, incidents=incidents), complete_months_only=True)
+    source_dir = write_sources(tmp_path, incidents=incidents)
+    forecast = dashboard.publish_forecast(spark, source_dir, complete_months_only=True)
     assert rows_of(forecast.select("crimes")) == [(2.0,)] * 12
 
 
@@ -122,7 +123,8 @@ def test_backtest_knows_only_earlier_years(spark, tmp_path):
 
 
 def test_tuning_marks_the_setting_with_the_least_error(spark, town, town_history):
-    result = forecasts.forecast_tuning(spark, town).toPandas().sort_values(["mae", "trees", "max_depth", "max_features"])
+    result = forecasts.forecast_tuning(spark, town).toPandas()
+    result = result.sort_values(["mae", "trees", "max_depth", "max_features"])
     folds = town_history.year % 5
     means = folds.map(lambda fold: town_history.crimes[folds != fold].mean())
     assert list(result.is_best) == [True] + [False] * 11

@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,4 +42,10 @@ def test_values_as_text(spark):
     rows = frame(spark, [row], "a long, `b.c` double, d boolean, e int, f timestamp_ntz")
     assert as_text(rows).columns == rows.columns
     assert rows_of(as_text(rows)) == [("1", "2.5", "true", None, "2019-03-10 03:30:00")]
-    assert rows_of(as_text(rows, python_style=True)) == [("1", "2.5", "True", "None", "2019-03-10 03:30:00")]
+    assert rows_of(as_text(rows, python_style=True)) == [("1", "2.5", "True", "nan", "2019-03-10 03:30:00")]
+
+
+def test_python_style_prints_missing_values_as_pandas_does(spark):
+    values = [(2.5, True, "a", datetime(2019, 3, 10, 3, 30)), (None, None, None, None)]
+    rows = frame(spark, values, "a double, b boolean, c string, d timestamp_ntz")
+    assert rows_of(as_text(rows, python_style=True)) == sorted(map(tuple, pd.DataFrame(values).map(str).values))

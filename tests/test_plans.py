@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from blotter.jobs import all_jobs
 from blotter.plans.counts import area_hour_counts, monthly_counts
+from tests.support.compare import plan_of
 from tests.support.running import results_of
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 @pytest.fixture(scope="module")
 def plans_without_broadcasts(strained_spark, odd_sources) -> list[str]:
     """The plans of all that the jobs write and return, in a session where no table is small enough to broadcast."""
@@ -33,7 +30,8 @@ def plans_without_broadcasts(strained_spark, odd_sources) -> list[str]:
         return run
 
     jobs = map(noting, all_jobs().values())
-    with patch.object(DataFrameWriter, "parquet", note_and_write), results_of(jobs, strained_spark, odd_sources) as runs:
+    noting_writes = patch.object(DataFrameWriter, "parquet", note_and_write)
+    with noting_writes, results_of(jobs, strained_spark, odd_sources) as runs:
         for run in runs.values():
             run.result()
     return plans

@@ -26,12 +26,14 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def test_risk_beats_the_mean_without_seeing_its_year(spark, town, tmp_path):
     yearly = expected(
-        """PIVOT (SELECT geo_id, year(local_ts) AS local_year FROM block_groups LEFT JOIN located_homicides USING (geo_id))
+        """PIVOT (SELECT geo_id, year(local_ts) AS local_year
+                  FROM block_groups LEFT JOIN located_homicides USING (geo_id))
            ON local_year IN (2014, 2015, 2016, 2017, 2018, 2019) USING count(*) ORDER BY geo_id""",
         town,
     )
     scores = predictions.area_risk_scores(spark, town).orderBy("geo_id").toPandas()
-    assert scores[["geo_id", "previous", "actual"]].values.tolist() == yearly[["geo_id", "2018", "2019"]].values.tolist()
+    wanted = yearly[["geo_id", "2018", "2019"]].values.tolist()
+    assert scores[["geo_id", "previous", "actual"]].values.tolist() == wanted
     training_mean = yearly.loc[:, "2014":"2018"].values.mean()
     assert abs(scores.predicted - scores.actual).mean() <= 0.9 * abs(training_mean - scores.actual).mean()
 

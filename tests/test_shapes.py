@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from blotter.operators.shape_index import ShapeIndex, choose_grids
 from blotter.operators.shapes import parse_shapes
 from blotter.plans import geography
 from blotter.sinks.table import TableFolder
-from tests.support.compare import expected, rows_of
+from tests.support.compare import expected, plan_of, rows_of
 from tests.support.geometry import placement, rings_of, star
 from tests.support.tables import block_groups, frame, homicide, multipolygon, polygon, square, write_sources
 
@@ -132,6 +133,22 @@ def test_only_misfits_get_a_grid_of_their_own(counts, grids):
     assert set(choose_grids(counts).values()) == grids
 
 
+def test_narrow_pieces_stay_on_the_usual_grid():
+    counts = {-8: 1_000, -3: 20}
+    assert set(choose_grids(counts, {-8: 0.5, -3: 0.02}).values()) == {-8}
+    assert set(choose_grids(counts, {-8: 0.5, -3: 0.9}).values()) == {-8, -2}
+
+
+def test_a_large_map_takes_one_shuffle_of_each_side_even_with_a_crowded_cell(strained_spark):
+    shapes = [(f"{x} {y}", polygon(square(x, y))) for x in range(6) for y in range(6)]
+    points = [(2 + step / 400, 3.5) for step in range(1, 400)] + [(x + 0.5, 0.25) for x in range(6)]
+    index = ShapeIndex.of_block_groups(frame(strained_spark, shapes, SHAPES))
+    found = index.containing(frame(strained_spark, points, POINTS).repartition(4))
+    assert len(re.findall(r"hashpartitioning\(_cell\S+ _salt", plan_of(found))) == 2
+    assert plan_of(found).count("hashpartitioning") == 2
+    assert rows_of(found) == sorted((x, y, f"{int(x)} {int(y)}") for x, y in points)
+
+
 def test_snapping_takes_the_nearest_area_in_reach_and_the_smaller_id_on_a_tie(spark, tmp_path):
     shapes = {"b": polygon(square(0, 0)), "a": polygon(square(1, 0)), "c": polygon(square(2.003, 0))}
     points = [(0.5, 0.5), (1.0, 0.5), (0.5, 1.0019), (0.5, 1.0021), (2.002, 0.5), (-0.0015, -0.0015), (0.5, 91.0)]

@@ -29,6 +29,11 @@ def test_only_heavy_keys_are_hot(spark, strained_spark):
     assert find_hot_keys(skewed(spark), ["key"]) is None
 
 
+def test_a_hot_key_gets_tasks_by_its_own_weight(strained_spark):
+    rows = strained_spark.range(0, 260, 1, 4).selectExpr("IF(id < 200, -1, IF(id < 250, -2, id)) AS key")
+    assert find_hot_keys(rows, ["key"]).tasks == (8, 2)
+
+
 def test_no_task_gets_a_whole_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -51,7 +51,8 @@ def test_rejected_lines_say_why(spark):
 
 def test_every_line_lands_in_exactly_one_table(spark, odd_sources, tmp_path):
     quality.load_incident_lines(spark, odd_sources, tmp_path)
-    stored = [rows_of(TableFolder(spark, tmp_path).table(name).read().select("line_id")) for name in quality.LINE_TABLES]
+    tables = TableFolder(spark, tmp_path)
+    stored = [rows_of(tables.table(name).read().select("line_id")) for name in quality.LINE_TABLES]
     assert all(stored)
     assert sorted(sum(stored, [])) == rows_of(read_incident_lines(spark, odd_sources).select("line_id"))
 
