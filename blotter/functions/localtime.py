@@ -32,8 +32,12 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 def to_local(instant: Column, zone: str) -> Column:
     """The wall time in `zone` at a UTC instant. `convert_timezone` would look the zone up anew for every row."""
-    shifted = F.from_utc_timestamp(F.timestamp_micros(epoch_micros(instant)), zone)
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(shifted)
+    return zoneless_utc(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(instant)), zone))
+
+
+def zoneless_utc(zoned: Column) -> Column:
+    """What a UTC clock shows at a Spark TIMESTAMP. A cast would give the time in the session's zone."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(zoned)
 
 
 def local_midnight(day: date, zone: str) -> Column:

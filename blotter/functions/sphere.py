@@ -16,7 +16,7 @@ def on_globe() -> Column:
 
 
 def cartesian() -> tuple[Column, Column, Column]:
-    """The point in metres from the earth's centre, where neither the poles nor the date line are special."""
+    """The point in metres from the earth's centre."""
     longitude, latitude = F.radians("longitude"), F.radians("latitude")
     from_axis = F.cos(latitude) * EARTH_RADIUS_METRES
     return from_axis * F.cos(longitude), from_axis * F.sin(longitude), F.sin(latitude) * EARTH_RADIUS_METRES

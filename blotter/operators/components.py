@@ -27,10 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EDGES_PER_ROW = 4
 
 
-def with_component_totals(nodes: DataFrame, key: str, edges: DataFrame, **totals: Column) -> DataFrame:
-    """Add to every node some aggregates over its component. A node without edges is a component alone."""
+def with_component_totals(rows: DataFrame, key: str, edges: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over all rows whose node `key` is in the same component. A node without edges is one alone."""
     labels = connected_components(edges).withColumnRenamed("node", key)
-    labelled = materialize(nodes.join(labels, key, "left").withColumn("component", F.coalesce("component", key)))
+    found = lookup_join(rows, labels, [key], "left")
+    labelled = materialize(found.withColumn("component", F.coalesce("component", key)))
     figures = labelled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
     return lookup_join(labelled, figures, ["component"]).drop("component")
 

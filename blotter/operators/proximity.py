@@ -1,109 +1,87 @@
 """Who is near whom on the globe, without listing the pairs of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.sphere import POINT, cartesian, chord
+from blotter.functions.sphere import chord
 from blotter.operators.joins import lookup_join
+from blotter.operators.space import AXES, CELL, at_most, cell_of, in_cells_around, in_space
 from blotter.scratch import materialize
 
-_AXES = ("_x", "_y", "_z")
-_CELL = ("_x_cell", "_y_cell", "_z_cell")
+# Testing a point costs so much less than another pass that cells are split only when they are very full.
+CROWD = 512
 _REFINEMENT = 4
 
 
 def groups_in_reach(
-    probes: DataFrame, targets: DataFrame, metres: float, within: Sequence[str] = (), crowd: int = 128
+    probes: DataFrame,
+    targets: DataFrame,
+    metres: float,
+    within: Sequence[str] = (),
+    crowd: int = CROWD,
+    where: str = "true",
+    **totals: Callable[[str], Column],
 ) -> tuple[DataFrame, DataFrame]:
     """Gather targets into groups, and tell which groups lie within `metres` of each probe.
 
     Returns the probes, once per `group` in their reach, and the targets, once per `group` that they
     belong to. Among rows that agree in the `within` columns, a probe and a target share exactly one
-    group if they are in reach of each other, and none otherwise. The members of a group are also in
-    reach of each other. So callers can aggregate per group, however many rows it has.
+    group if they are in reach of each other, and none otherwise. So callers can aggregate per group,
+    however many rows it has.
+
+    `totals` name columns of the targets, each with `F.sum`, `F.min` or `F.max`. A probe gets these totals of
+    each group. It skips a group, and all parts of it, unless the SQL condition `where` holds for the two.
 
     The rows at one point always form a group. A grid cell with more than `crowd` points is a group
     too, for the probes that reach all of it; those that reach a part look again on a finer grid.
     Both inputs need `longitude` and `latitude` on the globe, and are read more than once.
     """
-    reach, cell_key = chord(metres), [*within, *_CELL]
+    reach, cell_key = chord(metres), [*within, *CELL]
     side = _REFINEMENT * reach
-    sites = materialize(_in_space(targets.select(*within, *POINT)).select(*within, *_AXES).distinct())
-    looking = _in_space(probes)
-    for axis, cell in zip(_AXES, _CELL):
-        around = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-        looking = looking.withColumn(cell, F.explode(around))
+    summed = [F.count("*").alias("_parts"), *(total(name).alias(name) for name, total in totals.items())]
+    corners = [F.expr(f"{extreme}({axis}) AS {axis}_{extreme}") for axis in AXES for extreme in ("min", "max")]
+    placed = in_space(targets)
+    sites = materialize(placed.groupBy(*within, *AXES).agg(*summed).drop("_parts"))
+    looking = in_cells_around(in_space(probes), reach, side)
 
     reached, crowded_sites = [], []
     for level in count(1):
-        sites = _with_cell(sites, side)
-        crowded = materialize(_boxes(sites, cell_key).where(F.col("_sites") > crowd))
+        sites = sites.drop(*CELL).selectExpr("*", *cell_of(side))
+        crowded = materialize(sites.groupBy(*cell_key).agg(*summed, *corners).where(F.col("_parts") > crowd))
         any_crowded = not crowded.isEmpty()
         sparse = lookup_join(sites, crowded, cell_key, "left_anti") if any_crowded else sites
-        single = sparse.select(*cell_key, _group(0, _AXES))
-        gaps = (F.col(axis) - F.col("group")[axis] for axis in _AXES)
-        reached.append(lookup_join(looking, single, cell_key).where(_at_most(gaps, reach)))
+        single = lookup_join(looking, sparse.select(*cell_key, *totals, _group(0, AXES)), cell_key)
+        reached.append(single.where(F.expr(where) & at_most((f"{axis} - group.{axis}" for axis in AXES), reach)))
         if not any_crowded:
             break
 
         sites = materialize(lookup_join(sites, crowded, cell_key, "left_semi"))
-        crowded_sites.append(sites.select(*within, *_AXES, _group(level, _CELL)))
+        crowded_sites.append(sites.select(*within, *AXES, _group(level, CELL)))
+        to_near_corner = (f"greatest(0, {axis}_min - {axis}, {axis} - {axis}_max)" for axis in AXES)
+        to_far_corner = (f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in AXES)
         facing = materialize(
             lookup_join(looking, crowded, cell_key)
-            .where(_reaches_box(reach))
-            .select(*looking.columns, _takes_box_whole(reach).alias("_whole"))
+            .where(F.expr(where) & at_most(to_near_corner, reach))
+            .select(*looking.columns, *totals, at_most(to_far_corner, reach).alias("_whole"))
         )
-        reached.append(facing.where("_whole").select("*", _group(level, _CELL)))
+        reached.append(facing.where("_whole").select("*", _group(level, CELL)))
         side /= _REFINEMENT
-        parts = sites.select(*cell_key, F.struct(*_cell_of(side)).alias("_part")).distinct()
-        looking = lookup_join(facing.where("NOT _whole"), parts, cell_key).select(*probes.columns, *_AXES, "_part.*")
+        parts = sites.selectExpr(*cell_key, f"struct({', '.join(cell_of(side))}) AS _part").distinct()
+        looking = lookup_join(facing.where("NOT _whole"), parts, cell_key).select(*probes.columns, *AXES, "_part.*")
 
-    placed = _in_space(targets)
-    members = [placed.select("*", _group(0, _AXES))]
+    members = [placed.select("*", _group(0, AXES))]
     if crowded_sites:
-        members.append(lookup_join(placed, reduce(DataFrame.union, crowded_sites), [*within, *_AXES]))
-    return _stacked(reached, probes.columns), _stacked(members, targets.columns)
-
-
-def _in_space(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, cartesian())))
-
-
-def _cell_of(side: float) -> list[Column]:
-    return [F.floor(F.col(axis) / side).alias(cell) for axis, cell in zip(_AXES, _CELL)]
-
-
-def _with_cell(sites: DataFrame, side: float) -> DataFrame:
-    return sites.drop(*_CELL).select("*", *_cell_of(side))
-
-
-def _boxes(sites: DataFrame, cell_key: list[str]) -> DataFrame:
-    lows = (F.min(axis).alias(f"{axis}_low") for axis in _AXES)
-    highs = (F.max(axis).alias(f"{axis}_high") for axis in _AXES)
-    return sites.groupBy(*cell_key).agg(F.count("*").alias("_sites"), *lows, *highs)
-
-
-def _reaches_box(reach: float) -> Column:
-    return _at_most((F.expr(f"greatest(0, {axis}_low - {axis}, {axis} - {axis}_high)") for axis in _AXES), reach)
-
-
-def _takes_box_whole(reach: float) -> Column:
-    to_far_corner = (F.expr(f"greatest({axis} - {axis}_low, {axis}_high - {axis})") for axis in _AXES)
-    diagonal = (F.expr(f"{axis}_high - {axis}_low") for axis in _AXES)
-    return _at_most(to_far_corner, reach) & _at_most(diagonal, reach)
-
-
-def _at_most(offsets, length: float) -> Column:
-    return sum(offset * offset for offset in offsets) <= length * length
+        members.append(lookup_join(placed, reduce(DataFrame.union, crowded_sites), [*within, *AXES]))
+    return _stacked(reached, [*probes.columns, *totals]), _stacked(members, targets.columns)
 
 
 def _group(level: int, place: Sequence[str]) -> Column:
-    fields = (F.col(name).cast("double").alias(axis) for name, axis in zip(place, _AXES))
-    return F.struct(F.lit(level).alias("level"), *fields).alias("group")
+    fields = ", ".join(f"double({name}) AS {axis}" for name, axis in zip(place, AXES))
+    return F.expr(f"struct({level} AS level, {fields}) AS group")
 
 
 def _stacked(parts: list[DataFrame], columns: list[str]) -> DataFrame:

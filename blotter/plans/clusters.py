@@ -1,20 +1,21 @@
 """Offences that lie close together, whatever the block group borders.
 
 A busy street block can hold a large share of all offences, so none of these jobs lists the close
-pairs. They work on the groups of `groups_in_reach`, whose number per offence stays small.
+pairs of a crowd. Counts take whole groups of points at once, and clusters link whole cells.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import epoch_micros, floor_div, micros
 from blotter.functions.sphere import POINT, on_globe
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join
+from blotter.operators.linkage import Closeness, close_nodes, with_nodes
 from blotter.operators.ordering import with_running
-from blotter.operators.proximity import groups_in_reach
+from blotter.operators.proximity import CROWD, groups_in_reach
 from blotter.scratch import materialize
 from blotter.sources.tables import read_incidents
 from blotter.study import HOMICIDES, Study
@@ -73,26 +74,31 @@ def density_clusters(
     return cluster_by_density(materialize(offences.select("unique_key", *POINT).distinct()), metres, min_offences)
 
 
-def count_forerunners(events: DataFrame, metres: float, span: timedelta) -> DataFrame:
+def count_forerunners(events: DataFrame, metres: float, span: timedelta, crowd: int = CROWD) -> DataFrame:
     """`forerunners` and `minutes_since` for stored events, each with a `unique_key`, a `date` and a point.
 
-    An event adds one to its groups when it happens and takes it back when `span` has passed. An
-    event's count is then the sum of the running totals of the groups in its reach.
+    Time is cut into periods of length `span`, so that an event matters only in its own and the next. Most
+    groups in reach of an event lie wholly within the span before it, and count in full. The others are
+    looked up in their timeline.
     """
-    probes = _in_periods(events, span)
-    steps = f"stack(3, period, at, 1, period + 1, at, 1, period + 1, at + {micros(span)}, -1) AS (period, at, step)"
-    reached, members = groups_in_reach(probes, probes.selectExpr(*POINT, steps), metres, ["period"])
-    timeline = materialize(reached.unionByName(members, allowMissingColumns=True).drop(*POINT))
-    # Probes have no step, so at equal times they come first and see only what is strictly earlier.
-    totals = with_running(
-        timeline,
-        ["period", "group"],
-        ["at", "step"],
-        recent=(F.sum, "step"),
-        latest=(F.max, F.when(F.col("step") > 0, F.col("at"))),
+    at, since = epoch_micros(F.col("date")), f"at - {micros(span)}"
+    probes = events.select("unique_key", *POINT, at.alias("at"), floor_div(at, micros(span)).alias("period"))
+    targets = probes.selectExpr(
+        *POINT, "explode(array(period, period + 1)) AS period", "at AS earliest", "at AS latest", "1L AS recent"
     )
+    overlaps, totals = f"earliest < at AND latest >= {since}", {"earliest": F.min, "latest": F.max, "recent": F.sum}
+    reached, members = groups_in_reach(probes, targets, metres, ["period"], crowd, overlaps, **totals)
+    in_part = F.expr(f"IF(latest < at AND earliest >= {since}, NULL, group) AS group")
+    found = materialize(
+        reached.groupBy("unique_key", "period", "at", in_part).agg(
+            F.sum("recent").alias("recent"), F.max("latest").alias("latest")
+        )
+    )
+    looked_up = _read_timelines(found.where("group IS NOT NULL").drop("recent", "latest"), members, span)
     return (
-        totals.where("step IS NULL")
+        found.where("group IS NULL")
+        .unionByName(looked_up)
+        .unionByName(events.select("unique_key"), allowMissingColumns=True)
         .groupBy("unique_key")
         .agg(
             F.expr("coalesce(sum(recent), 0) AS forerunners"),
@@ -102,60 +108,44 @@ def count_forerunners(events: DataFrame, metres: float, span: timedelta) -> Data
 
 
 def link_chains(events: DataFrame, metres: float, span: timedelta) -> DataFrame:
-    """The chain of each of the stored events, which have a `unique_key`, a `date` and a point.
-
-    An event is linked only to the last one before it in each group in its reach. The recent members
-    of a group are linked among themselves, so that connects the same events as all links would.
-    """
-    probes = _in_periods(events, span)
-    targets = probes.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    reached, members = groups_in_reach(probes, targets, metres, ["period"])
-    timeline = reached.withColumn("member", F.lit(False)).unionByName(members.withColumn("member", F.lit(True)))
-    links = with_running(
-        materialize(timeline.drop(*POINT)),
-        ["period", "group"],
-        ["at", "unique_key", "member"],
-        previous=(F.max, F.when(F.col("member"), F.struct("at", "unique_key"))),
-    ).where(f"NOT member AND at - previous.at <= {micros(span)}")
+    """The chain of each of the stored events, which have a `unique_key`, a `date` and a point."""
+    closeness = Closeness(metres, span)
+    timed = events.withColumns({"at": epoch_micros(F.col("date")), "events": F.lit(1)})
+    sites = with_nodes(timed.withColumnRenamed("unique_key", "site"), closeness)
     return with_component_totals(
-        events.select("unique_key", "date"),
-        "unique_key",
-        links.selectExpr("unique_key", "previous.unique_key AS previous_key"),
+        sites.selectExpr("site AS unique_key", "date", "node"),
+        "node",
+        close_nodes(sites, closeness).select("node", "other"),
         chain_id=F.min("unique_key"),
         chain_size=F.count("*"),
         chain_start=F.min("date"),
         chain_end=F.max("date"),
-    ).drop("date")
+    ).drop("date", "node")
 
 
 def cluster_by_density(events: DataFrame, metres: float, min_events: int) -> DataFrame:
     """`role` and `cluster_id` for stored events, each with a `unique_key` and a point.
 
-    All events at one point share their fate, so the work is done on points, each named by its
-    smallest key. The cores of a group are all close, so its first core stands for them.
+    All events at one point share their fate, and so do all in a cell that holds `min_events`, since each of them
+    is a core. The work is done on such nodes, none of which has more than a fixed number of others close to it.
     """
-    sites = materialize(events.groupBy(*POINT).agg(F.min("unique_key").alias("site"), F.count("*").alias("events")))
-    reached, members = groups_in_reach(sites.drop("events"), sites, metres)
-    reached = materialize(reached.drop(*POINT))
-    cores = materialize(
-        lookup_join(reached, members.groupBy("group").agg(F.sum("events").alias("events")), ["group"])
-        .groupBy("site")
-        .agg(F.sum("events").alias("close_events"))
-        .where(F.col("close_events") >= min_events)
+    closeness = Closeness(metres)
+    points = events.groupBy(*POINT).agg(F.min("unique_key").alias("site"), F.count("*").alias("events"))
+    sites = with_nodes(materialize(points), closeness, min_events)
+    is_core = F.sum("events").over(Window.partitionBy("node")) >= min_events
+    close = materialize(close_nodes(sites, closeness).select("node", "other", is_core.alias("is_core")))
+
+    cores = close.where("is_core AND node = other").select("other")
+    links = close.where("is_core").join(cores, "other", "left_semi").select("node", "other")
+    labels = materialize(
+        close.join(with_component_totals(cores, "other", links, cluster=F.min("other")), "other")
+        .groupBy("node")
+        .agg(F.expr("IF(bool_or(is_core), 'core', 'border') AS role"), F.min("cluster").alias("cluster_id"))
     )
-    first_cores = members.join(cores, "site", "left_semi").groupBy("group").agg(F.min("site").alias("core"))
-    close_cores = materialize(lookup_join(reached, first_cores, ["group"]).select("site", "core"))
-    clusters = with_component_totals(
-        cores.selectExpr("site AS core"), "core", close_cores.join(cores, "site", "left_semi"), cluster=F.min("core")
+    labelled = materialize(lookup_join(sites.select(*POINT, "node"), labels, ["node"]))
+    return lookup_join(events, labelled, POINT, "left").selectExpr(
+        "unique_key", "coalesce(role, 'noise') AS role", "cluster_id"
     )
-    joined = lookup_join(close_cores, materialize(clusters), ["core"])
-    role = "CASE WHEN close_events IS NOT NULL THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END"
-    labelled = materialize(
-        sites.join(joined.groupBy("site").agg(F.min("cluster").alias("cluster_id")), "site", "left")
-        .join(cores, "site", "left")
-        .selectExpr(*POINT, f"{role} AS role", "cluster_id")
-    )
-    return lookup_join(events, labelled, POINT).select("unique_key", "role", "cluster_id")
 
 
 def _dated_offences(spark: SparkSession, source_dir: str, study: Study) -> DataFrame:
@@ -163,7 +153,19 @@ def _dated_offences(spark: SparkSession, source_dir: str, study: Study) -> DataF
     return materialize(read_incidents(spark, source_dir).where(usable).select("unique_key", "date", *POINT).distinct())
 
 
-def _in_periods(events: DataFrame, span: timedelta) -> DataFrame:
-    """Cut time into periods of length `span`, so that an event matters only in its own and the next."""
-    timed = events.select("unique_key", *POINT, epoch_micros(F.col("date")).alias("at"))
-    return timed.withColumn("period", floor_div(F.col("at"), micros(span)))
+def _read_timelines(probes: DataFrame, members: DataFrame, span: timedelta) -> DataFrame:
+    """Add how many members of each probe's `group` are `recent` at its time, and the time of the `latest`.
+
+    A member adds one to its group when it happens and takes it back when `span` has passed.
+    """
+    steps = members.selectExpr("period", "group", f"stack(2, latest, 1, latest + {micros(span)}, -1) AS (at, step)")
+    in_time = steps.where(F.col("at") < (F.col("period") + 1) * micros(span))
+    # Probes have no step, so at equal times they come first and see only what is strictly earlier.
+    totals = with_running(
+        probes.unionByName(in_time, allowMissingColumns=True),
+        ["period", "group"],
+        ["at", "step"],
+        recent=(F.sum, "step"),
+        latest=(F.max, F.when(F.col("step") > 0, F.col("at"))),
+    )
+    return totals.where("step IS NULL").drop("step")

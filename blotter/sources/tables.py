@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
+from blotter.functions.localtime import zoneless_utc
 from blotter.sources.schemas import SCHEMAS
 
 
@@ -19,6 +20,11 @@ class Sources(NamedTuple):
     block_groups: DataFrame
     area_profiles: DataFrame
 
+    @classmethod
+    def of(cls, incidents: DataFrame, block_groups: DataFrame, area_profiles: DataFrame) -> "Sources":
+        """Take the tables from any reader, such as a catalog or JDBC, and hold them to their declared schemas."""
+        return cls(*map(conform, (incidents, block_groups, area_profiles), cls._fields))
+
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(*(read_table(spark, source_dir, name) for name in Sources._fields))
@@ -34,8 +40,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     Without the check, Spark would fill a renamed column with nulls and every count would be zero.
     """
     path, declared = table_path(source_dir, name), SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    # Reading again would list all the files again.
+    return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)
 
 
 def read_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,6 +66,18 @@ def read_incident_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "incident_lines")
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table, spelt as declared, with instants turned into zoneless UTC."""
+    check_schema(name, rows.schema, SCHEMAS[name])
+    stored = {field.name.lower(): field for field in rows.schema}
+
+    def declared(column: str) -> Column:
+        value = rows[stored[column].name]
+        return (zoneless_utc(value) if stored[column].dataType == TimestampType() else value).alias(column)
+
+    return rows.select(*map(declared, SCHEMAS[name].fieldNames()))
+
+
 def check_schema(name: str, stored: StructType, declared: StructType) -> None:
     """Raise SchemaMismatch, naming every declared column that is missing or mistyped. Extra columns are fine."""
     stored_types = {field.name.lower(): field.dataType for field in stored}

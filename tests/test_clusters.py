@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 
 from blotter.operators.components import connected_components
+from blotter.operators.linkage import Closeness, close_nodes, with_nodes
 from blotter.operators.proximity import groups_in_reach
 from blotter.plans import clusters
+from blotter.sources.tables import read_incidents
 from tests.support.compare import assert_matches_definition, expected, rows_of
 from tests.support.geometry import metres_apart
 from tests.support.tables import frame, homicide, write_sources
@@ -28,7 +30,29 @@ def crowded_sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("crowded"), files=2, incidents=incidents)
 
 
-@pytest.fixture(params=[("spark", "town"), ("strained_spark", "odd_sources"), ("spark", "crowded_sources")], ids=str)
+@pytest.fixture(scope="module")
+def facing_sources(tmp_path_factory) -> str:
+    """Pairs of crowds that only just reach each other, or only just fail to, in space or in time."""
+    chance, degrees_per_metre, incidents = random.Random(8), 1 / 111_195, []
+    gaps = [(148, 0), (150.1, 0), (197, 0), (200.1, 0), (0, 355), (0, 360.1), (190, 340)]
+    for number, (metres, hours) in enumerate(gaps):
+        for side in [0, 1] * 150:
+            north, east = side * (20 + metres) + chance.uniform(0, 20), chance.uniform(0, 20)
+            time = datetime(2016, 1, 1) + timedelta(hours=side * hours + chance.uniform(0, 24))
+            point = (number + 10 + east * degrees_per_metre, 40 + north * degrees_per_metre)
+            incidents.append(homicide(len(incidents), str(time), point))
+    return write_sources(tmp_path_factory.mktemp("facing"), files=2, incidents=incidents)
+
+
+SETTINGS = [
+    ("spark", "town"),
+    ("strained_spark", "odd_sources"),
+    ("spark", "crowded_sources"),
+    ("strained_spark", "facing_sources"),
+]
+
+
+@pytest.fixture(params=SETTINGS, ids=str)
 def setting(request) -> tuple:
     return tuple(map(request.getfixturevalue, request.param))
 
@@ -83,6 +107,21 @@ def test_forerunners_in_a_crowd(spark, crowded_sources):
     assert_matches_definition(job(spark, crowded_sources), job, crowded_sources)
 
 
+def test_forerunners_in_a_crowd_that_is_split_several_times(spark, crowded_sources):
+    events = read_incidents(spark, crowded_sources)
+    found = clusters.count_forerunners(events, 200, timedelta(hours=336), crowd=8)
+    assert_matches_definition(found, clusters.near_repeat_counts, crowded_sources)
+
+
+def test_a_vast_crowd_makes_only_a_few_links(spark):
+    crowd = spark.range(250_000).selectExpr(
+        "id AS site", "1 AS events", "10 + id % 500 * 6e-6 AS longitude", "50 + (id div 500) * 6e-6 AS latitude"
+    )
+    links = close_nodes(with_nodes(crowd, Closeness(150)), Closeness(150)).select("node", "other")
+    assert links.count() < 1_000
+    assert connected_components(links).select("component").distinct().count() == 1
+
+
 def test_a_crowd_is_not_listed_pair_by_pair(spark):
     crowd = spark.range(2_000).selectExpr("id", "10 + id % 50 * 1e-6 AS longitude", "50 + id * 1e-8 AS latitude")
     reached, members = groups_in_reach(crowd, crowd, metres=200)

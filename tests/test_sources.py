@@ -10,8 +10,15 @@ from blotter.plans import quality, summaries
 from blotter.sinks.table import TableFolder
 from blotter.sources.export_lines import HEADER, parse_export_lines
 from blotter.sources.schemas import INCIDENT_COLUMNS
-from blotter.sources.tables import SchemaMismatch, read_incident_lines, read_incidents, table_path
-from tests.support.compare import rows_of
+from blotter.sources.tables import (
+    SchemaMismatch,
+    Sources,
+    read_incident_lines,
+    read_incidents,
+    read_sources,
+    table_path,
+)
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, homicide, write_sources
 
 
@@ -29,6 +36,15 @@ def test_extra_columns_their_order_and_case_do_not_matter(spark, town, tmp_path)
     assert rows_of(read_incidents(spark, tmp_path)) == rows_of(incidents)
 
 
+def test_tables_from_another_reader_are_held_to_the_schemas_whatever_the_session_zone(strained_spark, town):
+    stored = read_sources(strained_spark, town)
+    instants = stored.incidents.withColumn("DATE", F.expr("timestamp(string(date) || 'Z')"))
+    handed_in = Sources.of(instants.withColumn("extra", F.lit(1)), stored.block_groups, stored.area_profiles)
+    assert_same_rows(handed_in.incidents.toArrow(), stored.incidents.toArrow())
+    with pytest.raises(SchemaMismatch, match="block_groups: blockgroup_geom is missing"):
+        Sources.of(stored.incidents, stored.area_profiles, stored.block_groups)
+
+
 def test_rejected_lines_say_why(spark):
     def line(**fields: str) -> str:
         return ",".join((dict.fromkeys(INCIDENT_COLUMNS, "") | {"unique_key": "1"} | fields).values())
