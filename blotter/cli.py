@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from blotter.jobs import all_jobs
 from blotter.scratch import temporary_results
-from blotter.session import build_session
+from blotter.session import build_session, size_shuffles
 from blotter.sinks.database import Database
 
 logger = logging.getLogger("blotter")
@@ -29,6 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logging.config.dictConfig({"disable_existing_loggers": False} | json.loads(options.log_settings.read_text()))
     spark = build_session()
     try:
+        # The batches of a stream are far smaller than its source.
+        if "files_per_batch" not in options:
+            size_shuffles(spark, options.source_dir)
         with temporary_results(spark):
             result = options.job(spark, options.source_dir, **_settings(spark, options))
             if options.output:

@@ -89,6 +89,22 @@ def salted_join(
     return facts.withColumn(SALT, salt).join(copied, [*on, SALT], how)
 
 
+def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join in which a key may be hot on either side. `right` is read several times, `left` once.
+
+    Only an inner join can spread the right side. That is all its hot keys need, as they are sure to match.
+    """
+    hot = None if fits_broadcast(right) else find_hot_keys(right, on)
+    if hot is None:
+        return lookup_join(left, right, on, "left", costly_facts=True)
+
+    left, heavy = materialize(left), right.where(hot.contain(*on))
+    heavy_keys = materialize(heavy.select(*on).distinct())
+    ordinary = lookup_join(lookup_join(left, heavy_keys, on, "left_anti"), right.where(~hot.contain(*on)), on, "left")
+    spread = salted_join(heavy, lookup_join(left, heavy_keys, on, "left_semi"), on, hot)
+    return ordinary.unionByName(spread.drop(SALT))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join in which a null key matches a null key, as it does in a grouping."""
     renamed = {name: f"_right_{name}" for name in on}

@@ -81,6 +81,12 @@ def neighbour_links(lines: DataFrame) -> DataFrame:
     return _pairs_of_owners(borders).distinct()
 
 
+def connecting_links(lines: DataFrame) -> DataFrame:
+    """Fewer pairs than `neighbour_links` that connect the same shapes: at each point, the first with the others."""
+    borders = _shared(_listed_points(lines), "x", "y")
+    return borders.selectExpr("owners[0] AS geo_id", "explode(owners) AS neighbour_id").distinct()
+
+
 def _listed_points(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "posexplode(xs) AS (i, x)").selectExpr("geo_id", "x", "ys[i] AS y")
 

@@ -14,6 +14,7 @@ from blotter.operators.joins import find_hot_keys, lookup_join, salted_join
 from blotter.scratch import materialize
 
 _STEPS_PER_PLAN = 5
+_RINGS_PER_SWEEP = 6
 
 
 def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
@@ -33,6 +34,10 @@ def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
         if ring.isEmpty():
             return values.select("geo_id").join(reduce(DataFrame.union, rings), "geo_id", "left")
         rings.append(ring)
+        # Most gaps close within a few rings, and the steps for the widest need not read their links.
+        if number % _RINGS_PER_SWEEP == 0:
+            filled = reduce(DataFrame.union, rings[-_RINGS_PER_SWEEP:])
+            into_gaps = materialize(lookup_join(into_gaps, filled, ["geo_id"], "left_anti"))
 
 
 def diffuse(values: DataFrame, links: DataFrame, steps: int, own_share: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import finite_sql
 from blotter.operators.census import for_every_measure, measures_as_rows
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import many_to_many_left_join
 from blotter.sources.schemas import MEASURES
 from blotter.sources.tables import read_area_profiles, read_block_groups
 
@@ -31,14 +31,10 @@ def area_shape_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns `geo_id`, `blockgroup_geom` and the 41 measures, all unchanged. The id is the profile's, so a block
     group without a profile has nothing but its boundary.
-
-    The outer join is written as its two halves, because only an inner join can spread a block group with very many
-    profile rows.
     """
-    block_groups, profiles = read_block_groups(spark, source_dir), read_area_profiles(spark, source_dir)
-    profiled = lookup_join(profiles, block_groups, ["geo_id"]).select("geo_id", "blockgroup_geom", *MEASURES)
-    blank = block_groups.join(profiles.select("geo_id").distinct(), "geo_id", "left_anti").drop("geo_id")
-    return profiled.unionByName(blank, allowMissingColumns=True)
+    profiles = read_area_profiles(spark, source_dir).selectExpr("*", "geo_id AS profile_id")
+    joined = many_to_many_left_join(read_block_groups(spark, source_dir), profiles, ["geo_id"])
+    return joined.selectExpr("profile_id AS geo_id", "blockgroup_geom", *MEASURES)
 
 
 def profile_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:

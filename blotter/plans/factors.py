@@ -14,7 +14,7 @@ from blotter.models.effects import partial_dependence
 from blotter.models.factors import CATEGORIES, SHALLOW_FOREST, FactorForest, FactorModel
 from blotter.operators.census import measure_names
 from blotter.operators.encoding import category_counts, feature_name
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import many_to_many_left_join
 from blotter.operators.ordering import with_position
 from blotter.operators.sampling import mark_held_out
 from blotter.plans.counts import area_hour_counts
@@ -138,7 +138,7 @@ def saved_model_scoring(
 
 def with_measures(hourly_counts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The counts, once per profile row of their block group; a measure that is not a finite number is 0."""
-    merged = lookup_join(hourly_counts, profiles, ["geo_id"], "left", costly_facts=True)
+    merged = many_to_many_left_join(hourly_counts, profiles, ["geo_id"])
     measures = (f"coalesce({finite_sql(name)}, 0) AS {name}" for name in MEASURES)
     return merged.selectExpr(*hourly_counts.columns, *measures)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.localtime import month_name, weekday_name
 from blotter.models.factors import CALENDAR_LEVELS, CATEGORIES
 from blotter.operators.encoding import category_counts, feature_name, one_hot_columns, slot_layout, with_slots
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import many_to_many_left_join
 from blotter.operators.ordering import with_position
 from blotter.operators.sampling import mark_held_out
 from blotter.plans.counts import area_hour_counts, monthly_counts
@@ -33,9 +33,9 @@ def model_input(
     Returns `crimes`, the categories `geo_id`, `dow`, `month` and `hours`, and the 41 measures.
     """
     counts, profiles = area_hour_counts(spark, source_dir, study), read_area_profiles(spark, source_dir)
-    merged = lookup_join(counts, profiles, ["geo_id"], "left", costly_facts=True)
+    merged = many_to_many_left_join(counts, profiles, ["geo_id"])
     filled = merged.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in zero_filled})
-    return filled.select("crimes", *CATEGORIES, *MEASURES)
+    return filled.selectExpr("crimes", *CATEGORIES, *MEASURES)
 
 
 def encode_calendar_wide(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:

@@ -7,7 +7,7 @@ from blotter.operators.census import settled_measures
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
-from blotter.operators.shapes import neighbour_links, parse_shapes, shape_rings
+from blotter.operators.shapes import connecting_links, neighbour_links, parse_shapes, shape_rings
 from blotter.operators.spreading import diffuse, fill_ring_by_ring
 from blotter.plans.areas import count_by_area, mapped_area_counts
 from blotter.scratch import materialize
@@ -53,11 +53,10 @@ def hotspot_regions(spark: SparkSession, source_dir: str, study: Study = HOMICID
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     counts = count_by_area(read_incidents(spark, source_dir), index, study)
     hot = materialize(counts.where(F.col("crimes") >= min_crimes))
-    links = neighbour_links(index.pieces.join(hot, "geo_id", "left_semi"))
     return with_component_totals(
         hot,
         "geo_id",
-        links.where("geo_id < neighbour_id"),
+        connecting_links(index.pieces.join(hot, "geo_id", "left_semi")),
         region_id=F.min("geo_id"),
         region_areas=F.count("*"),
         region_crimes=F.sum("crimes"),

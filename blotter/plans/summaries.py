@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import on_globe
+from blotter.operators.joins import lookup_join
 from blotter.operators.sampling import sample_per_stratum
+from blotter.scratch import materialize
 from blotter.sources.adhoc import DEFAULT_WAIT_SECONDS, run_query
 from blotter.sources.tables import read_incidents, read_sources
 from blotter.study import HOMICIDES, Study
@@ -60,14 +62,14 @@ def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
         "decided": F.count("arrest"),
     }
     sums = [F.sum(name).alias(name) for name in counts]
-    spans_cells = F.count("*").over(Window.partitionBy("case_number")) > 1
+    incidents = read_incidents(spark, source_dir)
+    cases = materialize(_cases_by_cell(incidents))
+    spanning = cases.where("spanning_case IS NOT NULL").selectExpr("spanning_case AS case_number", "spanning_case")
     return (
-        read_incidents(spark, source_dir)
-        .groupBy("case_number", *FILTERS)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("spanning_case", F.when(spans_cells, F.col("case_number")))
+        lookup_join(incidents, spanning, ["case_number"], "left")
         .groupBy("spanning_case", *FILTERS)
-        .agg(*sums, F.expr("count(case_number) - count(spanning_case) AS other_cases"))
+        .agg(*(count.alias(name) for name, count in counts.items()), F.lit(0).alias("other_cases"))
+        .unionByName(cases, allowMissingColumns=True)
         .cube(*FILTERS)
         .agg(
             *sums,
@@ -169,3 +171,16 @@ def stratified_sample(spark: SparkSession, source_dir: str, study: Study = HOMIC
     strata = ["year", "primary_type"]
     incidents = read_incidents(spark, source_dir).select("unique_key", *strata).distinct()
     return sample_per_stratum(incidents, strata, size, study.seed)
+
+
+def _cases_by_cell(incidents: DataFrame) -> DataFrame:
+    """Per cell of the cube, the number of `other_cases` that lie wholly in it; and a row for each `spanning_case`."""
+    cell = F.struct(*FILTERS)
+    return (
+        incidents.where("case_number IS NOT NULL")
+        .groupBy("case_number")
+        .agg(F.min(cell).alias("cell"), (F.min(cell) != F.max(cell)).alias("spans"))
+        .selectExpr("IF(spans, case_number, NULL) AS spanning_case", "cell.*")
+        .groupBy("spanning_case", *FILTERS)
+        .agg(F.count_if(F.isnull("spanning_case")).alias("other_cases"))
+    )

@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from blotter.files import Folder
+from blotter.sources.schemas import SCHEMAS
+
+# Rows take several times their Parquet size in a shuffle, so this gives tasks of a few hundred megabytes at most.
+_SOURCE_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
+_MOST_PARTITIONS = 100_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +29,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("blotter").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, source_dir: str, bytes_per_partition: int = _SOURCE_BYTES_PER_PARTITION) -> None:
+    """Choose spark.sql.shuffle.partitions by the size of the source tables, unless the user has set it.
+
+    Adaptive execution merges partitions that turn out small, but it never makes more of them.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        folder = Folder(spark, str(source_dir))
+        size = sum(folder.bytes_under(found) for name in SCHEMAS for found in folder.names(f"{name}.parquet"))
+        partitions = max(spark.sparkContext.defaultParallelism, min(size // bytes_per_partition, _MOST_PARTITIONS))
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

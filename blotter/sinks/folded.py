@@ -40,6 +40,10 @@ class FoldedTable:
     def append_folded(self, rows: DataFrame, **tags) -> None:
         """Like `append`, for rows that are their own net effect already."""
         self.table.append(rows, **tags)
+        self.gather_small_folders()
+
+    def gather_small_folders(self) -> None:
+        """Keep the folders few, however many appends there have been."""
         manifest = self.table.manifest()
         if len(manifest.folders) > _FOLDERS_BEFORE_COMPACTION:
             self._compact_from(manifest, _first_outweighed(list(map(self.table.folder_bytes, manifest.folders))))

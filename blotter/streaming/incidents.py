@@ -22,6 +22,8 @@ from blotter.study import HOMICIDES, Study
 
 FEED_MEASURES = ("total_pop", "median_age", "income_per_capita")
 
+_MONTHLY_STATE_STORES = 4
+
 
 def stream_monthly_counts(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES, pace: Pace = CATCH_UP
@@ -33,7 +35,10 @@ def stream_monthly_counts(
     """
     tables = TableFolder(spark, target_dir)
     table = tables.table("live_monthly_counts")
-    counts = count_by_month(arriving(spark, source_dir, "incidents", pace), study)
+    # Every shuffle partition is a state store that each batch must commit, and there are only months to keep.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _MONTHLY_STATE_STORES)
+    counts = count_by_month(arriving(session, source_dir, "incidents", pace), study)
     consume(counts, lambda batch: table.replace(batch.rows), tables, "monthly_counts", pace, "complete")
     return table.read()
 

@@ -17,7 +17,10 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+        ),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",

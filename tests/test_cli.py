@@ -3,11 +3,13 @@
 import json
 import logging
 import uuid
+from pathlib import Path
 
 import pytest
 
 from blotter.cli import main
 from blotter.jobs import all_jobs
+from blotter.session import size_shuffles
 from blotter.sinks.database import Database
 from blotter.sinks.table import TableFolder
 from tests.support.compare import rows_of
@@ -69,6 +71,17 @@ def test_failures_reach_the_handlers_of_the_log_settings(spark, tmp_path, monkey
     assert "stage read_sources" in alerts.read_text()
 
 
+def test_shuffles_are_sized_by_the_source_unless_the_user_has_done_so(spark, source_dir):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, source_dir, bytes_per_partition=10)
+    assert session.conf.get(setting) == spark.conf.get(setting)
+
+    session.conf.unset(setting)
+    size_shuffles(session, source_dir, bytes_per_partition=10)
+    stored = sum(file.stat().st_size for file in Path(source_dir).glob("*/*.parquet"))
+    assert int(session.conf.get(setting)) == stored // 10
+
+
 def test_a_failure_is_logged_and_sets_the_exit_status(spark, tmp_path, caplog):
     assert main(["monthly_counts", str(tmp_path)]) == 1
     assert "monthly_counts failed" in caplog.text

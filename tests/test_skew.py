@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import find_hot_keys, lookup_join, null_safe_join
+from blotter.operators.joins import find_hot_keys, lookup_join, many_to_many_left_join, null_safe_join
 from blotter.operators.ordering import with_position, with_running
 from blotter.operators.sizing import ROWS_PER_TASK_SETTING
 from tests.support.compare import rows_of
@@ -24,6 +24,12 @@ def test_lookup_join_is_a_join(any_spark, how):
     assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_many_to_many_join_is_a_left_join(any_spark):
+    left = frame(any_spark, [(0, "a"), (0, "b"), (None, "c"), (999, "d"), *[(4, "e")] * 60], "key int, name string")
+    right = skewed(any_spark)
+    assert rows_of(many_to_many_left_join(left, right, ["key"])) == rows_of(left.join(right, "key", "left"))
+
+
 def test_only_heavy_keys_are_hot(spark, strained_spark):
     assert len(find_hot_keys(skewed(strained_spark), ["key"]).hashes) == 2
     assert find_hot_keys(skewed(spark), ["key"]) is None
@@ -40,8 +46,9 @@ def test_no_task_gets_a_whole_hot_key(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set(ROWS_PER_TASK_SETTING, "500")
-    joined = lookup_join(skewed(session, 30_000), session.range(200).toDF("key"), ["key"], "left")
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 8
+    heavy, even = skewed(session, 30_000), session.range(200).toDF("key")
+    for joined in (lookup_join(heavy, even, ["key"], "left"), many_to_many_left_join(even, heavy, ["key"])):
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 8
 
 
 def test_null_safe_join_matches_nulls(spark):

@@ -43,6 +43,13 @@ def test_readers_of_the_streamed_table_see_whole_records_and_no_withdrawals(spar
     assert_matches_definition(IncidentStore(TableFolder(spark, tmp_path)).read(), merge_incident_changes, odd_sources)
 
 
+def test_streamed_lines_are_gathered_into_few_folders(spark, odd_sources, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.sinks.folded._FOLDERS_BEFORE_COMPACTION", 2)
+    tallies = lines.stream_load_lines(spark, odd_sources, tmp_path, pace=FILE_BY_FILE)
+    assert_matches_definition(tallies, lines.stream_load_lines, odd_sources)
+    assert len(TableFolder(spark, tmp_path).table("accepted_lines").manifest().folders) <= 2
+
+
 def test_a_late_incident_joins_two_bursts(spark, tmp_path):
     def on_days(*days: int) -> list[dict]:
         return [homicide(day, f"2016-06-{day:02d}", block="MAIN") for day in days]
