@@ -60,14 +60,16 @@ def _parser() -> argparse.ArgumentParser:
             if setting.name == "database":
                 command.add_argument("--database", type=Path, help="a JSON file with a JDBC url and its properties")
             elif is_dataclass(setting.default):
+                title, explanation = type(setting.default).__name__, inspect.getdoc(setting.default)
+                group = command.add_argument_group(title, explanation)
                 for part in fields(setting.default):
-                    _add_option(command, part.name, part.type, getattr(setting.default, part.name))
+                    _add_option(group, part.name, part.type, getattr(setting.default, part.name))
             else:
                 _add_option(command, setting.name, setting.annotation, setting.default)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+def _add_option(command, name: str, annotation: type, default: object) -> None:
     flag, kind = f"--{name.replace('_', '-')}", (get_args(annotation) or [annotation])[0]
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)

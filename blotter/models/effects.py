@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import repeatable_mean
 from blotter.models.factors import CATEGORIES, FactorModel
 from blotter.operators.ordering import with_running
+from blotter.operators.sizing import on_all_cores
 from blotter.scratch import materialize
 from blotter.sources.schemas import MEASURES
 
@@ -25,7 +26,8 @@ def partial_dependence(
     settings += _quantiles(rows, measures, percents) if measures else []
     listed = F.array(*(F.struct(F.lit(feature), F.lit(value)) for feature, value in settings))
     varied = (
-        rows.select("*", F.inline(listed.cast("array<struct<feature: string, value: double>>")))
+        on_all_cores(rows)
+        .select("*", F.inline(listed.cast("array<struct<feature: string, value: double>>")))
         .withColumns({name: F.expr(f"IF(feature = '{name}', value, {name})") for name in measures})
         .withColumns({name: _with_indicator_set(name) for name in CATEGORIES})
     )

@@ -5,7 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import find_hot_keys
+
 _ROWS_PER_PARTITION = 250_000
+_COPIES_PER_BUNDLE = 500_000
 _FEW_PARTITIONS = 8
 
 
@@ -17,5 +20,23 @@ def repeatable_layout(rows: DataFrame, row_count: int, rows_worth_a_task: int =
     """
     few = min(_FEW_PARTITIONS, 1 + row_count // rows_worth_a_task)
     partitions = max(few, math.ceil(row_count / _ROWS_PER_PARTITION))
+
+    def by_lot(drawn: DataFrame) -> DataFrame:
+        return drawn.repartition(partitions, "_lot").sortWithinPartitions("_lot").drop("_lot")
+
     drawn = rows.withColumn("_lot", F.xxhash64("*"))
-    return drawn.repartition(partitions, "_lot").sortWithinPartitions("_lot").drop("_lot")
+    if find_hot_keys(drawn, ["_lot"]) is None:
+        return by_lot(drawn)
+    return by_lot(_bundled(drawn)).selectExpr("*", "explode(sequence(1, _copies))").select(rows.columns)
+
+
+def _bundled(drawn: DataFrame) -> DataFrame:
+    """Exact copies would all draw one lot, so they travel as bundles of `_copies`, each with a lot of its own."""
+    first = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_COPIES_PER_BUNDLE)))
+    return (
+        drawn.groupBy(drawn.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", first)
+        .withColumn("_lot", F.col("_lot").bitwiseXOR(F.col("_first")))
+        .withColumn("_copies", F.least(F.col("_copies") - F.col("_first"), F.lit(_COPIES_PER_BUNDLE)))
+    )

@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast, fits_one_task, rows_per_task, shuffle_partitions
+from blotter.operators.sizing import (
+    fits_broadcast,
+    fits_broadcast_unpacked,
+    fits_one_task,
+    rows_per_task,
+    shuffle_partitions,
+)
 from blotter.scratch import materialize
 
 SALT = "_salt"
@@ -35,8 +41,10 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the heavy keys from a sample. The estimate steers only the layout, never a result."""
-    if fits_one_task(rows):
-        return None
+    return None if fits_one_task(rows) else _sample_hot_keys(rows, keys)
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     task_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
@@ -94,14 +102,19 @@ def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str])
 
     Only an inner join can spread the right side. That is all its hot keys need, as they are sure to match.
     """
-    hot = None if fits_broadcast(right) else find_hot_keys(right, on)
-    if hot is None:
-        return lookup_join(left, right, on, "left", costly_facts=True)
+    if fits_broadcast(right) and fits_broadcast_unpacked(right):
+        return left.join(F.broadcast(right), list(on), "left")
+
+    def shuffled_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+        return salted_join(facts, lookup.hint("merge"), on, find_hot_keys(facts, on), "left").drop(SALT)
 
-    left, heavy = materialize(left), right.where(hot.contain(*on))
+    left, hot = materialize(left), _sample_hot_keys(right, on)
+    if hot is None:
+        return shuffled_join(left, right)
+    heavy = right.where(hot.contain(*on))
     heavy_keys = materialize(heavy.select(*on).distinct())
-    ordinary = lookup_join(lookup_join(left, heavy_keys, on, "left_anti"), right.where(~hot.contain(*on)), on, "left")
-    spread = salted_join(heavy, lookup_join(left, heavy_keys, on, "left_semi"), on, hot)
+    ordinary = shuffled_join(lookup_join(left, heavy_keys, on, "left_anti"), right.where(~hot.contain(*on)))
+    spread = salted_join(heavy.hint("merge"), lookup_join(left, heavy_keys, on, "left_semi"), on, hot)
     return ordinary.unionByName(spread.drop(SALT))
 
 

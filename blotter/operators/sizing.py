@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK_SETTING = "spark.blotter.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
+# Spark's broadcast limit is meant for the size of files, which is about this many times less than that of their rows.
+_USUAL_COMPRESSION = 4
 _BYTES_PER_NARROW_ROW = 16
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _BYTES_PER_ROW_GROUP = 128 * 1024 * 1024
@@ -34,16 +36,22 @@ def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     return planned_bytes(rows) * copies <= _broadcast_limit(rows.sparkSession)
 
 
-def fits_broadcast_as_numbers(stored: DataFrame) -> bool:
-    """Whether one 64-bit number for each row of a stored table is within that limit."""
-    return 8 * stored.count() <= _broadcast_limit(stored.sparkSession)
+def fits_broadcast_unpacked(rows: DataFrame) -> bool:
+    """Like `fits_broadcast`, but by measuring flat rows. A tiny file can hold any number of copies of one."""
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (1 + len(rows.columns))}L", *lengths])
+    [size] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= _USUAL_COMPRESSION * _broadcast_limit(rows.sparkSession)
 
 
-def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a stored table ahead of costly work on each row, unless its scan already keeps every core busy."""
+def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread a stored table ahead of costly work on each row, unless its scan already keeps every core busy.
+
+    A unique `key` to spread by saves Spark a sort.
+    """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
     tasks = min(cores, 1 + size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * _BYTES_PER_ROW_GROUP else rows
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _BYTES_PER_ROW_GROUP else rows
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast, fits_broadcast_as_numbers
+from blotter.operators.sizing import fits_broadcast, fits_broadcast_unpacked
 from blotter.sinks.table import Manifest, VersionedTable
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -63,11 +63,12 @@ class FoldedTable:
         if len(manifest.folders) == 1:
             return oldest
         added = self.table.read_folders(manifest, manifest.folders[1:])
-        if not self.keys or fits_broadcast(oldest) or not fits_broadcast_as_numbers(added):
+        # Matching by hash treats null as a value and keeps the broadcast small; a false match is harmless.
+        hashes = added.select(F.xxhash64(*self.keys).alias("_hash")) if self.keys else None
+        if hashes is None or fits_broadcast(oldest) or not fits_broadcast_unpacked(hashes):
             return self.fold(oldest.unionByName(added))
 
-        # Matching by hash treats null as a value and keeps the broadcast small; a false match is harmless.
-        touched = F.broadcast(added.select(F.xxhash64(*self.keys).alias("_hash")))
+        touched = F.broadcast(hashes)
         same_key = F.xxhash64(*self.keys) == F.col("_hash")
         changed = self.fold(oldest.join(touched, same_key, "left_semi").unionByName(added))
         return oldest.join(touched, same_key, "left_anti").unionByName(changed)

@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
 
 import numpy as np
 import pytest

@@ -1,13 +1,16 @@
 """The operators that spread hot keys give the results of their plain counterparts, and do spread them."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.models.layout import repeatable_layout
 from blotter.operators.joins import find_hot_keys, lookup_join, many_to_many_left_join, null_safe_join
 from blotter.operators.ordering import with_position, with_running
-from blotter.operators.sizing import ROWS_PER_TASK_SETTING
-from tests.support.compare import rows_of
+from blotter.operators.sizing import ROWS_PER_TASK_SETTING, fits_broadcast
+from tests.support.compare import plan_of, rows_of
 from tests.support.tables import frame
 
 
@@ -30,6 +33,26 @@ def test_many_to_many_join_is_a_left_join(any_spark):
     assert rows_of(many_to_many_left_join(left, right, ["key"])) == rows_of(left.join(right, "key", "left"))
 
 
+def test_a_tiny_file_of_very_many_copies_is_not_broadcast(spark, tmp_path):
+    spark.range(0, 400_000, 1, 2).selectExpr("1L AS key", "repeat('x', 1000) AS text").write.parquet(f"{tmp_path}/rows")
+    copies = spark.read.parquet(f"{tmp_path}/rows")
+    assert fits_broadcast(copies)
+    joined = many_to_many_left_join(spark.range(3).toDF("key"), copies, ["key"])
+    assert not re.search("BroadcastHashJoin (Inner|LeftOuter)", plan_of(joined))
+    assert rows_of(joined.groupBy("key").count()) == [(0, 1), (1, 400_000), (2, 1)]
+
+
+def test_copies_of_a_training_row_are_spread_and_still_repeatable(strained_spark, monkeypatch):
+    monkeypatch.setattr("blotter.models.layout._COPIES_PER_BUNDLE", 70)
+    rows = strained_spark.range(3_000).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
+    one, other = (
+        repeatable_layout(stored, 3_000, rows_worth_a_task=100).withColumn("task", F.spark_partition_id())
+        for stored in (rows, rows.repartition(5))
+    )
+    assert one.collect() == other.collect() and rows_of(one.select("value")) == rows_of(rows)
+    assert one.where("value IS NULL").groupBy("task").count().agg(F.max("count")).first()[0] < 500
+
+
 def test_only_heavy_keys_are_hot(spark, strained_spark):
     assert len(find_hot_keys(skewed(strained_spark), ["key"]).hashes) == 2
     assert find_hot_keys(skewed(spark), ["key"]) is None
