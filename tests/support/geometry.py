@@ -1,9 +1,11 @@
 """Slow geometry that is plainly right, to check the distributed operators against."""
 
 import math
+import multiprocessing
 import random
 import re
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -13,6 +15,8 @@ from blotter.functions.sphere import EARTH_RADIUS_METRES
 
 Ring = list[tuple]
 
+_PROCESSES = 4
+
 
 def rings_of(wkt: str) -> list[Ring]:
     rings = re.findall(r"\(([^()]+)\)", wkt)
@@ -45,12 +49,13 @@ def overlaps_among(shapes: dict[str, list[Ring]]) -> list[tuple[str, str]]:
     """The pairs of shapes that share inside points, worked out in fractions."""
     lows = {name: np.concatenate(rings).min(0) for name, rings in shapes.items()}
     highs = {name: np.concatenate(rings).max(0) for name, rings in shapes.items()}
-    pairs = []
-    for a, b in combinations(sorted(shapes), 2):
-        low, high = np.maximum(lows[a], lows[b]), np.minimum(highs[a], highs[b])
-        if (low < high).all() and _overlap_in_box(shapes[a], shapes[b], *low.tolist(), *high.tolist()):
-            pairs.append((a, b))
-    return pairs
+    verdicts = {}
+    with ProcessPoolExecutor(_PROCESSES, multiprocessing.get_context("spawn")) as pool:
+        for a, b in combinations(sorted(shapes), 2):
+            low, high = np.maximum(lows[a], lows[b]), np.minimum(highs[a], highs[b])
+            if (low < high).all():
+                verdicts[a, b] = pool.submit(_overlap_in_box, shapes[a], shapes[b], *low.tolist(), *high.tolist())
+    return [pair for pair, verdict in verdicts.items() if verdict.result()]
 
 
 def _overlap_in_box(one: list[Ring], other: list[Ring], west, south, east, north) -> bool:
