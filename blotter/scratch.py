@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may go without one."""
@@ -33,33 +35,61 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _remove_later(rows.sparkSession, folder, _temporary_folders.get())
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, write them to the shared folder and read them back.
 
     Unlike a checkpoint, the written table has a true size, which decides later broadcasts, and
-    its readers can prune columns.
+    its readers can prune columns. It lasts until the enclosing `temporary_results` block ends, or else the application.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    if (made := _temporary_folders.get()) is not None:
-        made.append(path)
-    # Dictionaries slow the write down, and would hide the true size of repeated values.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _materialize(rows, _temporary_folders.get())
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit what `materialize` wrote inside the block, so that endless jobs leave nothing behind."""
-    made: list[str] = []
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit what was stored inside the block, so that endless jobs leave nothing behind.
+
+    Yields a form of `materialize` for results that are needed after the block.
+    """
+    outer, made = _temporary_folders.get(), []
     token = _temporary_folders.set(made)
     try:
-        yield
+        yield lambda rows: _materialize(rows, outer)
     finally:
         _temporary_folders.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def _materialize(rows: DataFrame, owner: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
+    # The table takes the place of the shuffles behind it, whose files would otherwise wait for a garbage collection.
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        # Dictionaries slow the write down, and would hide the true size of repeated values.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
+        _remove_later(spark, path, owner)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_later(spark: SparkSession, folder: str, owner: list[str] | None) -> None:
+    if owner is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    else:
+        owner.append(folder)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
