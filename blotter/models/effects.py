@@ -1,6 +1,5 @@
 """How a model's prediction depends on one feature at a time."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,9 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import repeatable_mean
 from blotter.models.factors import CATEGORIES, FactorModel
-from blotter.operators.ordering import with_running
+from blotter.operators.ordering import exact_quantiles
 from blotter.operators.sizing import on_all_cores
-from blotter.scratch import materialize
 from blotter.sources.schemas import MEASURES
 
 
@@ -23,7 +21,8 @@ def partial_dependence(
     """
     measures = [feature for feature in features if feature in MEASURES]
     settings = [(feature, value) for feature in features if feature not in MEASURES for value in (0.0, 1.0)]
-    settings += _quantiles(rows, measures, percents) if measures else []
+    quantiles = exact_quantiles(rows, measures, [percent / 100 for percent in percents]) if measures else {}
+    settings += [(measure, value) for measure, values in quantiles.items() for value in values]
     listed = F.array(*(F.struct(F.lit(feature), F.lit(value)) for feature, value in settings))
     varied = (
         on_all_cores(rows)
@@ -45,13 +44,3 @@ def _with_indicator_set(column: str) -> Column:
             WHEN feature != '{column}_' || {column} THEN {column}
         END"""
     )
-
-
-def _quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> list[tuple[str, float]]:
-    """The distinct exact quantiles of each measure. A sketch would give other ones from run to run."""
-    counts = materialize(rows.unpivot([], list(measures), "feature", "value").groupBy("feature", "value").count())
-    row_count = rows.count()
-    positions = [max(1, math.ceil(row_count * percent / 100)) for percent in percents]
-    holds_one = " OR ".join(f"{position} - coalesce(below, 0) BETWEEN 1 AND count" for position in positions)
-    found = with_running(counts, ["feature"], ["value"], below=(F.sum, "count")).where(holds_one)
-    return sorted(map(tuple, found.select("feature", "value").collect()))

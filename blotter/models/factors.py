@@ -1,22 +1,26 @@
 """A random forest that explains hourly counts by block group, calendar and census measures."""
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.files import Folder
 from blotter.functions.localtime import HOURS, MONTHS, WEEKDAYS
-from blotter.models.layout import repeatable_layout
+from blotter.models.trees import Forest, Nodes, grow_forest
+from blotter.operators.joins import lookup_join
+from blotter.operators.ordering import exact_quantiles, with_position
+from blotter.scratch import materialize, temporary_results
 from blotter.sources.schemas import MEASURES
 
 CALENDAR_LEVELS = {"dow": WEEKDAYS, "month": MONTHS, "hours": HOURS}
 CATEGORIES = ("geo_id", *CALENDAR_LEVELS)
 
-# A forest does much work per row, so even a small table is spread over a few tasks.
-_ROWS_WORTH_A_TASK = 2_000
+_FEATURES = (*MEASURES, *CATEGORIES)
 
 
 @dataclass(frozen=True)
@@ -24,89 +28,82 @@ class FactorForest:
     """The forest's settings.
 
     Attributes:
-        trees: the number of trees.
+        trees: the number of trees, each grown on a bootstrap sample.
         max_depth: the most splits on the way to a leaf. Most counts are 1, so deep trees learn only noise.
-        sample_share: the share of the rows that each tree draws, without replacement.
-        leaf_rows: the fewest rows in a leaf; in a small table, a fiftieth of its rows are enough.
-        separable_areas: leaves grow until no more than this many block groups can fill one alone.
+        leaf_rows: the fewest drawn rows in a leaf.
+        bins: a measure may be split at the borders of so many equal shares of the rows.
     """
 
-    trees: int = 20
+    trees: int = 100
     max_depth: int = 6
-    sample_share: float = 0.632
-    leaf_rows: int = 20
-    separable_areas: int = 256
+    leaf_rows: int = 1
+    bins: int = 32
 
 
 SHALLOW_FOREST = FactorForest()
 
 
+@dataclass(frozen=True)
 class FactorModel:
-    """The fitted encoding and forest. Rows need the `CATEGORIES` as text and all measures, finite."""
+    """A fitted forest, and the number by which it knows each block group that it splits off.
+
+    Rows need the `CATEGORIES` as text and all measures, finite.
+    """
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
+    forest: Forest
+    areas: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, seed: int, forest: FactorForest = SHALLOW_FOREST) -> "FactorModel":
-        """Learn `crimes` from stored rows, with every feature eligible at each split.
-
-        MLlib holds a number per row and feature, so an indicator for each block group would grow with
-        the square of the data. But a block group with fewer rows than a leaf needs can never be split
-        off. Its indicator is left out, which changes no tree and bounds the width of the vectors.
-        """
-        row_count = rows.count()
-        if row_count == 0:
-            return cls(PipelineModel([SQLTransformer(statement="SELECT *, double(NULL) AS predicted FROM __THIS__")]))
-
-        busiest = rows.groupBy("geo_id").count().orderBy(F.desc("count")).take(forest.separable_areas + 1)
-        leaf_rows = max(1, min(forest.leaf_rows, row_count // 50))
-        if len(busiest) > forest.separable_areas:
-            leaf_rows = max(leaf_rows, busiest[-1]["count"] + 1)
-        encoding = _encoding([geo_id for geo_id, count in busiest if count >= leaf_rows])
-
-        regressor = RandomForestRegressor(
-            labelCol="crimes",
-            predictionCol="predicted",
-            numTrees=forest.trees,
-            maxDepth=forest.max_depth,
-            minInstancesPerNode=leaf_rows,
-            featureSubsetStrategy="all",
-            bootstrap=False,
-            subsamplingRate=forest.sample_share,
-            seed=seed,
-        )
-        training = PipelineModel(encoding).transform(repeatable_layout(rows, row_count, _ROWS_WORTH_A_TASK))
-        return cls(PipelineModel([*encoding, regressor.fit(training)]))
+    def fit(cls, rows: DataFrame, seed: int, settings: FactorForest = SHALLOW_FOREST) -> "FactorModel":
+        """Learn `crimes` from stored rows. Every measure and every value of a category competes at each split."""
+        with temporary_results(rows.sparkSession):
+            borders = exact_quantiles(rows, MEASURES, [part / settings.bins for part in range(1, settings.bins)])
+            numbered = with_position(rows.select("geo_id").distinct(), ["geo_id"])
+            areas = numbered.selectExpr("geo_id", "position AS _area")
+            drawn = lookup_join(rows.withColumn("lot", F.xxhash64(F.lit(seed), "*")), areas, ["geo_id"], "left")
+            table = materialize(drawn.select(_features().alias("features"), F.col("crimes").alias("label"), "lot"))
+            forest = grow_forest(table, list(borders.values()), settings.trees, settings.max_depth, settings.leaf_rows)
+
+            used = np.unique(forest.nodes.value[forest.nodes.feature == _FEATURES.index("geo_id")]).astype(np.int64)
+            numbers = rows.sparkSession.createDataFrame(pa.table({"_area": used}))
+            return cls(forest, dict(lookup_join(areas, numbers, ["_area"]).select("geo_id", "_area").collect()))
 
     @classmethod
-    def load(cls, path: str) -> "FactorModel":
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Store the forest together with its encoding, in a folder that does not exist yet."""
-        self._pipeline.save(path)
+    def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        stored = json.loads(Folder(spark, path).read_text("model.json"))
+        if stored["encoding"] != _encoding():
+            raise ValueError(f"the model at {path} was trained on other features")
+        return cls(Forest(stored["trees"], len(MEASURES), Nodes(*map(np.array, stored["nodes"]))), stored["areas"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the forest together with its encoding, in a folder that holds no model yet."""
+        nodes = [values.tolist() for values in self.forest.nodes]
+        stored = {"encoding": _encoding(), "areas": self.areas, "trees": self.forest.trees, "nodes": nodes}
+        Folder(spark, path).create_text("model.json", json.dumps(stored))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, which is null if there were no training rows. An unseen category sets no indicator."""
-        return self._pipeline.transform(rows).drop("categories", "indicators", "features")
+        known = {"geo_id": pa.array(self.areas, pa.string()), "_area": pa.array(self.areas.values(), pa.int64())}
+        numbered = lookup_join(rows, rows.sparkSession.createDataFrame(pa.table(known)), ["geo_id"], "left")
+        return numbered.select(*rows.columns, self.forest.predict(_features()).alias("predicted"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, for the features that have one."""
-        if not isinstance(self._pipeline.stages[-1], RandomForestRegressionModel):
-            return {}
-        _, indicators, _, forest = self._pipeline.stages
-        shares = zip([*MEASURES, *indicators.vocabulary], forest.featureImportances.toArray().tolist(), strict=True)
-        return {feature: share for feature, share in shares if share > 0}
-
-
-def _encoding(areas: list[str]) -> list:
-    """Pipeline stages that match categories to indicators by name and put them after the measures."""
-    levels = {"geo_id": areas} | CALENDAR_LEVELS
-    vocabulary = [f"{column}_{value}" for column in CATEGORIES for value in sorted(levels[column])]
-    names = ", ".join(f"'{column}_' || {column}" for column in CATEGORIES)
-    return [
-        SQLTransformer(statement=f"SELECT *, array({names}) AS categories FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="categories", outputCol="indicators"),
-        VectorAssembler(inputCols=[*MEASURES, "indicators"], outputCol="features"),
-    ]
+        nodes, shares = self.forest.nodes, defaultdict(float)
+        levels = {"geo_id": {number: name for name, number in self.areas.items()}} | CALENDAR_LEVELS
+        whole = nodes.gain.sum()
+        for node in np.flatnonzero(nodes.gain):
+            column = _FEATURES[nodes.feature[node]]
+            feature = f"{column}_{levels[column][int(nodes.value[node])]}" if column in levels else column
+            shares[feature] += float(nodes.gain[node] / whole)
+        return dict(shares)
+
+
+def _features() -> Column:
+    calendar = (f"array_position(array{tuple(levels)}, {name}) - 1" for name, levels in CALENDAR_LEVELS.items())
+    numbers = (f"double(coalesce({number}, -1))" for number in ("_area", *calendar))
+    return F.expr(f"array({', '.join([*MEASURES, *numbers])})")
+
+
+def _encoding() -> list[list[str]]:
+    return [list(names) for names in (_FEATURES, *CALENDAR_LEVELS.values())]

@@ -1,5 +1,6 @@
 """Row order without a window that one task must hold."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -89,5 +90,19 @@ def with_running(
     return running(rows.where(~hot.contain(*keys)), *keys).unionByName(spread)
 
 
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+    """The distinct quantiles of each column, ascending. A sketch would give other ones from run to run."""
+    counts = materialize(rows.unpivot([], list(columns), "name", "value").groupBy("name", "value").count())
+    row_count = rows.count()
+    positions = F.lit([max(1, math.ceil(row_count * share)) for share in shares]).cast("array<long>")
+    below = F.coalesce("below", F.lit(0))
+    holds_one = F.exists(positions, lambda position: (position - below).between(1, F.col("count")))
+    found = with_running(counts, ["name"], ["value"], below=(F.sum, "count")).where(holds_one)
+    quantiles = {name: [] for name in columns}
+    for name, value in sorted(found.select("name", "value").collect()):
+        quantiles[name].append(value)
+    return quantiles
+
+
 def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

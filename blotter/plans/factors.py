@@ -131,9 +131,9 @@ def saved_model_scoring(
     rows = materialize(with_measures(counts, read_area_profiles(spark, source_dir)))
     is_past = F.year(F.col("dates").cast("date")) < study.rate_years[-1]
     path = f"{TableFolder(spark, target_dir).path}/models/{uuid.uuid4().hex}"
-    FactorModel.fit(rows.where(is_past), study.seed, forest).save(path)
+    FactorModel.fit(rows.where(is_past), study.seed, forest).save(spark, path)
     logger.info("stored the model at %s", path)
-    return FactorModel.load(path).predict(rows.where(~is_past)).select(*_COUNT_COLUMNS, "predicted")
+    return FactorModel.load(spark, path).predict(rows.where(~is_past)).select(*_COUNT_COLUMNS, "predicted")
 
 
 def with_measures(hourly_counts: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import MONTHS, WEEKDAYS
 from blotter.models.effects import partial_dependence
-from blotter.models.factors import FactorForest, FactorModel
+from blotter.models.factors import FactorModel
+from blotter.models.trees import grow_forest
 from blotter.plans import factors
 from blotter.sources.schemas import MEASURES
 from tests.support.compare import expected, rows_of
@@ -62,9 +64,37 @@ def test_planted_effects_are_measured(model, planted):
     ]
 
 
-def test_a_narrow_layout_still_finds_the_busy_block_group(planted):
-    narrow = FactorModel.fit(planted, 0, FactorForest(leaf_rows=1, separable_areas=2))
-    assert max(narrow.importances(), key=narrow.importances().get) == "geo_id_300"
+def test_a_quiet_block_group_among_hundreds_of_busier_ones_ranks_first(spark):
+    rows = spark.range(300 * 60 + 40).selectExpr(
+        "1 + pmod(hash(id), 2) + IF(id >= 300 * 60, 10L, 0L) AS crimes",
+        "string(id div 60) AS geo_id",
+        "'Monday' AS dow",
+        "'May' AS month",
+        "string(id % 24) AS hours",
+        *(f"double(id % 7) AS {name}" for name in MEASURES),
+    )
+    assert FactorModel.fit(rows, 0).importances()["geo_id_300"] > 0.95
+
+
+def test_each_split_is_the_best_of_all(any_spark, monkeypatch):
+    monkeypatch.setattr("blotter.models.trees.DRAWS_CUMULATIVE", [-1.0])
+    chance = np.random.default_rng(0)
+    features = np.column_stack([chance.integers(0, 8, (400, 2)), chance.integers(-1, 30, 400)]).astype(float)
+    labels = chance.integers(0, 20, 400) + 3 * (features[:, 0] > 4) + 9 * (features[:, 2] == -1)
+    rows = list(zip(features.tolist(), labels.tolist(), range(400)))
+    table = frame(any_spark, rows, "features array<double>, label long, lot long")
+    forest = grow_forest(table, [range(7)] * 2, trees=1, max_depth=3, leaf_rows=2)
+
+    def least_error(inside: np.ndarray, depth: int) -> float:
+        tests = [features[:, measure] <= value for measure in (0, 1) for value in range(7)]
+        tests += [features[:, 2] == value for value in range(30)]
+        splits = [(inside & test, inside & ~test) for test in tests if 2 <= (inside & test).sum() <= inside.sum() - 2]
+        if not (depth and splits):
+            return labels[inside].var() * inside.sum()
+        best = min(splits, key=lambda sides: sum(least_error(side, 0) for side in sides))
+        return sum(least_error(side, depth - 1) for side in best)
+
+    assert labels.var() * 400 - forest.nodes.gain.sum() == pytest.approx(least_error(np.ones(400, bool), 3))
 
 
 def test_the_model_does_not_depend_on_how_the_rows_are_stored(planted):
@@ -72,10 +102,10 @@ def test_the_model_does_not_depend_on_how_the_rows_are_stored(planted):
     assert FactorModel.fit(noisy.repartition(7), 0).importances() == FactorModel.fit(noisy.coalesce(1), 0).importances()
 
 
-def test_a_loaded_model_predicts_as_the_trained_one_also_for_unseen_categories(model, planted, tmp_path):
+def test_a_loaded_model_predicts_as_the_trained_one_also_for_unseen_categories(spark, model, planted, tmp_path):
     rows = planted.union(planted.withColumns({"geo_id": F.lit("unseen"), "dow": F.lit(None)}))
-    model.save(str(tmp_path / "model"))
-    predicted = rows_of(FactorModel.load(str(tmp_path / "model")).predict(rows))
+    model.save(spark, str(tmp_path / "model"))
+    predicted = rows_of(FactorModel.load(spark, str(tmp_path / "model")).predict(rows))
     assert len(predicted) == 6_000 and predicted == rows_of(model.predict(rows))
 
 
