@@ -6,23 +6,22 @@ aggregations. MLlib would take a series of jobs for each of thousands of distric
 leave nodes below a given size unsplit.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import repeatable_mean, uniform
-
-# How often a row is drawn into a bootstrap sample follows a Poisson distribution with mean 1.
-_DRAWS_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+from blotter.models.trees import DRAWS_CUMULATIVE
 
 
 @dataclass(frozen=True)
 class SeasonalForest:
-    """The settings of a forest. The defaults are those of the dashboard's forecast."""
+    """The settings of a forest. The defaults are those of the dashboard's forecast.
+
+    `min_rows_to_split` counts all history rows of a node's months, which is how many a tree draws on average.
+    """
 
     trees: int = 20
     max_depth: int = 10
@@ -66,15 +65,15 @@ def predict_months(
 
 
 def _bootstrap_samples(history: DataFrame, series: Sequence[str], trees: int, seed: int) -> DataFrame:
-    """One row per series and `tree`, whose `sample` sums up the rows drawn of each month."""
-    draws = " + ".join(f"int(lot >= {threshold}D)" for threshold in _DRAWS_CUMULATIVE)
+    """One row per series and `tree`, whose `sample` has each month's `rows` and sums up those drawn."""
+    draws = " + ".join(f"int(lot >= {threshold}D)" for threshold in DRAWS_CUMULATIVE)
     return (
         history.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
         .withColumn("lot", uniform(F.lit(seed), "tree", "year", "month"))
         .withColumn("draws", F.expr(draws))
-        .where(F.col("lot") >= _DRAWS_CUMULATIVE[0])
         .groupBy(*series, "tree", "month")
         .agg(F.expr("count(*) AS rows"), F.expr("sum(draws) AS weight"), F.expr("sum(draws * crimes) AS total"))
+        .where("weight > 0")
         .groupBy(*series, "tree")
         .agg(F.collect_list(F.struct("month", "rows", "weight", "total")).alias("sample"))
     )

@@ -53,6 +53,14 @@ def test_nodes_with_few_rows_stay_unsplit(spark):
     assert len(set(predictions(spark, seasons(years=19)))) > 8
 
 
+@pytest.mark.parametrize("rows", [100, 103, 120])
+@pytest.mark.parametrize("season", [lambda month: month**2, lambda month: 60 - 10 * abs(month - 7)])
+def test_a_short_history_is_followed_closely(spark, rows, season):
+    history = pd.DataFrame([(year, month, season(month) + year % 3) for year, month, _ in seasons()[:rows]])
+    gaps = predictions(spark, history.values.tolist()) - history.groupby(1)[2].mean()
+    assert np.sqrt((gaps**2).mean()) <= history[2].std(ddof=0) / 4
+
+
 def test_an_unseen_month_is_forecast_too(spark):
     history = [row for row in seasons() if row[1] != 6]
     counts = [crimes for *_, crimes in history]
