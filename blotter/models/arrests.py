@@ -1,39 +1,55 @@
-"""The chance of an arrest, by logistic regression on categorical traits."""
+"""The chance of an arrest, from categorical traits that each multiply its odds."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.layout import repeatable_layout
+from blotter.operators.joins import lookup_join
 from blotter.scratch import materialize
 
-# Hashing needs no vocabulary, so the model keeps its size however many values the traits take.
-_HASHED_FEATURES = 2**14
-# Partial sums arrive in any order, which moves the last digits of the coefficients.
-_DECIMALS = 6
-
 
 def predict_arrests(past: DataFrame, incidents: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Learn `arrest` from `past` and add its `probability` to `incidents`; null if there is nothing to learn from.
 
-    Incidents with equal traits and outcome become one weighted row, so that the optimiser's passes
-    run over far fewer rows. A null or unseen value drops no row.
+    This is a logistic model fitted stage by stage: each trait in turn explains what those before it have left, so the
+    most telling should come first. A trait's effects are a table with a row for every value, however many there are.
+    Null is a value like any other, and an unseen value has no effect.
     """
-    cases = materialize(past.groupBy(*traits, F.expr("double(arrest) AS label")).agg(F.count("*").alias("weight")))
-    seen = cases.selectExpr("count(*) AS rows", "sum(weight) AS incidents").first()
-    if seen["rows"] == 0:
-        return incidents.withColumn("probability", F.lit(None).cast("double"))
-
-    traits = list(traits)
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=traits, categoricalCols=traits, outputCol="features")
-    # This penalty is a standard normal prior on every coefficient, which keeps rare values near the average.
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=1 / seen["incidents"], standardization=False, tol=1e-4
-    )
-    model = regression.fit(hasher.transform(repeatable_layout(cases, seen["rows"])))
-    probability = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return model.transform(hasher.transform(incidents)).select(*incidents.columns, probability.alias("probability"))
+    cases = materialize(past.groupBy(*traits).agg(F.count("*").alias("cases"), F.count_if("arrest").alias("arrests")))
+    [share] = cases.selectExpr("sum(arrests) / sum(cases)").first()
+    stages: list[tuple[str, DataFrame]] = []
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return reduce(_with_effect, stages, rows.withColumn("probability", F.lit(share).cast("double")))
+
+    for trait in traits:
+        if (effects := _effects(scored(cases), trait)) is not None:
+            stages.append((trait, effects))
+    return scored(incidents).select(*incidents.columns, "probability")
+
+
+def _effects(cases: DataFrame, trait: str) -> DataFrame | None:
+    """For each `_value` of a trait, the `_factor` on the odds; None if the values differ no more than by chance."""
+    # Unlike doubles, decimals add up to the same last digit in any order.
+    expected = F.expr("double(sum(cast(cases * probability AS decimal(28, 9)))) AS expected")
+    totals = (F.sum(name).alias(name) for name in ("cases", "arrests"))
+    values = materialize(cases.groupBy(F.struct(trait).alias("_value")).agg(*totals, expected))
+
+    # The variance of the true log-odds among the values, by the method of moments, tells how far to trust a rare one.
+    noise = "expected * (cases - expected) / cases"
+    terms = (f"pow(arrests - expected, 2) / cases - {noise} / cases", f"pow({noise}, 2) / cases")
+    excess, scale = values.selectExpr(*(f"double(sum(cast({term} AS decimal(28, 9))))" for term in terms)).first()
+    if not scale or excess <= 0:
+        return None
+    prior = f"{2 * scale / excess}D"
+    factor = f"(arrests + {prior}) / (expected + {prior}) * (cases - expected + {prior}) / (cases - arrests + {prior})"
+    return values.selectExpr("_value", f"{factor} AS _factor")
+
+
+def _with_effect(rows: DataFrame, stage: tuple[str, DataFrame]) -> DataFrame:
+    trait, effects = stage
+    raised = F.col("probability") * F.coalesce("_factor", F.lit(1))
+    found = lookup_join(rows.withColumn("_value", F.struct(trait)), effects, ["_value"], "left", costly_facts=True)
+    return found.withColumn("probability", raised / (raised + (1 - F.col("probability")))).drop("_value", "_factor")

@@ -131,13 +131,13 @@ def _linked_crowds(crowds: DataFrame, closeness: Closeness) -> DataFrame:
             "node", "part AS box", "other", "other_part AS other_box"
         )
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         boxes = undecided.selectExpr("stack(2, node, box, other, other_box) AS (node, box)").distinct()
         inside = lookup_join(crowds.withColumn("box", closeness.box(level)), boxes, ["node", "box"], "left_semi")
         parts = _extents(inside.withColumn("part", closeness.box(level + 1)), ["node", "box", "part"], closeness)
         other_parts = parts.toDF("other", "other_box", "other_part", "other_extent")
         facing = undecided.join(parts, ["node", "box"]).join(other_parts, ["other", "other_box"])
-    return reduce(DataFrame.union, links)
+    raise ArithmeticError("some sites are so nearly at the reach from each other that rounding decides their link")
 
 
 def _extents(sites: DataFrame, keys: list[str], closeness: Closeness) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.models.arrests import predict_arrests
 from blotter.plans import predictions
 from blotter.sources.tables import read_sources, table_path
 from tests.support.compare import expected, rows_of
@@ -83,6 +84,17 @@ def test_arrest_chances_rank_as_well_as_the_offence_class_without_seeing_outcome
     assert list(flipped.orderBy("unique_key").toPandas().probability) == list(scores.probability)
 
 
+def test_offence_classes_stay_apart_among_very_many_districts(spark):
+    past = spark.range(200_000).selectExpr(
+        "string(id % 10) AS primary_type",
+        "pmod(hash(id), 40000) AS district",
+        "pmod(hash(-id), 10) < id % 10 AS arrest",
+    )
+    scored = predict_arrests(past, past, ["primary_type", "district"])
+    for kind, least, most in scored.groupBy("primary_type").agg(F.min("probability"), F.max("probability")).collect():
+        assert [least, most] == pytest.approx([int(kind) / 10] * 2, abs=0.04)
+
+
 @pytest.mark.parametrize(("past", "probability"), [([], None), ([homicide(1, arrest=True)], 1.0)])
 def test_arrest_chances_with_next_to_nothing_to_learn_from(spark, tmp_path, past, probability):
     source_dir = write_sources(tmp_path, incidents=[*past, homicide(2, "2019-01-01", arrest=False, primary_type=None)])
