@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging.config
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
@@ -16,18 +16,22 @@ from blotter.jobs import all_jobs
 from blotter.scratch import temporary_results
 from blotter.session import build_session, size_shuffles
 from blotter.sinks.database import Database
+from blotter.sources.tables import SHAPES_DIR_SETTING
+from blotter.study import Study
 
 logger = logging.getLogger("blotter")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and write or show its result. Returns the exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one of `jobs`, by default of those on incidents, and write or show its result. Returns the exit status."""
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     if options.log_settings:
         logging.config.dictConfig({"disable_existing_loggers": False} | json.loads(options.log_settings.read_text()))
     spark = build_session()
+    if options.shapes_dir:
+        spark.conf.set(SHAPES_DIR_SETTING, options.shapes_dir)
     try:
         # The batches of a stream are far smaller than its source.
         if "files_per_batch" not in options:
@@ -44,16 +48,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description="Analytics for located, time-stamped incidents.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("source_dir", help="the folder of the source tables")
         command.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
+        command.add_argument("--shapes-dir", help="a folder written by prepare_shapes, to take the map from")
         command.add_argument("--log-file", help="a file to add progress and errors to")
         command.add_argument("--log-settings", type=Path, help="a JSON file for logging.config, say to mail failures")
         for setting in _optional_parameters(job):
@@ -74,17 +79,11 @@ def _add_option(command, name: str, annotation: type, default: object) -> None:
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
-        parse = {date: date.fromisoformat, range: _years}.get(kind, kind)
+        parse = date.fromisoformat if kind is date else kind
         count = "+" if isinstance(default, tuple) else None
         command.add_argument(flag, type=parse, nargs=count, default=default, help="default: %(default)s")
 
 
-def _years(text: str) -> range:
-    """The years of a span such as 2015-2019."""
-    first, last = map(int, text.split("-"))
-    return range(first, last + 1)
-
-
 def _settings(spark: SparkSession, options: argparse.Namespace) -> dict:
     given = vars(options)
 
@@ -99,4 +98,6 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _optional_parameters(job: Callable) -> list[inspect.Parameter]:
-    return [one for one in inspect.signature(job).parameters.values() if one.default is not one.empty]
+    """A job's settings. A run from the command line reports as of today, whatever the job's own default study."""
+    optional = (one for one in inspect.signature(job).parameters.values() if one.default is not one.empty)
+    return [one.replace(default=Study()) if one.name == "study" else one for one in optional]

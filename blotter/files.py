@@ -20,10 +20,8 @@ class Folder:
         """The names that match a glob pattern, ascending."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        statuses = self._fs.globStatus(self._child(pattern))
-        return statuses[len(statuses) - 1].getPath().getName() if statuses else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def bytes_under(self, name: str) -> int:
         return self._fs.getContentSummary(self._child(name)).getLength()

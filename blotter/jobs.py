@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
+    return {name: function for module in modules for name, function in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators.sizing import (
     fits_broadcast,
-    fits_broadcast_unpacked,
     fits_one_task,
+    row_bytes,
     rows_per_task,
     shuffle_partitions,
+    unpacked_fits_broadcast,
 )
 from blotter.scratch import materialize
 
@@ -22,6 +23,9 @@ _SAMPLED_ROWS_PER_TASK = 1_000
 # Every key beyond the heaviest thousand holds under a thousandth of the rows.
 _SPREAD_KEYS = 1_000
 _WAVES = 4
+# A key with no more rows on one side of a join multiplies the work of a task too little to matter.
+_FEW_MATCHES = 8
+_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -98,24 +102,67 @@ def salted_join(
 
 
 def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join in which a key may be hot on either side. `right` is read several times, `left` once.
+    """Left join in which a key may be hot on either side, or only by the product of both.
 
-    Only an inner join can spread the right side. That is all its hot keys need, as they are sure to match.
+    `right` is read several times, `left` once. Only an inner join can spread the right side. That is all that
+    its repeated keys need, as they are sure to match.
     """
-    if fits_broadcast(right) and fits_broadcast_unpacked(right):
-        return left.join(F.broadcast(right), list(on), "left")
+    sizes = right.groupBy(*on).agg(F.count("*").alias("_right_rows"), F.sum(row_bytes(right)).alias("_bytes"))
+    most_rows, all_bytes = sizes.agg(F.max("_right_rows"), F.sum("_bytes")).fillna(0).first()
 
-    def shuffled_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    def plain_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+        if unpacked_fits_broadcast(right.sparkSession, all_bytes):
+            return facts.join(F.broadcast(lookup), list(on), "left")
+        facts = materialize(facts)
         return salted_join(facts, lookup.hint("merge"), on, find_hot_keys(facts, on), "left").drop(SALT)
 
-    left, hot = materialize(left), _sample_hot_keys(right, on)
-    if hot is None:
-        return shuffled_join(left, right)
-    heavy = right.where(hot.contain(*on))
-    heavy_keys = materialize(heavy.select(*on).distinct())
-    ordinary = shuffled_join(lookup_join(left, heavy_keys, on, "left_anti"), right.where(~hot.contain(*on)))
-    spread = salted_join(heavy.hint("merge"), lookup_join(left, heavy_keys, on, "left_semi"), on, hot)
-    return ordinary.unionByName(spread.drop(SALT))
+    if most_rows <= _FEW_MATCHES:
+        return plain_join(left, right)
+    repeated = materialize(sizes.drop("_bytes").where(f"_right_rows > {_FEW_MATCHES}").dropna())
+    sides = materialize(left), right
+    ordinary = plain_join(*(lookup_join(side, repeated, on, "left_anti") for side in sides))
+    return ordinary.unionByName(_tiled_join(*sides, on, repeated))
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Inner join on the given `keys`. Each key's rectangle of pairs is cut into tiles that go to different tasks."""
+    sizes = left.groupBy(*on).agg(F.count("*").alias("_left_rows")).join(keys, list(on))
+    sizes = materialize(sizes.withColumn("_pairs", F.col("_left_rows").cast("double") * F.col("_right_rows")))
+    tasks, tile = _tiling(sizes, "_pairs")
+    # Square tiles need the fewest copies of the rows.
+    tiles = F.ceil(F.col("_pairs") / tile)
+    across = F.least(tiles, F.ceil(F.col("_right_rows") / math.sqrt(tile)))
+    grids = sizes.select(*on, across.alias("_columns"), F.ceil(tiles / across).alias("_rows"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The numbers tell exact copies apart. They are stored, so that a retried task sees the same.
+        numbered = materialize(lookup_join(side, grids, on).withColumn("_id", F.monotonically_increasing_id()))
+        places = f"pmod(xxhash64(_id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+        return numbered.select(*side.columns, *map(F.expr, places)).repartition(tasks, *on, "_row", "_column")
+
+    by_row, by_column = dealt(left, "_row", "_column"), dealt(right, "_column", "_row")
+    return by_row.join(by_column.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
+
+
+def pairs_within(groups: DataFrame, members: str, one: str, other: str) -> DataFrame:
+    """Each row once per ordered pair of different `members`, for jobs whose result is these pairs.
+
+    A long list is cut into slices, and the pairs of slices are shuffled before they are expanded.
+    """
+    groups = materialize(groups)
+    tasks, tile = _tiling(groups, F.pow(F.size(members), 2))
+    side = math.ceil(math.sqrt(tile))
+    slices = f"explode(transform(sequence(1, size({members}), {side}), start -> slice({members}, start, {side})))"
+    tiles = groups.selectExpr("*", f"{slices} AS {one}").selectExpr(f"* EXCEPT ({members})", f"{slices} AS {other}")
+    spread = tiles.repartition(tasks, one, other)
+    return spread.withColumn(one, F.explode(one)).withColumn(other, F.explode(other)).where(f"{one} != {other}")
+
+
+def _tiling(groups: DataFrame, pairs: Column | str) -> tuple[int, float]:
+    """How many tasks should share the groups' pairs, and how many pairs make a tile, of which each gets several."""
+    spark, total = groups.sparkSession, groups.agg(F.sum(pairs)).first()[0] or 1
+    tasks = min(math.ceil(total / rows_per_task(spark)), _WAVES * shuffle_partitions(spark))
+    return tasks, total / (tasks * _TILES_PER_TASK)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

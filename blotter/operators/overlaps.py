@@ -8,6 +8,7 @@ they meet, put a point just north of every stretch and see which points fall int
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import pairs_within
 from blotter.operators.shape_index import ShapeIndex
 from blotter.operators.shapes import line_edges
 from blotter.scratch import materialize
@@ -33,11 +34,7 @@ def overlapping_pairs(index: ShapeIndex) -> DataFrame:
         .select("shapes")
         .distinct()
     )
-    return (
-        stacks.selectExpr("shapes", "posexplode(shapes) AS (position, first)")
-        .selectExpr("first", "explode(slice(shapes, position + 2, size(shapes))) AS second")
-        .distinct()
-    )
+    return pairs_within(stacks, "shapes", "first", "second").where("first < second").distinct()
 
 
 def _cut_edges(index: ShapeIndex) -> DataFrame:

@@ -50,6 +50,18 @@ STRAIGHT = EdgeModel(
 )
 
 
+@dataclass(frozen=True)
+class LocatedPoints:
+    """Stored points, each with the `key` of every shape that strictly contains it."""
+
+    found: DataFrame
+    key: str
+
+    def containing(self, rows: DataFrame) -> DataFrame:
+        """Each row once per shape that contains its point; other rows drop."""
+        return lookup_join(rows, self.found, POINT).select(*rows.columns, self.key)
+
+
 @dataclass(frozen=True)
 class ShapeIndex:
     """The stored pieces of a set of shapes.
@@ -93,8 +105,11 @@ class ShapeIndex:
 
         Incidents are placed on a few points per street block, so the geometry is done per distinct point.
         """
-        found = materialize(self.containing(rows.select(*POINT).distinct()))
-        return lookup_join(rows, found, POINT).select(*rows.columns, self.key)
+        return self.for_points_of(rows).containing(rows)
+
+    def for_points_of(self, rows: DataFrame) -> LocatedPoints:
+        """Do the geometry once, for several jobs on these rows or on some of them."""
+        return LocatedPoints(materialize(self.containing(rows.select(*POINT).distinct())), self.key)
 
     def containing(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Like `locate`, in a single pass, for rows that are all different."""

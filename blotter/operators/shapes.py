@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.wkt import parse_readable
+from blotter.operators.joins import lookup_join, pairs_within
 from blotter.operators.sizing import on_all_cores
+from blotter.scratch import materialize
 
 
-def parse_shapes(block_groups: DataFrame, *, keep_unreadable: bool = False) -> DataFrame:
-    """One row per readable shape: `geo_id` and `polygons`. With `keep_unreadable`, the others stay as null."""
+def parse_shapes(block_groups: DataFrame, *keep: str, keep_unreadable: bool = False) -> DataFrame:
+    """One row per readable shape with an id: `geo_id`, the `keep` columns and `polygons`.
+
+    With `keep_unreadable`, the others stay as null. Block groups that have their `polygons` are not parsed again.
+    """
+    named = block_groups.where(F.col("geo_id").isNotNull())
+    if "polygons" in named.columns:
+        return named.where(F.isnotnull("polygons") | F.lit(keep_unreadable)).select("geo_id", *keep, "polygons")
     explode = F.explode_outer if keep_unreadable else F.explode
     polygons = explode(parse_readable("blockgroup_geom")).alias("polygons")
-    return on_all_cores(block_groups, "geo_id").select("geo_id", polygons)
+    return on_all_cores(named, "geo_id").select("geo_id", *keep, polygons)
 
 
 def describe_shapes(shapes: DataFrame) -> DataFrame:
@@ -83,8 +91,10 @@ def neighbour_links(lines: DataFrame) -> DataFrame:
 
 def connecting_links(lines: DataFrame) -> DataFrame:
     """Fewer pairs than `neighbour_links` that connect the same shapes: at each point, the first with the others."""
-    borders = _shared(_listed_points(lines), "x", "y")
-    return borders.selectExpr("owners[0] AS geo_id", "explode(owners) AS neighbour_id").distinct()
+    points = materialize(_listed_points(lines))
+    owners = points.groupBy("x", "y").agg(F.min("geo_id").alias("first"), F.max("geo_id").alias("last"))
+    shared = materialize(owners.where("first < last").drop("last"))
+    return lookup_join(points, shared, ["x", "y"]).selectExpr("first AS geo_id", "geo_id AS neighbour_id").distinct()
 
 
 def _listed_points(lines: DataFrame) -> DataFrame:
@@ -102,8 +112,4 @@ def _shared(parts: DataFrame, *place: str) -> DataFrame:
 
 def _pairs_of_owners(borders: DataFrame) -> DataFrame:
     """Pairs are formed once per border, not at each of its points."""
-    return (
-        borders.selectExpr("*", "explode(owners) AS geo_id")
-        .selectExpr("* EXCEPT (owners)", "explode(owners) AS neighbour_id")
-        .where("geo_id != neighbour_id")
-    )
+    return pairs_within(borders, "owners", "geo_id", "neighbour_id")

@@ -1,6 +1,7 @@
 """How large a table is, and so how it may be laid out. No result depends on these figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK_SETTING = "spark.blotter.rowsPerTask"
@@ -36,12 +37,20 @@ def fits_broadcast(rows: DataFrame, copies: float = 1) -> bool:
     return planned_bytes(rows) * copies <= _broadcast_limit(rows.sparkSession)
 
 
-def fits_broadcast_unpacked(rows: DataFrame) -> bool:
-    """Like `fits_broadcast`, but by measuring flat rows. A tiny file can hold any number of copies of one."""
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of a flat row in memory. A tiny file can hold any number of copies of one."""
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (1 + len(rows.columns))}L", *lengths])
-    [size] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return size <= _USUAL_COMPRESSION * _broadcast_limit(rows.sparkSession)
+    return F.expr(" + ".join([f"{8 * (1 + len(rows.columns))}L", *lengths]))
+
+
+def unpacked_fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Like `fits_broadcast`, for a sum of `row_bytes`."""
+    return size <= _USUAL_COMPRESSION * _broadcast_limit(spark)
+
+
+def keys_per_broadcast(spark: SparkSession) -> int:
+    """How many rows of one number are within the broadcast limit."""
+    return _USUAL_COMPRESSION * _broadcast_limit(spark) // _BYTES_PER_NARROW_ROW
 
 
 def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:

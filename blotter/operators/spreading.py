@@ -1,22 +1,58 @@
 """Values that spread from block groups to their neighbours.
 
 `values` is a stored table of `geo_id` and `value`. `links` holds `geo_id` and `neighbour_id`, each
-pair once in both directions.
+pair once in both directions, and as `weight` the number of neighbours that the latter stands for.
 """
 
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import find_hot_keys, lookup_join, salted_join
+from blotter.operators.shapes import neighbour_links, shape_rings
 from blotter.scratch import materialize
 
 _STEPS_PER_PLAN = 5
 _RINGS_PER_SWEEP = 6
 
 
+class AreaGraph(NamedTuple):
+    """The block groups' neighbourhoods, with one node for all that are twins.
+
+    Twins list the same points, so they have the same neighbours, each other included. A pile of n copies of a shape
+    thus has one link instead of n squared. `members` gives each `geo_id` its `node`, the smallest id among its twins.
+    """
+
+    members: DataFrame
+    values: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, shapes: DataFrame, values: DataFrame, alike: Column | str = "value") -> "AreaGraph":
+        """From stored shapes and their values. Twins must also agree in `alike`; their node has their mean value."""
+        points = F.sort_array(F.array_distinct(F.flatten(F.flatten("polygons"))))
+        outlines = shapes.select("geo_id", F.array(F.xxhash64(points), F.xxhash64(F.lit(1), points)).alias("outline"))
+        areas = materialize(outlines.join(values, "geo_id").withColumn("kind", F.struct("outline", alike)))
+        figures = F.min("geo_id").alias("node"), F.avg("value").alias("value"), F.count("*").alias("twins")
+        nodes = materialize(areas.groupBy("kind").agg(*figures))
+
+        named = nodes.withColumnRenamed("node", "geo_id")
+        between = neighbour_links(shape_rings(shapes.join(named, "geo_id", "left_semi")))
+        piles = materialize(nodes.where("twins > 1").selectExpr("node AS neighbour_id", "twins AS weight"))
+        weighted = lookup_join(between, piles, ["neighbour_id"], "left", costly_facts=True).fillna(1, ["weight"])
+        within = piles.selectExpr("neighbour_id", "neighbour_id AS geo_id", "weight - 1 AS weight")
+        members = lookup_join(areas, nodes.select("kind", "node"), ["kind"]).select("geo_id", "value", "node")
+        return cls(members, named.select("geo_id", "value"), weighted.unionByName(within))
+
+    def for_members(self, results: DataFrame) -> DataFrame:
+        """Every block group with its own `value` and the other columns of its node's row in `results`, if any."""
+        by_node = materialize(results.withColumnRenamed("geo_id", "node"))
+        return lookup_join(self.members, by_node, ["node"], "left").drop("node")
+
+
 def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each null `value` by the mean of the neighbours that had one earlier, until none is left in reach.
 
@@ -28,8 +64,9 @@ def fill_ring_by_ring(values: DataFrame, links: DataFrame) -> DataFrame:
     rings = [values.where("value IS NOT NULL").select("geo_id", "value", F.lit(0).alias("ring"))]
     for number in count(1):
         offers = lookup_join(into_gaps, rings[-1].withColumnRenamed("geo_id", "neighbour_id"), ["neighbour_id"])
-        claims = [offers.select("geo_id", "value", F.lit(number).alias("ring")), *rings[1:][-2:]]
-        earliest = reduce(DataFrame.union, claims).groupBy("geo_id").agg(F.avg("value"), F.min("ring"))
+        claims = [offers.select("geo_id", "value", F.lit(number).alias("ring"), "weight")]
+        claims += [ring.withColumn("weight", F.lit(1)) for ring in rings[1:][-2:]]
+        earliest = reduce(DataFrame.union, claims).groupBy("geo_id").agg(_weighted_mean("value"), F.min("ring"))
         ring = materialize(earliest.toDF("geo_id", "value", "ring").where(F.col("ring") == number))
         if ring.isEmpty():
             return values.select("geo_id").join(reduce(DataFrame.union, rings), "geo_id", "left")
@@ -46,12 +83,11 @@ def diffuse(values: DataFrame, links: DataFrame, steps: int, own_share: float) -
     A step leaves the scores partitioned as the next one joins them, so it takes a single shuffle.
     """
     # A block group without neighbours becomes its own, which keeps its score where it is.
-    inflows = materialize(
-        values.join(links, "geo_id", "left").withColumn("neighbour_id", F.coalesce("neighbour_id", "geo_id"))
-    )
+    linked = values.join(links, "geo_id", "left").fillna(1, ["weight"])
+    inflows = materialize(linked.withColumn("neighbour_id", F.coalesce("neighbour_id", "geo_id")))
     hubs = find_hot_keys(inflows, ["neighbour_id"])
     value = F.first("value")
-    blended = own_share * value + (1 - own_share) * F.avg("score")
+    blended = own_share * value + (1 - own_share) * _weighted_mean("score")
     scores = values.withColumn("score", F.col("value").cast("double"))
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
@@ -59,3 +95,7 @@ def diffuse(values: DataFrame, links: DataFrame, steps: int, own_share: float) -
         offers = salted_join(inflows, scores.selectExpr("geo_id AS neighbour_id", "score"), ["neighbour_id"], hubs)
         scores = offers.groupBy("geo_id").agg(value.alias("value"), blended.alias("score"))
     return scores
+
+
+def _weighted_mean(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.folding import Fold
 from blotter.operators.joins import lookup_join
 from blotter.sources.schemas import INCIDENT_COLUMNS
 
 # Structs order null first, which is just the rule above.
-_PRECEDENCE = ("updated_on", "change_id")
+PRECEDENCE = ("updated_on", "change_id")
 
 VERSION_COLUMNS = (*INCIDENT_COLUMNS, "change_id", "is_deleted")
 
@@ -22,14 +23,6 @@ def snapshot_versions(incidents: DataFrame) -> DataFrame:
     return incidents.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
 
 
-def winners(versions: DataFrame, *also_by: str) -> DataFrame:
-    """The winning version of each key, whole, and also when it is a withdrawal."""
-    keys = ["unique_key", *also_by]
-    rest = F.struct(*(name for name in versions.columns if name not in keys))
-    best = versions.groupBy(*keys).agg(F.max_by(rest, F.struct(*_PRECEDENCE)).alias("winner"))
-    return best.select(*keys, "winner.*").select(versions.columns)
-
-
 def movements(incidents: DataFrame, changes: DataFrame, counted: Column, columns: Sequence[str]) -> DataFrame:
     """How batches of changes move the incidents that meet `counted` between values of `columns`.
 
@@ -39,15 +32,16 @@ def movements(incidents: DataFrame, changes: DataFrame, counted: Column, columns
     """
     place = F.when(~F.col("is_deleted") & counted, F.struct(*columns)).alias("place")
     versions = snapshot_versions(incidents).unionByName(changes, allowMissingColumns=True)
-    versions = versions.select("unique_key", "batch", *_PRECEDENCE, place)
+    versions = versions.select("unique_key", "batch", *PRECEDENCE, place)
     changed_keys = changes.where(F.col("batch").isNotNull()).select("unique_key").distinct()
     versions = lookup_join(versions, changed_keys, ["unique_key"], "left_semi")
 
     # Only a key's best version per batch enters the window, however often the key has changed.
     by_batch = Window.partitionBy("unique_key").orderBy("batch")
     return (
-        winners(versions, "batch")
-        .withColumn("after", F.max_by("place", F.struct(*_PRECEDENCE)).over(by_batch))
+        Fold(["unique_key", "batch"], PRECEDENCE)
+        .apply(versions)
+        .withColumn("after", F.max_by("place", F.struct(*PRECEDENCE)).over(by_batch))
         .withColumn("before", F.lag("after").over(by_batch))
         .where("batch IS NOT NULL AND before IS DISTINCT FROM after")
         .selectExpr("batch", "stack(2, before, -1L, after, 1L) AS (place, step)")

@@ -1,5 +1,6 @@
 """Offences per block group, set against population, income and time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -130,6 +131,53 @@ def top_areas_by_year(spark: SparkSession, source_dir: str, study: Study = HOMIC
     )
 
 
+def hotspot_hit_rates(
+    spark: SparkSession,
+    source_dir: str,
+    study: Study = HOMICIDES,
+    years_back: int = 3,
+    percents: Sequence[int] = (1, 5, 10, 25),
+) -> DataFrame:
+    """The share of each year's offences in the block groups that were worst hit in the `years_back` before it.
+
+    It tells whether past hot spots are worth patrolling. So many `percents` of the readable block groups are flagged,
+    rounded up; of equal counts, the smaller id comes first.
+
+    Returns, per complete `local_year` and `percent`: the flagged `areas`, their `hits`, the `best_hits` that so many
+    block groups could have had, all mapped `crimes` and the `hit_rate`, which is null for a year without any.
+    """
+    years = range(study.history_since.year + years_back, study.as_of.year)
+    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
+    offences = read_incidents(spark, source_dir).where(study.offences_in(range(years.start - years_back, years.stop)))
+    each_year = F.explode(F.lit(list(years)).cast("array<int>")).alias("local_year")
+    panel = materialize(
+        count_by_area_year(offences, index, study)
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(years_back))))
+        .withColumn("local_year", F.col("local_year") + F.col("lag"))
+        .where(F.col("local_year").between(years.start, years.stop - 1))
+        .unionByName(index.keys().select("geo_id", each_year), allowMissingColumns=True)
+        .groupBy("local_year", "geo_id")
+        .agg(F.expr("sum(IF(lag = 0, crimes, 0)) AS crimes"), F.expr("sum(IF(lag > 0, crimes, 0)) AS past"))
+    )
+    # Both orders are numbered in one sort: an even list goes by the past, and the odd one after it by hindsight.
+    listed = panel.selectExpr("*", "stack(2, 2 * local_year, past, 2 * local_year + 1, crimes) AS (list, merit)")
+    each_percent, flagged = F.explode(F.lit(list(percents))), f"({index.keys().count()}L * percent + 99) div 100"
+    sums = (
+        with_position(listed, [F.desc("merit"), "geo_id"], within="list")
+        .where("crimes > 0")
+        .unionByName(spark.range(1).select(each_year), allowMissingColumns=True)
+        .withColumn("percent", each_percent)
+        .groupBy("local_year", "percent")
+        .agg(
+            F.expr(f"{flagged} AS areas"),
+            F.expr(f"sum(IF(list % 2 = 0 AND position < {flagged}, crimes, 0)) AS hits"),
+            F.expr(f"sum(IF(list % 2 = 1 AND position < {flagged}, crimes, 0)) AS best_hits"),
+            F.expr("sum(IF(list % 2 = 0, crimes, 0)) AS crimes"),
+        )
+    )
+    return sums.withColumn("hit_rate", F.try_divide("hits", "crimes"))
+
+
 def area_month_panel(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
     """Every block group in every month of the rate years, with zeros and with what went before.
 

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from blotter.functions.localtime import month_index, month_name
 from blotter.functions.sphere import POINT
+from blotter.operators.joins import lookup_join
 from blotter.operators.ordering import with_running
 from blotter.operators.shape_index import ShapeIndex
-from blotter.operators.versions import movements, snapshot_versions
-from blotter.plans.counts import AREA_HOUR, count_by_area_hour, count_by_month, with_calendar_labels
+from blotter.operators.versions import PRECEDENCE, VERSION_COLUMNS, movements, snapshot_versions
+from blotter.plans.counts import count_by_area_hour, count_by_month, with_calendar_labels
 from blotter.scratch import materialize
-from blotter.sinks.folded import FoldedTable, count_table, log_table
+from blotter.sinks.folded import FoldedTable, count_table
 from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder, VersionedTable
+from blotter.sources.schemas import INCIDENT_COLUMNS
 from blotter.sources.tables import read_block_groups, read_incident_changes, read_incidents
 from blotter.study import HOMICIDES, Study
 
@@ -28,17 +30,22 @@ _LEDGER_COLUMNS = ("change_id", "unique_key", "updated_on", "is_deleted", "prima
 _BATCHES_PER_RUN = 10**7
 
 
-def merge_incident_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def merge_incident_changes(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Bring the stored table `incidents` up to date with the change feed; the first run loads the snapshot.
 
     A day's changes are a sliver of the table, so only they are written, all-or-nothing. The newest version of an
-    incident wins as a whole, in whatever order and however often the changes are applied.
+    incident wins as a whole, in whatever order and however often the changes are applied. Readers apply the stored
+    changes as they go; `compact` rewrites the whole table to spare them that.
 
     Returns the incidents that stand, each once, read from the stored table.
     """
     store = IncidentStore(TableFolder(spark, target_dir))
     store.load_once(read_incidents(spark, source_dir))
-    store.append(read_incident_changes(spark, source_dir))
+    store.catch_up(read_incident_changes(spark, source_dir))
+    if compact:
+        store.compact()
     return store.read()
 
 
@@ -67,6 +74,50 @@ def incident_versions(spark: SparkSession, source_dir: str, target_dir: str | No
     return table.read()
 
 
+def refresh_differences(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
+    """The offences that the change feed would add to the dashboard's incident list, remove from it or alter there.
+
+    Run it before a refresh is released. The list shows the study's offences from `profile_since` on that lie in a block
+    group. Only the incidents that have changes are compared and located.
+
+    Returns `unique_key`, its `difference` (added, removed or changed), `geo_ids_before` and `geo_ids_after`, which are
+    empty while it is not shown, and the `changed_columns`, which are empty if it has no record on one side.
+    """
+    changes = read_incident_changes(spark, source_dir).select(*VERSION_COLUMNS)
+    changed_keys = materialize(changes.select("unique_key").distinct())
+    snapshot = lookup_join(read_incidents(spark, source_dir), changed_keys, ["unique_key"], "left_semi")
+    spot = F.when(study.offences_since(study.profile_since), F.struct(*POINT)).alias("spot")
+    record = F.when(~F.col("is_deleted"), F.struct(*INCIDENT_COLUMNS, spot))
+    before, after = F.first(F.when(F.isnull("change_id"), record), True), F.max_by(record, F.struct(*PRECEDENCE))
+    names = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in sorted(INCIDENT_COLUMNS))
+    compared = materialize(
+        snapshot_versions(snapshot)
+        .unionByName(changes)
+        .groupBy("unique_key")
+        .agg(before.alias("before"), after.alias("after"))
+        .selectExpr(
+            "unique_key",
+            f"IF(before IS NULL OR after IS NULL, array(), array_compact(array({names}))) AS changed_columns",
+            "stack(2, false, before.spot, true, after.spot) AS (is_after, spot)",
+        )
+        .where("spot IS NOT NULL")
+        .select("unique_key", "changed_columns", "is_after", "spot.*")
+    )
+    difference = """CASE WHEN size(geo_ids_before) = 0 THEN 'added' WHEN size(geo_ids_after) = 0 THEN 'removed'
+                         WHEN size(changed_columns) > 0 THEN 'changed' END AS difference"""
+    return (
+        ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
+        .locate(compared)
+        .groupBy("unique_key", "changed_columns")
+        .agg(
+            F.expr("sort_array(collect_list(geo_id) FILTER (WHERE NOT is_after)) AS geo_ids_before"),
+            F.expr("sort_array(collect_list(geo_id) FILTER (WHERE is_after)) AS geo_ids_after"),
+        )
+        .selectExpr("unique_key", difference, "geo_ids_before", "geo_ids_after", "changed_columns")
+        .where("difference IS NOT NULL")
+    )
+
+
 def incremental_monthly_counts(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study = HOMICIDES
 ) -> DataFrame:
@@ -84,7 +135,7 @@ def incremental_monthly_counts(
     table = count_table(tables.table("corrected_monthly_counts"), keys)
     if not table.exists():
         counts = count_by_month(incidents.select("unique_key", "primary_type", "date", "year").distinct(), study)
-        table.append(counts.selectExpr(*keys, "crimes AS crimes_before", "crimes AS crimes_after"))
+        table.append(counts.selectExpr(*keys, "crimes AS crimes_before", "crimes AS crimes_after", "0L AS delta"))
 
     feed, ledger = read_incident_changes(spark, source_dir), tables.table("monthly_count_changes")
     changes, batches = _enter_changes(feed, columns, month_index("published_at"), ledger, table)
@@ -92,12 +143,12 @@ def incremental_monthly_counts(
         deltas = materialize(
             movements(incidents, changes, study.is_offence(), columns)
             .groupBy("batch", month_name(study.local_time()).alias("available_months"), "year")
-            .agg(F.expr("0L AS crimes_before"), F.sum("step").alias("crimes_after"))
+            .agg(F.expr("0L AS crimes_before"), F.sum("step").alias("crimes_after"), F.sum("step").alias("delta"))
             .where("crimes_after != 0")
         )
         for batch in batches:
             table.append_folded(deltas.where(f"batch = {batch}").drop("batch"), batch=batch)
-    return table.read().withColumn("delta", F.col("crimes_after") - F.col("crimes_before"))
+    return table.read()
 
 
 def incremental_area_counts(
@@ -114,17 +165,20 @@ def incremental_area_counts(
     incidents, counted = read_incidents(spark, source_dir), study.offences_since(study.counts_since)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
     tables, columns = TableFolder(spark, target_dir), ["date", *POINT]
-    table = count_table(tables.table("corrected_area_hour_counts"), AREA_HOUR)
+    table = count_table(tables.table("corrected_area_hour_counts"), ["geo_id", "dates", "hours"])
+
+    def hourly(offences: DataFrame, count: str) -> DataFrame:
+        counts = with_calendar_labels(count_by_area_hour(offences, index, study, count))
+        return counts.select(*table.fold.keys, "crimes")
+
     if not table.exists():
-        offences = incidents.where(counted).select("unique_key", *columns).distinct()
-        table.append(count_by_area_hour(offences, index, study))
+        table.append_folded(hourly(incidents.where(counted).select("unique_key", *columns).distinct(), "count(*)"))
 
     feed, ledger = read_incident_changes(spark, source_dir), tables.table("area_count_changes")
     changes, batches = _enter_changes(feed, columns, F.lit(0), ledger, table)
     if batches:
-        moved = movements(incidents, changes, counted, columns)
-        table.append(count_by_area_hour(moved, index, study, "sum(step)"), batch=batches[-1])
-    return with_calendar_labels(table.read()).select("geo_id", "dates", "hours", "crimes")
+        table.append(hourly(movements(incidents, changes, counted, columns), "sum(step)"), batch=batches[-1])
+    return table.read()
 
 
 def _enter_changes(
@@ -134,7 +188,7 @@ def _enter_changes(
 
     Returns all entered changes, whose `batch` is null once `counts` has taken it, and the batches still waiting.
     """
-    entries, version = log_table(ledger), ledger.manifest().version
+    entries, version = FoldedTable(ledger), ledger.manifest().version
     batch = (part.cast("long") + version * _BATCHES_PER_RUN).alias("batch")
     new = changes.select(*_LEDGER_COLUMNS, *columns, batch).distinct()
     entries.append(new.join(entries.unfolded(), "change_id", "left_anti") if version else new)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.localtime import month_name, month_of_number, weekday_name
 from blotter.functions.sphere import POINT
-from blotter.operators.shape_index import ShapeIndex
+from blotter.operators.shape_index import LocatedPoints, ShapeIndex
 from blotter.sources.tables import read_block_groups, read_incidents
 from blotter.study import HOMICIDES, Study
 
 AREA_HOUR = ("geo_id", "day", "hour")
+LABELLED_AREA_HOUR = ("geo_id", "dow", "month", "dates", "hours")
 
 
 def local_calendar(spark: SparkSession, source_dir: str, study: Study = HOMICIDES) -> DataFrame:
@@ -67,7 +68,9 @@ def count_by_month(incidents: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def count_by_area_hour(offences: DataFrame, index: ShapeIndex, study: Study, count: str = "count(*)") -> DataFrame:
+def count_by_area_hour(
+    offences: DataFrame, index: ShapeIndex | LocatedPoints, study: Study, count: str = "count(*)"
+) -> DataFrame:
     """`crimes` per `AREA_HOUR`. The hour that comes twice in autumn is one group."""
     by_point = (
         offences.withColumn("local_ts", study.local_time())

@@ -18,7 +18,7 @@ from blotter.operators.shapes import adjoining_areas, describe_shapes, parse_sha
 from blotter.operators.simplify import simplify_shapes
 from blotter.scratch import materialize
 from blotter.sinks.table import TableFolder, VersionedTable
-from blotter.sources.tables import read_block_groups, read_incidents
+from blotter.sources.tables import read_block_groups, read_incidents, read_table
 from blotter.study import HOMICIDES, Study
 
 _SHAPE_FIGURES = ("rings", "edges", "xmin", "ymin", "xmax", "ymax")
@@ -28,16 +28,16 @@ def prepare_shapes(spark: SparkSession, source_dir: str, target_dir: str | None
     """Parse the boundaries once and describe each block group's shape.
 
     An unreadable shape silently loses its incidents, so it is flagged here. The table `shapes` gets the readable
-    ones, ready for `ShapeIndex.build`; `unreadable_shapes` gets the others' ids.
+    ones and `unreadable_shapes` the others. A job that is given this folder as `--shapes-dir` skips the parsing.
 
     Returns `geo_id`, `readable` and, for those that are, the numbers of `polygons`, `rings` and `edges` and the box
     `xmin`, `ymin`, `xmax`, `ymax`.
     """
-    tables = TableFolder(spark, target_dir)
+    tables, text = TableFolder(spark, target_dir), "blockgroup_geom"
     tables.route(
-        describe_shapes(parse_shapes(read_block_groups(spark, source_dir), keep_unreadable=True)),
+        describe_shapes(parse_shapes(read_table(spark, source_dir, "block_groups"), text, keep_unreadable=True)),
         F.when(F.isnull("polygons"), "unreadable_shapes").otherwise("shapes"),
-        {"shapes": ["geo_id", "polygons", *_SHAPE_FIGURES], "unreadable_shapes": ["geo_id"]},
+        {"shapes": ["geo_id", text, "polygons", *_SHAPE_FIGURES], "unreadable_shapes": ["geo_id", text]},
     )
     readable, unreadable = tables.table("shapes").read(), tables.table("unreadable_shapes").read()
     return readable.unionByName(unreadable, allowMissingColumns=True).selectExpr(

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.numbers import annual_rate
 from blotter.operators.census import settled_measures
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
-from blotter.operators.shapes import connecting_links, neighbour_links, parse_shapes, shape_rings
-from blotter.operators.spreading import diffuse, fill_ring_by_ring
+from blotter.operators.shapes import connecting_links, parse_shapes
+from blotter.operators.spreading import AreaGraph, diffuse, fill_ring_by_ring
 from blotter.plans.areas import count_by_area, mapped_area_counts
 from blotter.scratch import materialize
+from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_area_profiles, read_block_groups, read_incidents
 from blotter.study import HOMICIDES, Study
 
@@ -23,23 +25,7 @@ def hotspot_scores(spark: SparkSession, source_dir: str, study: Study = HOMICIDE
     Returns `geo_id`, its `crimes` in the rate years, its number of `neighbours`, the `local_crimes` of all of them
     together, and `z_score`, which is null where nothing differs to compare with.
     """
-    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    counts = materialize(mapped_area_counts(read_incidents(spark, source_dir), index, study))
-    overall = counts.selectExpr("count(*)", "avg(crimes)", "stddev_pop(crimes)").first()
-    areas, mean, spread = (F.lit(figure).cast("double") for figure in overall)
-    with_itself = neighbour_links(index.pieces).union(counts.selectExpr("geo_id", "geo_id AS itself"))
-    members = F.col("neighbours") + 1
-    standard_error = spread * F.sqrt(F.try_divide(members * (areas - members), areas - 1))
-    return (
-        lookup_join(with_itself, counts.toDF("neighbour_id", "count"), ["neighbour_id"], costly_facts=True)
-        .groupBy("geo_id")
-        .agg(
-            F.expr("max(IF(neighbour_id = geo_id, count, 0)) AS crimes"),
-            F.expr("int(count(*) - 1) AS neighbours"),
-            F.expr("sum(count) AS local_crimes"),
-        )
-        .withColumn("z_score", F.try_divide(F.col("local_crimes") - mean * members, standard_error))
-    )
+    return score_hotspots(_counts_on_map(spark, source_dir, study))
 
 
 def hotspot_regions(spark: SparkSession, source_dir: str, study: Study = HOMICIDES, min_crimes: int = 5) -> DataFrame:
@@ -73,10 +59,8 @@ def smooth_area_counts(
 
     Returns `geo_id`, its `crimes` in the rate years and `smoothed`.
     """
-    index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    counts = mapped_area_counts(read_incidents(spark, source_dir), index, study)
-    links = neighbour_links(index.pieces)
-    scores = diffuse(materialize(counts.withColumnRenamed("crimes", "value")), links, steps, own_share)
+    graph = _counts_on_map(spark, source_dir, study)
+    scores = graph.for_members(diffuse(graph.values, graph.links, steps, own_share).drop("value"))
     return scores.selectExpr("geo_id", "value AS crimes", "score AS smoothed")
 
 
@@ -92,5 +76,53 @@ def fill_income_from_neighbours(spark: SparkSession, source_dir: str) -> DataFra
     block_groups = read_block_groups(spark, source_dir)
     known = settled_measures(read_area_profiles(spark, source_dir), ["income_per_capita"]).toDF("geo_id", "value")
     incomes = materialize(block_groups.select("geo_id").join(known, "geo_id", "left"))
-    filled = fill_ring_by_ring(incomes, neighbour_links(shape_rings(parse_shapes(block_groups))))
-    return filled.selectExpr("geo_id", "value AS income", "ring AS filled_round")
+    graph = AreaGraph.of(materialize(parse_shapes(block_groups)), incomes, alike=F.isnull("value"))
+    filled = graph.for_members(fill_ring_by_ring(graph.values, graph.links).withColumnRenamed("value", "filled"))
+    return incomes.join(filled.drop("value"), "geo_id", "left").selectExpr(
+        "geo_id", "coalesce(value, filled) AS income", "IF(value IS NULL, ring, 0) AS filled_round"
+    )
+
+
+def area_report(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, study: Study | None = None
+) -> DataFrame:
+    """Store an edition of the table `area_reports`: rates and hot spots of the complete years before `as_of`.
+
+    The period moves with the day of the report, which is today unless a study names another. An edition is written
+    all-or-nothing, and redoing one leaves the others as they are.
+
+    Returns all stored editions: `as_of`, each readable `geo_id`, the period's `first_year`, `crimes`, `annual_rate`
+    and `z_score`.
+    """
+    study = study or Study()
+    population = settled_measures(read_area_profiles(spark, source_dir), ["total_pop"])
+    edition = score_hotspots(_counts_on_map(spark, source_dir, study)).join(population, "geo_id", "left")
+    rate = annual_rate(F.col("crimes"), F.col("total_pop"), study.rate_span).alias("annual_rate")
+    as_of, first_year = F.lit(study.as_of).alias("as_of"), F.lit(study.rate_years.start).alias("first_year")
+    table = TableFolder(spark, target_dir).table("area_reports", partition_by="as_of")
+    table.replace_partition(edition.select(as_of, "geo_id", first_year, "crimes", rate, "z_score"), study.as_of)
+    return table.read()
+
+
+def score_hotspots(counts: AreaGraph) -> DataFrame:
+    overall = counts.members.selectExpr("count(*)", "avg(value)", "stddev_pop(value)").first()
+    areas, mean, spread = (F.lit(figure).cast("double") for figure in overall)
+    around = (
+        lookup_join(counts.links, counts.values.toDF("neighbour_id", "value"), ["neighbour_id"], costly_facts=True)
+        .groupBy("geo_id")
+        .agg(F.expr("int(sum(weight)) AS neighbours"), F.expr("sum(weight * bigint(value)) AS nearby"))
+    )
+    members = F.col("neighbours") + 1
+    standard_error = spread * F.sqrt(F.try_divide(members * (areas - members), areas - 1))
+    return (
+        counts.for_members(around)
+        .fillna(0)
+        .selectExpr("geo_id", "value AS crimes", "neighbours", "value + nearby AS local_crimes")
+        .withColumn("z_score", F.try_divide(F.col("local_crimes") - mean * members, standard_error))
+    )
+
+
+def _counts_on_map(spark: SparkSession, source_dir: str, study: Study) -> AreaGraph:
+    shapes = materialize(parse_shapes(read_block_groups(spark, source_dir)))
+    counts = mapped_area_counts(read_incidents(spark, source_dir), ShapeIndex.build(shapes), study)
+    return AreaGraph.of(shapes, counts.withColumnRenamed("crimes", "value"))

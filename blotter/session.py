@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from blotter.files import Folder
-from blotter.sources.schemas import SCHEMAS
 
 # Rows take several times their Parquet size in a shuffle, so this gives tasks of a few hundred megabytes at most.
 _SOURCE_BYTES_PER_PARTITION = 64 * 1024 * 1024
@@ -38,6 +37,6 @@ def size_shuffles(spark: SparkSession, source_dir: str, bytes_per_partition: int
     """
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         folder = Folder(spark, str(source_dir))
-        size = sum(folder.bytes_under(found) for name in SCHEMAS for found in folder.names(f"{name}.parquet"))
+        size = sum(map(folder.bytes_under, folder.names("*.parquet")))
         partitions = max(spark.sparkContext.defaultParallelism, min(size // bytes_per_partition, _MOST_PARTITIONS))
         spark.conf.set("spark.sql.shuffle.partitions", partitions)

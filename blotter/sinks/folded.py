@@ -1,31 +1,28 @@
 """Keyed tables that take inserts, updates and deletes at the cost of the change, not of the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from blotter.operators.sizing import fits_broadcast, fits_broadcast_unpacked
+from blotter.operators.folding import Fold
 from blotter.sinks.table import Manifest, VersionedTable
 
-Fold = Callable[[DataFrame], DataFrame]
-
 _FOLDERS_BEFORE_COMPACTION = 16
 
 
 class FoldedTable:
-    """A table whose content is `fold` of all the rows ever added.
+    """The writing side of a table whose content is the `fold` of all the rows ever added, or without one all of them.
 
-    `fold` reduces the rows of each key to their net effect, such as their sum or the newest of them,
-    and must give the same result when applied in stages. Added rows are appended and folded in by
-    readers. Late incidents touch every stretch of history, so rewriting the affected files instead
-    would rewrite the whole table for every batch.
+    Added rows are appended, and the manifest names the fold, which `VersionedTable.read` applies. Late incidents touch
+    every stretch of history, so rewriting the affected files instead would rewrite the whole table for every batch.
+    The files of a partitioned table are sorted by `sort_by`, so that a filter on it skips most row groups.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], fold: Fold):
-        self.table = table
-        self.keys = list(keys)
+    def __init__(self, table: VersionedTable, fold: Fold | None = None, sort_by: Sequence[str] = ()):
+        self.table = table.folded_by(fold)
         self.fold = fold
+        self._sort_by = sort_by
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -33,69 +30,54 @@ class FoldedTable:
     def tags(self) -> dict:
         return self.table.tags()
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def unfolded(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, for readers that pick some keys before they fold; with `partitions`, only those folders."""
+        manifest = self.table.manifest()
+        wanted = (name for name in manifest.folders if partitions is None or int(name.rpartition("=")[2]) in partitions)
+        return self.table.read_folders(manifest, list(wanted))
+
     def append(self, rows: DataFrame, **tags) -> None:
         """Apply `rows` all-or-nothing."""
-        self.append_folded(self.fold(rows), **tags)
+        self.append_folded(self._net(rows), **tags)
 
     def append_folded(self, rows: DataFrame, **tags) -> None:
         """Like `append`, for rows that are their own net effect already."""
-        self.table.append(rows, **tags)
+        self.table.append(self._arranged(rows), **tags)
         self.gather_small_folders()
 
     def gather_small_folders(self) -> None:
         """Keep the folders few, however many appends there have been."""
         manifest = self.table.manifest()
-        if len(manifest.folders) > _FOLDERS_BEFORE_COMPACTION:
-            self._compact_from(manifest, _first_outweighed(list(map(self.table.folder_bytes, manifest.folders))))
+        if len(writes := manifest.writes()) > _FOLDERS_BEFORE_COMPACTION:
+            self._compact_from(manifest, _first_outweighed([sum(map(self.table.folder_bytes, one)) for one in writes]))
 
     def compact(self) -> None:
         """Store the net rows alone, so that readers have nothing left to fold."""
         self._compact_from(self.table.manifest(), 0)
 
-    def unfolded(self) -> DataFrame:
-        """The stored rows, for readers that pick some keys before they fold."""
-        return self.table.read()
+    def _compact_from(self, manifest: Manifest, first: int) -> None:
+        kept = list(chain(*manifest.writes()[:first]))
+        rows = self.table.read_folders(manifest, manifest.folders[len(kept) :])
+        self.table.write(manifest, kept, self._arranged(self._net(rows)))
 
-    def read(self) -> DataFrame:
-        """The net rows. While the additions to a large table are small, only the keys they touch are shuffled."""
-        manifest = self.table.manifest()
-        oldest = self.table.read_folders(manifest, manifest.folders[:1])
-        if len(manifest.folders) == 1:
-            return oldest
-        added = self.table.read_folders(manifest, manifest.folders[1:])
-        # Matching by hash treats null as a value and keeps the broadcast small; a false match is harmless.
-        hashes = added.select(F.xxhash64(*self.keys).alias("_hash")) if self.keys else None
-        if hashes is None or fits_broadcast(oldest) or not fits_broadcast_unpacked(hashes):
-            return self.fold(oldest.unionByName(added))
-
-        touched = F.broadcast(hashes)
-        same_key = F.xxhash64(*self.keys) == F.col("_hash")
-        changed = self.fold(oldest.join(touched, same_key, "left_semi").unionByName(added))
-        return oldest.join(touched, same_key, "left_anti").unionByName(changed)
+    def _net(self, rows: DataFrame) -> DataFrame:
+        return self.fold.apply(rows) if self.fold else rows
 
-    def _compact_from(self, manifest: Manifest, first: int) -> None:
-        rows = self.table.read_folders(manifest, manifest.folders[first:])
-        self.table.write(manifest, manifest.folders[:first], self.fold(rows))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        partition = self.table.partition_by
+        return rows.hint("rebalance", partition).sortWithinPartitions(partition, *self._sort_by) if partition else rows
 
 
 def count_table(table: VersionedTable, keys: Sequence[str]) -> FoldedTable:
     """A table whose other columns are sums of signed changes. A key disappears when all of them are zero."""
-
-    def net_counts(rows: DataFrame) -> DataFrame:
-        counts = [name for name in rows.columns if name not in keys]
-        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-        return totals.where(" OR ".join(f"`{name}` != 0" for name in counts)).select(rows.columns)
-
-    return FoldedTable(table, keys, net_counts)
-
-
-def log_table(table: VersionedTable) -> FoldedTable:
-    """A table that keeps every row, and only gathers its many small folders into larger ones."""
-    return FoldedTable(table, [], lambda rows: rows)
+    return FoldedTable(table, Fold(keys))
 
 
 def _first_outweighed(sizes: list[int]) -> int:
-    """The oldest folder that is no larger than all newer ones together.
+    """The oldest write that is no larger than all newer ones together.
 
     Compacting from there on at least doubles the folder of every older row that it moves, so a row
     is rewritten only a logarithmic number of times.

@@ -1,21 +1,27 @@
 """The stored incident table that the source's change feed keeps current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.operators.versions import VERSION_COLUMNS, snapshot_versions, winners
+from blotter.operators.folding import Fold
+from blotter.operators.joins import lookup_join
+from blotter.operators.versions import PRECEDENCE, VERSION_COLUMNS, snapshot_versions
+from blotter.scratch import materialize
 from blotter.sinks.folded import FoldedTable
 from blotter.sinks.table import TableFolder
-from blotter.sources.schemas import INCIDENT_COLUMNS
+
+_STANDING = Fold(["unique_key"], PRECEDENCE, shown="NOT is_deleted", hidden=["change_id", "is_deleted"])
 
 
 class IncidentStore:
-    """The winning version of every incident.
+    """The table `incidents`, which holds the winning version of every incident.
 
-    Withdrawals are stored too, so that they hold against older versions that arrive after them.
+    Withdrawals are stored too, so that they hold against older versions that arrive later. Readers do not see them.
     """
 
     def __init__(self, tables: TableFolder):
-        self._versions = FoldedTable(tables.table("incidents"), ["unique_key"], winners)
+        self._versions = FoldedTable(tables.table("incidents"), _STANDING)
+        self._applied = FoldedTable(tables.table("applied_changes"))
 
     def tags(self) -> dict:
         return self._versions.tags()
@@ -29,12 +35,24 @@ class IncidentStore:
         """Insert, correct and withdraw incidents all-or-nothing. Applying a change again has no effect."""
         self._versions.append(changes.select(*VERSION_COLUMNS), **tags)
 
+    def catch_up(self, feed: DataFrame) -> None:
+        """Apply the changes of a whole feed that no earlier call has. Of the others, only the ids are read."""
+        unseen = feed.select("change_id").distinct()
+        if self._applied.exists():
+            unseen = materialize(unseen.join(self._applied.read(), "change_id", "left_anti"))
+            [lowest] = unseen.agg(F.min("change_id")).first()
+            if lowest is None:
+                return
+            feed = lookup_join(feed.where(F.col("change_id") >= lowest), unseen, ["change_id"], "left_semi")
+        self.append(feed)
+        self._applied.append(unseen)
+
     def compact(self) -> None:
         self._versions.compact()
 
     def read(self) -> DataFrame:
         """The incidents that stand."""
-        return self.read_with_withdrawn().where("NOT is_deleted").select(*INCIDENT_COLUMNS)
+        return self._versions.read()
 
     def read_with_withdrawn(self) -> DataFrame:
-        return self._versions.read()
+        return self._versions.table.read(with_hidden=True)

@@ -8,16 +8,20 @@ write is never seen at all. Nothing is overwritten or deleted. A table expects o
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import reduce
-from itertools import groupby
+from itertools import chain, count, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.files import Folder
+from blotter.operators.folding import Fold
 from blotter.scratch import new_folder
 
 
@@ -25,7 +29,8 @@ from blotter.scratch import new_folder
 class Manifest:
     """One version of a table. `tags` let a job note how far it got, in the same step as the data.
 
-    `folders` are relative to the table and stand in the order of writing.
+    `folders` are relative to the table and stand in the order of writing. With a `fold`, later
+    writes hold changes to the first, and it says how they are applied.
     """
 
     version: int = 0
@@ -33,6 +38,11 @@ class Manifest:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     tags: dict = field(default_factory=dict)
+    fold: dict | None = None
+
+    def writes(self) -> list[list[str]]:
+        """The folders, grouped by the write that made them."""
+        return [list(group) for _, group in groupby(self.folders, posixpath.dirname if self.partition_by else None)]
 
 
 class VersionedTable:
@@ -41,24 +51,45 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._partition_by = partition_by
+        self.partition_by = partition_by
+        self._fold: Fold | None = None
         self._files = Folder(spark, self.path)
 
+    def folded_by(self, fold: Fold | None) -> "VersionedTable":
+        """The same table, for a writer whose rows are changes that readers must fold."""
+        table = copy(self)
+        table._fold = fold
+        return table
+
     def manifest(self, version: int | None = None) -> Manifest:
         """The manifest of a version, by default the latest; an empty one before the first write."""
-        name = self._files.last_name("manifests/*.json") if version is None else _manifest_name(version)
-        return Manifest(**json.loads(self._files.read_text(f"manifests/{name}"))) if name else Manifest()
+        version = self._latest_version() if version is None else version
+        return Manifest(**json.loads(self._files.read_text(_manifest_name(version)))) if version else Manifest()
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.has(_manifest_name(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def exists(self) -> bool:
-        return self.manifest().version > 0
+        return self._files.has(_manifest_name(1))
 
     def tags(self) -> dict:
         return self.manifest().tags
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes do not affect the result."""
+    def read(self, version: int | None = None, *, with_hidden: bool = False) -> DataFrame:
+        """The rows of a version, by default the latest, with all changes applied. Later writes do not affect them."""
         manifest = self.manifest(version)
-        return self.read_folders(manifest, manifest.folders)
+        if not (manifest.fold and manifest.folders):
+            return self.read_folders(manifest, manifest.folders)
+        fold, (first, *later) = Fold(**manifest.fold), manifest.writes()
+        rows = self.read_folders(manifest, first)
+        rows = fold.update(rows, self.read_folders(manifest, list(chain(*later)))) if later else rows
+        return rows if with_hidden else rows.where(fold.shown).drop(*fold.hidden)
 
     def read_folders(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if manifest.schema is None:
@@ -86,16 +117,16 @@ class VersionedTable:
         base = self.manifest()
         self.write(base, base.folders, rows, **tags)
 
-    def replace_partition(self, rows: DataFrame, value: int, **tags) -> None:
+    def replace_partition(self, rows: DataFrame, value: int | date, **tags) -> None:
         """Replace the folder of one partition value with those of `rows` that have it, even if none has."""
         base = self.manifest()
-        column = self._partition_by or base.partition_by
+        column = self.partition_by or base.partition_by
         others = [folder for folder in base.folders if not folder.endswith(f"/{column}={value}")]
         self.write(base, others, rows.where(F.col(column) == value), **tags)
 
     def write(self, base: Manifest, kept: Sequence[str], rows: DataFrame, **tags) -> None:
         """Make the version after `base` from its `kept` folders and `rows`. Fails if that version exists by now."""
-        partition_by = self._partition_by or base.partition_by
+        partition_by = self.partition_by or base.partition_by
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         written = [f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")] if partition_by else [folder]
@@ -105,9 +136,10 @@ class VersionedTable:
         """The step of `write` that makes the `new` folders visible."""
         if kept and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
             raise ValueError(f"rows of {schema.simpleString()} do not fit the table at {self.path}")
-        partition_by = self._partition_by or base.partition_by
-        manifest = Manifest(base.version + 1, schema.jsonValue(), partition_by, [*kept, *new], base.tags | tags)
-        self._files.create_text(f"manifests/{_manifest_name(manifest.version)}", json.dumps(asdict(manifest)))
+        partition_by = self.partition_by or base.partition_by
+        fold = asdict(self._fold) if self._fold else base.fold if kept else None
+        manifest = Manifest(base.version + 1, schema.jsonValue(), partition_by, [*kept, *new], base.tags | tags, fold)
+        self._files.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
 class TableFolder:
@@ -150,4 +182,4 @@ class TableFolder:
 
 
 def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+    return f"manifests/{version:012d}.json"

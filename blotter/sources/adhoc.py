@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ def run_query(
         return checkpoint(result)
 
     with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(compute)
+        running = pool.submit(copy_context().run, compute)
         if wait([running], wait_seconds).done:
             return running.result()
         # A query is a series of jobs, and a cancellation that falls between two of them is lost.

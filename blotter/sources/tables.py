@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 from blotter.functions.localtime import zoneless_utc
+from blotter.sinks.table import TableFolder
 from blotter.sources.schemas import SCHEMAS
 
+# Names a folder that `prepare_shapes` has written. Jobs then take the map from there instead of parsing it again.
+SHAPES_DIR_SETTING = "spark.blotter.shapesDir"
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it in another type."""
@@ -27,7 +31,7 @@ class Sources(NamedTuple):
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources(*(read_table(spark, source_dir, name) for name in Sources._fields))
+    return Sources(*(read(spark, source_dir) for read in (read_incidents, read_block_groups, read_area_profiles)))
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -51,7 +55,11 @@ def read_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_block_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "block_groups")
+    """The block groups. Prepared ones also have their `polygons`, which are null where the text is unreadable."""
+    if not (prepared := spark.conf.get(SHAPES_DIR_SETTING, None)):
+        return read_table(spark, source_dir, "block_groups")
+    readable, unreadable = (TableFolder(spark, prepared).table(name).read() for name in ("shapes", "unreadable_shapes"))
+    return readable.unionByName(unreadable, allowMissingColumns=True).select("geo_id", "blockgroup_geom", "polygons")
 
 
 def read_area_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

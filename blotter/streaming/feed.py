@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import epoch_micros, floor_div, micros
+from blotter.operators.folding import Fold
 from blotter.operators.ordering import with_running
 from blotter.scratch import materialize
 from blotter.sinks.folded import FoldedTable
 from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_incident_changes, read_incidents
-from blotter.streaming.lookback import first_deliveries, near_in_time
+from blotter.streaming.lookback import History, first_deliveries
 from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume
 from blotter.study import HOMICIDES, Study
 
@@ -52,14 +53,8 @@ def stream_feed_delays(
     Returns `published_day`, all `deliveries`, the distinct `changes`, the `withdrawals` among them, those more than
     `late_hours` `late`, and `max_delay_seconds`.
     """
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        counts = ("deliveries", "changes", "withdrawals", "late")
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
-        return rows.groupBy("published_day").agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
-
     tables = TableFolder(spark, target_dir)
-    days = FoldedTable(tables.table("feed_delays"), ["published_day"], by_day)
+    days = FoldedTable(tables.table("feed_delays"), Fold(["published_day"], extremes={"max_delay_seconds": "max"}))
     deliveries = arriving(spark, source_dir, "incident_changes", pace).select(
         "change_id",
         "is_deleted",
@@ -68,15 +63,17 @@ def stream_feed_delays(
     )
 
     def apply(batch: Batch) -> None:
-        changes = first_deliveries(batch, tables.table("feed_delays_seen"), "change_id").select(
+        changes = first_deliveries(batch, History(tables, "feed_delays_seen", "published_day"), "change_id").select(
             "published_day",
+            F.lit(0).alias("deliveries"),
             F.lit(1).alias("changes"),
             F.col("is_deleted").cast("int").alias("withdrawals"),
             (F.col("delay") > micros(timedelta(hours=late_hours))).cast("int").alias("late"),
             floor_div(F.col("delay"), micros(timedelta(seconds=1))).alias("max_delay_seconds"),
         )
         every_delivery = batch.rows.selectExpr("published_day", "1 AS deliveries")
-        batch.append_to(days, changes.unionByName(every_delivery, allowMissingColumns=True))
+        figures = changes.unionByName(every_delivery, allowMissingColumns=True)
+        batch.append_to(days, figures.fillna(0, ["changes", "withdrawals", "late"]))
 
     consume(deliveries, apply, tables, "feed_delays", pace)
     return days.read()
@@ -100,17 +97,13 @@ def stream_arrest_followups(
     unless an arrest follows `within_hours`.
     """
     span, notice = timedelta(hours=within_hours), ["change_id", "unique_key", "published_at"]
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*notice).agg(F.min("arrest_published_at").alias("arrest_published_at"))
-
     tables = TableFolder(spark, target_dir)
-    notices = FoldedTable(tables.table("notices"), ["change_id"], lambda rows: rows.distinct())
-    followups = FoldedTable(tables.table("arrest_followups"), ["change_id"], earliest)
+    notices = History(tables, "notices", "published_at")
+    followups = FoldedTable(tables.table("arrest_followups"), Fold(notice, extremes={"arrest_published_at": "min"}))
 
     def apply(batch: Batch) -> None:
-        batch.append_to(notices, batch.rows)
-        related = materialize(near_in_time(notices.unfolded(), batch.rows, "unique_key", "published_at", span))
+        batch.append_to(notices, batch.rows.distinct())
+        related = materialize(notices.near(batch.rows, "unique_key", span))
         # At equal times the open notice comes first, so it sees only arrests that are strictly later.
         matched = with_running(
             related,

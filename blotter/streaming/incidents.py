@@ -1,7 +1,6 @@
 """Tables that follow the arriving incident files."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,15 @@ from pyspark.sql import functions as F
 from blotter.functions.sphere import POINT
 from blotter.operators.bursts import merge_bursts
 from blotter.operators.census import settled_measures
+from blotter.operators.folding import Fold
 from blotter.operators.joins import lookup_join
 from blotter.operators.shape_index import ShapeIndex
-from blotter.plans.counts import AREA_HOUR, count_by_area_hour, count_by_month, with_calendar_labels
+from blotter.plans.counts import LABELLED_AREA_HOUR, count_by_area_hour, count_by_month, with_calendar_labels
 from blotter.scratch import materialize
 from blotter.sinks.folded import FoldedTable, count_table
 from blotter.sinks.table import TableFolder
 from blotter.sources.tables import read_area_profiles, read_block_groups
-from blotter.streaming.lookback import first_deliveries, near_in_time
+from blotter.streaming.lookback import YEAR, History, first_deliveries
 from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume
 from blotter.study import HOMICIDES, Study
 
@@ -48,15 +48,15 @@ def stream_area_hour_counts(
     Returns the table, with the columns of `area_hour_counts`.
     """
     tables = TableFolder(spark, target_dir)
-    table = count_table(tables.table("live_area_hour_counts"), AREA_HOUR)
+    table = count_table(tables.table("live_area_hour_counts"), LABELLED_AREA_HOUR)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
 
     def apply(batch: Batch) -> None:
-        batch.append_to(table, count_by_area_hour(batch.rows, index, study))
+        batch.append_to(table, with_calendar_labels(count_by_area_hour(batch.rows, index, study)))
 
     offences = arriving(spark, source_dir, "incidents", pace).where(study.offences_since(study.counts_since))
     consume(offences.select("date", *POINT), apply, tables, "area_hour_counts", pace)
-    return with_calendar_labels(table.read())
+    return table.read()
 
 
 def stream_enriched_incidents(
@@ -74,7 +74,7 @@ def stream_enriched_incidents(
     census = materialize(settled_measures(read_area_profiles(spark, source_dir), FEED_MEASURES))
 
     def apply(batch: Batch) -> None:
-        new = first_deliveries(batch, tables.table("incident_feed_seen"), "unique_key")
+        new = first_deliveries(batch, History(tables, "incident_feed_seen", "date"), "unique_key")
         enriched = lookup_join(index.containing(new), census, ["geo_id"], "left", costly_facts=True)
         local_ts = study.local_time().alias("local_ts")
         batch.append_to(table, enriched.select("unique_key", "geo_id", local_ts, *FEED_MEASURES))
@@ -102,26 +102,20 @@ def stream_area_alerts(
     """
     tables = TableFolder(spark, target_dir)
     index = ShapeIndex.of_block_groups(read_block_groups(spark, source_dir))
-    last_date = F.max("last_date").alias("last_date")
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("geo_id", "day").agg(F.sum("crimes").alias("crimes"), last_date)
-
-    def fullest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("geo_id", "window_start").agg(F.max("crimes").alias("crimes"), last_date)
-
-    daily = FoldedTable(tables.table("area_day_counts"), ["geo_id", "day"], by_day)
-    alerts = FoldedTable(tables.table("area_alerts"), ["geo_id", "window_start"], fullest)
+    by_day = Fold(["geo_id", "day", YEAR], extremes={"last_date": "max"})
+    fullest = Fold(["geo_id", "window_start"], extremes={"crimes": "max", "last_date": "max"})
+    daily = History(tables, "area_day_counts", "last_date", fold=by_day)
+    alerts = FoldedTable(tables.table("area_alerts"), fullest)
 
     def apply(batch: Batch) -> None:
-        located = index.containing(first_deliveries(batch, tables.table("area_alerts_seen"), "unique_key"))
+        located = index.containing(first_deliveries(batch, History(tables, "area_alerts_seen", "date"), "unique_key"))
         new = materialize(located.selectExpr("geo_id", "date(date) AS day", "1L AS crimes", "date AS last_date"))
         batch.append_to(daily, new)
         windows = (
-            near_in_time(daily.unfolded(), new, "geo_id", "last_date", timedelta(days=days))
+            daily.near(new, "geo_id", timedelta(days=days))
             .withColumn("days_back", F.explode(F.lit(list(range(days)))))
             .groupBy("geo_id", F.date_sub("day", "days_back").alias("window_start"))
-            .agg(F.sum("crimes").alias("crimes"), last_date)
+            .agg(F.sum("crimes").alias("crimes"), F.max("last_date").alias("last_date"))
         )
         batch.append_to(alerts, windows.where(F.col("crimes") >= min_crimes))
 
@@ -140,22 +134,31 @@ def stream_block_bursts(
 ) -> DataFrame:
     """Keep `block_bursts`: runs of incidents on a street block that are at most `gap_hours` apart.
 
-    A burst marks trouble that keeps coming back to one place. Lone incidents are stored too, as a late one may join
-    them up.
+    A burst marks trouble that keeps coming back to one place. A late incident may join up lone ones, so the table
+    `block_spans` keeps those too. A batch withdraws the spans near its incidents and stores them anew, merged.
 
     Returns the bursts of two or more: `block`, `burst_start`, `burst_end`, `incidents` of any kind, and the study's
     offences as `homicides`.
     """
     tables = TableFolder(spark, target_dir)
-    merge = partial(merge_bursts, key="block", gap=timedelta(hours=gap_hours), counts=["incidents", "homicides"])
-    bursts = FoldedTable(tables.table("block_bursts"), ["block"], merge)
+    gap, keys, counts = timedelta(hours=gap_hours), ["block", "burst_start", "burst_end"], ["incidents", "homicides"]
+    bursts = count_table(tables.table("block_bursts"), keys)
+    spans = History(tables, "block_spans", "burst_start", "burst_end", Fold([*keys, YEAR]))
 
     def apply(batch: Batch) -> None:
-        new = first_deliveries(batch, tables.table("block_bursts_seen"), "unique_key")
-        spans = new.selectExpr("block", "date AS burst_start", "date AS burst_end", "1L AS incidents", "homicides")
-        batch.append_to(bursts, spans)
+        arrived = first_deliveries(batch, History(tables, "block_bursts_seen", "date"), "unique_key")
+        new = arrived.selectExpr("block", "date AS burst_start", "date AS burst_end", "1L AS incidents", "homicides")
+        old = new.limit(0)
+        if spans.exists():
+            nearby = lookup_join(spans.around(new, gap), new.select("block").distinct(), ["block"], "left_semi")
+            old = materialize(spans.fold.apply(nearby).select(new.columns).distinct())
+        withdrawn = old.withColumns({name: -F.col(name) for name in counts})
+        changes = materialize(merge_bursts(old.union(new), "block", gap, counts).union(withdrawn))
+        # The spans come last, so that a batch that is run again starts from the same ones.
+        batch.append_to(bursts, changes.where("abs(incidents) >= 2"))
+        batch.append_to(spans, changes)
 
     incidents = arriving(spark, source_dir, "incidents", pace).where("block IS NOT NULL AND date IS NOT NULL")
     homicides = study.is_offence().eqNullSafe(True).cast("long").alias("homicides")
     consume(incidents.select("unique_key", "block", "date", homicides), apply, tables, "block_bursts", pace)
-    return bursts.read().where("incidents >= 2")
+    return bursts.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.sizing import on_all_cores
 from blotter.plans.quality import LINE_TABLES, line_table
-from blotter.sinks.folded import log_table
+from blotter.sinks.folded import FoldedTable
 from blotter.sinks.table import TableFolder
 from blotter.sources.export_lines import ACCEPTED, REJECTED, SKIPPED, parse_export_lines
 from blotter.streaming.runner import CATCH_UP, Batch, Pace, arriving, consume
@@ -31,7 +31,7 @@ def stream_load_lines(
             parsed = parse_export_lines(on_all_cores(batch.rows, "line_id"))
             tables.route(parsed, line_table(), waiting, append=True, batch=batch.number)
         for name in waiting:
-            log_table(tables.table(name)).gather_small_folders()
+            FoldedTable(tables.table(name)).gather_small_folders()
 
     consume(arriving(spark, source_dir, "incident_lines", pace), apply, tables, "lines", pace)
 

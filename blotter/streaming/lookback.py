@@ -1,42 +1,76 @@
 """What a batch needs to know of those before it.
 
-Without a watermark, Spark's own state would only ever grow, so the past is kept in tables. It is
-searched with the keys of the batch: for an ordinary batch they are broadcast, and no stored row moves.
+Without a watermark, Spark's own state would only ever grow, so the past is kept in tables. These have a folder per
+year and files in the order of time. A batch reads only the weeks that its own rows lie in, so one row that is years
+late costs one more folder, not all those in between.
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import epoch_micros, floor_div, micros
+from blotter.operators.folding import Fold
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialize
-from blotter.sinks.folded import log_table
-from blotter.sinks.table import VersionedTable
+from blotter.sinks.folded import FoldedTable
+from blotter.sinks.table import TableFolder
 from blotter.streaming.runner import Batch
 
+YEAR = "stored_year"
 
-def first_deliveries(batch: Batch, memory: VersionedTable, key: str) -> DataFrame:
-    """The rows of the batch that no earlier one has brought, each once. Rows with the same `key` must be copies."""
-    seen = log_table(memory)
-    if batch.is_new_to(seen):
-        new = batch.rows.distinct()
-        if seen.exists():
-            new = materialize(new)
-            # Keys rise with time, so their range lets the scan skip most of the stored files.
-            lowest, highest = new.agg(F.min(key), F.max(key)).first()
-            earlier = seen.unfolded().where(F.col(key).between(lowest, highest))
-            new = new.join(lookup_join(earlier, new.select(key), [key], "left_semi"), key, "left_anti")
-        batch.append_to(seen, new.select(*batch.rows.columns, F.lit(batch.number).alias("batch")))
-    return seen.unfolded().where(F.col("batch") == batch.number).drop("batch")
-
-
-def near_in_time(stored: DataFrame, new: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:
-    """The stored rows within `span` of a new row with their key, and some up to twice as far.
-
-    Time is cut into slots, which makes this an equi-join.
+# Beyond so many runs of days, the closest are joined, which keeps the filter short.
+_RUNS_PER_FILTER = 16
+
+
+class History(FoldedTable):
+    """Rows that lie at a time `start`, or reach from it to `end`. The keys of a `fold` must include `YEAR`.
+
+    A row is stored under every year that it touches.
     """
-    slot = floor_div(epoch_micros(F.col(time)), micros(span))
-    touched = materialize(new.select(key, F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot")).distinct())
-    return lookup_join(stored.withColumn("_slot", slot), touched, [key, "_slot"], "left_semi").select(stored.columns)
+
+    def __init__(self, tables: TableFolder, name: str, start: str, end: str | None = None, fold: Fold | None = None):
+        self.start, self.end = start, end or start
+        super().__init__(tables.table(name, partition_by=YEAR), fold, sort_by=[self.end])
+
+    def append(self, rows: DataFrame, **tags) -> None:
+        super().append(rows.withColumn(YEAR, F.explode(F.sequence(F.year(self.start), F.year(self.end)))), **tags)
+
+    def around(self, new: DataFrame, span: timedelta = timedelta()) -> DataFrame:
+        """The stored rows, unfolded, that come within `span` of a `new` row's start, and some others."""
+        day, margin = F.unix_date(F.col(self.start).cast("date")), span.days + 1
+        weeks = new.groupBy(F.floor(day / 7)).agg(F.min(day) - margin, F.max(day) + margin).toDF("week", "low", "high")
+        years = F.sequence(*(F.year(F.date_from_unix_date(edge)) for edge in ("low", "high")))
+        touched = sorted(weeks.select("low", "high", years.alias("years")).collect())
+        stored = self.unfolded({year for week in touched for year in week.years})
+
+        by_gap = sorted(range(1, len(touched)), key=lambda number: touched[number - 1].high - touched[number].low)
+        cuts = sorted({0, *by_gap[: _RUNS_PER_FILTER - 1], len(touched)})
+        midnight = f"cast(date_from_unix_date({{}}) AS {stored.schema[self.start].dataType.simpleString()})".format
+        runs = (
+            f"{self.end} >= {midnight(touched[first].low)} AND {self.start} < {midnight(touched[stop - 1].high + 1)}"
+            for first, stop in pairwise(cuts)
+        )
+        return stored.where(" OR ".join(runs) or "false")
+
+    def near(self, new: DataFrame, key: str, span: timedelta) -> DataFrame:
+        """The stored rows, unfolded, that start within `span` of a new row with their key, and some further away.
+
+        Time is cut into slots, which makes this an equi-join.
+        """
+        slot = floor_div(epoch_micros(F.col(self.start)), micros(span))
+        touched = materialize(new.select(key, F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot")).distinct())
+        stored = self.around(new, span).withColumn("_slot", slot)
+        return lookup_join(stored, touched, [key, "_slot"], "left_semi").drop("_slot", YEAR)
+
+
+def first_deliveries(batch: Batch, seen: History, key: str) -> DataFrame:
+    """The rows of the batch that no earlier one has brought, each once. Rows with the same `key` must be copies."""
+    new = materialize(batch.rows.distinct())
+    if seen.exists():
+        earlier = seen.around(new).where(F.col("batch") < batch.number)
+        new = materialize(new.join(lookup_join(earlier, new.select(key), [key], "left_semi"), key, "left_anti"))
+    batch.append_to(seen, new.select(key, seen.start, F.lit(batch.number).cast("long").alias("batch")))
+    return new

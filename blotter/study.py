@@ -1,6 +1,6 @@
 """What is being studied: which offence, in which time zone, over which years."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,8 +19,8 @@ class Study:
         history_since: where the source's history begins.
         counts_since: where the hourly counts, and so the explanatory model, begin.
         profile_since: where the dashboard's incident list and heat maps begin.
-        rate_years: the complete years over which rates and hot spots are measured.
-        as_of: the day of the report; its year is the one that is forecast.
+        as_of: the day of the report, by default today; its year is the one that is forecast.
+        rate_span: rates and hot spots are measured over so many complete years before that.
         seed: the seed of every random choice.
     """
 
@@ -29,10 +29,14 @@ class Study:
     history_since: date = date(2001, 1, 1)
     counts_since: date = date(2010, 1, 1)
     profile_since: date = date(2015, 1, 1)
-    rate_years: range = range(2015, 2020)
-    as_of: date = date(2020, 3, 31)
+    as_of: date = field(default_factory=date.today)
+    rate_span: int = 5
     seed: int = 0
 
+    @property
+    def rate_years(self) -> range:
+        return range(self.as_of.year - self.rate_span, self.as_of.year)
+
     def is_offence(self) -> Column:
         return F.col("primary_type") == self.offence
 
@@ -51,4 +55,5 @@ class Study:
         return self.offences_since(date(years.start, 1, 1)) & self.offences_before(date(years.stop, 1, 1))
 
 
-HOMICIDES = Study()
+# What a job called from Python reports on by default. The day is fixed, so that its result can be reproduced.
+HOMICIDES = Study(as_of=date(2020, 3, 31))

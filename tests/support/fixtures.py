@@ -46,16 +46,22 @@ def any_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def town() -> str:
     """Some 14,000 incidents on a map of 240 block groups."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def city() -> str:
     """Ten times the town."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture

@@ -3,16 +3,19 @@
 import json
 import logging
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from blotter.cli import main
 from blotter.jobs import all_jobs
+from blotter.scratch import shared_root
 from blotter.session import size_shuffles
 from blotter.sinks.database import Database
 from blotter.sinks.table import TableFolder
 from tests.support.compare import rows_of
+from tests.support.fixtures import sample_dir
 from tests.support.tables import block_groups, homicide, polygon, square, write_sources
 
 
@@ -33,11 +36,30 @@ def test_help_lists_every_job(capsys):
 
 
 def test_another_offence_zone_and_period(spark, source_dir, tmp_path):
-    options = ["--offence", "THEFT", "--zone", "Europe/Berlin", "--rate-years", "2012-2013"]
+    options = ["--offence", "THEFT", "--zone", "Europe/Berlin", "--as-of", "2014-05-01", "--rate-span", "2"]
     assert main(["area_rates", source_dir, *options, "--output", f"{tmp_path}/rates"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/rates")) == [("a", 1, 1_000.0, 50.0)]
 
 
+def test_a_report_is_as_of_today_by_default(spark, source_dir, tmp_path):
+    assert main(["area_report", source_dir, "--target-dir", str(tmp_path)]) == 0
+    edition = TableFolder(spark, tmp_path).table("area_reports").read().first()
+    assert (date.today() - edition.as_of).days in (0, 1) and edition.first_year == edition.as_of.year - 5
+
+
+def test_a_run_leaves_no_intermediate_results(spark, source_dir):
+    root = Path(shared_root(spark))
+    before = {path for path in root.rglob("*") if path.is_file()}
+    assert main(["run_sql", source_dir]) == main(["area_rates", source_dir]) == 0
+    assert {path for path in root.rglob("*") if path.is_file()} == before
+
+
+def test_a_missing_sample_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TEST_DATA_DIR", raising=False)
+    with pytest.raises(pytest.UsageError, match="set TEST_DATA_DIR"):
+        sample_dir("sf0.01")
+
+
 def test_lists_dates_and_switches(spark, source_dir, tmp_path):
     assert main(["density_grid", source_dir, "--zooms", "1", "2", "--output", f"{tmp_path}/grid"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/grid").select("zoom", "cell_x")) == [(1, 1), (2, 2)]
@@ -57,7 +79,8 @@ def test_a_database_is_named_in_a_file(spark, source_dir, tmp_path):
 def test_a_single_table_reaches_the_database_under_its_name_there(spark, source_dir, tmp_path):
     url, settings = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", tmp_path / "database.json"
     settings.write_text(json.dumps({"url": url, "names": {"forecast": "REPORTING.PREDICTION"}}))
-    assert main(["publish_forecast", source_dir, "--trees", "30", "--database", str(settings)]) == 0
+    options = ["--as-of", "2020-03-31", "--trees", "30", "--database", str(settings)]
+    assert main(["publish_forecast", source_dir, *options]) == 0
     assert rows_of(Database(spark, url).read("REPORTING.PREDICTION").select("crimes", "year")) == [(1.0, "2020")] * 12
 
 

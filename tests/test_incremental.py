@@ -5,22 +5,37 @@ import pytest
 from blotter.plans import changes, geography
 from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder
-from tests.support.compare import assert_matches_definition, rows_of
+from tests.support.compare import assert_matches_definition, plan_of, rows_of
 from tests.support.failures import stopping_at
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import add_file, block_groups, homicide, polygon, square, write_sources
 
 
 @pytest.mark.parametrize(
-    "job", [changes.merge_incident_changes, changes.incremental_monthly_counts, changes.incremental_area_counts]
+    ("job", "name"),
+    [
+        (changes.merge_incident_changes, "incidents"),
+        (changes.incremental_monthly_counts, "corrected_monthly_counts"),
+        (changes.incremental_area_counts, "corrected_area_hour_counts"),
+    ],
 )
-def test_a_feed_that_grows_in_any_order_is_taken_up_once(spark, tmp_path, job):
+def test_a_feed_that_grows_in_any_order_is_taken_up_once(spark, tmp_path, job, name):
     tables, target_dir = odd_tables(), tmp_path / "target"
     shuffled = tables.pop("incident_changes")
     source_dir = write_sources(tmp_path / "source", **tables)
+    table, versions = TableFolder(spark, target_dir).table(name), []
     for part in (shuffled[:200], shuffled[200:], shuffled):
         add_file(source_dir, "incident_changes", part)
         assert_matches_definition(job(spark, source_dir, target_dir), job, source_dir)
+        versions.append(table.manifest().version)
+    assert versions[0] < versions[1] == versions[2]
+    assert_matches_definition(table.read(), job, source_dir)
+
+
+def test_a_compacted_merge_leaves_readers_nothing_to_fold(spark, odd_sources, tmp_path):
+    merged = changes.merge_incident_changes(spark, odd_sources, tmp_path, compact=True)
+    assert_matches_definition(merged, changes.merge_incident_changes, odd_sources)
+    assert "Exchange" not in plan_of(merged)
 
 
 @pytest.mark.parametrize("after_commit", [False, True])

@@ -2,9 +2,12 @@
 
 import pytest
 
-from blotter.plans import geography, neighbourhoods
+from blotter.operators.shapes import parse_shapes
+from blotter.operators.spreading import AreaGraph
+from blotter.plans import areas, census, geography, neighbourhoods
+from blotter.sources.tables import SHAPES_DIR_SETTING
 from tests.support.compare import assert_matches_definition, rows_of
-from tests.support.tables import block_groups, homicide, polygon, square, write_sources
+from tests.support.tables import block_groups, frame, homicide, polygon, square, write_sources
 
 
 def test_a_long_gap_is_filled_from_both_ends(spark, tmp_path):
@@ -17,10 +20,42 @@ def test_a_long_gap_is_filled_from_both_ends(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [geography.area_neighbours, neighbourhoods.hotspot_regions])
+def test_a_pile_of_copies_has_one_link(spark):
+    corners = [(0, 0)] * 2_000 + [(1, 0)]
+    rows = [(f"{number:04d}", polygon(square(*corner))) for number, corner in enumerate(corners)]
+    shapes = parse_shapes(frame(spark, [*rows, (None, rows[0][1])], "geo_id string, blockgroup_geom string"))
+    graph = AreaGraph.of(shapes, shapes.selectExpr("geo_id", "1 AS value"))
+    assert shapes.count() == 2_001
+    assert rows_of(graph.links.select("geo_id", "neighbour_id", "weight")) == [
+        ("0000", "0000", 1_999),
+        ("0000", "2000", 1),
+        ("2000", "0000", 2_000),
+    ]
+
+
+@pytest.mark.parametrize("job", [census.area_shape_profiles, areas.area_rates, neighbourhoods.hotspot_scores])
+def test_prepared_shapes_are_not_parsed_again(spark, odd_sources, tmp_path, monkeypatch, job):
+    geography.prepare_shapes(spark, odd_sources, tmp_path)
+    monkeypatch.delattr("blotter.operators.shapes.parse_readable")
+    session = spark.newSession()
+    session.conf.set(SHAPES_DIR_SETTING, str(tmp_path))
+    assert_matches_definition(job(session, odd_sources), job, odd_sources)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        geography.area_neighbours,
+        neighbourhoods.hotspot_regions,
+        neighbourhoods.hotspot_scores,
+        neighbourhoods.smooth_area_counts,
+        neighbourhoods.fill_income_from_neighbours,
+    ],
+)
 def test_a_third_of_the_shapes_are_copies_of_one(spark, tmp_path, job):
     corners = [(min(number, 20), 0) for number in range(30)]
     shapes = {f"{number:02d}": polygon(square(*corner)) for number, corner in enumerate(corners)}
     incidents = [homicide(key, point=(west + 0.5, 0.5)) for key, west in enumerate([3, 4, 6, 19, 20] * 5)]
-    source_dir = write_sources(tmp_path, block_groups=block_groups(shapes), incidents=incidents)
+    profiles = [{"geo_id": str(number), "income_per_capita": number**2} for number in (18, 22, 25)]
+    source_dir = write_sources(tmp_path, block_groups=block_groups(shapes), incidents=incidents, area_profiles=profiles)
     assert_matches_definition(job(spark, source_dir), job, source_dir)

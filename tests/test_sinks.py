@@ -1,17 +1,18 @@
 """Tables change all-or-nothing."""
 
 import uuid
-from contextlib import closing
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from blotter.files import Folder
 from blotter.scratch import materialize, shared_root, temporary_results
 from blotter.sinks.database import Database
 from blotter.sinks.folded import count_table
 from blotter.sinks.table import TableFolder
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.tables import frame
 
 
@@ -96,6 +97,32 @@ def test_a_small_change_to_a_large_table_leaves_the_other_keys_in_place(spark, t
     assert rows_of(counts.read()) == [(None, 2), (-5, 3), *((key, 1) for key in range(2, 2_000))]
 
 
+def test_more_changes_than_fit_a_broadcast_still_leave_most_keys_in_place(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    counts = count_table(TableFolder(session, tmp_path).table("counts"), ["key"])
+    for first in (0, 45_000):
+        counts.append(session.range(first, 50_000).selectExpr("id AS key", "1L AS n"))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(counts.read())
+    assert rows_of(counts.read().groupBy("n").count()) == [(1, 45_000), (2, 5_000)]
+
+
+def test_the_latest_version_is_found_without_a_listing(spark, tables, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    table, schema = tables.table("numbers"), spark.range(1).schema
+    for version in range(70):
+        assert table.manifest().version == version
+        table.commit(table.manifest(), [], [], schema, {})
+    with patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probe:
+        assert table.manifest().version == 70 and probe.call_count <= 14
+
+
+def test_a_block_can_keep_its_result(spark):
+    with temporary_results(spark) as keep:
+        kept = keep(materialize(spark.range(3)))
+    assert kept.count() == 3
+
+
 def test_temporary_results_remove_only_themselves(spark):
     kept, root = materialize(spark.range(3)), Path(shared_root(spark))
     before = set(root.iterdir())
@@ -123,14 +150,39 @@ def test_database_tables_change_together_or_not_at_all(spark, database):
 
 
 def test_an_existing_database_table_keeps_its_own_columns(spark, database):
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
-        connection.createStatement().execute("CREATE TABLE monthly (years VARCHAR(4), crimes INT, note INT)")
+    database.execute("CREATE TABLE monthly (years VARCHAR(4), crimes INT, note INT)")
     database.replace({"monthly": frame(spark, [(3, None), (5, "2001")], "crimes long, years string")})
     assert rows_of(database.read("monthly")) == [(None, 3, None), ("2001", 5, None)]
     with pytest.raises(ValueError, match="lacks the columns"):
         database.replace({"monthly": spark.range(1)})
 
 
+def column_types(database: Database, tables: str) -> list[tuple]:
+    query = f"""SELECT columnname, CAST(columndatatype AS VARCHAR(99)) AS kind
+                FROM sys.syscolumns JOIN sys.systables ON referenceid = tableid WHERE tablename LIKE '{tables}'"""
+    return rows_of(database.read(f"({query}) t"))
+
+
+def test_staging_has_the_types_of_the_target_and_takes_what_fits_there(spark, database):
+    database.execute("CREATE TABLE profile (description VARCHAR(30000), unique_key BIGINT)")
+    schema, long_text = "unique_key string, description string", "é " * 12_500
+    with database.replacing({"profile": frame(spark, [("1", long_text), (None, ""), ("3", None)], schema)}):
+        assert set(column_types(database, "PROFILE")) < set(column_types(database, "STAGING%"))
+    for misfit in [("1", long_text * 2), ("one", "")]:
+        with pytest.raises(Exception, match="truncation|CAST_INVALID_INPUT"):
+            database.replace({"profile": frame(spark, [misfit], schema)})
+    assert rows_of(database.read("profile")) == [(None, 3), ("", None), (long_text, 1)]
+
+
+def test_a_new_table_gets_the_given_types_through_the_named_driver(spark, database):
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    typed = Database(spark, database.url, properties, column_types={"notes": "note VARCHAR(9)"})
+    typed.replace({"notes": frame(spark, [("short",), (None,)], "note string")})
+    assert column_types(typed, "NOTES") == [("note", "VARCHAR(9)")]
+    with pytest.raises(Exception, match="ClassNotFound"):
+        Database(spark, database.url, {"driver": "no.such.Driver"}).replace({"notes": spark.range(1)})
+
+
 def test_rows_that_a_repeated_task_staged_twice_do_not_reach_the_table(spark, database, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, iter([2])
 

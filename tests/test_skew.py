@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.models.layout import repeatable_layout
-from blotter.operators.joins import find_hot_keys, lookup_join, many_to_many_left_join, null_safe_join
+from blotter.operators.joins import find_hot_keys, lookup_join, many_to_many_left_join, null_safe_join, pairs_within
 from blotter.operators.ordering import with_position, with_running
 from blotter.operators.sizing import ROWS_PER_TASK_SETTING, fits_broadcast
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import largest_task_share, plan_of, rows_of
 from tests.support.tables import frame
 
 
@@ -74,6 +74,17 @@ def test_no_task_gets_a_whole_hot_key(spark):
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 8
 
 
+def test_a_key_that_is_hot_only_by_the_product_of_its_sides_is_spread(spark):
+    left, right = (spark.range(0, rows, 1, 1).selectExpr("0 AS key", f"1 AS of_{rows}") for rows in (5_000, 2_000))
+    joined = many_to_many_left_join(left, right, ["key"])
+    assert joined.count() == 10_000_000 and largest_task_share(joined) < 1 / 4
+
+
+def test_the_pairs_of_one_long_list_are_spread(spark):
+    pairs = pairs_within(spark.range(1).selectExpr("sequence(1, 2000) AS members"), "members", "one", "other")
+    assert pairs.count() == 2_000 * 1_999 and largest_task_share(pairs) < 1 / 4
+
+
 def test_null_safe_join_matches_nulls(spark):
     left, right = frame(spark, [(None, 1), (2, 2)], "key int, a int"), frame(spark, [(None, 3)], "key int, b int")
     assert rows_of(null_safe_join(left, right, ["key"], "left")) == [(None, 1, 3), (2, 2, None)]

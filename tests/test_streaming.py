@@ -1,15 +1,16 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from blotter.plans.changes import merge_incident_changes
-from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder
 from blotter.streaming import feed, incidents, lines
-from blotter.streaming.runner import Pace
-from tests.support.compare import assert_matches_definition, rows_of
+from blotter.streaming.lookback import History, first_deliveries
+from blotter.streaming.runner import Batch, Pace
+from tests.support.compare import assert_matches_definition, plan_of, rows_of
 from tests.support.failures import stopping_at
 from tests.support.tables import add_file, homicide, write_sources
 
@@ -36,11 +37,34 @@ def test_a_stream_survives_stops_on_either_side_of_a_commit(spark, odd_sources,
     with stopping_at(last_table, version=3):
         job(spark, odd_sources, tmp_path, pace=FILE_BY_FILE)
     assert_matches_definition(job(spark, odd_sources, tmp_path, pace=FILE_BY_FILE), job, odd_sources)
+    if job not in (feed.stream_apply_changes, lines.stream_load_lines):
+        assert_matches_definition(TableFolder(spark, tmp_path).table(last_table).read(), job, odd_sources)
 
 
 def test_readers_of_the_streamed_table_see_whole_records_and_no_withdrawals(spark, odd_sources, tmp_path):
     feed.stream_apply_changes(spark, odd_sources, tmp_path, FILE_BY_FILE)
-    assert_matches_definition(IncidentStore(TableFolder(spark, tmp_path)).read(), merge_incident_changes, odd_sources)
+    stored = TableFolder(spark, tmp_path).table("incidents").read()
+    assert_matches_definition(stored, merge_incident_changes, odd_sources)
+
+
+def test_a_small_batch_with_one_very_late_row_reads_few_stored_files(spark, tmp_path):
+    days = spark.range(7_000).selectExpr("id", "timestampadd(DAY, id, TIMESTAMP_NTZ '2001-01-01 12:00') AS date")
+    history = History(TableFolder(spark, tmp_path), "seen", "date")
+    assert first_deliveries(Batch(days.where("id < 6995"), 0), history, "id").count() == 6_995
+
+    batch = Batch(days.where("id >= 6990 OR id = 500"), 1)
+    nearby = history.around(batch.rows)
+    assert (len(nearby.inputFiles()), len(history.unfolded().inputFiles())) == (2, 20)
+    assert nearby.count() < 15 and re.search(r"PushedFilters.*GreaterThanOrEqual\(date", plan_of(nearby))
+    assert rows_of(first_deliveries(batch, history, "id").select("id")) == [(key,) for key in range(6_995, 7_000)]
+
+
+def test_a_burst_across_the_years_survives_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.sinks.folded._FOLDERS_BEFORE_COMPACTION", 1)
+    days = ["2015-12-30", "2016-01-02", "2016-01-05", "2015-12-27"]
+    rows = [homicide(key, day, block="MAIN") for key, day in enumerate(days)]
+    bursts = incidents.stream_block_bursts(spark, write_sources(tmp_path, files=4, incidents=rows), pace=FILE_BY_FILE)
+    assert rows_of(bursts) == [("MAIN", datetime(2015, 12, 27), datetime(2016, 1, 5), 4, 4)]
 
 
 def test_streamed_lines_are_gathered_into_few_folders(spark, odd_sources, tmp_path, monkeypatch):
