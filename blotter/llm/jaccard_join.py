@@ -59,13 +59,15 @@ def with_duplicate_group(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group of linked documents, one row with its smallest `doc_id`, unchanged. Rows without words all stay."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _content())
-    placed = rows.join(_groups(docs, similarity), "content", "left")
-    firsts = placed.where("first IS NULL OR (first.doc_id <=> doc_id AND first.content = content)")
-    stored = materialize(firsts.select("row", "content", F.coalesce("repeated", F.lit(False)).alias("repeated")))
-    once_each = stored.where("repeated").dropDuplicates(["content"])
-    return stored.where("NOT repeated").unionByName(once_each).select("row.*")
+    """Of each group of linked documents, one row with its smallest `doc_id`, unchanged.
+
+    Documents without words all stay. Of rows that agree in id and text, one stays.
+    """
+    firsts = _groups(docs, similarity).where("first.content = content")
+    wanted = materialize(firsts.select(F.struct("first.doc_id", "content").alias("key"), F.lit(True).alias("is_first")))
+    rows = docs.select(F.struct("doc_id", _content()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    has_no_words = ~F.coalesce("row.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return rows.join(wanted, "key", "left").where(F.col("is_first") | has_no_words).select("row.*")
 
 
 def _content() -> Column:
@@ -79,8 +81,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sampled = docs.select("doc_id", _content(), _shingles(similarity, skipped).alias("set")).where("set.size > 0")
         texts = materialize(
             sampled.groupBy("content")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("set").alias("set"), (F.count("*") > 1).alias("repeated"))
-            .select(F.monotonically_increasing_id().alias("node"), "content", "doc_id", "repeated", "set.*")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("set").alias("set"))
+            .select(F.monotonically_increasing_id().alias("node"), "content", "doc_id", "set.*")
         )
         regions = _first_regions(texts, similarity.percent, skipped)
         wanted = materialize(texts.select("node", "content").join(regions, "node", "left_semi"))
@@ -90,7 +92,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content"))
         edges = _link(regions, sets, similarity.percent).distinct()
         groups = with_component_totals(texts.drop("elements"), "node", edges, first=first)
-        return keep(groups.select("content", "size", "repeated", "first"))
+        return keep(groups.select("content", "size", "first"))
 
 
 def _link(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
