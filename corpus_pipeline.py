@@ -63,9 +63,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is stored in the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        with temporary_results(spark) as keep:
-            stored = keep(stage(spark, docs, sf_dir))
-        docs = for_text_work(stored)
-    return stored
+    docs, (*filters, (_, last_stage)) = read_documents(spark, sf_dir), STAGES
+    with temporary_results(spark) as keep_result:
+        for _, stage in filters:
+            with temporary_results(spark) as keep:
+                docs = for_text_work(keep(stage(spark, docs, sf_dir)))
+        return keep_result(last_stage(spark, docs, sf_dir))
