@@ -29,18 +29,18 @@ class FactorForest:
 
     Attributes:
         trees: the number of trees, each grown on a bootstrap sample.
-        max_depth: the most splits on the way to a leaf. Most counts are 1, so deep trees learn only noise.
+        max_depth: the most splits on the way to a leaf. Much deeper trees raise the held-out squared error.
         leaf_rows: the fewest drawn rows in a leaf.
         bins: a measure may be split at the borders of so many equal shares of the rows.
     """
 
     trees: int = 100
-    max_depth: int = 6
+    max_depth: int = 10
     leaf_rows: int = 1
     bins: int = 32
 
 
-SHALLOW_FOREST = FactorForest()
+FACTOR_FOREST = FactorForest()
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class FactorModel:
     areas: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, seed: int, settings: FactorForest = SHALLOW_FOREST) -> "FactorModel":
+    def fit(cls, rows: DataFrame, seed: int, settings: FactorForest = FACTOR_FOREST) -> "FactorModel":
         """Learn `crimes` from stored rows. Every measure and every value of a category competes at each split."""
         with temporary_results(rows.sparkSession):
             borders = exact_quantiles(rows, MEASURES, [part / settings.bins for part in range(1, settings.bins)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import finite_sql, mean_absolute_error
 from blotter.models.effects import partial_dependence
-from blotter.models.factors import CATEGORIES, SHALLOW_FOREST, FactorForest, FactorModel
+from blotter.models.factors import CATEGORIES, FACTOR_FOREST, FactorForest, FactorModel
 from blotter.operators.census import measure_names
 from blotter.operators.encoding import category_counts, feature_name
 from blotter.operators.joins import many_to_many_left_join
@@ -57,7 +57,7 @@ class FactorAnalysis:
 
 
 def factor_importance(
-    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = SHALLOW_FOREST
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = FACTOR_FOREST
 ) -> DataFrame:
     """The block group, calendar and census features, ranked by how much of the hourly counts they explain.
 
@@ -71,7 +71,7 @@ def factor_importance(
 
 
 def factor_holdout_error(
-    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = SHALLOW_FOREST
+    spark: SparkSession, source_dir: str, study: Study = HOMICIDES, forest: FactorForest = FACTOR_FOREST
 ) -> DataFrame:
     """All model rows, with predictions for the fifth that was held out and their mean absolute error.
 
@@ -90,7 +90,7 @@ def factor_effects(
     spark: SparkSession,
     source_dir: str,
     study: Study = HOMICIDES,
-    forest: FactorForest = SHALLOW_FOREST,
+    forest: FactorForest = FACTOR_FOREST,
     top: int = 5,
     percents: Sequence[int] = EFFECT_PERCENTS,
 ) -> DataFrame:
@@ -118,7 +118,7 @@ def saved_model_scoring(
     source_dir: str,
     target_dir: str | None = None,
     study: Study = HOMICIDES,
-    forest: FactorForest = SHALLOW_FOREST,
+    forest: FactorForest = FACTOR_FOREST,
 ) -> DataFrame:
     """Train on the years before the last rate year, store the model under `models`, load it and score the rest.
 
