@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import (
     Texts,
-    bounds_of,
     changes,
     combine,
     lists_by_owner,
