@@ -19,9 +19,10 @@ from blotter.scratch import materialize, temporary_results
 _PAGE_SIZE = 2048
 _SLOT_MASK = _PAGE_SIZE * _PAGE_SIZE - 1
 
-_BITMAPS = ("bits_0", "bits_1")
+_BITMAPS = ("bits", "half_bits")
+_LONG_LINE = 64
 _MARKS_PER_LINE = 3
-_LEAST_CROWD = 8
+_LEAST_CROWD = 32
 
 # Lines are ordered by this struct: by document, those with a null id last, and then by their number in it.
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, number) AS place"
@@ -50,12 +51,14 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def _with_lines(kept: Column) -> Column:
     """The result for a document, given the numbers of its lines with words that stay."""
 
-    def numbers_where(lines: Column, has_words: bool) -> Column:
-        matches = F.transform(lines, lambda line, n: F.when(line.rlike(r"[^\x20\x09-\x0D]") == has_words, n))
-        return F.array_compact(matches)
+    def other_than(lines: Column, numbers: Column) -> Column:
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+
+    def removed_of(lines: Column) -> Column:
+        return F.filter(other_than(lines, kept), lambda number: lines[number].rlike(r"[^\x20\x09-\x0D]"))
 
     def result(lines: Column, removed: Column) -> Column:
-        left = F.transform(F.sort_array(F.concat(kept, numbers_where(lines, False))), lambda number: lines[number])
+        left = F.transform(other_than(lines, removed), lambda number: lines[number])
         return F.struct(
             F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"),
             (F.size(kept) + F.size(removed)).cast("long").alias("n_lines"),
@@ -63,15 +66,14 @@ def _with_lines(kept: Column) -> Column:
             removed.alias("removed_lines"),
         )
 
-    return once(
-        F.split(F.coalesce("text", F.lit("")), "\n"),
-        lambda lines: once(F.array_except(numbers_where(lines, True), kept), lambda removed: result(lines, removed)),
-    )
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    return once(lines, lambda lines: once(removed_of(lines), lambda removed: result(lines, removed)))
 
 
-def _words(text: str) -> str:
-    """SQL for the words of a text, and some empty strings. Splitting at one character needs no regular expression."""
-    return rf"split(regexp_replace({text}, '[\t-\r]', ' '), ' ')"
+def _words(line: str) -> str:
+    """SQL for the words of a line. Splitting at spaces alone needs no regular expression."""
+    has_other_space = " OR ".join(f"contains({line}, char({ord(space)}))" for space in "\t\v\f\r")
+    return rf"array_remove(IF({has_other_space}, split({line}, '[ \t-\r]'), split({line}, ' ')), '')"
 
 
 def _rarities(docs: DataFrame) -> Column:
@@ -79,7 +81,7 @@ def _rarities(docs: DataFrame) -> Column:
 
     Any order of the words gives the same result as long as all lines follow it, so words may share a slot.
     """
-    slots = docs.selectExpr(f"explode({_words('text')}) AS word").selectExpr(f"xxhash64(word) & {_SLOT_MASK} AS slot")
+    slots = docs.selectExpr("explode(split(text, ' ')) AS word").selectExpr(f"hash(word) & {_SLOT_MASK} AS slot")
     levels = slots.groupBy("slot").agg(F.expr("int(least(127, 3 * log2(count(*)))) AS level"))
     # Every page gets its last slot, so that the gaps between filled slots make up all the others.
     closers = docs.sparkSession.range(_PAGE_SIZE - 1, _SLOT_MASK + 1, _PAGE_SIZE, 1).selectExpr("id", "0")
@@ -93,17 +95,14 @@ def _rarities(docs: DataFrame) -> Column:
 
 def _distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
     """For each distinct set of words: a `line` id, its first `place`, `size`, `prefix` of rarest words and bitmaps."""
-    hashes = f"array_remove(array_distinct(transform({_words('words')}, word -> xxhash64(word))), xxhash64(''))"
-    ranked = f"shiftleft(bigint(rarities[int(hash & {_SLOT_MASK})]), 56) | shiftrightunsigned(hash, 8)"
-    tokens = f"sort_array(transform({hashes}, hash -> {ranked}))"
-    # Each word flips one of 128 bits, so two lines differ in at least as many words as bits.
-    bitmaps = [
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(bigint(getbit(token, 6) = {half}), int(token & 63)))"
-        f" AS {name}"
-        for half, name in enumerate(_BITMAPS)
-    ]
+    # A word's token is its hash behind its rarity. An array that cannot hold nulls is sorted without boxing.
+    token = f"shiftleft(bigint(rarities[hash(word) & {_SLOT_MASK}]), 56) | shiftrightunsigned(xxhash64(word), 8)"
+    tokens = f"sort_array(array_distinct(transform({_words('words')}, word -> coalesce({token}, 0L))))"
     # One word more than the join needs: the marks of crowds are pairs of words.
     prefix = f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', percent)} + 1), token -> hash(token))"
+    # Each word flips one of 64 bits, and half of a long line's words flip it in a second bitmap too.
+    bitmap = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
+    bitmaps = f"{bitmap('1L')} AS bits, IF(size(tokens) > {_LONG_LINE}, {bitmap('token & 1L')}, NULL) AS half_bits"
     described = (
         docs.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "words"))
@@ -113,11 +112,13 @@ def _distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
         .selectExpr(
             "xxhash64(tokens) AS hash",
             "xxhash64(1, tokens) AS second_hash",
-            f"struct(place, size(tokens) AS size, {prefix} AS prefix, {', '.join(bitmaps)}) AS line",
+            f"struct(place, size(tokens) AS size, {prefix} AS prefix, {bitmaps}) AS line",
         )
     )
     firsts = described.groupBy("hash", "second_hash").agg(F.min("line").alias("first")).where("first.size > 0")
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "first.*")
+    pairs_of_words = "transform(slice(first.prefix, 2, first.size), (token, n) -> xxhash64(first.prefix[n], token))"
+    marks = f"slice(sort_array({pairs_of_words}), 1, {_MARKS_PER_LINE}) AS marks"
+    return firsts.selectExpr("monotonically_increasing_id() AS line", "first.*", marks)
 
 
 def _prefix_length(size: str, percent: int) -> str:
@@ -126,16 +127,16 @@ def _prefix_length(size: str, percent: int) -> str:
 
 
 def _may_match(percent: int) -> str:
-    """SQL for the length filter and the bitmap filter on two lines, `one` and `other`."""
+    """SQL for the bitmap and length filters on `one` and `other`. Lines differ in at least as many words as bits."""
+    flipped, half_flipped = "one.bits ^ other.bits", "coalesce(one.half_bits ^ other.half_bits, 0)"
+    differing = f"bit_count({half_flipped}) + bit_count({flipped} ^ {half_flipped})"
     lengths = f"100L * least(one.size, other.size) >= {percent}L * greatest(one.size, other.size)"
-    flipped = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _BITMAPS)
-    return f"{lengths} AND {100 + percent}L * ({flipped}) <= {100 - percent}L * (one.size + other.size)"
+    return f"{100 + percent}L * ({differing}) <= {100 - percent}L * (one.size + other.size) AND {lengths}"
 
 
 def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
     """Pairs of a line and the first of many that have the same two rare words. This only saves work."""
-    pairs_of_words = "transform(slice(prefix, 2, size(prefix)), (token, n) -> xxhash64(prefix[n], token))"
-    marked = lines.selectExpr("*", f"explode(slice(sort_array({pairs_of_words}), 1, {_MARKS_PER_LINE})) AS mark")
+    marked = lines.selectExpr("*", "explode(marks) AS mark")
     crowds = materialize(marked.groupBy("mark").count().where(f"count >= {_LEAST_CROWD}").select("mark"))
     line = F.struct("place", "line", "size", *_BITMAPS)
     crowded = materialize(lookup_join(marked.select("mark", line.alias("one")), crowds, ["mark"]))
@@ -147,34 +148,33 @@ def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
 def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
     """All pairs that pass the filters, except those that could only remove a line that is `settled` already."""
 
-    def entries(lines: DataFrame) -> DataFrame:
+    def entries(lines: DataFrame, doc_id: str) -> DataFrame:
         prefix = f"posexplode(slice(prefix, 1, {_prefix_length('size', percent)})) AS (position, token)"
         # If this is the first word that two lines share, only the words from here on can count towards their overlap.
         longest_partner = f"int({100 + percent}L * (size - position) div {percent} - size) AS longest_partner"
-        exploded = lines.selectExpr("line", "place.doc_id", "size", *_BITMAPS, prefix)
-        return exploded.selectExpr("*", longest_partner).drop("position")
+        exploded = lines.selectExpr("line", f"{doc_id} AS doc_id", "settled", "size", *_BITMAPS, prefix)
+        return exploded.selectExpr("*", longest_partner)
 
+    lines = lookup_join(lines, settled.withColumn("settled", F.lit(True)), ["line"], "left")
+    probes = entries(lines.where("settled IS NULL"), "place.doc_id")
+    # Of two lines that both probe, the longer finds the shorter, which therefore lists only about half of its prefix.
+    listed = entries(lines, "IF(settled, place.doc_id, NULL)").where("settled OR longest_partner >= size")
     filters = (
         "one.token = other.token AND other.size <= one.longest_partner AND one.size <= other.longest_partner"
         f" AND {_may_match(percent)} AND one.line != other.line AND (other.doc_id <= one.doc_id) IS NOT FALSE"
     )
-    # Two joins, so that all three readers of the many undecided lines share one shuffle.
-    undecided = entries(lookup_join(lines, settled, ["line"], "left_anti"))
-    decided = entries(materialize(lookup_join(lines, settled, ["line"], "left_semi")))
-    joins = [undecided.alias("one").join(other.alias("other"), F.expr(filters)) for other in (undecided, decided)]
-    among_undecided, with_decided = (pairs.selectExpr("one.line AS one", "other.line AS other") for pairs in joins)
-    return among_undecided.union(with_decided)
+    pairs = probes.alias("one").join(listed.alias("other"), F.expr(filters))
+    return pairs.selectExpr("least(one.line, other.line) AS one", "greatest(one.line, other.line) AS other")
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The later `line` of every pair that is similar enough, judged on the words themselves."""
+    """The later `line` of every pair whose whole sets are similar enough."""
     with temporary_results(docs.sparkSession) as keep:
         pairs = materialize(pairs.distinct())
         involved = pairs.selectExpr("explode(array(one, other)) AS line").distinct()
         sets = materialize(_read_words(docs, lines.join(involved, "line", "left_semi")))
         for side in ("one", "other"):
-            described = sets.selectExpr(f"line AS {side}", f"(place, words) AS {side}_set")
-            pairs = lookup_join(pairs, described, [side], costly_facts=side == "other")
+            pairs = pairs.join(sets.selectExpr(f"line AS {side}", f"(place, words) AS {side}_set"), side)
         common = "size(array_intersect(one_set.words, other_set.words))"
         total = "size(one_set.words) + size(other_set.words)"
         similar = pairs.where(f"{100 + percent}L * {common} >= {percent}L * ({total})")
@@ -182,11 +182,11 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int)
 
 
 def _read_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each `line` with its `place` and its distinct `words`."""
+    """Each `line` with its `place` and the hashes of its distinct `words`."""
     listed = F.collect_list(F.struct("line", "place")).alias("lines")
     wanted = materialize(lines.groupBy(*(f"place.{name}" for name in IDENTITY)).agg(listed))
     placed = with_lookup(docs.select("doc_id", "text"), identity(), wanted, lambda row: F.struct(row.alias("wanted")))
-    words = f"array_remove(array_distinct({_words('texts[one.place.number]')}), '')"
+    words = f"array_distinct(transform({_words('texts[one.place.number]')}, word -> xxhash64(word)))"
     read = f"texts -> transform(wanted.lines, one -> (one.line, one.place, {words} AS words))"
     found = placed.where("wanted IS NOT NULL").selectExpr(rf"inline(transform(array(split(text, '\n')), {read})[0])")
     return found.dropDuplicates(["line"])
