@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.sizing import rows_per_task
-from blotter.scratch import materialize
+from blotter.scratch import dropping_shuffles, materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -157,7 +157,8 @@ class _Level:
         split = "node long, gain double, feature long, value double, weight long, total long"
         scored = sums.mapInArrow(self._score, split)
         best = scored.groupBy("node").agg(F.max(F.struct(*scored.columns[1:])).alias("split"))
-        return best.select("node", "split.*").toArrow()
+        with dropping_shuffles(work.sparkSession):
+            return best.select("node", "split.*").toArrow()
 
     def _sum_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _NO_CELLS

@@ -67,17 +67,27 @@ def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
             file_system.delete(path, True)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the block's queries remove their shuffle files as they end, not at some later garbage collection."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, False)
+
+
 def _materialize(rows: DataFrame, owner: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
-    # The table takes the place of the shuffles behind it, whose files would otherwise wait for a garbage collection.
-    spark.conf.set(_DROP_SHUFFLE_FILES, True)
     try:
-        # Dictionaries slow the write down, and would hide the true size of repeated values.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        with dropping_shuffles(spark):
+            # Dictionaries slow the write down, and would hide the true size of repeated values.
+            rows.write.option("parquet.enable.dictionary", False).parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
         _remove_later(spark, path, owner)
     return spark.read.schema(rows.schema).parquet(path)
 
