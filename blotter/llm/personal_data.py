@@ -66,7 +66,9 @@ def findings_in(text: str) -> list[Finding]:
     plain = undisguise(text)
     if plain.text != text:
         for kind, match in _detect(plain.text):
-            found.setdefault((kind, *plain.source_of(*match.span())), (match[0], True))
+            # One number word said over and over is a stutter, even if it passes for a card.
+            if len(set(match[0])) > 1:
+                found.setdefault((kind, *plain.source_of(*match.span())), (match[0], True))
     findings = (Finding(*place, *reading) for place, reading in found.items())
     return sorted(findings, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
 

@@ -60,7 +60,8 @@ def test_a_disguise_is_traced_to_its_source_characters(kind, written, value):
 
 
 @pytest.mark.parametrize(
-    "text", ["look at the dot product", "read it at example.com", "meet @ 5.30", "one or two", "version 1.2.3 at 9 pm"]
+    "text",
+    ["look at the dot product", "read it at example.com", "meet @ 5.30", "one or two", "v1.2.3 at 9 pm", "two " * 17],
 )
 def test_everyday_text_is_left_alone(text):
     assert findings_in(text) == []
