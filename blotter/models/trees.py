@@ -10,7 +10,7 @@ A table here has the `features` as one array, the measures first and then a numb
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -161,32 +161,37 @@ class _Level:
             return best.select("node", "split.*").toArrow()
 
     def _sum_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _NO_CELLS
+        held = {}
         for rows in _row_blocks(batches):
-            held = _merged([held, *self._cells_of(rows)])
-            if held.shape[1] > _CELLS_HELD:
-                yield self._dealt_out(held)
-                held = _NO_CELLS
-        yield self._dealt_out(held)
-
-    def _cells_of(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-        matrix, labels = _matrix(rows["features"]), rows["label"].to_numpy()
-        bins = [np.searchsorted(values, column) for values, column in zip(self.thresholds, matrix.T)]
-        values = np.column_stack([*bins, matrix[:, len(bins) :].astype(np.int64) + 1])
-        # The block's own cells are numbered from 0, so that counting them needs no sort.
-        cells, numbers = np.unique(values | np.arange(values.shape[1]) << _VALUE_BITS, return_inverse=True)
+            for tree, cells in self._cells_of(rows):
+                held[tree] = _merged([held.get(tree, _NO_CELLS), *cells])
+                if sum(own.shape[1] for own in held.values()) > _CELLS_HELD:
+                    yield self._dealt_out(held.values())
+                    held = {}
+        yield self._dealt_out(held.values())
+
+    def _cells_of(self, rows: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Per tree, the cells of the measures, which are few enough to count in place, and those of the categories."""
+        matrix, labels, measures = _matrix(rows["features"]), rows["label"].to_numpy(), len(self.thresholds)
+        width = 1 + max(map(len, self.thresholds))
+        bins = np.column_stack(list(map(np.searchsorted, self.thresholds, matrix.T))) + width * np.arange(measures)
+        values = matrix[:, measures:].astype(np.int64) + 1 | np.arange(measures, matrix.shape[1]) << _VALUE_BITS
         for tree, drawn, draws in _samples(rows, self.forest.trees, self.shares):
             leaves = self.forest.leaves_of(matrix, tree)[drawn]
-            is_open = leaves >= self.first_open
-            drawn, draws, (nodes, at) = drawn[is_open], draws[is_open], np.unique(leaves[is_open], return_inverse=True)
-            places = (numbers.reshape(values.shape)[drawn] + len(cells) * at[:, None]).ravel()
-            weight, total = (np.bincount(places, own.repeat(values.shape[1])) for own in (draws, draws * labels[drawn]))
+            drawn, draws, leaves = (column[leaves >= self.first_open] for column in (drawn, draws, leaves))
+            sums, (nodes, at) = (draws, draws * labels[drawn]), np.unique(leaves, return_inverse=True)
+
+            places = (bins[drawn] + measures * width * at[:, None]).ravel()
+            weight, total = (np.bincount(places, own.repeat(measures)).astype(np.int64) for own in sums)
             filled = np.flatnonzero(weight)
-            keys = nodes[filled // len(cells)] << _NODE_SHIFT | cells[filled % len(cells)]
-            yield np.stack([keys, weight[filled].astype(np.int64), total[filled].astype(np.int64)])
+            node, feature = np.divmod(filled // width, measures)
+            keys = nodes[node] << _NODE_SHIFT | feature << _VALUE_BITS | filled % width
+            of_values = np.broadcast_arrays(leaves << _NODE_SHIFT | values[drawn].T, *sums)
+            yield tree, [np.stack([keys, weight[filled], total[filled]]), np.reshape(of_values, (3, -1))]
 
-    def _dealt_out(self, cells: np.ndarray) -> pa.RecordBatch:
+    def _dealt_out(self, held: Iterable[np.ndarray]) -> pa.RecordBatch:
         """The bins of a measure are scored together, but a category's values are spread over all parts."""
+        cells = np.concatenate([_NO_CELLS, *held], axis=1)
         node, feature, value = _unpacked(cells[0])
         parts = (node + np.where(feature < len(self.thresholds), 0, value)) % self.parts
         order = np.argsort(parts, kind="stable")
