@@ -46,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        merged = _merge_within_tasks(edges.repartitionByRange(tasks, "one", "other"), seed)
         if tasks == 1:
             break
+        merged = _merge_within_tasks(edges.repartitionByRange(tasks, "one", "other"), seed)
         # A node has at most one row per task here, however many edges it has.
         leader = F.min_by("component", F.xxhash64(F.lit(seed), "component")).over(Window.partitionBy("node"))
         merged = materialize(merged.withColumn("leader", leader))
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = merged.where("leader != component").selectExpr("leader AS one", "component AS other")
         edges = materialize(remaining.distinct())
 
-    labels = materialize(merged)
+    labels = materialize(_merge_within_tasks(edges.coalesce(1), seed))
     for leaders in reversed(passes):
         joined = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = materialize(joined.select("node", F.coalesce("component", "leader").alias("component")))
