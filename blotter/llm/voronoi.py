@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import bounds_of, members
-from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join
 from blotter.operators.sizing import rows_per_task
 from blotter.scratch import materialize
@@ -37,10 +36,8 @@ def split_regions(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
     `sets` is a stored table of `region`, `node`, `size`, `elements` and `oddness`; the least odd become pivots.
     """
-    located = materialize(_locate(sets, percent))
-    links = located.select("node", F.explode("linked_pivots").alias("other"))
-    components = connected_components(links).withColumnRenamed("component", "known")
-    located = materialize(located.join(components, "node", "left"))
+    located = materialize(_locate(sets, percent)).withColumn("known", F.array_min("leaders"))
+    links = located.select("node", F.explode("leaders").alias("other"))
 
     # A cell that is too large is cut into shards. They all lie in each other's windows.
     shards = F.ceil(F.expr(f"sum({WEIGHT})") / rows_per_task(sets.sparkSession)).alias("shards")
@@ -63,19 +60,33 @@ def split_regions(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _locate(sets: DataFrame, percent: int) -> DataFrame:
-    """Add each set's `distances` to the pivots of its region, the nearest `pivot`, and the `linked_pivots`."""
-    candidate = F.min_by(F.struct("node", "size", "elements"), F.struct("oddness", "node")).alias("pivot")
-    chosen = sets.groupBy("region", F.pmod(F.hash("node"), PIVOTS)).agg(candidate)
-    pivots = chosen.groupBy("region").agg(F.collect_list("pivot").alias("pivots"))
+    """Add each set's `distances` to the pivots of its region, the nearest `pivot`, and the `leaders` that it links to.
+
+    A pivot's leader is the first pivot that it is linked to itself, so sets with a common leader are connected.
+    """
+
+    def compared(own: str) -> str:
+        overlaps = f"transform(pivots, other -> bigint(size(array_intersect({own}elements, other.elements))))"
+        return f"zip_with(pivots, {overlaps}, (other, common) -> (common, {own}size + other.size - common AS total))"
 
-    overlaps = "transform(pivots, pivot -> bigint(size(array_intersect(elements, pivot.elements))))"
-    comparison = "(pivot, common) -> (pivot.node, common, size + pivot.size - common AS total)"
+    def of_linked(values: str, compared: str) -> str:
+        is_linked = f"100 * pair.common >= {percent} * pair.total"
+        return f"array_compact(zip_with({values}, {compared}, (value, pair) -> IF({is_linked}, value, NULL)))"
+
+    candidate = F.min_by(F.struct("node", "size", "elements"), F.struct("oddness", "node")).alias("pivot")
+    pivots = (
+        sets.groupBy("region", F.pmod(F.hash("node"), PIVOTS))
+        .agg(candidate)
+        .groupBy("region")
+        .agg(F.collect_list("pivot").alias("pivots"))
+        .selectExpr("*", f"transform(pivots, own -> {of_linked('pivots.node', compared('own.'))}[0]) AS leaders")
+    )
     return (
         lookup_join(sets, materialize(pivots), ["region"])
-        .selectExpr("region", "node", "size", "elements", f"zip_with(pivots, {overlaps}, {comparison}) AS compared")
-        .withColumn("distances", F.expr("transform(compared, one -> 1 - one.common / one.total)"))
+        .selectExpr("region", "node", "size", "elements", "leaders", f"{compared('')} AS compared")
+        .withColumn("distances", F.expr("transform(compared, pair -> 1 - pair.common / pair.total)"))
         .withColumn("pivot", F.expr("int(array_position(distances, array_min(distances))) - 1"))
-        .withColumn("linked_pivots", F.expr(f"filter(compared, one -> 100 * one.common >= {percent} * one.total).node"))
+        .withColumn("leaders", F.expr(f"array_distinct({of_linked('leaders', 'compared')})"))
         .drop("compared")
     )
 
