@@ -148,6 +148,21 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each group, ascending, and how many those are."""
+    values, (owners, _) = values.copy(), members(counts)
+    for start, end in pairwise(bounds_of(counts).tolist()):
+        values[start:end].sort()
+    distinct = changes(values) | changes(owners)
+    return values[distinct], np.bincount(owners[distinct], minlength=len(counts))
+
+
+def leading(values: np.ndarray, counts: np.ndarray, taken: np.ndarray) -> pa.ListArray:
+    """A list of the first `taken` values of each group."""
+    owners, positions = members(taken)
+    return lists(bounds_of(taken), values[bounds_of(counts)[owners] + positions])
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buffer of a newly made string or binary array, and where each value begins in it."""
     _, offsets, data = strings.buffers()

@@ -7,7 +7,6 @@ shingles, and takes enough of those for every link to fall inside some region. M
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import Texts, Tokens, bounds_of, changes, lists, members, over_texts, sliding, structs
+from blotter.llm.batches import Texts, Tokens, bounds_of, leading, over_texts, sliding, sorted_sets, structs
 from blotter.llm.corpus import with_lookup
 from blotter.llm.voronoi import PIVOTS, WEIGHT, join_regions, split_regions
 from blotter.operators.components import with_component_totals
@@ -146,15 +145,8 @@ def _shingles(similarity: Similarity, skipped: int = 0) -> Column:
     def shingles(texts: pa.Array) -> pa.Array:
         words = _padded(Texts(pc.ascii_lower(texts)).words(), width)
         owners, firsts = words.windows(width)
-        hashes = sliding(words.hashes, width)[firsts]
-        for start, end in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))):
-            hashes[start:end].sort()
-        distinct = changes(hashes) | changes(owners)
-        sizes = np.bincount(owners[distinct], minlength=len(texts))
-        taken = sizes - sizes * skipped // 100
-        owners, positions = members(taken)
-        elements = hashes[distinct][bounds_of(sizes)[owners] + positions]
-        return structs(size=sizes.astype(np.int32), elements=lists(bounds_of(taken), elements))
+        hashes, sizes = sorted_sets(sliding(words.hashes, width)[firsts], np.bincount(owners, minlength=len(texts)))
+        return structs(size=sizes.astype(np.int32), elements=leading(hashes, sizes, sizes - sizes * skipped // 100))
 
     return over_texts(shingles, "size int, elements array<long>")
 

@@ -8,27 +8,26 @@ One earlier match is enough to remove a line. So equal sets are reduced to their
 of near copies is tested against its first line and never against itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import IDENTITY, identity, once, with_lookup
+from blotter.llm.line_sets import describe_in_sql, prefix_length, words_of
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialize, temporary_results
 
-# Words are counted in a table of 2^22 slots, which is sent to every task as one byte per slot.
-_PAGE_SIZE = 2048
-_SLOT_MASK = _PAGE_SIZE * _PAGE_SIZE - 1
-
 _BITMAPS = ("bits", "half_bits")
-_LONG_LINE = 64
-_MARKS_PER_LINE = 3
 _LEAST_CROWD = 32
 
 # Lines are ordered by this struct: by document, those with a null id last, and then by their number in it.
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, number) AS place"
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, percent: int = 80, describe: Callable[[DataFrame, int], DataFrame] = describe_in_sql
+) -> DataFrame:
     """Drop from `text` every line whose set of words has a Jaccard similarity of `percent` or more to an earlier one.
 
     Lines end at line feeds, and words are runs of anything but ASCII white space, compared unchanged. A line is earlier
@@ -36,11 +35,13 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Adds `n_lines`, the number of lines with words, `removed_lines`, the numbers from 0 of those dropped, and their
     count `n_removed`. Lines without words stay, and so does a null text. Null ids come last, texts under one id are
     ordered by their hash, and repeated rows get equal results.
+
+    With `describe_in_numpy` as `describe`, the result is the same and comes sooner, but executors run Python.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     with temporary_results(docs.sparkSession) as keep:
-        lines = materialize(_distinct_lines(docs, percent))
+        lines = materialize(_first_lines(describe(docs, percent)))
         settled = _verified(docs, lines, _pairs_in_crowds(lines, percent), percent)
         matched = _verified(docs, lines, _pairs_by_prefix(lines, settled, percent), percent)
         originals = lines.join(settled.union(matched), "line", "left_anti").select("place.*")
@@ -70,60 +71,11 @@ def _with_lines(kept: Column) -> Column:
     return once(lines, lambda lines: once(removed_of(lines), lambda removed: result(lines, removed)))
 
 
-def _words(line: str) -> str:
-    """SQL for the words of a line. Splitting at spaces alone needs no regular expression."""
-    has_other_space = " OR ".join(f"contains({line}, char({ord(space)}))" for space in "\t\v\f\r")
-    return rf"array_remove(IF({has_other_space}, split({line}, '[ \t-\r]'), split({line}, ' ')), '')"
-
-
-def _rarities(docs: DataFrame) -> Column:
-    """An array that tells, for a word's slot, about how often the whole corpus has it; 0 is rarest.
-
-    Any order of the words gives the same result as long as all lines follow it, so words may share a slot.
-    """
-    slots = docs.selectExpr("explode(split(text, ' ')) AS word").selectExpr(f"hash(word) & {_SLOT_MASK} AS slot")
-    levels = slots.groupBy("slot").agg(F.expr("int(least(127, 3 * log2(count(*)))) AS level"))
-    # Every page gets its last slot, so that the gaps between filled slots make up all the others.
-    closers = docs.sparkSession.range(_PAGE_SIZE - 1, _SLOT_MASK + 1, _PAGE_SIZE, 1).selectExpr("id", "0")
-    cells = F.expr(f"sort_array(collect_list(int(slot % {_PAGE_SIZE}) * 128 + level)) AS cells")
-    gap = "int(cell div 128 - coalesce(get(cells, n - 1) div 128, -1))"
-    page = f"flatten(transform(cells, (cell, n) -> array_repeat(tinyint(cell % 128), {gap})))"
-    pages = levels.union(closers).groupBy(F.expr(f"slot div {_PAGE_SIZE} AS number")).agg(cells)
-    table = pages.agg(F.expr(f"flatten(sort_array(collect_list((number, {page} AS levels))).levels) AS levels"))
-    return materialize(table).scalar()
-
-
-def _distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """For each distinct set of words: a `line` id, its first `place`, `size`, `prefix` of rarest words and bitmaps."""
-    # A word's token is its hash behind its rarity. An array that cannot hold nulls is sorted without boxing.
-    token = f"shiftleft(bigint(rarities[hash(word) & {_SLOT_MASK}]), 56) | shiftrightunsigned(xxhash64(word), 8)"
-    tokens = f"sort_array(array_distinct(transform({_words('words')}, word -> coalesce({token}, 0L))))"
-    # One word more than the join needs: the marks of crowds are pairs of words.
-    prefix = f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', percent)} + 1), token -> hash(token))"
-    # Each word flips one of 64 bits, and half of a long line's words flip it in a second bitmap too.
-    bitmap = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
-    bitmaps = f"{bitmap('1L')} AS bits, IF(size(tokens) > {_LONG_LINE}, {bitmap('token & 1L')}, NULL) AS half_bits"
-    described = (
-        docs.select(*identity(), "text")
-        .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "words"))
-        .withColumn("rarities", _rarities(docs))
-        # The optimizer moves the table into its one use, so no row carries it.
-        .selectExpr(_PLACE, f"{tokens} AS tokens")
-        .selectExpr(
-            "xxhash64(tokens) AS hash",
-            "xxhash64(1, tokens) AS second_hash",
-            f"struct(place, size(tokens) AS size, {prefix} AS prefix, {bitmaps}) AS line",
-        )
-    )
-    firsts = described.groupBy("hash", "second_hash").agg(F.min("line").alias("first")).where("first.size > 0")
-    pairs_of_words = "transform(slice(first.prefix, 2, first.size), (token, n) -> xxhash64(first.prefix[n], token))"
-    marks = f"slice(sort_array({pairs_of_words}), 1, {_MARKS_PER_LINE}) AS marks"
-    return firsts.selectExpr("monotonically_increasing_id() AS line", "first.*", marks)
-
-
-def _prefix_length(size: str, percent: int) -> str:
-    """SQL for one more than the number of its words that a line may lack in a match."""
-    return f"int({size} * {100 - percent}L div 100 + 1)"
+def _first_lines(described: DataFrame) -> DataFrame:
+    """The first line of each distinct set of words, with a `line` id and its `place`."""
+    line = F.struct(F.expr(_PLACE), "size", "prefix", "marks", *_BITMAPS)
+    firsts = described.groupBy(F.expr("fingerprint[0]"), F.expr("fingerprint[1]")).agg(F.min(line).alias("first"))
+    return firsts.where("first.size > 0").selectExpr("monotonically_increasing_id() AS line", "first.*")
 
 
 def _may_match(percent: int) -> str:
@@ -149,7 +101,7 @@ def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, percent: int) -> Data
     """All pairs that pass the filters, except those that could only remove a line that is `settled` already."""
 
     def entries(lines: DataFrame, doc_id: str) -> DataFrame:
-        prefix = f"posexplode(slice(prefix, 1, {_prefix_length('size', percent)})) AS (position, token)"
+        prefix = f"posexplode(slice(prefix, 1, {prefix_length('size', percent)})) AS (position, token)"
         # If this is the first word that two lines share, only the words from here on can count towards their overlap.
         longest_partner = f"int({100 + percent}L * (size - position) div {percent} - size) AS longest_partner"
         exploded = lines.selectExpr("line", f"{doc_id} AS doc_id", "settled", "size", *_BITMAPS, prefix)
@@ -186,7 +138,7 @@ def _read_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("line", "place")).alias("lines")
     wanted = materialize(lines.groupBy(*(f"place.{name}" for name in IDENTITY)).agg(listed))
     placed = with_lookup(docs.select("doc_id", "text"), identity(), wanted, lambda row: F.struct(row.alias("wanted")))
-    words = f"array_distinct(transform({_words('texts[one.place.number]')}, word -> xxhash64(word)))"
+    words = f"array_distinct(transform({words_of('texts[one.place.number]')}, word -> xxhash64(word)))"
     read = f"texts -> transform(wanted.lines, one -> (one.line, one.place, {words} AS words))"
     found = placed.where("wanted IS NOT NULL").selectExpr(rf"inline(transform(array(split(text, '\n')), {read})[0])")
     return found.dropDuplicates(["line"])

@@ -1,0 +1,98 @@
+"""The descriptions of `line_sets`, worked out in numpy.
+
+Spark interprets the lambdas of its array functions word by word, so this takes a fraction of the time where executors
+can run Python.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.llm.batches import (
+    Texts,
+    bounds_of,
+    combine,
+    leading,
+    lists,
+    lists_by_owner,
+    mix,
+    over_texts,
+    slices,
+    sorted_sets,
+    structs,
+)
+from blotter.llm.corpus import IDENTITY, identity
+from blotter.llm.line_sets import LONG_LINE, MARKS, SLOTS
+
+_LINE = "number int, fingerprint array<long>, size int, prefix array<int>, marks array<int>, bits long, half_bits long"
+_PAGES = 64
+
+
+def describe_in_numpy(docs: DataFrame, percent: int) -> DataFrame:
+    """The description of every line with words, for a join at a similarity of `percent`."""
+    rarities = docs.sparkSession.sparkContext.broadcast(_rarities(docs))
+
+    def describe(array: pa.Array) -> pa.Array:
+        texts = Texts(array)
+        words, line_ends = texts.words(), np.flatnonzero(texts.data == ord("\n"))
+        tokens = rarities.value.take(_slots(words.hashes)).astype(np.uint64) << 56 | words.hashes >> 8
+        tokens, sizes = sorted_sets(tokens, np.diff(np.searchsorted(words.starts, line_ends), prepend=0))
+
+        lines = np.flatnonzero(sizes)
+        sizes, owners = sizes[lines], np.searchsorted(texts.bounds, line_ends[lines], "right") - 1
+        bits = np.uint64(1) << (tokens >> 1 & 63)
+        parts = (bits, bits * (tokens & 1), *(combine(np.array([seed]), tokens) for seed in (1, 2)))
+        bits, half_bits, *hashes = (np.bitwise_xor.reduceat(part, bounds_of(sizes)[:-1]) for part in parts)
+        prefixes = leading(tokens.astype(np.int32), sizes, np.minimum(sizes * (100 - percent) // 100 + 2, sizes))
+        described = structs(
+            number=(lines - np.searchsorted(line_ends, texts.bounds[owners])).astype(np.int32),
+            fingerprint=lists(2 * np.arange(len(lines) + 1), np.stack(hashes, axis=1).ravel()),
+            size=sizes.astype(np.int32),
+            prefix=prefixes,
+            marks=_marks(prefixes),
+            bits=bits,
+            half_bits=pa.array(half_bits.view(np.int64), mask=sizes <= LONG_LINE),
+        )
+        return lists_by_owner(owners, len(array), described)
+
+    described = docs.select(*identity(), over_texts(describe, f"array<struct<{_LINE}>>").alias("lines"))
+    return described.select(*IDENTITY, F.inline("lines"))
+
+
+def _marks(prefixes: pa.ListArray) -> pa.ListArray:
+    """For each of some hash functions, the smallest hash of two neighbours. The last word neighbours the first."""
+    tokens, starts = prefixes.values.to_numpy(), prefixes.offsets.to_numpy()[:-1]
+    following = np.roll(tokens, -1)
+    following[starts - 1] = np.roll(tokens[starts], 1)
+    neighbours = combine(mix(tokens), following)
+    smallest = [np.minimum.reduceat(combine(np.array([seed]), neighbours), starts) for seed in range(MARKS)]
+    return lists(MARKS * np.arange(len(starts) + 1), np.stack(smallest, axis=1).ravel().astype(np.int32))
+
+
+def _rarities(docs: DataFrame) -> np.ndarray:
+    """A grade of how often the whole corpus has the words of each slot; 0 is rarest. Tasks exchange pages of counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
+            np.add.at(counts, _slots(Texts(texts).words().hashes), np.uint32(1))
+        yield pa.record_batch({"page": range(_PAGES), "counts": [page.tobytes() for page in np.split(counts, _PAGES)]})
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.ones(SLOTS // _PAGES))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            totals[row["page"]] += np.frombuffer(row["counts"], np.uint32)
+        for page, total in totals.items():
+            yield pa.record_batch({"page": [page], "grades": [(4 * np.log2(total)).astype(np.uint8).tobytes()]})
+
+    counted = docs.select("text").mapInArrow(count, "page long, counts binary").repartition("page")
+    pages = sorted(counted.mapInArrow(grade, "page long, grades binary").collect())
+    return np.frombuffer(b"".join(page.grades for page in pages), np.uint8)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (SLOTS - 1)

@@ -17,6 +17,8 @@ from blotter.llm.decontamination import with_contamination
 from blotter.llm.jaccard_join import with_duplicate_group
 from blotter.llm.language import fit_language_model, with_language
 from blotter.llm.line_dedup import without_repeated_lines
+from blotter.llm.line_sets import describe_in_sql
+from blotter.llm.line_sets_numpy import describe_in_numpy
 from blotter.llm.quality_classifier import fit_discriminant, with_quality_score, with_statistics
 from blotter.llm.quality_rules import quality_verdicts
 from blotter.llm.sentence_pieces import PieceModel, decode_all, rows_of_ids
@@ -57,9 +59,13 @@ def quality_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
-def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's text without the lines that are at least 0.8 similar to an earlier one, and which those were."""
-    return without_repeated_lines(read_documents(spark, source_dir).select("doc_id", "text"))
+def deduplicated_lines(spark: SparkSession, source_dir: str, sql_only: bool = False) -> DataFrame:
+    """Every document's text without the lines that are at least 0.8 similar to an earlier one, and which those were.
+
+    `sql_only` keeps Python off the executors, at the price of more time.
+    """
+    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    return without_repeated_lines(docs, describe=describe_in_sql if sql_only else describe_in_numpy)
 
 
 def quality_scores(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:

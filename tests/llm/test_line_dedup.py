@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm.line_dedup import without_repeated_lines
+from blotter.llm.line_sets import describe_in_sql
+from blotter.llm.line_sets_numpy import describe_in_numpy
 from tests.llm.corpora import assert_other_columns_kept, awkward_rows, corpus, edited, prose, words_of
+from tests.support.compare import plan_of
 
 
 def brute_force(docs, percent: int) -> Counter:
@@ -28,10 +31,12 @@ def brute_force(docs, percent: int) -> Counter:
 
 
 def assert_equals_brute_force(docs, percent: int = 80) -> None:
-    rows = without_repeated_lines(docs, percent).collect()
-    found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed, tuple(row.removed_lines)) for row in rows)
-    assert found == brute_force(docs, percent)
-    assert_other_columns_kept(rows)
+    wanted = brute_force(docs, percent)
+    for describe in (describe_in_sql, describe_in_numpy):
+        rows = without_repeated_lines(docs, percent, describe).collect()
+        found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed, tuple(row.removed_lines)) for row in rows)
+        assert found == wanted
+        assert_other_columns_kept(rows)
 
 
 @pytest.mark.parametrize("percent", [80, 50])
@@ -53,6 +58,11 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
     assert [row.text for row in left] == ["a b c d\n\na b c", "", "keep\n"]
 
 
+def test_no_row_carries_the_table_of_rarities(spark):
+    plan = plan_of(describe_in_sql(corpus(spark, [(1, "a b")]), 80))
+    assert "Subquery" in plan and "rarities" not in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_odd_corpora(spark, rows):
     assert_equals_brute_force(corpus(spark, rows))
