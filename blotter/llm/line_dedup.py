@@ -2,15 +2,15 @@
 
 The join is that of Xiao, Wang, Lin and Yu (2008). With all words in one order, rarest first, two similar lines must
 share one of their first few words. Lines meet on those words only, and are then sifted by their lengths, by the
-positions of the shared word and by a bitmap. The few pairs left are verified on their words.
+positions of the shared word and by a bitmap. The few pairs left are verified on their whole sets.
 
 One earlier match is enough to remove a line. So equal sets are reduced to their first line beforehand, and a crowd
-of near copies is tested against its first line and never against itself.
+of near copies is first tested against a few of its lines; what that removes is never compared with each other.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import IDENTITY, identity, once, with_lookup
@@ -19,6 +19,7 @@ from blotter.operators.joins import lookup_join
 from blotter.scratch import materialize, temporary_results
 
 _BITMAPS = ("bits", "half_bits")
+_COUNTED_MARKS = 2
 _LEAST_CROWD = 32
 
 # Lines are ordered by this struct: by document, those with a null id last, and then by their number in it.
@@ -73,28 +74,41 @@ def _with_lines(kept: Column) -> Column:
 
 def _first_lines(described: DataFrame) -> DataFrame:
     """The first line of each distinct set of words, with a `line` id and its `place`."""
-    line = F.struct(F.expr(_PLACE), "size", "prefix", "marks", *_BITMAPS)
+    line = F.struct(F.expr(_PLACE), "size", "prefix", *_BITMAPS)
     firsts = described.groupBy(F.expr("fingerprint[0]"), F.expr("fingerprint[1]")).agg(F.min(line).alias("first"))
     return firsts.where("first.size > 0").selectExpr("monotonically_increasing_id() AS line", "first.*")
 
 
-def _may_match(percent: int) -> str:
-    """SQL for the bitmap and length filters on `one` and `other`. Lines differ in at least as many words as bits."""
+def _least_difference() -> str:
+    """SQL for the bits in which the lines `one` and `other` differ. They differ in at least as many words."""
     flipped, half_flipped = "one.bits ^ other.bits", "coalesce(one.half_bits ^ other.half_bits, 0)"
-    differing = f"bit_count({half_flipped}) + bit_count({flipped} ^ {half_flipped})"
+    return f"(bit_count({half_flipped}) + bit_count({flipped} ^ {half_flipped}))"
+
+
+def _may_match(percent: int) -> str:
+    """SQL for the bitmap filter and the length filter on `one` and `other`."""
     lengths = f"100L * least(one.size, other.size) >= {percent}L * greatest(one.size, other.size)"
-    return f"{100 + percent}L * ({differing}) <= {100 - percent}L * (one.size + other.size) AND {lengths}"
+    return f"{100 + percent}L * {_least_difference()} <= {100 - percent}L * (one.size + other.size) AND {lengths}"
 
 
 def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a line and the first of many that have the same two rare words. This only saves work."""
-    marked = lines.selectExpr("*", "explode(marks) AS mark")
-    crowds = materialize(marked.groupBy("mark").count().where(f"count >= {_LEAST_CROWD}").select("mark"))
-    line = F.struct("place", "line", "size", *_BITMAPS)
-    crowded = materialize(lookup_join(marked.select("mark", line.alias("one")), crowds, ["mark"]))
-    firsts = materialize(crowded.groupBy("mark").agg(F.min("one").alias("other")))
-    close = lookup_join(crowded, firsts, ["mark"]).where(f"one.line != other.line AND {_may_match(percent)}")
-    return close.selectExpr("one.line AS one", "other.line AS other")
+    """For each line that shares a mark, two neighbours in its prefix, with many: the likeliest of a few earlier ones.
+
+    This only saves work. A copy's own words are rarer than those of its crowd. So crowds show at the end of the
+    prefixes, and the nearer to the front a line has a mark, the more typical of that crowd it is.
+    """
+    neighbours = lines.selectExpr("*", "posexplode(slice(prefix, 2, size)) AS (position, token)")
+    marked = neighbours.selectExpr("*", "xxhash64(prefix[position], token) AS mark")
+    last_marks = marked.where(f"position + 1 + {_COUNTED_MARKS} >= size(prefix)").groupBy("mark").count()
+    crowds = materialize(last_marks.where(f"count >= {_LEAST_CROWD}").select("mark"))
+    line = F.struct("place", "line", "size", *_BITMAPS).alias("one")
+    crowded = materialize(lookup_join(marked.drop("prefix"), crowds, ["mark"]).select("mark", "position", line))
+
+    more_typical = Window.partitionBy("mark").orderBy("position")
+    firsts = crowded.groupBy("mark", "position").agg(F.min("one").alias("first"))
+    leaders = materialize(firsts.select("mark", F.min("first").over(more_typical).alias("other")).distinct())
+    close = lookup_join(crowded, leaders, ["mark"]).where(f"other.place < one.place AND {_may_match(percent)}")
+    return close.groupBy("one.line").agg(F.expr(f"min_by(other.line, {_least_difference()})")).toDF("one", "other")
 
 
 def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, percent: int) -> DataFrame:

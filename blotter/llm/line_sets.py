@@ -5,7 +5,6 @@ A description has the document's `IDENTITY`, the line's `number` in it, and of i
 - `fingerprint`: two hashes, which are equal only for equal sets.
 - `size`: the number of words.
 - `prefix`: short hashes of its `prefix_length` rarest words and of one more, rarest first.
-- `marks`: `MARKS` hashes of neighbours in the prefix, so chosen that near copies are likely to share one.
 - `bits`: a bitmap in which each word has flipped one of 64 bits.
 - `half_bits`: the same for a fixed half of all words, or null if the line is short enough to do without.
 """
@@ -21,7 +20,6 @@ _PAGE_SIZE = 2048
 SLOTS = _PAGE_SIZE * _PAGE_SIZE
 
 LONG_LINE = 64
-MARKS = 3
 
 
 def describe_in_sql(docs: DataFrame, percent: int) -> DataFrame:
@@ -31,7 +29,6 @@ def describe_in_sql(docs: DataFrame, percent: int) -> DataFrame:
     token = f"shiftleft(bigint(rarities[hash(word) & {SLOTS - 1}]), 56) | shiftrightunsigned(xxhash64(word), 8)"
     tokens = f"sort_array(array_distinct(transform({words_of('words')}, word -> coalesce({token}, 0L))))"
     bitmap = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
-    neighbours = "transform(slice(prefix, 2, size), (token, n) -> hash(prefix[n], token))"
     return (
         docs.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "words"))
@@ -47,7 +44,6 @@ def describe_in_sql(docs: DataFrame, percent: int) -> DataFrame:
             f"{bitmap('1L')} AS bits",
             f"IF(size(tokens) > {LONG_LINE}, {bitmap('token & 1L')}, NULL) AS half_bits",
         )
-        .selectExpr("*", f"slice(sort_array({neighbours}), 1, {MARKS}) AS marks")
     )
 
 

@@ -19,16 +19,15 @@ from blotter.llm.batches import (
     leading,
     lists,
     lists_by_owner,
-    mix,
     over_texts,
     slices,
     sorted_sets,
     structs,
 )
 from blotter.llm.corpus import IDENTITY, identity
-from blotter.llm.line_sets import LONG_LINE, MARKS, SLOTS
+from blotter.llm.line_sets import LONG_LINE, SLOTS
 
-_LINE = "number int, fingerprint array<long>, size int, prefix array<int>, marks array<int>, bits long, half_bits long"
+_LINE = "number int, fingerprint array<long>, size int, prefix array<int>, bits long, half_bits long"
 _PAGES = 64
 
 
@@ -47,13 +46,11 @@ def describe_in_numpy(docs: DataFrame, percent: int) -> DataFrame:
         bits = np.uint64(1) << (tokens >> 1 & 63)
         parts = (bits, bits * (tokens & 1), *(combine(np.array([seed]), tokens) for seed in (1, 2)))
         bits, half_bits, *hashes = (np.bitwise_xor.reduceat(part, bounds_of(sizes)[:-1]) for part in parts)
-        prefixes = leading(tokens.astype(np.int32), sizes, np.minimum(sizes * (100 - percent) // 100 + 2, sizes))
         described = structs(
             number=(lines - np.searchsorted(line_ends, texts.bounds[owners])).astype(np.int32),
             fingerprint=lists(2 * np.arange(len(lines) + 1), np.stack(hashes, axis=1).ravel()),
             size=sizes.astype(np.int32),
-            prefix=prefixes,
-            marks=_marks(prefixes),
+            prefix=leading(tokens.astype(np.int32), sizes, np.minimum(sizes * (100 - percent) // 100 + 2, sizes)),
             bits=bits,
             half_bits=pa.array(half_bits.view(np.int64), mask=sizes <= LONG_LINE),
         )
@@ -63,16 +60,6 @@ def describe_in_numpy(docs: DataFrame, percent: int) -> DataFrame:
     return described.select(*IDENTITY, F.inline("lines"))
 
 
-def _marks(prefixes: pa.ListArray) -> pa.ListArray:
-    """For each of some hash functions, the smallest hash of two neighbours. The last word neighbours the first."""
-    tokens, starts = prefixes.values.to_numpy(), prefixes.offsets.to_numpy()[:-1]
-    following = np.roll(tokens, -1)
-    following[starts - 1] = np.roll(tokens[starts], 1)
-    neighbours = combine(mix(tokens), following)
-    smallest = [np.minimum.reduceat(combine(np.array([seed]), neighbours), starts) for seed in range(MARKS)]
-    return lists(MARKS * np.arange(len(starts) + 1), np.stack(smallest, axis=1).ravel().astype(np.int32))
-
-
 def _rarities(docs: DataFrame) -> np.ndarray:
     """A grade of how often the whole corpus has the words of each slot; 0 is rarest. Tasks exchange pages of counts."""
 
