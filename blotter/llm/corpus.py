@@ -1,17 +1,22 @@
 """The corpus tables, and ways of adding results to documents whose other columns are unknown."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.sizing import on_all_cores
+from blotter.scratch import materialize
 from blotter.sources.tables import table_path
 
 # What tells documents apart even if ids are null or repeated. Rows that agree in both are the same document.
 IDENTITY = ("doc_id", "text_hash")
 
+_KEYS_PER_BLOCK = 4
+_MOST_BLOCKS = 1 << 20
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table `documents`: doc_id, text, lang, source, n_chars."""
@@ -70,3 +75,26 @@ def with_lookup(docs: DataFrame, keys: list[Column], table: DataFrame, derive: C
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once per row. Inside a lambda, Spark would compute it per element."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def may_be_among(stored: DataFrame, *key: str) -> Column:
+    """A Bloom filter of at most 8 MB: true for every `key` that `stored` has. It spares a join most of its shuffle."""
+    blocks = min(1 + stored.count() // _KEYS_PER_BLOCK, _MOST_BLOCKS)
+    hashed = f"xxhash64({', '.join(key)})"
+    block = F.expr(f"pmod({hashed}, {blocks})")
+    bits = F.expr(f"shiftleft(1L, hash({hashed})) | shiftleft(1L, hash({hashed}, 1))")
+    marked = stored.select(block, bits).union(stored.sparkSession.range(0, blocks, 1, 1).selectExpr("id", "0L"))
+    filled = marked.toDF("block", "bits").groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    table = materialize(filled.selectExpr("sort_array(collect_list((block, bits))).bits AS blocks"))
+    return F.get(table.scalar(), block.cast("int")).bitwiseAND(bits) == bits
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Run the block's queries with a session setting, and then put back what was there."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -8,14 +8,12 @@ One earlier match is enough to remove a line. So equal sets are reduced to their
 of near copies is first tested against a few of its lines; what that removes is never compared with each other.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import IDENTITY, identity, once, with_lookup
-from blotter.llm.line_sets import describe_in_sql, prefix_length, words_of
-from blotter.operators.joins import lookup_join
+from blotter.llm.corpus import IDENTITY, identity, may_be_among, once, with_lookup
+from blotter.llm.line_sets import describe_lines, lines_of, prefix_length, word_set
+from blotter.operators.joins import lookup_join, null_safe_join
 from blotter.scratch import materialize, temporary_results
 
 _BITMAPS = ("bits", "half_bits")
@@ -26,9 +24,7 @@ _LEAST_CROWD = 32
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, number) AS place"
 
 
-def without_repeated_lines(
-    docs: DataFrame, percent: int = 80, describe: Callable[[DataFrame, int], DataFrame] = describe_in_sql
-) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Drop from `text` every line whose set of words has a Jaccard similarity of `percent` or more to an earlier one.
 
     Lines end at line feeds, and words are runs of anything but ASCII white space, compared unchanged. A line is earlier
@@ -36,20 +32,25 @@ def without_repeated_lines(
     Adds `n_lines`, the number of lines with words, `removed_lines`, the numbers from 0 of those dropped, and their
     count `n_removed`. Lines without words stay, and so does a null text. Null ids come last, texts under one id are
     ordered by their hash, and repeated rows get equal results.
-
-    With `describe_in_numpy` as `describe`, the result is the same and comes sooner, but executors run Python.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     with temporary_results(docs.sparkSession) as keep:
-        lines = materialize(_first_lines(describe(docs, percent)))
+        lines = materialize(_first_lines(describe_lines(docs, percent)))
         settled = _verified(docs, lines, _pairs_in_crowds(lines, percent), percent)
         matched = _verified(docs, lines, _pairs_by_prefix(lines, settled, percent), percent)
-        originals = lines.join(settled.union(matched), "line", "left_anti").select("place.*")
-        kept = keep(originals.groupBy(*IDENTITY).agg(F.collect_list("number").alias("numbers")))
+        kept = keep(_numbers_left(lines, settled.union(matched)))
     return with_lookup(docs, identity(), kept, lambda found: _with_lines(F.coalesce(found["numbers"], F.array())))
 
 
+def _numbers_left(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per document, the `numbers` of its `lines` that are not `removed`."""
+    listed = lines.selectExpr("place.*", "int(NULL) AS gone").union(removed.selectExpr("place.*", "place.number"))
+    # A group is no larger than one text, as copies are gone, and lists made before the shuffle would not shrink it.
+    by_document = listed.repartition(*IDENTITY).groupBy(*IDENTITY)
+    return by_document.agg(F.expr("array_except(collect_list(number), collect_list(gone)) AS numbers"))
+
+
 def _with_lines(kept: Column) -> Column:
     """The result for a document, given the numbers of its lines with words that stay."""
 
@@ -74,9 +75,11 @@ def _with_lines(kept: Column) -> Column:
 
 def _first_lines(described: DataFrame) -> DataFrame:
     """The first line of each distinct set of words, with a `line` id and its `place`."""
-    line = F.struct(F.expr(_PLACE), "size", "prefix", *_BITMAPS)
-    firsts = described.groupBy(F.expr("fingerprint[0]"), F.expr("fingerprint[1]")).agg(F.min(line).alias("first"))
-    return firsts.where("first.size > 0").selectExpr("monotonically_increasing_id() AS line", "first.*")
+    same_set = Window.partitionBy("fingerprint", "rarest", "bits")
+    in_order = same_set.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "number")
+    # Spark applies this limit before the shuffle too, so a task sends one line per set however many copies it has.
+    firsts = described.withColumn("rank", F.row_number().over(in_order)).where("rank = 1 AND size > 0")
+    return firsts.selectExpr("monotonically_increasing_id() AS line", _PLACE, "size", "prefix", *_BITMAPS)
 
 
 def _least_difference() -> str:
@@ -118,41 +121,51 @@ def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, percent: int) -> Data
         prefix = f"posexplode(slice(prefix, 1, {prefix_length('size', percent)})) AS (position, token)"
         # If this is the first word that two lines share, only the words from here on can count towards their overlap.
         longest_partner = f"int({100 + percent}L * (size - position) div {percent} - size) AS longest_partner"
-        exploded = lines.selectExpr("line", f"{doc_id} AS doc_id", "settled", "size", *_BITMAPS, prefix)
+        exploded = lines.selectExpr("line", f"{doc_id} AS doc_id", "settled", "size", "least_class", *_BITMAPS, prefix)
         return exploded.selectExpr("*", longest_partner)
 
-    lines = lookup_join(lines, settled.withColumn("settled", F.lit(True)), ["line"], "left")
-    probes = entries(lines.where("settled IS NULL"), "place.doc_id")
+    # Lines meet on a word and the size class of the one that probes, so most pairs of unlike lengths never arise.
+    size_class = "int(log2({}))".format
+    shortest_prober = f"IF(settled, (size * {percent}L + 99) div 100, size)"
+    lines = lookup_join(lines, settled.selectExpr("line", "true AS settled"), ["line"], "left")
+    lines = lines.withColumn("least_class", F.expr(size_class(shortest_prober)))
+    probes = entries(lines.where("settled IS NULL"), "place.doc_id").selectExpr("*", "hash(token, least_class) AS key")
     # Of two lines that both probe, the longer finds the shorter, which therefore lists only about half of its prefix.
-    listed = entries(lines, "IF(settled, place.doc_id, NULL)").where("settled OR longest_partner >= size")
+    listed = (
+        entries(lines, "IF(settled, place.doc_id, NULL)")
+        .where("settled OR longest_partner >= size")
+        .selectExpr("*", f"explode(sequence(least_class, {size_class('longest_partner')})) AS class")
+        .selectExpr("*", "hash(token, class) AS key")
+    )
     filters = (
-        "one.token = other.token AND other.size <= one.longest_partner AND one.size <= other.longest_partner"
-        f" AND {_may_match(percent)} AND one.line != other.line AND (other.doc_id <= one.doc_id) IS NOT FALSE"
+        f"one.key = other.key AND {_may_match(percent)}"
+        " AND other.size <= one.longest_partner AND one.size <= other.longest_partner"
+        " AND one.line != other.line AND (other.doc_id <= one.doc_id) IS NOT FALSE"
     )
     pairs = probes.alias("one").join(listed.alias("other"), F.expr(filters))
     return pairs.selectExpr("least(one.line, other.line) AS one", "greatest(one.line, other.line) AS other")
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The later `line` of every pair whose whole sets are similar enough."""
+    """The later `line`, with its `place`, of every pair whose whole sets are similar enough."""
     with temporary_results(docs.sparkSession) as keep:
         pairs = materialize(pairs.distinct())
-        involved = pairs.selectExpr("explode(array(one, other)) AS line").distinct()
-        sets = materialize(_read_words(docs, lines.join(involved, "line", "left_semi")))
+        involved = pairs.selectExpr("explode(array(one, other)) AS line")
+        wanted = lines.where(may_be_among(involved, "line")).join(involved, "line", "left_semi")
+        sets = materialize(_read_words(docs, wanted))
         for side in ("one", "other"):
             pairs = pairs.join(sets.selectExpr(f"line AS {side}", f"(place, words) AS {side}_set"), side)
         common = "size(array_intersect(one_set.words, other_set.words))"
         total = "size(one_set.words) + size(other_set.words)"
         similar = pairs.where(f"{100 + percent}L * {common} >= {percent}L * ({total})")
-        return keep(similar.selectExpr("if(one_set.place > other_set.place, one, other) AS line").distinct())
+        later = "greatest((one_set.place, one AS line), (other_set.place, other AS line)) AS later"
+        return keep(similar.selectExpr(later).select("later.*").distinct())
 
 
 def _read_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each `line` with its `place` and the hashes of its distinct `words`."""
-    listed = F.collect_list(F.struct("line", "place")).alias("lines")
-    wanted = materialize(lines.groupBy(*(f"place.{name}" for name in IDENTITY)).agg(listed))
-    placed = with_lookup(docs.select("doc_id", "text"), identity(), wanted, lambda row: F.struct(row.alias("wanted")))
-    words = f"array_distinct(transform({words_of('texts[one.place.number]')}, word -> xxhash64(word)))"
-    read = f"texts -> transform(wanted.lines, one -> (one.line, one.place, {words} AS words))"
-    found = placed.where("wanted IS NOT NULL").selectExpr(rf"inline(transform(array(split(text, '\n')), {read})[0])")
+    key = (*IDENTITY, "number")
+    wanted = materialize(lines.select("line", "place", *(f"place.{name}" for name in key)))
+    likely = lines_of(docs.where(may_be_among(wanted, "doc_id"))).where(may_be_among(wanted, *key))
+    found = null_safe_join(likely, wanted, key).selectExpr("line", "place", f"{word_set('text')} AS words")
     return found.dropDuplicates(["line"])

@@ -2,7 +2,7 @@
 
 A description has the document's `IDENTITY`, the line's `number` in it, and of its set of words:
 
-- `fingerprint`: two hashes, which are equal only for equal sets.
+- `fingerprint`, `rarest`: hashes of all words and of the rarest. With `bits`, they tell sets apart.
 - `size`: the number of words.
 - `prefix`: short hashes of its `prefix_length` rarest words and of one more, rarest first.
 - `bits`: a bitmap in which each word has flipped one of 64 bits.
@@ -12,55 +12,75 @@ A description has the document's `IDENTITY`, the line's `number` in it, and of i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import IDENTITY, identity
+from blotter.llm.corpus import IDENTITY, identity, setting
+from blotter.operators.sizing import planned_bytes
 from blotter.scratch import materialize
 
-# Words are counted in a table of 2^22 slots, which is sent to every task as one byte per slot.
-_PAGE_SIZE = 2048
-SLOTS = _PAGE_SIZE * _PAGE_SIZE
+# Words are counted in slots, by the top bits of their hashes. The table grows with the corpus, up to 16 MB.
+_BYTES_PER_SLOT = 2048
+_FEWEST_SLOT_BITS, _MOST_SLOT_BITS = 12, 21
+_FAST_GROUPS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 LONG_LINE = 64
 
 
-def describe_in_sql(docs: DataFrame, percent: int) -> DataFrame:
-    """The description of every line, for a join at a similarity of `percent`."""
-    slots = docs.selectExpr("explode(split(text, ' ')) AS word").selectExpr(f"hash(word) & {SLOTS - 1} AS slot")
-    # A word's token is its hash behind its rarity. An array that cannot hold nulls is sorted without boxing.
-    token = f"shiftleft(bigint(rarities[hash(word) & {SLOTS - 1}]), 56) | shiftrightunsigned(xxhash64(word), 8)"
-    tokens = f"sort_array(array_distinct(transform({words_of('words')}, word -> coalesce({token}, 0L))))"
-    bitmap = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Every line's `text`, with its document's `IDENTITY` and its `number` in it."""
+    lines = F.posexplode(F.split("text", "\n")).alias("number", "text")
+    return docs.select(*identity(), "text").select(*IDENTITY, lines)
+
+
+def describe_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """The description of every line, for a join at a similarity of `percent`.
+
+    Spark interprets lambdas word by word, so they are kept as short as can be.
+    """
+    slot_bits = min(max((planned_bytes(docs) // _BYTES_PER_SLOT).bit_length(), _FEWEST_SLOT_BITS), _MOST_SLOT_BITS)
+    # An array that cannot hold nulls is sorted without boxing.
+    token = f"coalesce(word ^ rarities[shiftrightunsigned(word, {64 - slot_bits})], 0L)"
     return (
-        docs.select(*identity(), "text")
-        .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "words"))
-        .withColumn("rarities", _rarity_table(slots.groupBy("slot").count()).scalar())
+        lines_of(docs)
+        .withColumn("rarities", _rarity_table(docs, slot_bits).scalar())
         # The optimizer moves the table into its one use, so no row carries it.
-        .selectExpr(*IDENTITY, "number", f"{tokens} AS tokens")
+        .selectExpr(*IDENTITY, "number", f"sort_array(transform({word_set('text')}, word -> {token})) AS tokens")
         .selectExpr(
             *IDENTITY,
             "number",
-            "array(xxhash64(tokens), xxhash64(1, tokens)) AS fingerprint",
+            "xxhash64(tokens) AS fingerprint",
+            "get(tokens, 0) AS rarest",
             "size(tokens) AS size",
             f"transform(slice(tokens, 1, {prefix_length('size(tokens)', percent)} + 1), one -> hash(one)) AS prefix",
-            f"{bitmap('1L')} AS bits",
-            f"IF(size(tokens) > {LONG_LINE}, {bitmap('token & 1L')}, NULL) AS half_bits",
+            f"{_bitmap(one_in=1)} AS bits",
+            f"IF(size(tokens) > {LONG_LINE}, {_bitmap(one_in=2)}, NULL) AS half_bits",
         )
     )
 
 
-def _rarity_table(counts: DataFrame) -> DataFrame:
-    """One stored row with an array that grades the `count` of each `slot`; 0 is rarest.
+def _bitmap(one_in: int) -> str:
+    """SQL for the bitmap of a fixed share of all `tokens`. Looking a bit up is cheaper than hashing for it."""
+    bits = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
+    choices = f"concat({bits}, array_repeat(0L, {64 * (one_in - 1)}))"
+    return f"aggregate(tokens, 0L, (bits, token) -> bits ^ {choices}[token & {64 * one_in - 1}])"
 
-    Any order of the words gives the same result as long as all lines follow it, so words may share a slot.
+
+def _rarity_table(docs: DataFrame, slot_bits: int) -> DataFrame:
+    """One stored row with a mask per slot. Flipping its bits in a word's hash replaces the slot by the slot's rank.
+
+    The tokens so made sort from the rarest to the commonest, and differ wherever the hashes do. Any order of the words
+    gives the same result as long as all lines follow it, so words may share a slot.
     """
-    levels = counts.selectExpr("slot", "int(least(127, 3 * log2(count))) AS level")
-    # Every page gets its last slot, so that the gaps between filled slots make up all the others.
-    closers = counts.sparkSession.range(_PAGE_SIZE - 1, SLOTS, _PAGE_SIZE, 1).selectExpr("id", "0")
-    cells = F.expr(f"sort_array(collect_list(int(slot % {_PAGE_SIZE}) * 128 + level)) AS cells")
-    gap = "int(cell div 128 - coalesce(get(cells, n - 1) div 128, -1))"
-    page = f"flatten(transform(cells, (cell, n) -> array_repeat(tinyint(cell % 128), {gap})))"
-    pages = levels.union(closers).groupBy(F.expr(f"slot div {_PAGE_SIZE} AS number")).agg(cells)
-    table = f"flatten(sort_array(collect_list((number, {page} AS levels))).levels) AS levels"
-    return materialize(pages.selectExpr(table))
+    slots, other_bits = 1 << slot_bits, 64 - slot_bits
+    words = docs.selectExpr("explode(split(text, ' ')) AS word")
+    counts = words.groupBy(F.expr(f"shiftrightunsigned(xxhash64(word), {other_bits}) AS slot")).count()
+    counted = f"sort_array(collect_list(least(count, {1 << other_bits - 2}L) * {slots} + slot))"
+    by_rank = f"concat(array_except(sequence(0L, {slots - 1}L), used), used)"
+    by_slot = f"sort_array(transform({by_rank}, (slot, rank) -> slot * {slots} + (rank ^ slot)))"
+    table = counts.selectExpr(f"transform({counted}, entry -> entry & {slots - 1}) AS used").selectExpr(
+        # Tokens are signed, so the top bit of the rank is flipped too.
+        f"transform({by_slot}, entry -> shiftleft(entry ^ {slots // 2}, {other_bits})) AS masks"
+    )
+    with setting(docs.sparkSession, _FAST_GROUPS, slot_bits):
+        return materialize(table)
 
 
 def prefix_length(size: str, percent: int) -> str:
@@ -68,7 +88,8 @@ def prefix_length(size: str, percent: int) -> str:
     return f"int({size} * {100 - percent}L div 100 + 1)"
 
 
-def words_of(line: str) -> str:
-    """SQL for the words of a line. Splitting at spaces alone needs no regular expression."""
-    has_other_space = " OR ".join(f"contains({line}, char({ord(space)}))" for space in "\t\v\f\r")
-    return rf"array_remove(IF({has_other_space}, split({line}, '[ \t-\r]'), split({line}, ' ')), '')"
+def word_set(line: str) -> str:
+    """SQL for the hashes of a line's distinct words. Splitting at spaces alone needs no regular expression."""
+    has_other_space = " OR ".join(f"contains(binary({line}), X'{space:02X}')" for space in b"\t\v\f\r")
+    words = rf"IF({has_other_space}, split({line}, '[ \t-\r]'), split({line}, ' '))"
+    return f"array_except(transform({words}, word -> xxhash64(word)), array(xxhash64('')))"

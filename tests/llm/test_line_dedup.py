@@ -4,9 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm.corpus import may_be_among
 from blotter.llm.line_dedup import without_repeated_lines
-from blotter.llm.line_sets import describe_in_sql
-from blotter.llm.line_sets_numpy import describe_in_numpy
+from blotter.llm.line_sets import describe_lines
 from tests.llm.corpora import assert_other_columns_kept, awkward_rows, corpus, edited, prose, words_of
 from tests.support.compare import plan_of
 
@@ -31,12 +31,10 @@ def brute_force(docs, percent: int) -> Counter:
 
 
 def assert_equals_brute_force(docs, percent: int = 80) -> None:
-    wanted = brute_force(docs, percent)
-    for describe in (describe_in_sql, describe_in_numpy):
-        rows = without_repeated_lines(docs, percent, describe).collect()
-        found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed, tuple(row.removed_lines)) for row in rows)
-        assert found == wanted
-        assert_other_columns_kept(rows)
+    rows = without_repeated_lines(docs, percent).collect()
+    found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed, tuple(row.removed_lines)) for row in rows)
+    assert found == brute_force(docs, percent)
+    assert_other_columns_kept(rows)
 
 
 @pytest.mark.parametrize("percent", [80, 50])
@@ -58,8 +56,33 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
     assert [row.text for row in left] == ["a b c d\n\na b c", "", "keep\n"]
 
 
+@pytest.mark.parametrize("percent", [80, 20])
+def test_lines_of_different_size_classes_meet(spark, percent):
+    rows = []
+    for size in range(2, 140):
+        words = [f"{size}-{number}" for number in range(size)]
+        pair = [" ".join(words), " ".join(words[: -(-size * percent // 100)])]
+        rows.append((size, "\n".join(pair if size % 2 else reversed(pair))))
+    left = without_repeated_lines(corpus(spark, rows), percent).collect()
+    assert [row.removed_lines for row in left] == [[1]] * len(rows)
+
+
+def test_the_bloom_filter_passes_every_key_and_few_others(spark):
+    numbers = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
+    wanted = numbers.where("id IS NULL OR id % 10 = 3")
+    passed = set(numbers.where(may_be_among(wanted, "id")).collect())
+    assert passed >= set(wanted.collect()) and len(passed) < 3_000
+
+
+def test_the_session_keeps_its_settings(spark):
+    name = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+    before = spark.conf.get(name)
+    describe_lines(corpus(spark, [(1, "a b")]), 80)
+    assert spark.conf.get(name) == before
+
+
 def test_no_row_carries_the_table_of_rarities(spark):
-    plan = plan_of(describe_in_sql(corpus(spark, [(1, "a b")]), 80))
+    plan = plan_of(describe_lines(corpus(spark, [(1, "a b")]), 80))
     assert "Subquery" in plan and "rarities" not in plan and "Python" not in plan
 
 
