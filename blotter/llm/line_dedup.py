@@ -105,7 +105,7 @@ def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
     last_marks = marked.where(f"position + 1 + {_COUNTED_MARKS} >= size(prefix)").groupBy("mark").count()
     crowds = materialize(last_marks.where(f"count >= {_LEAST_CROWD}").select("mark"))
     line = F.struct("place", "line", "size", *_BITMAPS).alias("one")
-    crowded = materialize(lookup_join(marked.drop("prefix"), crowds, ["mark"]).select("mark", "position", line))
+    crowded = _store_few(lookup_join(marked.drop("prefix"), crowds, ["mark"]).select("mark", "position", line))
 
     more_typical = Window.partitionBy("mark").orderBy("position")
     firsts = crowded.groupBy("mark", "position").agg(F.min("one").alias("first"))
@@ -165,7 +165,12 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int)
 def _read_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each `line` with its `place` and the hashes of its distinct `words`."""
     key = (*IDENTITY, "number")
-    wanted = materialize(lines.select("line", "place", *(f"place.{name}" for name in key)))
+    wanted = _store_few(lines.select("line", "place", *(f"place.{name}" for name in key)))
     likely = lines_of(docs.where(may_be_among(wanted, "doc_id"))).where(may_be_among(wanted, *key))
     found = null_safe_join(likely, wanted, key).selectExpr("line", "place", f"{word_set('text')} AS words")
     return found.dropDuplicates(["line"])
+
+
+def _store_few(rows: DataFrame) -> DataFrame:
+    """Store the few rows picked from a large table in files of the usual size, not in a tiny one per task."""
+    return materialize(rows.hint("rebalance"))
