@@ -5,14 +5,17 @@ per node and cell, a cell being a bin of a measure or one value of a category. T
 scored, and only each node's best split is collected. A category is never spread into indicators, so a row costs the
 same whether it has ten values or ten million. All sums are of integers, so their order does not matter.
 
+Memory does not grow with the table. A summing task holds one block of rows and one tree's cells of it, and the cells
+are merged and scored in groups of a bounded size, of which a task gets a bounded number.
+
 A table here has the `features` as one array, the measures first and then a number for each category, -1 for none.
 """
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +39,10 @@ DRAWS_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(draws) for draw
 # A cell's key holds, from the highest bits down, its node, its feature and its bin or value.
 _VALUE_BITS, _FEATURE_BITS = 32, 8
 _NODE_SHIFT = _VALUE_BITS + _FEATURE_BITS
-_NO_CELLS = np.zeros((3, 0), np.int64)
-_CELLS_HELD = 4_000_000
-_ROWS_AT_ONCE = 50_000
+_ROWS_AT_ONCE = 250_000
+_CELLS_PER_GROUP = 1_000_000
+_GROUPS_PER_TASK = 16
+_FEW_PLACES = 1 << 17
 
 
 class Nodes(NamedTuple):
@@ -74,17 +78,17 @@ class Forest:
 
         def predict(batch: pa.Array) -> pa.Array:
             matrix, means = _matrix(batch), self.nodes.total / np.maximum(self.nodes.weight, 1)
-            return pa.array(sum(means[self.leaves_of(matrix, tree)] for tree in grown) / len(grown))
+            rows = np.arange(len(matrix))
+            return pa.array(sum(means[self.leaves_of(matrix, rows, tree)] for tree in grown) / len(grown))
 
         return F.arrow_udf(predict, "double")(features)
 
-    def leaves_of(self, matrix: np.ndarray, tree: int) -> np.ndarray:
-        at, moving = np.full(len(matrix), tree), np.arange(len(matrix))
-        while len(moving := moving[self.nodes.child[at[moving]] >= 0]):
-            here = at[moving]
-            feature, value = self.nodes.feature[here], self.nodes.value[here]
-            own = matrix[moving, feature]
-            at[moving] = self.nodes.child[here] + np.where(feature < self.measures, own > value, own != value)
+    def leaves_of(self, matrix: np.ndarray, rows: np.ndarray, tree: int) -> np.ndarray:
+        at, starts = np.full(len(rows), tree), rows * matrix.shape[1]
+        while (child := self.nodes.child[at]).max(initial=-1) >= 0:
+            feature, value = self.nodes.feature[at], self.nodes.value[at]
+            own = matrix.take(starts + feature)
+            at = np.where(child < 0, at, child + ((own > value) | (feature >= self.measures) & (own != value)))
         return at
 
 
@@ -97,16 +101,20 @@ def grow_forest(
     """
     spark, row_count = table.sparkSession, table.count()
     cores, blocks = spark.sparkContext.defaultParallelism, math.ceil(max(row_count, 1) / rows_per_task(spark))
+    categories = table.select(F.size("features")).first()[0] - len(thresholds) if row_count else 0
     # Where the rows are too few to keep the cores busy, these share out the trees as well.
     shares = max(1, min(cores // blocks, trees))
-    work = table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    work = materialize(work.repartitionByRange(shares * blocks, "share", "lot")) if shares > 1 else work
+    work = _coded(table, thresholds).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    # Rows in the same bins come to lie side by side, where they can be summed as one.
+    order = "share", "codes", "lot"
+    work = materialize(work.repartitionByRange(shares * blocks, *order).sortWithinPartitions(*order))
+    row_blocks = math.ceil(work.rdd.getNumPartitions() / shares) + row_count // _ROWS_AT_ONCE
 
     forest = Forest(trees, len(thresholds), _roots(work, trees, shares))
     first_open = 0
     for _ in range(max_depth):
         with dropping_shuffles(spark):
-            splits = _Level(forest, first_open, thresholds, shares, shares * blocks, leaf_rows).best_splits(work)
+            splits = _Level(forest, first_open, thresholds, shares, leaf_rows).best_splits(work, row_blocks, categories)
         if not splits.num_rows:
             break
         first_open = len(forest.nodes.child)
@@ -116,6 +124,24 @@ def grow_forest(
     return forest
 
 
+def _coded(table: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
+    """The table with each row's features packed into `codes`."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            columns = enumerate(_matrix(rows["features"]).T)
+            codes = np.column_stack([_codes(thresholds, feature, values) for feature, values in columns])
+            yield rows.select(["label", "lot"]).append_column("codes", pa.array(map(bytes, codes), pa.binary()))
+
+    rows = table.select("features", F.col("label").cast("long"), "lot")
+    return rows.mapInArrow(packed, "label long, lot long, codes binary")
+
+
+def _codes(thresholds: Sequence[Sequence[float]], feature: int, values: np.ndarray) -> np.ndarray:
+    """The bins of a measure's values, or a category's values with 0 for none."""
+    return (np.searchsorted(thresholds[feature], values) if feature < len(thresholds) else values + 1).astype(np.uint32)
+
+
 def _roots(work: DataFrame, trees: int, shares: int) -> Nodes:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, total = np.zeros((2, trees), np.int64)
@@ -125,7 +151,7 @@ def _roots(work: DataFrame, trees: int, shares: int) -> Nodes:
                 total[tree] += draws @ rows["label"].to_numpy()[drawn]
         yield pa.record_batch({"tree": np.arange(trees), "weight": weight, "total": total})
 
-    found = work.drop("features").mapInArrow(sums, "tree long, weight long, total long").groupBy("tree")
+    found = work.drop("codes").mapInArrow(sums, "tree long, weight long, total long").groupBy("tree")
     weights, totals = np.zeros((2, trees), np.int64)
     for tree, weight, total in found.sum("weight", "total").collect():
         weights[tree], totals[tree] = weight, total
@@ -149,61 +175,78 @@ class _Level:
     first_open: int
     thresholds: Sequence[Sequence[float]]
     shares: int
-    parts: int
     leaf_rows: int
 
-    def best_splits(self, work: DataFrame) -> pa.Table:
+    def best_splits(self, work: DataFrame, row_blocks: int, categories: int) -> pa.Table:
         """Of equal gains, the later feature and the greater value win."""
-        sums = work.mapInArrow(self._sum_cells, "part int, cells binary").repartitionById(self.parts, "part")
+        firsts, spans = self._groups(row_blocks, categories)
+        groups, cores = int((firsts + spans).max()), work.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(groups, cores), math.ceil(groups / _GROUPS_PER_TASK))
+        sums = work.mapInArrow(lambda batches: self._sum_cells(batches, firsts, spans), "group int, cells binary")
+        grouped = sums.repartitionById(tasks, "group").groupBy("group")
         split = "node long, gain double, feature long, value double, weight long, total long"
-        scored = sums.mapInArrow(self._score, split)
+        scored = grouped.applyInArrow(lambda group: self._score(group), split)
         best = scored.groupBy("node").agg(F.max(F.struct(*scored.columns[1:])).alias("split"))
         return best.select("node", "split.*").toArrow()
 
-    def _sum_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {}
+    def _groups(self, row_blocks: int, categories: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each open node's first group and how many it spans, by the most cells that it can be sent."""
+        weight, bins = self.forest.nodes.weight[self.first_open :], sum(len(own) + 1 for own in self.thresholds)
+        most = np.maximum(np.minimum(weight * self.forest.measures, row_blocks * bins) + weight * categories, 1)
+        return (most.cumsum() - most) // _CELLS_PER_GROUP, (most - 1) // _CELLS_PER_GROUP + 1
+
+    def _sum_cells(
+        self, batches: Iterator[pa.RecordBatch], firsts: np.ndarray, spans: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        forest = self._coded_forest()
         for rows in _row_blocks(batches):
-            for tree, cells in self._cells_of(rows):
-                held[tree] = _merged([held.get(tree, _NO_CELLS), *cells])
-                if sum(own.shape[1] for own in held.values()) > _CELLS_HELD:
-                    yield self._dealt_out(held.values())
-                    held = {}
-        yield self._dealt_out(held.values())
-
-    def _cells_of(self, rows: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """Per tree, the cells of the measures, which are few enough to count in place, and those of the categories."""
-        matrix, labels, measures = _matrix(rows["features"]), rows["label"].to_numpy(), len(self.thresholds)
-        width = 1 + max(map(len, self.thresholds))
-        bins = np.column_stack(list(map(np.searchsorted, self.thresholds, matrix.T))) + width * np.arange(measures)
-        values = matrix[:, measures:].astype(np.int64) + 1 | np.arange(measures, matrix.shape[1]) << _VALUE_BITS
-        for tree, drawn, draws in _samples(rows, self.forest.trees, self.shares):
-            leaves = self.forest.leaves_of(matrix, tree)[drawn]
+            for cells in self._cells_of(rows, forest):
+                yield self._dealt_out(cells, firsts, spans)
+
+    def _coded_forest(self) -> Forest:
+        """The same trees, for rows that have codes in place of their features."""
+        nodes = self.forest.nodes
+        value = np.zeros(len(nodes.value), np.uint32)
+        for feature in np.unique(nodes.feature):
+            value[nodes.feature == feature] = _codes(self.thresholds, feature, nodes.value[nodes.feature == feature])
+        return Forest(self.forest.trees, self.forest.measures, nodes._replace(value=value))
+
+    def _cells_of(self, rows: pa.RecordBatch, forest: Forest) -> Iterator[np.ndarray]:
+        """The cells of one tree after another. For the measures, a run of rows in the same bins is summed up first."""
+        codes, labels, measures = _code_matrix(rows["codes"]), rows["label"].to_numpy(), forest.measures
+        begins = np.append(True, (codes[1:, :measures] != codes[:-1, :measures]).any(axis=1))
+        runs, run_count = begins.cumsum() - 1, begins.sum()
+        columns = [codes[begins, feature] for feature in range(measures)] + list(codes[:, measures:].T.copy())
+        widths = [int(column.max()).bit_length() for column in columns]
+        for tree, drawn, draws in _samples(rows, forest.trees, self.shares):
+            leaves = forest.leaves_of(codes, drawn, tree)
             drawn, draws, leaves = (column[leaves >= self.first_open] for column in (drawn, draws, leaves))
-            sums, (nodes, at) = (draws, draws * labels[drawn]), np.unique(leaves, return_inverse=True)
-
-            places = (bins[drawn] + measures * width * at[:, None]).ravel()
-            weight, total = (np.bincount(places, own.repeat(measures)).astype(np.int64) for own in sums)
-            filled = np.flatnonzero(weight)
-            node, feature = np.divmod(filled // width, measures)
-            keys = nodes[node] << _NODE_SHIFT | feature << _VALUE_BITS | filled % width
-            of_values = np.broadcast_arrays(leaves << _NODE_SHIFT | values[drawn].T, *sums)
-            yield tree, [np.stack([keys, weight[filled], total[filled]]), np.reshape(of_values, (3, -1))]
-
-    def _dealt_out(self, held: Iterable[np.ndarray]) -> pa.RecordBatch:
-        """The bins of a measure are scored together, but a category's values are spread over all parts."""
-        cells = np.concatenate([_NO_CELLS, *held], axis=1)
+            if not len(drawn):
+                continue
+            first = leaves.min()
+            by_row = leaves - first, drawn, draws, draws * labels[drawn]
+            places, *sums = _summed((leaves - first) * run_count + runs[drawn], *by_row[2:])
+            by_run, cells = (*np.divmod(places, run_count), *sums), []
+            for feature, (column, bits) in enumerate(zip(columns, widths)):
+                node, members, *sums = by_run if feature < measures else by_row
+                places, *sums = _summed(node << bits | column[members], *sums)
+                keys = first + (places >> bits) << _NODE_SHIFT | feature << _VALUE_BITS | places & (1 << bits) - 1
+                cells.append(np.stack([keys, *sums], dtype=np.int64, casting="unsafe"))
+            yield np.concatenate(cells, axis=1)
+
+    def _dealt_out(self, cells: np.ndarray, firsts: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+        """The bins of a measure are scored together, but a category's values are spread over the node's groups."""
         node, feature, value = _unpacked(cells[0])
-        parts = (node + np.where(feature < len(self.thresholds), 0, value)) % self.parts
-        order = np.argsort(parts, kind="stable")
-        used, starts = np.unique(parts[order], return_index=True)
-        packed = [cells[:, order[start:end]].tobytes() for start, end in pairwise([*starts, len(order)])]
-        return pa.record_batch({"part": used.astype(np.int32), "cells": pa.array(packed, pa.binary())})
-
-    def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _NO_CELLS
-        for batch in batches:
-            arrived = (np.frombuffer(packed, np.int64).reshape(3, -1) for packed in batch["cells"].to_pylist())
-            cells = _merged([cells, *arrived])
+        node -= self.first_open
+        groups = firsts[node] + np.where(feature < len(self.thresholds), feature, value) % spans[node]
+        order = np.argsort(groups, kind="stable")
+        starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        packed = [_to_bytes(cells.take(own, axis=1)) for own in np.split(order, starts[1:])]
+        used = groups[order[starts]].astype(np.int32)
+        return pa.record_batch({"group": used, "cells": pa.array(packed, pa.binary())})
+
+    def _score(self, group: pa.Table) -> pa.Table:
+        cells = _merged([_from_bytes(packed.as_buffer()) for packed in group["cells"]])
         node, feature, value = _unpacked(cells[0])
         is_measure = feature < len(self.thresholds)
         # Splitting a measure at a bin sends the lower bins along with it.
@@ -221,7 +264,7 @@ class _Level:
         best = best[np.diff(node[best], append=-1) != 0]
         where = [self.thresholds[feature[i]][value[i]] if is_measure[i] else value[i] - 1 for i in best]
         columns = [node[best], gain[best], feature[best], np.array(where, float), weight[best], total[best]]
-        yield pa.record_batch(columns, names=["node", "gain", "feature", "value", "weight", "total"])
+        return pa.table(columns, names=["node", "gain", "feature", "value", "weight", "total"])
 
 
 def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,10 +272,11 @@ def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= _ROWS_AT_ONCE:
-            yield pa.concat_batches(held)
-            held = []
+            block, held = pa.concat_batches(held), []
+            yield block
     if held:
-        yield pa.concat_batches(held)
+        block, held = pa.concat_batches(held), []
+        yield block
 
 
 def _samples(rows: pa.RecordBatch, trees: int, shares: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -251,6 +295,32 @@ def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 
 
+def _code_matrix(codes: pa.Array) -> np.ndarray:
+    """A view of the packed codes, which are equally long in all rows."""
+    _, offsets, content = codes.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[codes.offset, codes.offset + len(codes)]]
+    return np.frombuffer(content, np.uint8)[start:end].view(np.uint32).reshape(len(codes), -1)
+
+
+def _summed(places: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct places, each with its sums. Where there can be only few, they are counted without a sort."""
+    if places.max() < _FEW_PLACES:
+        weight, total = np.bincount(places, weight), np.bincount(places, total)
+        filled = np.flatnonzero(weight)
+        return filled, weight[filled], total[filled]
+    filled, at = np.unique(places, return_inverse=True)
+    return filled, np.bincount(at, weight), np.bincount(at, total)
+
+
+def _to_bytes(cells: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones, and so on, which a shuffle compresses far better."""
+    return cells.view(np.uint8).reshape(-1, 8).T.copy().tobytes()
+
+
+def _from_bytes(packed: pa.Buffer) -> np.ndarray:
+    return np.column_stack(list(np.frombuffer(packed, np.uint8).reshape(8, -1))).view(np.int64).reshape(3, -1)
+
+
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     """The cells in the order of their keys, with those of equal keys added up."""
     cells = np.concatenate(parts, axis=1)
