@@ -2,8 +2,9 @@
 
 import math
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.localtime import local_midnight
@@ -16,6 +17,7 @@ from blotter.operators.overlaps import overlapping_pairs
 from blotter.operators.shape_index import ShapeIndex
 from blotter.operators.shapes import adjoining_areas, describe_shapes, parse_shapes, shape_rings
 from blotter.operators.simplify import simplify_shapes
+from blotter.operators.sizing import rows_per_task
 from blotter.scratch import materialize
 from blotter.sinks.table import TableFolder, VersionedTable
 from blotter.sources.tables import read_block_groups, read_incidents, read_table
@@ -207,6 +209,25 @@ def restage_year(table: VersionedTable, incidents: DataFrame, index: ShapeIndex,
 
 
 def _located_with_year(incidents: DataFrame, index: ShapeIndex, study: Study) -> DataFrame:
-    """Rebalancing gives each year a few large files instead of a small one from every task."""
-    located = index.locate(incidents).distinct().withColumn("local_year", F.year(study.local_time()))
-    return located.hint("rebalance", "local_year")
+    """Only the points are taken to the map. Whole rows move once, to the task that drops their copies and writes them.
+
+    A task has rows of one year, which gives each year a few large files instead of a small one from every task.
+    """
+    dated = incidents.withColumn("local_year", F.year(study.local_time()))
+    tasks, task = _tasks_by_year(dated)
+    dealt, place = dated.withColumn("_task", task), ["_task", *POINT]
+    rows, places = (side.repartitionById(tasks, "_task").distinct() for side in (dealt, index.locate(dealt[place])))
+    return rows.join(places.hint("shuffle_hash"), place).select(*incidents.columns, index.key, "local_year")
+
+
+def _tasks_by_year(dated: DataFrame) -> tuple[int, Column]:
+    """How many tasks the years need for their rows, and which one a row goes to, along with its copies."""
+    sizes = dict(dated.groupBy("local_year").count().dropna().collect())
+    spans = [math.ceil(size / rows_per_task(dated.sparkSession)) for size in sizes.values()]
+
+    def of_year(values: list[int]) -> Column:
+        return F.map_from_arrays(*(F.lit(own).cast("array<int>") for own in (list(sizes), values)))[F.col("local_year")]
+
+    *firsts, tasks = accumulate(spans, initial=0)
+    task = of_year(firsts) + F.pmod(F.hash("unique_key", "date", *POINT), of_year(spans))
+    return max(tasks, 1), F.coalesce(task, F.lit(0))

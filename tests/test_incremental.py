@@ -1,11 +1,16 @@
 """Stored tables that are updated in steps end up as a full recount would."""
 
+import re
+
 import pytest
 
+from blotter.operators.shape_index import ShapeIndex
 from blotter.plans import changes, geography
 from blotter.sinks.incident_store import IncidentStore
 from blotter.sinks.table import TableFolder
-from tests.support.compare import assert_matches_definition, plan_of, rows_of
+from blotter.sources.tables import read_sources
+from blotter.study import HOMICIDES
+from tests.support.compare import assert_matches_definition, largest_task_share, plan_of, rows_of
 from tests.support.failures import stopping_at
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import add_file, block_groups, homicide, polygon, square, write_sources
@@ -61,3 +66,19 @@ def test_redoing_a_year_takes_in_only_its_late_reports(spark, tmp_path):
     geography.stage_located_by_year(spark, source_dir, target_dir)
     add_file(source_dir, "incidents", [homicide(2, "2019-01-01 05:59"), homicide(3, "2020-01-01 05:59")])
     assert rows_of(geography.stage_located_by_year(spark, source_dir, target_dir)) == [(2018, 1, 1, 1), (2019, 1, 1, 1)]
+
+
+def test_staging_shuffles_whole_rows_once_and_spreads_a_crowded_point(strained_spark, tmp_path):
+    shapes = block_groups({"a": polygon(square(0, 0)), "b": polygon(square(0.75, 0))})
+    crowd = [homicide(key) for key in range(100)]
+    others = [homicide(0, description="other"), homicide(100, "2017-06-01", (0.8, 0.5)), homicide(101, point=(9, 9))]
+    sources = read_sources(strained_spark, write_sources(tmp_path, block_groups=shapes, incidents=2 * (crowd + others)))
+    index = ShapeIndex.of_block_groups(sources.block_groups)
+    located = geography._located_with_year(sources.incidents, index, HOMICIDES)
+    assert len(re.findall(r"\) Exchange\nInput .*\bdescription#", plan_of(located))) == 1
+    assert largest_task_share(located) < 0.3
+    assert rows_of(located.select("unique_key", "geo_id", "local_year")) == [
+        *((key, "a", 2016) for key in (0, *range(100))),
+        (100, "a", 2017),
+        (100, "b", 2017),
+    ]
