@@ -1,13 +1,38 @@
 """No task of the factor forest holds or reads more than a bounded number of cells."""
 
+import random
+
 import numpy as np
 import pytest
 
 from blotter.models import trees
+from blotter.models.factors import FactorForest
+from blotter.plans import factors
+from blotter.sources.schemas import MEASURES
+from tests.support.compare import rows_of
+from tests.support.tables import block_groups, homicide, polygon, square, write_sources
 
+FOREST = FactorForest(trees=48, max_depth=2)
 CELLS_PER_GROUP = 2_000
 
 
+@pytest.fixture(scope="module")
+def sources(tmp_path_factory) -> str:
+    """Made up for the test: 40 block groups with random measures, and an offence in each for ten years in a row."""
+    chance, areas = random.Random(3), range(40)
+    return write_sources(
+        tmp_path_factory.mktemp("street"),
+        block_groups=block_groups({str(area): polygon(square(area, 0)) for area in areas}),
+        area_profiles=[{"geo_id": str(area)} | {name: chance.random() for name in MEASURES} for area in areas],
+        incidents=[
+            homicide(1000 * year + 10 * area + victim, f"{year}-06-01 12:00", (area + 0.5, 0.5))
+            for year in range(2010, 2020)
+            for area in areas
+            for victim in range(3 if area == 7 else 1)
+        ],
+    )
+
+
 @pytest.fixture
 def small_groups(monkeypatch) -> None:
     """Groups are small, and a task fails if it merges more than two groups' worth of cells at once."""
@@ -30,3 +55,8 @@ def test_small_blocks_and_groups_grow_the_same_forest(spark, request, monkeypatc
     monkeypatch.setattr(trees, "_ROWS_AT_ONCE", 10_000)
     in_groups = trees.grow_forest(table, [range(31)] * 2, trees=4, max_depth=3, leaf_rows=1)
     assert 2 in whole.nodes.feature and all(map(np.array_equal, whole.nodes, in_groups.nodes))
+
+
+def test_effects_are_found_in_bounded_memory(spark, sources, small_groups):
+    effects = factors.factor_effects(spark, sources, forest=FOREST, top=1)
+    assert rows_of(effects.select("feature", "value", "effect")) == [("geo_id_7", 0, 0), ("geo_id_7", 1, 2)]
