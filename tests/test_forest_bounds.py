@@ -1,6 +1,7 @@
 """No task of the factor forest holds or reads more than a bounded number of cells."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -60,3 +61,18 @@ def test_small_blocks_and_groups_grow_the_same_forest(spark, request, monkeypatc
 def test_effects_are_found_in_bounded_memory(spark, sources, small_groups):
     effects = factors.factor_effects(spark, sources, forest=FOREST, top=1)
     assert rows_of(effects.select("feature", "value", "effect")) == [("geo_id_7", 0, 0), ("geo_id_7", 1, 2)]
+
+
+def most_scoring_tasks(job, spark, source_dir: str) -> int:
+    """Among how many tasks the job shares out a level's cells, on a single core."""
+    frame = type(spark.range(0))
+    with (
+        patch.object(type(spark.sparkContext), "defaultParallelism", 1),
+        patch.object(frame, "repartitionById", autospec=True, side_effect=frame.repartitionById) as dealt,
+    ):
+        job(spark, source_dir, forest=FOREST)
+    return max(call.args[1] for call in dealt.call_args_list)
+
+
+def test_training_a_stored_model_takes_more_tasks_for_more_cells(spark, sources, small_groups):
+    assert most_scoring_tasks(factors.saved_model_scoring, spark, sources) >= 4
