@@ -76,3 +76,7 @@ def most_scoring_tasks(job, spark, source_dir: str) -> int:
 
 def test_training_a_stored_model_takes_more_tasks_for_more_cells(spark, sources, small_groups):
     assert most_scoring_tasks(factors.saved_model_scoring, spark, sources) >= 4
+
+
+def test_measuring_the_held_out_error_takes_more_tasks_for_more_cells(spark, sources, small_groups):
+    assert most_scoring_tasks(factors.factor_holdout_error, spark, sources) >= 4
