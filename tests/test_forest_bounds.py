@@ -8,7 +8,7 @@ import pytest
 
 from blotter.models import trees
 from blotter.models.factors import FactorForest
-from blotter.plans import factors
+from blotter.plans import dashboard, factors
 from blotter.sources.schemas import MEASURES
 from tests.support.compare import rows_of
 from tests.support.tables import block_groups, homicide, polygon, square, write_sources
@@ -80,3 +80,9 @@ def test_training_a_stored_model_takes_more_tasks_for_more_cells(spark, sources,
 
 def test_measuring_the_held_out_error_takes_more_tasks_for_more_cells(spark, sources, small_groups):
     assert most_scoring_tasks(factors.factor_holdout_error, spark, sources) >= 4
+
+
+def test_the_dashboard_is_refreshed_in_bounded_memory(spark, sources, small_groups, monkeypatch):
+    monkeypatch.setattr(dashboard, "FACTOR_FOREST", FOREST)
+    sizes = rows_of(dashboard.dashboard_refresh(spark, sources))
+    assert sizes == [("forecast", 12, 3), ("incident_profile", 5 * 42, 67), ("monthly_counts", 10, 3)]
